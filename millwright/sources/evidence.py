@@ -1,0 +1,63 @@
+"""Reading evidence: the JSON record that every stage leaves of every run.
+
+All fields are declared as text and typed where they are used, so one field of the wrong type costs that
+field and not the record.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millwright.functions.amounts import to_decimal
+from millwright.model import MONEY, ddl
+from millwright.operators.frames import with_computed
+
+# The fields that audits read, by the stage that writes them.
+_FIELDS = {
+    "any": "etapa run_id status source_run erro divergencias parquet sha256_parquet",
+    "AB00": (
+        "documentos_validos linhas_anual erro_leitura_anual arquivos_invalidos arquivos_sem_codigo "
+        "nomes_repetidos codigos_repetidos"
+    ),
+    "AB01": "linhas_geradas valor_total_gerado",
+    "AB02": "documentos_landing planilha_sha256 erros",
+    "AB03": "sha256_origem sha256_manual linhas_origem linhas_manual",
+    "AB04": "linhas os_distintas cardinalidade_setor linhas_por_mes custo_total_brl sha256_classificacao",
+    "GO01": "grupos os_registradas valor_registrado_brl",
+    "SQL01": "linhas_silver linhas_fato linhas_join os_distintas_sql soma_silver_brl soma_sql_brl",
+    "ORIGEM": "entrada etapas",
+}
+BODY_SCHEMA = ddl({name: "string" for names in _FIELDS.values() for name in names.split()})
+
+_ENVELOPE_SCHEMA = f"bodies array<struct<{BODY_SCHEMA}>>, closed boolean, damage string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+
+
+def parse_evidence(evidence: DataFrame) -> DataFrame:
+    """Replace `body_json` by the struct `body`, which is null unless the text is exactly one JSON object."""
+    # The parser stops after the first value. Inside an envelope it has to get through the whole text.
+    wrapped = F.concat(F.lit('{"bodies":['), "body_json", F.lit('],"closed":true}'))
+    envelope = F.col("envelope")
+    is_sound = envelope.damage.isNull() & envelope.closed & (F.size(envelope.bodies) == 1)
+    parsed = with_computed(evidence, envelope=F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
+    return parsed.withColumn("body", F.when(is_sound, F.get(envelope.bodies, 0))).drop("body_json", "envelope")
+
+
+def readable_records(evidence: DataFrame, *stages: str) -> DataFrame:
+    """The undamaged records of the given stages (default: of all), with their `body`."""
+    chosen = evidence.where(F.col("stage").isin(*stages)) if stages else evidence
+    return parse_evidence(chosen).where(F.isnotnull("body"))
+
+
+def as_count(field: Column | str) -> Column:
+    """A field as a whole number; null if it is none."""
+    return F.regexp_substr(field, F.lit(r"^-?[0-9]+(?=(\.0+)?\z)")).try_cast("bigint")
+
+
+def as_money(field: Column, decimal_type: str = MONEY) -> Column:
+    """A field, written as a number or as text, as a decimal; null if it is none."""
+    return to_decimal(F.trim(field), decimal_type)
+
+
+def is_empty(field: Column) -> Column:
+    """Whether a field is absent, null, or an empty text, list or map."""
+    return field.isNull() | field.rlike(r"^(\[\s*\]|\{\s*\})?\z")
