@@ -1,7 +1,6 @@
 """The five source stages as one job, which does nothing if it has already seen its inputs."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,24 +12,7 @@ from millwright.operators.runs import evidence_summary, reusable_runs
 from millwright.plans import source_stages
 from millwright.plans.inputs import describe_inputs
 from millwright.session import in_parallel
-from millwright.sources.workspace import Workspace, describe_error, new_run_id
-
-
-@dataclass(frozen=True)
-class SilverRun:
-    """A run of the source stages, and whether it was found rather than carried out."""
-
-    workspace: Workspace
-    run_id: str
-    approved: bool
-    reused: bool
-
-    def stage_report(self) -> DataFrame:
-        """One row per stage with its verdict and its numbers of rows and problems, from the stored evidence."""
-        records = self.workspace.evidence(self.run_id).where(F.col("stage").isin(*model.SOURCE_STAGES))
-        problems = F.get_json_object("body_json", "$.problemas").cast("bigint")
-        summary = evidence_summary(records.withColumn("problem_count", problems), "problem_count")
-        return summary.select("stage", "status", "row_count", "problem_count", F.lit(self.reused).alias("reused"))
+from millwright.sources.workspace import StageResult, Workspace, describe_error, new_run_id
 
 
 def run_forms_to_silver(
@@ -41,17 +23,19 @@ def run_forms_to_silver(
     *,
     force: bool = False,
     year: int = model.REPORT_YEAR,
-) -> SilverRun:
+) -> StageResult:
     """Run AB00 to AB04 under one new run id and summarise them, or reuse a run with the same inputs.
 
     A failed verdict stops nothing, so that one run shows every problem. Only a fully documented run is reused,
     and none with `force`. If a stage breaks down, the summary says so before the error is raised.
+
+    Returns the summary, with one row per stage: its verdict, its rows and problems, and whether it was reused.
     """
     inputs = describe_inputs(files, [legacy_sheet, classified], year)
     if not force:
         same_inputs = reusable_runs(workspace.evidence()).where(F.col("fingerprint") == inputs["sha256"])
         if earlier := same_inputs.where(F.isnotnull("reusable_run_id")).first():
-            return SilverRun(workspace, earlier.reusable_run_id, earlier.reusable_status == model.APPROVED, True)
+            return _result(workspace, earlier.reusable_run_id, reused=True)
 
     run_id = new_run_id()
     errors = _run_stages(workspace, run_id, files, legacy_sheet, classified, year)
@@ -61,7 +45,7 @@ def run_forms_to_silver(
     workspace.add_record(model.SOURCE_SUMMARY, run_id, approved, entrada=inputs, etapas=steps, erros=described)
     if errors:
         raise errors[0]
-    return SilverRun(workspace, run_id, approved, False)
+    return _result(workspace, run_id, reused=False)
 
 
 def _run_stages(
@@ -95,3 +79,11 @@ def _step(stage: str, record: dict | None) -> dict:
     statuses = {model.APPROVED: model.FINISHED_APPROVED, model.FAILED: model.FINISHED_WITH_FINDINGS}
     status = statuses[record["status"]] if record else model.UNFINISHED
     return {"etapa": stage, "status": status, "concluido": record is not None}
+
+
+def _result(workspace: Workspace, run_id: str, *, reused: bool) -> StageResult:
+    records = workspace.evidence(run_id).where(F.col("stage").isin(*model.SOURCE_STAGES))
+    problems = F.get_json_object("body_json", "$.problemas").cast("bigint")
+    stages = evidence_summary(records.withColumn("problem_count", problems), "problem_count")
+    report = stages.select("stage", "status", "row_count", "problem_count", F.lit(reused).alias("reused"))
+    return StageResult(report, workspace.record(model.SOURCE_SUMMARY, run_id))

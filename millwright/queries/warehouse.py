@@ -22,7 +22,7 @@ def _stored_star(spark: SparkSession, data_dir: str) -> star.Star:
 
 def _targets(spark: SparkSession, output: str | None) -> tuple[Workspace, Warehouse]:
     workspace = Workspace.at(spark, output)
-    return workspace, Warehouse(spark, workspace.path("warehouse"))
+    return workspace, Warehouse.of(workspace)
 
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

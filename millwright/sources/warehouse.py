@@ -10,6 +10,7 @@ from millwright.model import SILVER_TYPES, ddl
 from millwright.operators.star import DIMENSIONS, FACT_COLUMNS, Members, Star
 from millwright.session import in_parallel
 from millwright.sources import storage
+from millwright.sources.workspace import Workspace
 
 _TABLE_COLUMNS = {"fact": FACT_COLUMNS} | {
     f"dim_{dimension.name}": (dimension.key, *dimension.columns) for dimension in DIMENSIONS
@@ -60,6 +61,11 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def of(cls, workspace: Workspace) -> "Warehouse":
+        """The warehouse inside a workspace."""
+        return cls(workspace.spark, workspace.path("warehouse"))
+
     def current(self) -> Version:
         """The latest published version."""
         pointer = self._versions().latest()

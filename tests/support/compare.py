@@ -44,10 +44,17 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     )
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str, may_be_empty: bool = False) -> None:
     """A DataFrame has the columns, types and rows that a statement gives over the same tables."""
     with connect(data_dir) as connection:
         relation = connection.sql(statement)
         types = [str(kind).lower().replace(", ", ",") for kind in relation.types]
         assert actual.dtypes == list(zip(relation.columns, (_SPARK_TYPES.get(kind, kind) for kind in types), strict=True))
-        assert_rows(actual, relation.fetchall())
+        expected = relation.fetchall()
+    assert expected or may_be_empty, "two empty results prove nothing"
+    assert_rows(actual, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
