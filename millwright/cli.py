@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright import queries
 from millwright.errors import Refused, require
-from millwright.model import LANDING_FOLDER, REPORT_YEAR
+from millwright.model import LANDING_FOLDER, REPORT_YEAR, SILVER_LAYER
+from millwright.operators.sheets import workbook_as_sheet
 from millwright.plans import gold, gold_run, lake, silver_run, warehouse
 from millwright.session import build_session
+from millwright.sources import storage
 from millwright.sources.folders import read_folder_tree
 from millwright.sources.replicas import FolderReplica
-from millwright.sources.snapshots import SILVER_LAYER, read_snapshot
-from millwright.sources.tables import read_lake, read_table, read_table_as_stored
+from millwright.sources.snapshots import read_snapshot
+from millwright.sources.tables import read_lake, read_table_as_stored, table_path
 from millwright.sources.warehouse import Warehouse
 from millwright.sources.workspace import StageResult, Workspace
 
@@ -36,7 +38,7 @@ _OPTIONS = {
 def forms_to_silver(workspace: Workspace, data: str, year: int, force: bool) -> StageResult:
     """Run the five source stages, unless a run with the same inputs exists."""
     spark = workspace.spark
-    sheets = read_table(spark, data, "legacy_sheet"), read_table_as_stored(spark, data, "classified_sheet")
+    sheets = _sheet(spark, data, "legacy_sheet"), _sheet(spark, data, "classified_sheet")
     files = read_lake(spark, data, LANDING_FOLDER)
     return silver_run.run_forms_to_silver(workspace, files, *sheets, force=force, year=year)
 
@@ -44,7 +46,7 @@ def forms_to_silver(workspace: Workspace, data: str, year: int, force: bool) ->
 def forms_to_gold(workspace: Workspace, data: str, replica: str, year: int, force: bool) -> StageResult:
     """Go from forms to a mirrored and audited Gold table, or continue a run that was stopped."""
     spark = workspace.spark
-    inputs = read_lake(spark, data, LANDING_FOLDER), read_table(spark, data, "classified_sheet")
+    inputs = read_lake(spark, data, LANDING_FOLDER), _sheet(spark, data, "classified_sheet")
     return gold_run.run_forms_to_gold(workspace, *inputs, FolderReplica(replica), force=force, year=year)
 
 
@@ -71,7 +73,8 @@ def reconcile_warehouse(workspace: Workspace, run: str) -> StageResult:
 
 def mirror(workspace: Workspace, replica: str) -> StageResult:
     """Copy the workspace's snapshots to a replica, and verify every file there."""
-    return lake.mirror_lake(workspace, _snapshot_files(workspace, workspace.root), FolderReplica(replica), workspace.evidence())
+    files = _snapshot_files(workspace, workspace.root)
+    return lake.mirror_lake(workspace, files, FolderReplica(replica), workspace.evidence())
 
 
 def audit(workspace: Workspace, replica: str) -> StageResult:
@@ -80,7 +83,25 @@ def audit(workspace: Workspace, replica: str) -> StageResult:
     return lake.final_audit(workspace, workspace.evidence(), *stores)
 
 
-JOBS = (forms_to_silver, forms_to_gold, publish_gold, load_warehouse, refresh_warehouse, reconcile_warehouse, mirror, audit)
+JOBS = (
+    forms_to_silver,
+    forms_to_gold,
+    publish_gold,
+    load_warehouse,
+    refresh_warehouse,
+    reconcile_warehouse,
+    mirror,
+    audit,
+)
+
+
+def _sheet(spark: SparkSession, data: str, name: str) -> DataFrame:
+    """A yearly sheet of the data folder: the table `<name>.parquet`, or else the workbook `<name>.xlsx`."""
+    if storage.exists(spark, table_path(data, name)):
+        return read_table_as_stored(spark, data, name)
+    require(storage.exists(spark, f"{data}/{name}.xlsx"), f"{data} has neither {name}.parquet nor {name}.xlsx")
+    workbook = spark.read.format("binaryFile").load(f"{data}/{name}.xlsx")
+    return workbook_as_sheet(workbook.withColumnsRenamed({"path": "file_path", "content": "file_bytes"}))
 
 
 def _silver(workspace: Workspace, run: str) -> DataFrame:

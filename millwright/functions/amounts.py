@@ -11,6 +11,7 @@ from millwright.model import AMOUNT
 # Two amounts agree if they are at most half a cent apart.
 TOLERANCE = Decimal("0.005")
 
+_AMOUNT_SCALE = 6
 _NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
@@ -23,14 +24,22 @@ def to_decimal(text: Column, decimal_type: str) -> Column:
 
 def amount(text: Column | str) -> Column:
     """The lenient reading: trimmed, a comma counts as a point, six places. `1.234,56` gives null."""
-    return to_decimal(F.replace(trimmed(text), F.lit(","), F.lit(".")), AMOUNT)
+    tidied = F.replace(trimmed(text), F.lit(","), F.lit("."))
+    return _when_plain(text, _AMOUNT_SCALE).otherwise(to_decimal(tidied, AMOUNT))
 
 
 def exact_decimal(text: Column | str, scale: int) -> Column:
     """The strict reading: null for a comma, and for a number that `scale` places cannot hold exactly."""
     number = trimmed(text)
     value = to_decimal(number, f"decimal(18,{scale})")
-    return F.when(_significant_digits(number) == _significant_digits(value.cast("string")), value)
+    is_unrounded = _significant_digits(number) == _significant_digits(value.cast("string"))
+    return _when_plain(text, scale).when(is_unrounded, value)
+
+
+def _when_plain(text: Column | str, scale: int) -> Column:
+    """The first branch of both readings: bare digits that fit, which nearly all cells are, need only a cast."""
+    cell = F.col(text) if isinstance(text, str) else text
+    return F.when(cell.rlike(rf"^[0-9]++(\.[0-9]{{0,{scale}}})?\z"), cell.try_cast(f"decimal(18,{scale})"))
 
 
 def _significant_digits(number: Column) -> Column:

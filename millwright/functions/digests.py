@@ -6,13 +6,26 @@ Fingerprints detect change; they are not signatures.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HEX_DIGITS_PER_WORD = 16
 
 
+class Fingerprint(NamedTuple):
+    """A table's size, and a hash of its rows."""
+
+    row_count: int
+    sha256: str
+
+
+def fingerprint(rows: DataFrame) -> Fingerprint:
+    """Take a table's fingerprint now, in one pass."""
+    return Fingerprint(*rows.agg(F.count("*"), rows_fingerprint(rows.columns)).first())
+
+
 def row_hash(columns: Sequence[str]) -> list[Column]:
     """A 128-bit hash of a row as two 64-bit words."""
     # xxhash64 skips nulls, so the null flags are what tells (null, 'a') from ('a', null).
@@ -20,18 +33,18 @@ def row_hash(columns: Sequence[str]) -> list[Column]:
     return [F.xxhash64(F.lit(seed), nulls, *columns) for seed in (1, 2)]
 
 
-def rows_fingerprint(columns: Sequence[str]) -> Column:
-    """An aggregate of 64 hex digits that identifies a multiset of rows."""
-    return _fingerprint(row_hash(columns))
+def rows_fingerprint(columns: Sequence[str], where: Column | None = None) -> Column:
+    """An aggregate of 64 hex digits that identifies the multiset of all rows, or of those that meet `where`."""
+    return _summed([word if where is None else F.when(where, word) for word in row_hash(columns)])
 
 
 def files_fingerprint(path: Column | str = "file_path", sha256: Column | str = "sha256") -> Column:
     """An aggregate of 64 hex digits that identifies a set of paths with their content hashes."""
     entry = F.sha2(F.concat(F.coalesce(sha256, F.lit("unreadable")), F.lit(":"), path), 256)
     starts = range(1, 65, _HEX_DIGITS_PER_WORD)
-    return _fingerprint([F.conv(F.substring(entry, start, _HEX_DIGITS_PER_WORD), 16, 10) for start in starts])
+    return _summed([F.conv(F.substring(entry, start, _HEX_DIGITS_PER_WORD), 16, 10) for start in starts])
 
 
-def _fingerprint(words: list[Column]) -> Column:
+def _summed(words: list[Column]) -> Column:
     sums = [F.sum(word.cast("decimal(28,0)")) for word in words]
     return F.sha2(F.concat_ws(":", F.count(words[0]), *sums), 256)

@@ -1,5 +1,9 @@
 """What can be told about a file from its relative path and raw bytes."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +23,11 @@ def path_segment(position: int, path: Column | str = "file_path") -> Column:
     return F.split_part(path, F.lit("/"), F.lit(position))
 
 
+def starts_with_any(prefixes: Iterable[str]) -> Column:
+    """Whether `file_path` has one of the prefixes, in a form that lets a Parquet scan skip other folders."""
+    return reduce(operator.or_, map(F.col("file_path").startswith, prefixes), F.lit(False))
+
+
 def is_lock_file(path: Column | str = "file_path") -> Column:
     """Whether this is the temporary file that a spreadsheet program keeps beside an open workbook."""
     return file_name(path).startswith("~$")

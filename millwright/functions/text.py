@@ -10,6 +10,8 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Any run of white space but a single plain space, which is by far the commonest and needs no replacing.
+_ODD_SPACING = f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -24,12 +26,12 @@ def trim_to_null(text: Column | str) -> Column:
 
 def is_blank(*texts: Column | str) -> Column:
     """Whether all of `texts` are null or only white space. Never null."""
-    return trimmed(F.concat_ws("", *texts)) == ""
+    return ~F.concat_ws("", *texts).rlike(f"[^{WHITE_SPACE}]")
 
 
 def single_spaced(text: Column | str) -> Column:
     """`text` trimmed, with every inner run of white space as one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(text, _ODD_SPACING, " "))
 
 
 def case_folded(text: Column | str) -> Column:

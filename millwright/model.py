@@ -1,5 +1,7 @@
 """The vocabulary of the work-order domain: stored words, lake layout and table shapes."""
 
+from dataclasses import dataclass
+
 REPORT_YEAR = 2022
 
 # Words as the plant writes them in forms, sheets and tag lists.
@@ -59,11 +61,7 @@ UNFINISHED = "INCOMPLETO_SEM_DOCUMENTACAO"
 
 # Locations within a lake, relative to its root.
 LANDING_FOLDER = "datalake/00_landing"
-SILVER_FOLDER = "datalake/02_silver"
-GOLD_FOLDER = "datalake/03_gold"
 QUALITY_FOLDER = "quality"
-SILVER_FILE = "os_2022_silver.parquet"
-GOLD_FILE = "kpis_mes_tipo_setor.parquet"
 
 MONEY = "decimal(18,2)"
 QUANTITY = "decimal(18,3)"
@@ -93,44 +91,112 @@ ANNUAL_CELLS = tuple(name for name in CLASSIFIED_CELLS if name != "sector")
 # Decimal places that Silver keeps of each number.
 NUMBER_SCALES = {"quantity": 3, "unit_price": 2, "total_value": 2}
 
-# One order in Silver: column, type, and the name that the column has in stored snapshots.
-_SILVER_LAYOUT = (
-    ("order_id", "string", "formulario_os"),
-    ("order_year", "smallint", "ano"),
-    ("order_month", "tinyint", "mes_numero"),
-    ("month_name", "string", "mes"),
-    ("sector", "string", "setor"),
-    ("provider", "string", "prestador_solicitado"),
-    ("order_type", "string", "tipo"),
-    ("control_number", "string", "numero_controle"),
-    ("defect_text", "string", "descricao_defeito"),
-    ("asset_label", "string", "area_equipamento"),
-    ("site", "string", "local"),
-    ("service_text", "string", "descricao_servico_realizado"),
-    ("parts_text", "string", "pecas_equipamentos_necessarios"),
-    ("quantity", QUANTITY, "qtd"),
-    ("unit_price", MONEY, "valor_unitario_brl"),
-    ("total_value", MONEY, "valor_total_brl"),
+
+@dataclass(frozen=True)
+class Layer:
+    """A layer of the lake: the stage that publishes it, where its snapshots lie, and their columns."""
+
+    name: str
+    stage: str
+    folder: str
+    file_name: str
+    # Each column's name, its type, and the name that it has in stored snapshots.
+    layout: tuple[tuple[str, str, str], ...]
+
+    @property
+    def types(self) -> dict[str, str]:
+        return {name: kind for name, kind, _ in self.layout}
+
+    @property
+    def stored_names(self) -> dict[str, str]:
+        return {name: stored for name, _, stored in self.layout}
+
+    def location(self, run_id: str) -> str:
+        """Where a run's snapshot lies, relative to the root of the lake."""
+        return f"{self.folder}/{run_id}/{self.file_name}"
+
+
+SILVER_LAYER = Layer(
+    name="silver",
+    stage=SILVER,
+    folder="datalake/02_silver",
+    file_name="os_2022_silver.parquet",
+    layout=(
+        ("order_id", "string", "formulario_os"),
+        ("order_year", "smallint", "ano"),
+        ("order_month", "tinyint", "mes_numero"),
+        ("month_name", "string", "mes"),
+        ("sector", "string", "setor"),
+        ("provider", "string", "prestador_solicitado"),
+        ("order_type", "string", "tipo"),
+        ("control_number", "string", "numero_controle"),
+        ("defect_text", "string", "descricao_defeito"),
+        ("asset_label", "string", "area_equipamento"),
+        ("site", "string", "local"),
+        ("service_text", "string", "descricao_servico_realizado"),
+        ("parts_text", "string", "pecas_equipamentos_necessarios"),
+        ("quantity", QUANTITY, "qtd"),
+        ("unit_price", MONEY, "valor_unitario_brl"),
+        ("total_value", MONEY, "valor_total_brl"),
+    ),
 )
-SILVER_TYPES = {name: kind for name, kind, _ in _SILVER_LAYOUT}
+SILVER_TYPES = SILVER_LAYER.types
 ORDER_COLUMNS = tuple(SILVER_TYPES)
-SILVER_STORED_NAMES = {name: stored for name, _, stored in _SILVER_LAYOUT}
-
-# One group in Gold, likewise.
-_GOLD_LAYOUT = (
-    ("order_year", "bigint", "ano"),
-    ("order_month", "bigint", "mes_numero"),
-    ("month_name", "string", "mes"),
-    ("order_type", "string", "tipo"),
-    ("sector", "string", "setor"),
-    ("order_count", "bigint", "os_registradas"),
-    ("total_value", MONEY, "valor_registrado_brl"),
+
+GOLD_LAYER = Layer(
+    name="gold",
+    stage=GOLD,
+    folder="datalake/03_gold",
+    file_name="kpis_mes_tipo_setor.parquet",
+    layout=(
+        ("order_year", "bigint", "ano"),
+        ("order_month", "bigint", "mes_numero"),
+        ("month_name", "string", "mes"),
+        ("order_type", "string", "tipo"),
+        ("sector", "string", "setor"),
+        ("order_count", "bigint", "os_registradas"),
+        ("total_value", MONEY, "valor_registrado_brl"),
+    ),
 )
-GOLD_TYPES = {name: kind for name, kind, _ in _GOLD_LAYOUT}
-GOLD_STORED_NAMES = {name: stored for name, _, stored in _GOLD_LAYOUT}
 GOLD_KEYS = ("order_year", "order_month", "month_name", "order_type", "sector")
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension of the star schema: its name, its key, and the columns of an order that the key replaces."""
+
+    name: str
+    key: str
+    columns: tuple[str, ...]
+
+    @property
+    def label(self) -> str:
+        return self.columns[-1]
+
+
+MONTH_DIMENSION = Dimension("month", "month_key", ("order_year", "order_month", "month_name"))
+# The asset comes last: it alone grows with the orders, so the others are joined before any shuffle.
+DIMENSIONS = (
+    MONTH_DIMENSION,
+    Dimension("sector", "sector_key", ("sector",)),
+    Dimension("order_type", "type_key", ("order_type",)),
+    Dimension("provider", "provider_key", ("provider",)),
+    Dimension("asset", "asset_key", ("asset_label",)),
+)
+FACT_COLUMNS = (
+    "order_id",
+    *(dimension.key for dimension in DIMENSIONS),
+    "site",
+    "control_number",
+    "defect_text",
+    "service_text",
+    "parts_text",
+    "quantity",
+    "unit_price",
+    "total_value",
+)
+
+
 def ddl(types: dict[str, str]) -> str:
     """The schema string for a mapping from column name to type."""
     return ", ".join(f"{name} {kind}" for name, kind in types.items())

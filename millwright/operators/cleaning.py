@@ -24,7 +24,8 @@ def cell_columns(sheet: DataFrame) -> list[str]:
 
 def filled_rows(sheet: DataFrame) -> DataFrame:
     """A sheet without its blank rows."""
-    return sheet.where(~is_blank(*cell_columns(sheet)))
+    # Nearly every row is settled by its id, without joining all its cells.
+    return sheet.where(~is_blank("order_id") | ~is_blank(*cell_columns(sheet)))
 
 
 def _tidied(name: str) -> Column:

@@ -3,9 +3,11 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
@@ -22,10 +24,13 @@ from millwright.sources.scratch import Written, materialize, write_scratch
 
 PROFILE_FEATURES = ("order_count", "quantity_sum", "total_value", "mean_value", "active_months")
 
-_POINTS_PER_TASK = 50_000
+_POINTS_PER_TASK = 500_000
+_FEWEST_POINTS_PER_TASK = 10_000
+_SEEDING_STEPS = 3
 _MAX_ITERATIONS = 100
-# A fit has converged when no centre moves further than this, in standard deviations or unit lengths.
-_TOLERANCE = 1e-3
+# A fit has converged when no centre moves further than this, in standard deviations or in unit lengths.
+_PROFILE_TOLERANCE = 1e-3
+_TEXT_TOLERANCE = 1e-2
 _TERM_BUCKETS = 1 << 12
 _TERMS_PER_CLUSTER = 5
 _COMPARISON_SCHEMA = (
@@ -60,14 +65,14 @@ def cluster_assets(orders: DataFrame, clusters: int = 3, seed: int = 42, starts:
     Clusters are numbered from the lowest to the highest accumulated value.
     """
     profiles = write_scratch(asset_profiles(orders))
-    if not profiles.count:
-        return profiles.rows.drop("features").withColumn("cluster_id", F.lit(0))
-    with _training_points(profiles, "asset_label") as points:
-        model = _fit_starts(points, clusters, range(seed, seed + starts))[0]
-    values = [centre[PROFILE_FEATURES.index("total_value")] for centre in model.clusterCenters()]
+    with _training_points(profiles, "asset_label", clusters) as points:
+        best = points.fit(clusters, range(seed, seed + starts), _PROFILE_TOLERANCE)[0]
+    assigned = best.assign(profiles.rows, "cluster_id").drop("features")
+    if best.model is None:
+        return assigned
+    values = [centre[PROFILE_FEATURES.index("total_value")] for centre in best.model.clusterCenters()]
     cheapest_first = F.lit(sorted(range(len(values)), key=values.__getitem__))
-    cluster_id = (F.array_position(cheapest_first, F.col("prediction")) - 1).cast("int")
-    return model.transform(profiles.rows).select("asset_label", *PROFILE_FEATURES, cluster_id.alias("cluster_id"))
+    return assigned.withColumn("cluster_id", (F.array_position(cheapest_first, F.col("cluster_id")) - 1).cast("int"))
 
 
 def compare_cluster_counts(
@@ -81,35 +86,34 @@ def compare_cluster_counts(
     """
     spark = orders.sparkSession
     profiles = write_scratch(asset_profiles(orders))
-    scores = []
-    if profiles.count:
-        with _training_points(profiles, "asset_label") as points:
-            scores = in_parallel(spark, *(partial(_judge_count, points, count, seeds) for count in counts))
+    with _training_points(profiles, "asset_label", max(counts)) as points:
+        possible = [count for count in counts if count <= points.variety]
+        scores = in_parallel(spark, *(partial(_judge_count, points, count, seeds) for count in possible))
     separated = [score for score in scores if score["silhouette"] is not None]
     best = max(separated, key=lambda s: (s["stability"] >= _STABLE_AGREEMENT, s["silhouette"]), default=None)
     return spark.createDataFrame([score | {"recommended": score is best} for score in scores], _COMPARISON_SCHEMA)
 
 
-def _judge_count(points: DataFrame, clusters: int, seeds: Sequence[int]) -> dict:
-    models = _fit_starts(points, clusters, seeds)
-    starts = [f"start_{number}" for number in range(len(models))]
-    for start, model in zip(starts, models, strict=True):
-        points = model.transform(points).withColumnRenamed("prediction", start)
+def _judge_count(points: "_Points", clusters: int, seeds: Sequence[int]) -> dict:
+    fits = points.fit(clusters, seeds, _PROFILE_TOLERANCE)
+    starts, assigned = [f"start_{number}" for number in range(len(fits))], points.rows
+    for start, fit in zip(starts, fits, strict=True):
+        assigned = fit.assign(assigned, start)
     # One row per combination of cluster numbers, whatever the number of points.
-    overlap = points.groupBy(*starts).count().toPandas()
+    overlap = assigned.groupBy(*starts).count().toPandas()
     sizes = overlap.groupby(starts[0])["count"].sum()
     agreements = [_adjusted_rand_index(overlap, *pair) for pair in combinations(starts, 2)]
     return {
         "cluster_count": clusters,
-        "within_sum_of_squares": models[0].summary.trainingCost,
-        "silhouette": ClusteringEvaluator(predictionCol=starts[0]).evaluate(points) if len(sizes) > 1 else None,
+        "within_sum_of_squares": fits[0].cost,
+        "silhouette": ClusteringEvaluator(predictionCol=starts[0]).evaluate(assigned) if len(sizes) > 1 else None,
         "stability": sum(agreements) / len(agreements) if agreements else 1.0,
         "smallest_cluster": int(sizes.min()),
         "largest_cluster": int(sizes.max()),
     }
 
 
-def _adjusted_rand_index(overlap, first: str, second: str) -> float:
+def _adjusted_rand_index(overlap: pd.DataFrame, first: str, second: str) -> float:
     """How well two groupings agree on which points belong together: 1 if fully, near 0 if by chance."""
 
     def together(*starts: str) -> int:
@@ -134,10 +138,9 @@ def cluster_texts(orders: DataFrame, clusters: int = 8, seed: int = 42, starts:
     assigned = documents.rows.where(~has_terms).withColumn("cluster_id", F.lit(None).cast("int"))
     if documents.figures["worded"]:
         vectors = write_scratch(_tf_idf(documents.rows.where(has_terms)))
-        with _training_points(vectors, "order_id") as points:
-            model = _fit_starts(points, clusters, range(seed, seed + starts))[0]
-        predicted = model.transform(vectors.rows).withColumnRenamed("prediction", "cluster_id")
-        assigned = materialize(stacked(predicted.drop("features"), assigned))
+        with _training_points(vectors, "order_id", clusters) as points:
+            best = points.fit(clusters, range(seed, seed + starts), _TEXT_TOLERANCE)[0]
+        assigned = materialize(stacked(best.assign(vectors.rows, "cluster_id").drop("features"), assigned))
     described = assigned.join(F.broadcast(_describe_clusters(assigned)), "cluster_id", "left")
     return described.select(*kept, "cluster_id", "cluster_size", "cluster_terms")
 
@@ -160,20 +163,44 @@ def _describe_clusters(assigned: DataFrame) -> DataFrame:
     return words.join(assigned.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), "cluster_id")
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """The outcome of one k-means start. Without a model, all points are alike and form cluster 0."""
+
+    model: KMeansModel | None = None
+    cost: float = 0.0
+
+    def assign(self, points: DataFrame, name: str) -> DataFrame:
+        if self.model is None:
+            return points.withColumn(name, F.lit(0))
+        return self.model.transform(points).withColumnRenamed("prediction", name)
+
+
+@dataclass(frozen=True)
+class _Points:
+    """Cached training vectors, and how many different ones there are as far as that limits the clusters."""
+
+    rows: DataFrame
+    variety: int
+
+    def fit(self, clusters: int, seeds: Sequence[int], tolerance: float) -> list[_Fit]:
+        """One fit per seed, the most compact first. There are never more clusters than different points."""
+        if self.variety < 2:
+            return [_Fit() for _ in seeds]
+        options = {"k": min(clusters, self.variety), "initSteps": _SEEDING_STEPS, "maxIter": _MAX_ITERATIONS}
+        fits = [partial(KMeans(seed=seed, tol=tolerance, **options).fit, self.rows) for seed in seeds]
+        models = in_parallel(self.rows.sparkSession, *fits)
+        # Costs that differ only by the order of summing count as equal, so the earlier seed wins.
+        models.sort(key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+        return [_Fit(model, model.summary.trainingCost) for model in models]
+
+
 @contextmanager
-def _training_points(table: Written, key: str) -> Iterator[DataFrame]:
+def _training_points(table: Written, key: str, most_clusters: int) -> Iterator[_Points]:
     """The vectors, cached in a layout that depends only on the rows, so that a seed always draws the same."""
-    tasks = math.ceil(table.count / _POINTS_PER_TASK)
-    points = table.rows.repartition(tasks, key).sortWithinPartitions(key).select("features").persist()
+    tasks = max(math.ceil(table.count / _POINTS_PER_TASK), min(table.count // _FEWEST_POINTS_PER_TASK + 1, 8))
+    rows = table.rows.repartition(tasks, key).sortWithinPartitions(key).select("features").persist()
     try:
-        points.count()
-        yield points
+        yield _Points(rows, rows.distinct().limit(most_clusters).count())
     finally:
-        points.unpersist()
-
-
-def _fit_starts(points: DataFrame, clusters: int, seeds: Sequence[int]) -> list[KMeansModel]:
-    """One fitted model per seed, the most compact first."""
-    trainers = [KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE) for seed in seeds]
-    models = in_parallel(points.sparkSession, *(partial(trainer.fit, points) for trainer in trainers))
-    return sorted(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+        rows.unpersist()

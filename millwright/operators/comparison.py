@@ -1,26 +1,37 @@
-"""Comparing two tables by fingerprint, by key or as multisets of rows."""
+"""Comparing two tables by key or as multisets of rows."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.digests import rows_fingerprint
-from millwright.functions.rules import any_of, every_broken
+from millwright.functions.digests import row_hash
+from millwright.functions.rules import all_of, any_of, every_broken
 from millwright.operators.frames import stacked
+from millwright.operators.joins import fits_broadcast, join_on
 
 
-class Fingerprint(NamedTuple):
-    """A table's size, and a hash of its rows that ignores their order and partitioning."""
+def compare_keys(left: DataFrame, right: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row per key of two tables with the same columns: `left_rows`, `right_rows`, and whether it `agrees`.
 
-    row_count: int
-    sha256: str
+    A key agrees if it has one row on each side and both have the same 128-bit hash. Only keys and hashes are
+    shuffled. `aggregates` can tell the sides apart by `is_left`.
+    """
+    sides = stacked(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
+    counted = sides.groupBy(key).agg(
+        F.count_if("is_left").alias("left_rows"),
+        F.count_if(~F.col("is_left")).alias("right_rows"),
+        all_of(F.bit_xor(word) == 0 for word in row_hash(left.columns)).alias("agrees"),
+        *aggregates,
+    )
+    return counted.withColumn("agrees", is_one_to_one() & F.col("agrees"))
 
 
-def fingerprint(rows: DataFrame) -> Fingerprint:
-    """Take a table's fingerprint now, in one pass."""
-    return Fingerprint(*rows.agg(F.count("*"), rows_fingerprint(rows.columns)).first())
+def narrowed_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The tables with only the rows of `keys` if that takes no shuffle, and otherwise as they are."""
+    if not fits_broadcast(keys):
+        return list(tables)
+    return [join_on(table, F.broadcast(keys), keys.columns, "left_semi") for table in tables]
 
 
 def pair_by_key(left: DataFrame, right: DataFrame, key: str, *aggregates: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Below this many stored bytes per core, a scan may have fewer splits than the cluster has cores.
-_SMALL_BYTES_PER_CORE = 16 << 20
+_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def stacked(*frames: DataFrame) -> DataFrame:

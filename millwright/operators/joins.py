@@ -60,6 +60,15 @@ def join_lookup(
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Anti-join `rows` to a table of distinct keys. Unwanted hot keys are removed ahead of any shuffle."""
+    keys = unwanted.columns
+    if not fits_broadcast(unwanted) and (hot_hashes := _hot_key_hashes(rows, keys)):
+        unwanted_hot = unwanted.where(F.xxhash64(*keys).isin(hot_hashes))
+        rows = join_on(rows, F.broadcast(unwanted_hot), keys, "left_anti")
+    return join_on(rows, unwanted, keys, "left_anti")
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()

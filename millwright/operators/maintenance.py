@@ -7,14 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.codes import month_name
-from millwright.functions.money import (
-    merged_totals,
-    money_sum,
-    order_totals,
-    percent,
-    portion_totals,
-    sum_or_zero,
-)
+from millwright.functions.money import merged_totals, money_sum, order_totals, percent, portion_totals, sum_or_zero
 from millwright.model import (
     ALL_SECTORS,
     CORRECTIVE,
@@ -27,7 +20,7 @@ from millwright.model import (
     REPORT_YEAR,
     UNASSESSED,
 )
-from millwright.operators.frames import stacked, with_empty_groups, with_overall, with_total_group
+from millwright.operators.frames import with_empty_groups, with_overall, with_total_group
 from millwright.operators.joins import join_lookup
 from millwright.operators.kpis import totals_by
 

@@ -1,4 +1,4 @@
-"""Manifests: a lake's files by path, size and hash. Bytes are hashed in the scan and never shuffled."""
+"""Manifests: a lake's files by path, size and hash. Bytes are hashed in the scan, and only hashes are compared."""
 
 from collections.abc import Mapping
 
@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.digests import files_fingerprint
-from millwright.functions.files import content_hash, file_name, is_lock_file
+from millwright.functions.files import content_hash, file_name, is_lock_file, starts_with_any
 from millwright.functions.money import sum_or_zero
 from millwright.functions.rules import first_broken
 from millwright.functions.text import case_folded
 from millwright.operators.frames import stacked, with_empty_groups
+from millwright.operators.joins import fits_broadcast, sized
 from millwright.operators.ranking import with_rank
 
 # The areas of a lake that are mirrored, and the folders of working notes that are left out.
@@ -29,9 +30,8 @@ MIRROR_STATUSES = (REUSED, SENT, CONFLICT, DAMAGED, ERROR)
 def mirrored_files(files: DataFrame) -> DataFrame:
     """The files that belong in a manifest and in a replica."""
     path = F.col("file_path")
-    in_area = path.startswith(MIRRORED_AREAS[0]) | path.startswith(MIRRORED_AREAS[1])
     is_excluded = F.arrays_overlap(F.split(case_folded(path), "/"), F.lit(list(EXCLUDED_FOLDERS)))
-    return files.where(in_area & ~is_lock_file() & ~is_excluded)
+    return files.where(starts_with_any(MIRRORED_AREAS) & ~is_lock_file() & ~is_excluded)
 
 
 def manifest_of(files: DataFrame) -> DataFrame:
@@ -106,6 +106,20 @@ def replica_drift(lake: DataFrame, replica: DataFrame) -> DataFrame:
     ).where(F.isnotnull("drift"))
 
 
+def missing_files(files: DataFrame, lake: DataFrame, replica: DataFrame) -> DataFrame:
+    """The readable `files` that the replica lacks, given the manifests of both.
+
+    A first sync has few paths to leave out, and a later one few to pick. Either way the short list is
+    broadcast, and the bytes are shuffled only if neither list is short.
+    """
+    readable = files.where(F.isnotnull("file_bytes"))
+    present = replica.select("file_path")
+    if fits_broadcast(present):
+        return readable.join(F.broadcast(present), "file_path", "left_anti")
+    absent = sized(lake.select("file_path").join(present, "file_path", "left_anti"))
+    return readable.join(absent, "file_path", "left_semi")
+
+
 def mirror_statuses(lake: DataFrame, before: DataFrame, copies: DataFrame) -> DataFrame:
     """Each lake file's `status`, from the manifests of the lake, the replica before, and the new copies."""
     replica_hash = F.coalesce("before", "copy").sha256

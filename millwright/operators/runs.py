@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.files import starts_with_any
 from millwright.functions.rules import all_of, first_broken
 from millwright.functions.text import is_one_of
 from millwright.model import (
@@ -25,8 +26,8 @@ from millwright.model import (
     SOURCE_SUMMARY,
     WAREHOUSE_CHECK,
 )
+from millwright.operators.evidence import as_count, as_money, is_empty, parse_evidence, readable_records
 from millwright.operators.joins import join_lookup, sized
-from millwright.sources.evidence import as_count, as_money, is_empty, parse_evidence, readable_records
 from millwright.sources.scratch import materialize
 
 AUDIT_CHECKS = ("silver_ok", "gold_ok", "replica_ok", "warehouse_ok")
@@ -57,6 +58,7 @@ _INVENTORY_COMPLAINTS = (
     "codigos_repetidos",
 )
 _UNROUNDED = "decimal(38,12)"
+_MAX_PREFIXES = 50
 
 
 def _field(name: str) -> Column:
@@ -199,7 +201,8 @@ def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
     summary, inventory, _, checked, classified, silver = map(F.col, facts)
     runs = _per_run(readable_records(evidence, *facts), facts).where(summary.isNotNull())
     stored = files.select("file_path", F.lit(True).alias("is_stored"))
-    runs = join_lookup(runs.withColumn("file_path", silver.file_path), stored, ["file_path"], "left", spread_by="run_id")
+    located = runs.withColumn("file_path", silver.file_path)
+    runs = join_lookup(located, stored, ["file_path"], "left", spread_by="run_id")
 
     all_counts = F.array_distinct(F.concat(*(f"{stage}.counts" for stage in SOURCE_STAGES)))
     verdict = first_broken(
@@ -218,6 +221,17 @@ def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
     return verdicts.withColumn("passed", F.col("verdict").isin("approved", "waived"))
 
 
+def in_recorded_folders(evidence: DataFrame) -> Column:
+    """A condition on `file_path` that every file named by Silver or Gold evidence meets.
+
+    Those files lie in a few folders, so an audit need not read the rest of a lake.
+    """
+    prefix = F.substring_index(_field("parquet"), "/", 2).alias("prefix")
+    named = readable_records(evidence, SILVER, GOLD).select(prefix).dropna().distinct()
+    prefixes = [row.prefix for row in named.take(_MAX_PREFIXES + 1)]
+    return starts_with_any(prefixes) if len(prefixes) <= _MAX_PREFIXES else F.lit(True)
+
+
 def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame, anchor: str = SOURCE_SUMMARY) -> DataFrame:
     """The `AUDIT_CHECKS` of every run that has a record of the stage `anchor`.
 

@@ -3,17 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.errors import require
 from millwright.functions.files import is_lock_file, path_segment
 from millwright.functions.text import case_folded, trimmed
-from millwright.model import (
-    ANNUAL_CELLS,
-    ANNUAL_TAB,
-    CLASSIFIED_HEADINGS,
-    QUALITY_FOLDER,
-    REBUILD,
-    SOURCE_CHECK,
-)
+from millwright.model import ANNUAL_CELLS, ANNUAL_TAB, CLASSIFIED_HEADINGS, QUALITY_FOLDER, REBUILD, SOURCE_CHECK
 from millwright.operators.frames import spread, with_computed
+from millwright.sources.scratch import materialize
 from millwright.sources.workbooks import decode_tables
 
 
@@ -23,19 +18,19 @@ def table_workbooks(files: DataFrame) -> DataFrame:
     return files.where(is_workbook & ~is_lock_file()).select("file_path", "file_bytes")
 
 
+def _heading_key(text: Column) -> Column:
+    key = case_folded(trimmed(text))
+    return F.when(key == "mes", CLASSIFIED_HEADINGS["month_name"]).otherwise(key)
+
+
 def sheet_rows(workbooks: DataFrame) -> DataFrame:
     """The data rows of every workbook's active tab, as texts in the columns of the classified sheet.
 
     Columns are found by their heading, in any position and case. The leftmost of a repeated heading counts,
     and a missing one gives nulls.
     """
-
-    def heading_key(text: Column) -> Column:
-        key = case_folded(trimmed(text))
-        return F.when(key == "mes", CLASSIFIED_HEADINGS["month_name"]).otherwise(key)
-
     chunks = decode_tables(spread(workbooks, "file_path"))
-    chunks = with_computed(chunks, keys=F.transform("header", heading_key))
+    chunks = with_computed(chunks, keys=F.transform("header", _heading_key))
     headings = F.lit(list(CLASSIFIED_HEADINGS.values()))
     indexes = F.transform(headings, lambda heading: F.array_position("keys", heading).cast("int") - 1)
     cells = [F.get("texts", F.get("indexes", at)).alias(name) for at, name in enumerate(CLASSIFIED_HEADINGS)]
@@ -43,6 +38,21 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     return rows.select("file_path", "sheet_row", *cells)
 
 
+def workbook_as_sheet(workbook: DataFrame) -> DataFrame:
+    """One workbook as a sheet for the source stages: `row_no`, then its columns in their own order.
+
+    A column with an unknown or repeated heading is kept as `column_<position>`, so that the stages' checks of
+    the columns see it.
+    """
+    chunks = materialize(decode_tables(workbook.select("file_path", "file_bytes")))
+    headers = chunks.select("file_path", F.transform("header", _heading_key).alias("keys")).distinct().take(2)
+    require(len(headers) == 1 and headers[0]["keys"] is not None, "expected exactly one readable workbook")
+    unclaimed = {heading: name for name, heading in CLASSIFIED_HEADINGS.items()}
+    names = [unclaimed.pop(key, f"column_{position}") for position, key in enumerate(headers[0]["keys"], 1)]
+    cells = [F.get("texts", index).alias(name) for index, name in enumerate(names)]
+    return chunks.select(F.inline("rows")).select(F.col("sheet_row").cast("bigint").alias("row_no"), *cells)
+
+
 def sheet_layouts(workbooks: DataFrame) -> DataFrame:
     """Check tab names, header and row width of each stored yearly (AB01) and classified (AB02) workbook."""
     stage, header = path_segment(2), F.col("header")

@@ -1,113 +1,64 @@
 """The star schema: one fact row per order around a month dimension and four label dimensions."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.codes import month_key
 from millwright.functions.money import sum_or_zero
-from millwright.model import ORDER_COLUMNS
+from millwright.model import DIMENSIONS, FACT_COLUMNS, MONTH_DIMENSION, ORDER_COLUMNS
 from millwright.operators.frames import stacked, with_empty_groups
 from millwright.operators.joins import join_lookup
 from millwright.operators.ranking import with_rank
+from millwright.sources.warehouse import Members, Star
 
+_MEMBER = ("member_label", "order_year", "order_month")
 
-@dataclass(frozen=True)
-class Dimension:
-    """A dimension: its name, its surrogate key, and the columns of an order that the key replaces."""
-
-    name: str
-    key: str
-    columns: tuple[str, ...]
-
-
-MONTH = Dimension("month", "month_key", ("order_year", "order_month", "month_name"))
-# The asset comes last: it alone grows with the orders, so the others are joined before any shuffle.
-LABEL_DIMENSIONS = (
-    Dimension("sector", "sector_key", ("sector",)),
-    Dimension("order_type", "type_key", ("order_type",)),
-    Dimension("provider", "provider_key", ("provider",)),
-    Dimension("asset", "asset_key", ("asset_label",)),
-)
-DIMENSIONS = (MONTH, *LABEL_DIMENSIONS)
-FACT_COLUMNS = (
-    "order_id",
-    *(dimension.key for dimension in DIMENSIONS),
-    "site",
-    "control_number",
-    "defect_text",
-    "service_text",
-    "parts_text",
-    "quantity",
-    "unit_price",
-    "total_value",
-)
-
-# For each dimension's name, a table of its key and its columns.
-Members = Mapping[str, DataFrame]
-
-
-@dataclass(frozen=True)
-class Star:
-    """The six tables of a star schema. Nothing enforces their keys; `foreign_key_report` checks them."""
-
-    fact: DataFrame
-    members: Members
-
-
-def star_from_code_tables(fact: DataFrame, codes: DataFrame, assets: DataFrame) -> Star:
-    """A star whose four small dimensions are stored together in `codes`, told apart by `dim_name`."""
-    members = {"asset": assets}
-    for dimension in DIMENSIONS:
-        if dimension.name not in members:
-            names = {"code_key": dimension.key, "code_label": dimension.columns[-1]}
-            rows = codes.where(F.col("dim_name") == dimension.name).withColumnsRenamed(names)
-            members[dimension.name] = rows.select(dimension.key, *dimension.columns)
-    return Star(fact, members)
 
+def distinct_members(orders: DataFrame) -> DataFrame:
+    """What the five dimensions must hold, from one pass: each non-null `member_label` of a `label_column`.
 
-def month_members(orders: DataFrame) -> DataFrame:
-    """The months that have orders, keyed as year times 100 plus month."""
-    key = month_key(F.col("order_year"), F.col("order_month")).cast("bigint")
-    return orders.select(key.alias(MONTH.key), *MONTH.columns).distinct()
+    Months also have their `order_year` and `order_month`.
+    """
+    period = ["order_year", "order_month"]
+    labels = orders.unpivot(period, [dimension.label for dimension in DIMENSIONS], "label_column", "member_label")
+    only_months = {name: F.when(_is_month(), F.col(name)) for name in period}
+    return labels.where(F.isnotnull("member_label")).withColumns(only_months).distinct()
 
 
-def distinct_labels(orders: DataFrame) -> DataFrame:
-    """Every non-null `member_label` of the four label columns, with its column as `dim_name`."""
-    columns = [dimension.columns[0] for dimension in LABEL_DIMENSIONS]
-    return orders.unpivot([], columns, "dim_name", "member_label").dropna().distinct()
+def _is_month() -> Column:
+    return F.col("label_column") == MONTH_DIMENSION.label
 
 
-def number_labels(labels: DataFrame) -> DataFrame:
-    """Add `member_key`: a label's position in its dimension in code-point order, so that loads repeat."""
-    return with_rank(labels, "member_key", ["member_label"], section="dim_name")
+def number_members(members: DataFrame) -> DataFrame:
+    """Add a `member_key` that every load repeats: a label's position in code-point order, or a month's number."""
+    ranked = with_rank(members, "member_key", _MEMBER, section="label_column")
+    month = month_key(F.col("order_year"), F.col("order_month"))
+    return ranked.withColumn("member_key", F.when(_is_month(), month).otherwise(F.col("member_key")))
 
 
-def members_of(dimension: Dimension, numbered: DataFrame) -> DataFrame:
-    """One label dimension's table, taken from `number_labels`."""
-    (column,) = dimension.columns
-    rows = numbered.where(F.col("dim_name") == column)
-    return rows.select(F.col("member_key").alias(dimension.key), F.col("member_label").alias(column))
+def dimension_tables(numbered: DataFrame) -> Members:
+    """The result of `number_members` as five tables."""
+    return {
+        dimension.name: numbered.where(F.col("label_column") == dimension.label)
+        .withColumnsRenamed({"member_key": dimension.key, "member_label": dimension.label})
+        .select(dimension.key, *dimension.columns)
+        for dimension in DIMENSIONS
+    }
 
 
 def build_members(orders: DataFrame) -> Members:
     """All five dimension tables of `orders`."""
-    numbered = number_labels(distinct_labels(orders))
-    labels = {dimension.name: members_of(dimension, numbered) for dimension in LABEL_DIMENSIONS}
-    return {MONTH.name: month_members(orders), **labels}
+    return dimension_tables(number_members(distinct_members(orders)))
 
 
 def member_list(orders: DataFrame) -> DataFrame:
     """The members of all five dimensions in one table, with `conflict` set where a month has two names."""
-    months = month_members(orders).select(
-        F.lit(MONTH.name).alias("dim_name"),
-        F.col(MONTH.key).alias("member_key"),
-        F.col("month_name").alias("member_label"),
-        (F.count("*").over(Window.partitionBy(MONTH.key)) > 1).alias("conflict"),
-    )
-    return stacked(months, number_labels(distinct_labels(orders)).withColumn("conflict", F.lit(False)))
+    numbered = number_members(distinct_members(orders))
+    shares_key = F.count("*").over(Window.partitionBy("member_key")) > 1
+    return stacked(
+        numbered.where(_is_month()).withColumns({"dim_name": F.lit(MONTH_DIMENSION.name), "conflict": shares_key}),
+        numbered.where(~_is_month()).withColumns({"dim_name": F.col("label_column"), "conflict": F.lit(False)}),
+    ).select("dim_name", "member_key", "member_label", "conflict")
 
 
 def build_fact(orders: DataFrame, members: Members) -> DataFrame:
@@ -117,17 +68,15 @@ def build_fact(orders: DataFrame, members: Members) -> DataFrame:
     return orders.select(*FACT_COLUMNS)
 
 
-def with_labels(star: Star, how: str = "inner") -> DataFrame:
-    """The fact rows joined to their five dimensions."""
+def order_view(star: Star, how: str = "inner") -> DataFrame:
+    """The star in Silver's columns.
+
+    A repeated key multiplies its fact rows. An unknown key loses them, or gives null labels if `how` is `left`.
+    """
     rows = star.fact
     for dimension in DIMENSIONS:
         rows = join_lookup(rows, star.members[dimension.name], [dimension.key], how, spread_by="order_id")
-    return rows
-
-
-def order_view(star: Star) -> DataFrame:
-    """The star in Silver's columns. An unknown key loses its fact row; a repeated key multiplies it."""
-    return with_labels(star).select(*ORDER_COLUMNS)
+    return rows.select(*ORDER_COLUMNS)
 
 
 def foreign_key_report(star: Star) -> DataFrame:

@@ -1,28 +1,18 @@
 """Comparing a stored star schema with Silver, and working out what would bring it up to date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.money import money_sum, sum_or_zero
 from millwright.functions.rules import every_broken, first_broken
-from millwright.model import MONEY, ORDER_COLUMNS
-from millwright.operators.comparison import is_one_to_one, pair_by_key, pair_findings, sides_agree
+from millwright.model import DIMENSIONS, MONEY, MONTH_DIMENSION, ORDER_COLUMNS
+from millwright.operators.comparison import compare_keys, narrowed_to, pair_by_key, pair_findings
 from millwright.operators.frames import stacked
-from millwright.operators.star import (
-    DIMENSIONS,
-    FACT_COLUMNS,
-    LABEL_DIMENSIONS,
-    MONTH,
-    Members,
-    Star,
-    build_fact,
-    distinct_labels,
-    members_of,
-    month_members,
-    number_labels,
-    with_labels,
-)
-from millwright.operators.totals import by_dimension
+from millwright.operators.joins import join_on, without_keys
+from millwright.operators.kpis import totals_by
+from millwright.operators.star import build_fact, dimension_tables, distinct_members, number_members, order_view
+from millwright.operators.totals import CONTROL_DIMENSIONS, by_dimension
+from millwright.sources.warehouse import Members, Star
 
 KEEP, INSERT, UPDATE, DELETE = ACTIONS = ("keep", "insert", "update", "delete")
 WAREHOUSE_RULES = (
@@ -40,14 +30,23 @@ _FIELDS = [name for name in ORDER_COLUMNS if name != "order_id"]
 _MONTH_KEY_SPAN = 10_000_000
 
 
-def order_findings(silver: DataFrame, view: DataFrame) -> DataFrame:
-    """The orders and fields in which the star's order view differs from Silver."""
+def unsettled_ids(silver: DataFrame, view: DataFrame) -> DataFrame:
+    """The ids that Silver and the star's order view do not hold once each and alike, with their row counts."""
+    return compare_keys(silver, view, "order_id").where(~F.col("agrees")).drop("agrees")
+
+
+def order_findings(silver: DataFrame, view: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """The orders and fields in which the order view differs from Silver.
+
+    While the stored `unsettled_ids` are few, as in a healthy warehouse, only their rows are shuffled.
+    """
     key_rules = {
         "missing_in_warehouse": F.col("right_rows") == 0,
         "missing_in_silver": F.col("left_rows") == 0,
         "repeated_in_warehouse": F.col("right_rows") > 1,
     }
-    return pair_findings(pair_by_key(silver, view, "order_id"), key_rules, "field_differs", _FIELDS).select(
+    pairs = pair_by_key(*narrowed_to(unsettled.select("order_id"), silver, view), "order_id")
+    return pair_findings(pairs, key_rules, "field_differs", _FIELDS).select(
         "rule",
         "order_id",
         "field",
@@ -56,26 +55,27 @@ def order_findings(silver: DataFrame, view: DataFrame) -> DataFrame:
     )
 
 
-def side_totals(silver: DataFrame, fact: DataFrame, view: DataFrame) -> DataFrame:
+def side_totals(silver: DataFrame, fact: DataFrame, view: DataFrame, unsettled: DataFrame) -> DataFrame:
     """One row with the counts and sums of both sides, and the `uneven_fields` whose counts per value differ."""
-    both = stacked(silver.withColumn("in_silver", F.lit(True)), view.withColumn("in_view", F.lit(True)))
-    sides = ("silver", "view")
-    members = (
-        by_dimension(both)
-        .groupBy("dimension", "member")
-        .agg(
-            *(F.count(f"in_{side}").alias(f"{side}_rows") for side in sides),
-            *(money_sum(F.when(F.col(f"in_{side}"), F.col("total_value"))).alias(f"{side}_value") for side in sides),
-        )
-    )
+    sides = {"silver": silver, "view": view}
+    cells = [
+        totals_by(rows, *CONTROL_DIMENSIONS).toDF(*CONTROL_DIMENSIONS, f"{side}_rows", f"{side}_value")
+        for side, rows in sides.items()
+    ]
+
+    def sums(counted: Column) -> list[Column]:
+        return [
+            total(F.when(counted, F.col(name))).alias(name)
+            for side in sides
+            for total, name in ((sum_or_zero, f"{side}_rows"), (money_sum, f"{side}_value"))
+        ]
+
+    members = by_dimension(stacked(*cells)).groupBy("dimension", "member").agg(*sums(F.lit(True)))
     is_whole = F.col("dimension") == "all"
-    is_uneven = ~is_whole & (F.col("silver_rows") != F.col("view_rows"))
-    return members.agg(
-        *(sum_or_zero(F.when(is_whole, F.col(f"{side}_rows"))).alias(f"{side}_rows") for side in sides),
-        *(money_sum(F.when(is_whole, F.col(f"{side}_value"))).alias(f"{side}_value") for side in sides),
-        F.collect_set(F.when(is_uneven, F.col("dimension"))).alias("uneven_fields"),
-    ).withColumns(
-        {"fact_rows": fact.agg(F.count("*")).scalar(), "view_ids": view.agg(F.count_distinct("order_id")).scalar()}
+    uneven_field = F.when(~is_whole & (F.col("silver_rows") != F.col("view_rows")), F.col("dimension"))
+    copies = unsettled.where(F.col("right_rows") > 1).agg(sum_or_zero(F.col("right_rows") - 1))
+    return members.agg(*sums(is_whole), F.collect_set(uneven_field).alias("uneven_fields")).withColumns(
+        {"fact_rows": fact.agg(F.count("*")).scalar(), "view_ids": F.col("view_rows") - copies.scalar()}
     )
 
 
@@ -105,27 +105,21 @@ def sound_members(star: Star) -> Members:
 
 
 def fact_changes(fact: DataFrame, members: Members, wanted: DataFrame) -> DataFrame:
-    """One row per stored or wanted id: its `action`, its `old_value`, its stored keys and its wanted columns.
+    """One row per stored or wanted id with its `action` and the `old_value` of its fact rows.
 
     `members` must have no repeated key. A fact row is kept only if it alone gives back its wanted order.
     """
-    stored = with_labels(Star(fact, members), "left")
-    old_value = F.sum("left.total_value").cast(MONEY).alias("old_value")
+    old_value = F.sum(F.when(F.col("is_left"), F.col("total_value"))).cast(MONEY).alias("old_value")
     action = first_broken(
-        {
-            INSERT: F.col("left_rows") == 0,
-            DELETE: F.col("right_rows") == 0,
-            KEEP: is_one_to_one() & sides_agree(_FIELDS),
-        },
-        otherwise=UPDATE,
+        {KEEP: F.col("agrees"), INSERT: F.col("left_rows") == 0, DELETE: F.col("right_rows") == 0}, otherwise=UPDATE
     )
-    stored_keys = [f"left.{dimension.key}" for dimension in DIMENSIONS]
-    pairs = pair_by_key(stored, wanted, "order_id", old_value)
-    return pairs.select("order_id", action.alias("action"), "old_value", *stored_keys, "right.*")
+    compared = compare_keys(order_view(Star(fact, members), "left"), wanted, "order_id", old_value)
+    return compared.select("order_id", action.alias("action"), "old_value")
 
 
-def _incoming(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("action").isin(INSERT, UPDATE)).select(*ORDER_COLUMNS)
+def changed_ids(changes: DataFrame) -> DataFrame:
+    """The ids whose fact rows are not kept."""
+    return changes.where(F.col("action") != KEEP).select("order_id")
 
 
 def highest_keys(star: Star) -> dict[str, int]:
@@ -136,35 +130,26 @@ def highest_keys(star: Star) -> dict[str, int]:
     return {key: max(value or 0, 0) for key, value in zip(keys, highest, strict=True)}
 
 
-def extended_members(members: Members, changes: DataFrame, highest: dict[str, int]) -> Members:
-    """`members` with what the inserted and updated orders lack.
+def extended_members(members: Members, incoming: DataFrame, highest: dict[str, int]) -> Members:
+    """`members` with what the `incoming` orders lack.
 
-    New labels are numbered above the `highest` keys, so a key that was ever in use never changes its meaning.
+    New labels are numbered above the `highest` keys, so a key that is in use never changes its meaning.
     """
-    incoming = _incoming(changes)
-    known = distinct_labels(stacked(*(members[dimension.name] for dimension in LABEL_DIMENSIONS)))
-    numbered = number_labels(distinct_labels(incoming).join(known, known.columns, "left_anti"))
-    added = {
-        dimension.name: members_of(dimension, numbered).withColumn(
-            dimension.key, F.col(dimension.key) + highest[dimension.key]
-        )
-        for dimension in LABEL_DIMENSIONS
-    }
-
-    months = members[MONTH.name]
-    offset = (highest[MONTH.key] // _MONTH_KEY_SPAN + 2) * _MONTH_KEY_SPAN
-    taken = months.select(MONTH.key, F.lit(offset).alias("offset"))
-    added[MONTH.name] = (
-        month_members(incoming)
-        .join(months, list(MONTH.columns), "left_anti")
-        .join(taken, MONTH.key, "left")
-        .select((F.col(MONTH.key) + F.zeroifnull("offset")).alias(MONTH.key), *MONTH.columns)
-    )
-    return {name: stacked(rows, added[name]) for name, rows in members.items()}
-
-
-def merged_fact(changes: DataFrame, members: Members) -> DataFrame:
-    """The fact after the changes. Kept rows keep their keys; only incoming orders are looked up."""
+    needed, known = distinct_members(incoming), distinct_members(stacked(*members.values()))
+    added = dimension_tables(number_members(join_on(needed, known, needed.columns, "left_anti")))
+    extended = {}
+    for dimension in DIMENSIONS:
+        old, new, offset = members[dimension.name], added[dimension.name], highest[dimension.key]
+        if dimension == MONTH_DIMENSION:
+            taken = old.select(dimension.key, F.lit((offset // _MONTH_KEY_SPAN + 2) * _MONTH_KEY_SPAN).alias("offset"))
+            new, offset = new.join(taken, dimension.key, "left"), F.zeroifnull("offset")
+        keyed = new.select((F.col(dimension.key) + offset).alias(dimension.key), *dimension.columns)
+        extended[dimension.name] = stacked(old, keyed)
+    return extended
+
+
+def merged_fact(fact: DataFrame, changed: DataFrame, incoming: DataFrame, members: Members) -> DataFrame:
+    """The fact without the rows of the `changed` ids and with the `incoming` orders. Other rows keep their keys."""
     # A stored dimension may know one label under several keys; an incoming order takes the lowest.
     lowest_keys = {
         dimension.name: members[dimension.name]
@@ -172,5 +157,4 @@ def merged_fact(changes: DataFrame, members: Members) -> DataFrame:
         .agg(F.min(dimension.key).alias(dimension.key))
         for dimension in DIMENSIONS
     }
-    kept = changes.where(F.col("action") == KEEP).select(*FACT_COLUMNS)
-    return stacked(kept, build_fact(_incoming(changes), lowest_keys))
+    return stacked(without_keys(fact, changed), build_fact(incoming, lowest_keys))

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright import __version__
-from millwright.functions.digests import files_fingerprint
+from millwright.functions.digests import files_fingerprint, fingerprint
 from millwright.functions.files import is_lock_file
-from millwright.operators.comparison import fingerprint
 from millwright.operators.landing import landing_workbooks
 from millwright.operators.manifests import manifest_of
 from millwright.session import in_parallel

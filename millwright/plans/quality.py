@@ -27,9 +27,10 @@ def judge_quality(
     Appends one record per stage and one for the run. Rules named in `warnings` fail nothing.
     """
     stage = workspace.begin(model.VERDICT, run_id)
+    typing_errors = silver.typed_rows(classified).select(F.col("error").alias("rule")).dropna()
     stages = [
         Checks(model.CLASSIFICATION_CHECK, CLASSIFICATION_RULES, classification_findings(annual, classified)),
-        Checks(model.SILVER, silver.TYPING_RULES, silver.typed_rows(classified).select(F.col("error").alias("rule")).dropna()),
+        Checks(model.SILVER, silver.TYPING_RULES, typing_errors),
         Checks(model.LOAD, silver.CONSTRAINT_RULES, silver.constraint_findings(orders)),
     ]
     table = stage.save("verdicts", verdicts(stages, warnings)).rows

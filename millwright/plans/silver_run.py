@@ -54,24 +54,31 @@ def _run_stages(
     """Run every stage whose input exists, side by side where possible, and return the errors."""
     spark, errors = workspace.spark, []
 
-    def attempt(step: Callable, *arguments: object, **options: object) -> None:
+    def attempt(step: Callable, *arguments: object, **options: object):
         try:
-            step(*arguments, **options)
+            return step(*arguments, **options)
         except Exception as error:
             errors.append(error)
+            return None
 
-    def classify_and_publish(annual: DataFrame) -> None:
-        attempt(source_stages.validate_classification, workspace, annual, classified, run_id)
-        attempt(source_stages.publish_silver, workspace, classified, run_id, annual=annual, year=year)
-
-    def rebuild_and_check() -> None:
+    def rebuild() -> tuple[DataFrame, DataFrame]:
         rebuilt = source_stages.rebuild_annual(workspace, files, run_id)
-        annual, decoded = as_annual_sheet(rebuilt.rows), workspace.table(rebuilt.record, "forms")
-        reconcile = partial(attempt, source_stages.reconcile_source, workspace, decoded, annual, run_id)
-        in_parallel(spark, reconcile, partial(classify_and_publish, annual))
+        return workspace.table(rebuilt.record, "forms"), as_annual_sheet(rebuilt.rows)
 
     inventory = partial(attempt, source_stages.inventory_landing, workspace, files, legacy_sheet, run_id)
-    in_parallel(spark, inventory, partial(attempt, rebuild_and_check))
+    _, rebuilt = in_parallel(spark, inventory, partial(attempt, rebuild))
+    decoded, annual = rebuilt or (None, None)
+
+    def reconcile() -> None:
+        if rebuilt:
+            attempt(source_stages.reconcile_source, workspace, decoded, annual, run_id)
+
+    def check_and_publish() -> None:
+        if rebuilt:
+            attempt(source_stages.validate_classification, workspace, annual, classified, run_id)
+        attempt(source_stages.publish_silver, workspace, classified, run_id, checked_in=run_id, year=year)
+
+    in_parallel(spark, reconcile, check_and_publish)
     return errors
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.errors import require
 from millwright.model import REPORT_YEAR
 from millwright.operators import kpis, labels, maintenance
-from millwright.operators.star import Star, order_view
+from millwright.operators.star import order_view
 from millwright.operators.tags import with_case_and_nature
 from millwright.operators.totals import Totals, measure_totals, take_census
 from millwright.session import in_parallel
+from millwright.sources.warehouse import Star
 
 ORDER_VIEW = "order_view"
 KPI_VIEWS = {
@@ -29,12 +30,15 @@ def publish_view(spark: SparkSession, name: str, parent: str, define: Callable[[
 
 
 def publish_kpi_views(star: Star, expected: Totals | None) -> DataFrame:
-    """Publish the flat order view and the three KPI views on it, and return the order view.
+    """Publish the star's six tables, the flat order view and three KPI views on it. Returns the order view.
 
     Refused unless the fact adds up to the `expected` totals. Pass None to vouch for it unchecked.
     """
     spark = star.fact.sparkSession
     _require_totals(star.fact, expected, "the fact table")
+    star.fact.createOrReplaceTempView("order_fact")
+    for name, members in star.members.items():
+        members.createOrReplaceTempView(f"dim_{name}")
     order_view(star).createOrReplaceTempView(ORDER_VIEW)
     for name, define in KPI_VIEWS.items():
         publish_view(spark, name, ORDER_VIEW, define)
@@ -62,7 +66,7 @@ def publish_maintenance_views(
         lambda: take_census(tagged),
         lambda: _require_totals(orders, expected, "the table of all orders"),
     )
-    require(expected_maintenance in (None, before.totals), f"maintenance has {before.totals}, not {expected_maintenance}")
+    _require_expected(before.totals, expected_maintenance, "maintenance")
     require(before == after, "tagging changed the number or the value of the maintenance orders")
 
     base.createOrReplaceTempView(MAINTENANCE_VIEW)
@@ -79,5 +83,8 @@ def publish_maintenance_views(
 
 def _require_totals(orders: DataFrame, expected: Totals | None, what: str) -> None:
     if expected is not None:
-        actual = measure_totals(orders)
-        require(actual == expected, f"{what} has {actual}, not {expected}")
+        _require_expected(measure_totals(orders), expected, what)
+
+
+def _require_expected(actual: Totals, expected: Totals | None, what: str) -> None:
+    require(expected in (None, actual), f"{what} has {actual}, not {expected}")

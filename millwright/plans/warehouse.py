@@ -3,24 +3,25 @@
 A load or refresh writes a complete new version, verifies it as read back, and only then publishes it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millwright import model
 from millwright.errors import require
+from millwright.functions.digests import fingerprint, rows_fingerprint
 from millwright.functions.rules import count_each
 from millwright.operators import star_sync
-from millwright.operators.comparison import fingerprint
 from millwright.operators.frames import stacked
-from millwright.operators.silver import loadable_orders, unloadable_orders
-from millwright.operators.star import Star, build_fact, build_members, foreign_key_report, order_view
+from millwright.operators.joins import sized
+from millwright.operators.silver import broken_constraints, is_loadable
+from millwright.operators.star import build_fact, build_members, foreign_key_report, order_view
 from millwright.operators.totals import take_census
 from millwright.plans.source_stages import rule_counts
 from millwright.session import in_parallel
 from millwright.sources.scratch import materialize
 from millwright.sources.snapshots import require_columns
-from millwright.sources.warehouse import Version, Warehouse
-from millwright.sources.workspace import StageResult, Workspace
+from millwright.sources.warehouse import Star, Version, Warehouse
+from millwright.sources.workspace import Stage, StageResult, Workspace
 
 
 def load_warehouse(
@@ -34,17 +35,16 @@ def load_warehouse(
     with workspace.recording_failure(model.LOAD, source_run=stage.run_id):
         require_columns(silver, model.SILVER_TYPES, "Silver")
         draft = _first_draft(warehouse)
-        orders = loadable_orders(silver)
-        members, quarantine = in_parallel(
-            workspace.spark,
-            lambda: draft.write_members(build_members(orders)),
-            lambda: stage.save("quarantine", unloadable_orders(silver)),
-        )
-        draft.write_fact(build_fact(orders, members))
+        orders = silver.where(is_loadable())
+
+        def write_star() -> None:
+            draft.write_fact(build_fact(orders, draft.write_members(build_members(orders))))
+
+        _, (set_aside, expected) = in_parallel(workspace.spark, write_star, lambda: _quarantine(stage, silver))
         loaded = draft.star()
-        figures = _verify(loaded, orders)
+        figures = _verify(loaded, expected)
         warehouse.publish(draft)
-    return stage.finish(loaded.fact, True, **figures, quarentena=quarantine.count, versao=draft.number)
+    return stage.finish(loaded.fact, True, **figures, quarentena=set_aside, versao=draft.number)
 
 
 def import_star(warehouse: Warehouse, star: Star) -> None:
@@ -65,28 +65,22 @@ def refresh_warehouse(
     with workspace.recording_failure(model.REFRESH, source_run=stage.run_id):
         require_columns(silver, model.SILVER_TYPES, "Silver")
         current = warehouse.ensure()
-        stored, draft = current.star(), warehouse.successor(current)
-        wanted, kept_members = loadable_orders(silver), star_sync.sound_members(stored)
-        actions = count_each(F.col("action"), star_sync.ACTIONS)
-        changes, highest, quarantine = in_parallel(
+        draft = warehouse.successor(current)
+        changes, (set_aside, expected) = in_parallel(
             workspace.spark,
-            lambda: materialize(star_sync.fact_changes(stored.fact, kept_members, wanted)),
-            lambda: star_sync.highest_keys(stored),
-            lambda: stage.save("quarantine", unloadable_orders(silver)),
+            lambda: _merge(current.star(), silver.where(is_loadable()), draft),
+            lambda: _quarantine(stage, silver),
         )
-        members = draft.write_members(star_sync.extended_members(kept_members, changes, highest))
-        draft.write_fact(star_sync.merged_fact(changes, members))
-
         merged = draft.star()
         new_values = merged.fact.select("order_id", F.col("total_value").alias("new_value"))
-        outcome = changes.select("order_id", "action", "old_value").join(new_values, "order_id", "left")
+        actions = count_each(F.col("action"), star_sync.ACTIONS)
         figures, report = in_parallel(
-            workspace.spark, lambda: _verify(merged, wanted), lambda: stage.save("actions", outcome, actions=actions)
+            workspace.spark,
+            lambda: _verify(merged, expected),
+            lambda: stage.save("actions", changes.join(new_values, "order_id", "left"), acoes=actions),
         )
         warehouse.publish(draft)
-    return stage.finish(
-        report.rows, True, **figures, acoes=report.figures["actions"], quarentena=quarantine.count, versao=draft.number
-    )
+    return stage.finish(report.rows, True, **figures, **report.figures, quarentena=set_aside, versao=draft.number)
 
 
 def reconcile_warehouse(
@@ -99,7 +93,8 @@ def reconcile_warehouse(
     stage = workspace.begin(model.WAREHOUSE_CHECK, run_id)
     with workspace.recording_failure(model.WAREHOUSE_CHECK, source_run=source_run) as figures:
         view = order_view(star)
-        totals = materialize(star_sync.side_totals(silver, star.fact, view))
+        unsettled = materialize(star_sync.unsettled_ids(silver, view))
+        totals = materialize(star_sync.side_totals(silver, star.fact, view, unsettled))
         measured = totals.first()
         figures.update(
             linhas_silver=measured.silver_rows,
@@ -109,7 +104,7 @@ def reconcile_warehouse(
             soma_silver_brl=measured.silver_value,
             soma_sql_brl=measured.view_value,
         )
-        findings = stacked(star_sync.order_findings(silver, view), star_sync.total_findings(totals))
+        findings = stacked(star_sync.order_findings(silver, view, unsettled), star_sync.total_findings(totals))
         saved = stage.save("findings", findings, rules=count_each(F.col("rule"), star_sync.WAREHOUSE_RULES))
     return stage.finish(saved.rows, not saved.count, **figures, divergencias=rule_counts(saved.figures["rules"]))
 
@@ -122,20 +117,40 @@ def _first_draft(warehouse: Warehouse) -> Version:
     return warehouse.successor(current)
 
 
-def _verify(star: Star, orders: DataFrame) -> dict:
-    """Refuse a star unless its keys are sound and it gives back exactly `orders`. Returns evidence fields."""
+def _quarantine(stage: Stage, silver: DataFrame) -> tuple[int, str]:
+    """Save the orders that break a constraint. Returns their number, and the fingerprint of all the others."""
+    others, loadable = Observation(), F.col("is_loadable")
+    flagged = silver.withColumn("is_loadable", is_loadable())
+    refused = flagged.observe(others, rows_fingerprint(silver.columns, loadable).alias("sha256")).where(~loadable)
+    saved = stage.save("quarantine", refused.select(*silver.columns, broken_constraints().alias("broken_constraints")))
+    return saved.count, others.get["sha256"]
+
+
+def _merge(stored: Star, wanted: DataFrame, draft: Version) -> DataFrame:
+    """Write `stored` with the changes that make it hold `wanted` as `draft`, and return those changes."""
+    sound = star_sync.sound_members(stored)
+    changes, highest = in_parallel(
+        wanted.sparkSession,
+        lambda: materialize(star_sync.fact_changes(stored.fact, sound, wanted)),
+        lambda: star_sync.highest_keys(stored),
+    )
+    changed = sized(star_sync.changed_ids(changes))
+    incoming = materialize(wanted.join(changed, "order_id", "left_semi"))
+    members = draft.write_members(star_sync.extended_members(sound, incoming, highest))
+    draft.write_fact(star_sync.merged_fact(stored.fact, changed, incoming, members))
+    return changes
+
+
+def _verify(star: Star, expected_fingerprint: str) -> dict:
+    """Refuse a star unless its keys are sound and it gives back the expected orders. Returns evidence fields."""
     view = order_view(star)
-    keys, stored_print, wanted_print, census = in_parallel(
-        orders.sparkSession,
-        foreign_key_report(star).collect,
-        lambda: fingerprint(view),
-        lambda: fingerprint(orders),
-        lambda: take_census(view),
+    keys, stored, census = in_parallel(
+        view.sparkSession, foreign_key_report(star).collect, lambda: fingerprint(view), lambda: take_census(view)
     )
     broken = [row.dim_name for row in keys if not row.passed]
     require(not broken, f"the dimensions {broken} would lose or multiply fact rows")
     # Equal rows imply equal counts and sums, overall and per month and sector.
-    require(stored_print == wanted_print, "the written star does not give back the orders")
+    require(stored.sha256 == expected_fingerprint, "the written star does not give back the orders")
     require(census.distinct_ids == census.totals.order_count, "the order ids are not unique")
     return {
         "linhas_fato": census.totals.order_count,

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.model import GOLD_LAYER, SILVER_LAYER, Layer
 from millwright.operators import archives
 from millwright.operators.manifests import manifest_of
 from millwright.plans import lake
 from millwright.queries import sql
 from millwright.session import in_parallel
 from millwright.sources.scratch import materialize
-from millwright.sources.snapshots import GOLD_LAYER, SILVER_LAYER, Layer
 from millwright.sources.tables import read_lake, read_table
 from millwright.sources.workspace import Workspace
 

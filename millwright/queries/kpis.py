@@ -95,7 +95,10 @@ def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_MONTHS_SQL = f"""
 SELECT order_year, measure, order_month, order_count, total_value
-FROM (SELECT order_year, order_month, {sql.TOTALS}, unnest(['orders', 'value']) AS measure FROM work_orders GROUP BY 1, 2)
+FROM (
+    SELECT order_year, order_month, {sql.TOTALS}, unnest(['orders', 'value']) AS measure
+    FROM work_orders GROUP BY 1, 2
+)
 QUALIFY row_number() OVER (
     PARTITION BY order_year, measure ORDER BY if(measure = 'orders', order_count, total_value) DESC, order_month
 ) = 1

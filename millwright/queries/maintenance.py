@@ -45,6 +45,16 @@ FROM {sql.TAGGED}
 """
 
 
+def maintenance_by_month_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintenance count and value of each month and sector that had any."""
+    return maintenance.month_sector_totals(_maintenance(spark, data_dir))
+
+
+MAINTENANCE_BY_MONTH_SECTOR_SQL = f"""
+SELECT order_year, order_month, month_name, sector, {sql.TOTALS} FROM {sql.MAINTENANCE} GROUP BY ALL
+"""
+
+
 def maintenance_month_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance count and value per sector for all twelve months, empty ones as zero."""
     return maintenance.month_series(read_orders(spark, data_dir))
@@ -66,6 +76,14 @@ def totals_by_case(spark: SparkSession, data_dir: str) -> DataFrame:
 TOTALS_BY_CASE_SQL = f"SELECT documented_case, {sql.TOTALS} FROM {sql.TAGGED} GROUP BY 1"
 
 
+def totals_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintenance count and value per nature of the work, with the orders that nobody has assessed."""
+    return totals_by(_tagged(spark, data_dir), "nature")
+
+
+TOTALS_BY_NATURE_SQL = f"SELECT nature, {sql.TOTALS} FROM {sql.TAGGED} GROUP BY 1"
+
+
 def nature_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrective against preventive maintenance per sector and in all."""
     return maintenance.nature_kpis(_tagged(spark, data_dir))

@@ -8,18 +8,13 @@ from millwright.operators import star
 from millwright.operators.totals import Totals
 from millwright.plans import views, warehouse
 from millwright.queries.quality import CHECK_ROW_CONSTRAINTS_SQL
-from millwright.sources.tables import read_orders, read_table, read_table_as_stored
-from millwright.sources.warehouse import Warehouse
+from millwright.sources.tables import read_orders, read_table_as_stored
+from millwright.sources.warehouse import Warehouse, read_star
 from millwright.sources.workspace import Workspace
 
 _LOADABLE = f"(SELECT * FROM work_orders ANTI JOIN ({CHECK_ROW_CONSTRAINTS_SQL}) USING (order_id))"
 
 
-def _stored_star(spark: SparkSession, data_dir: str) -> star.Star:
-    tables = [read_table(spark, data_dir, f"warehouse_{name}") for name in ("fact", "codes", "assets")]
-    return star.star_from_code_tables(*tables)
-
-
 def _targets(spark: SparkSession, output: str | None) -> tuple[Workspace, Warehouse]:
     workspace = Workspace.at(spark, output)
     return workspace, Warehouse.of(workspace)
@@ -61,7 +56,7 @@ FROM {_LOADABLE}
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dimension of the stored star would lose or multiply fact rows."""
-    return star.foreign_key_report(_stored_star(spark, data_dir))
+    return star.foreign_key_report(read_star(spark, data_dir))
 
 
 CHECK_FOREIGN_KEYS_SQL = "UNION ALL".join(
@@ -93,7 +88,7 @@ CHECK_FOREIGN_KEYS_SQL = "UNION ALL".join(
 
 def publish_kpi_views(spark: SparkSession, data_dir: str, expected: Totals | None = None) -> DataFrame:
     """Publish the stored star as a flat order view with three KPI views, and return the order view."""
-    return views.publish_kpi_views(_stored_star(spark, data_dir), expected)
+    return views.publish_kpi_views(read_star(spark, data_dir), expected)
 
 
 PUBLISH_KPI_VIEWS_SQL = """
@@ -111,7 +106,7 @@ JOIN warehouse_assets USING (asset_key)
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage SQL01: every order, field and total in which the stored star differs from Silver."""
-    stored, silver = _stored_star(spark, data_dir), read_orders(spark, data_dir)
+    stored, silver = read_star(spark, data_dir), read_orders(spark, data_dir)
     return warehouse.reconcile_warehouse(Workspace.at(spark, output), stored, silver).rows
 
 
@@ -143,7 +138,7 @@ UNION ALL BY NAME SELECT DISTINCT 'count_differs' AS rule, field FROM members GR
 def refresh_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the current orders into a copy of the stale star, and tell what was done with each order."""
     workspace, target = _targets(spark, output)
-    warehouse.import_star(target, _stored_star(spark, data_dir))
+    warehouse.import_star(target, read_star(spark, data_dir))
     return warehouse.refresh_warehouse(workspace, target, read_orders(spark, data_dir)).rows
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.model import ANNUAL_CELLS, CLASSIFIED_CELLS, MONEY, SILVER_TYPES, QUANTITY, ddl
+from millwright.model import ANNUAL_CELLS, CLASSIFIED_CELLS, FACT_COLUMNS, SILVER_TYPES, ddl
 from millwright.sources import storage
 from millwright.sources.folders import FILE_SCHEMA, read_folder_tree
 
@@ -19,11 +19,7 @@ SCHEMAS = {
     "label_aliases": (
         "asset_label string, standard_label string, map_version int, review_status string, review_note string"
     ),
-    "warehouse_fact": (
-        "order_id string, month_key bigint, sector_key bigint, type_key bigint, provider_key bigint, "
-        "asset_key bigint, site string, control_number string, defect_text string, service_text string, "
-        f"parts_text string, quantity {QUANTITY}, unit_price {MONEY}, total_value {MONEY}"
-    ),
+    "warehouse_fact": ddl({name: SILVER_TYPES.get(name, "bigint") for name in FACT_COLUMNS}),
     "warehouse_assets": "asset_key bigint, asset_label string",
     "warehouse_codes": (
         "code_key bigint, dim_name string, code_label string, order_year smallint, order_month tinyint"

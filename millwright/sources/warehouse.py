@@ -1,21 +1,45 @@
 """The warehouse: the six tables of the star schema as Parquet folders that are published together."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.errors import require
-from millwright.model import SILVER_TYPES, ddl
-from millwright.operators.star import DIMENSIONS, FACT_COLUMNS, Members, Star
+from millwright.model import DIMENSIONS, FACT_COLUMNS, SILVER_TYPES, ddl
 from millwright.session import in_parallel
 from millwright.sources import storage
+from millwright.sources.tables import read_table
 from millwright.sources.workspace import Workspace
 
 _TABLE_COLUMNS = {"fact": FACT_COLUMNS} | {
     f"dim_{dimension.name}": (dimension.key, *dimension.columns) for dimension in DIMENSIONS
 }
 
+# For each dimension's name, a table of its key and its columns.
+Members = Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class Star:
+    """The six tables of a star schema. Nothing enforces their keys."""
+
+    fact: DataFrame
+    members: Members
+
+
+def read_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star among the input tables, where the four small dimensions share the table `warehouse_codes`."""
+    codes = read_table(spark, data_dir, "warehouse_codes")
+    members = {"asset": read_table(spark, data_dir, "warehouse_assets")}
+    for dimension in DIMENSIONS:
+        if dimension.name not in members:
+            names = {"code_key": dimension.key, "code_label": dimension.label}
+            rows = codes.where(codes.dim_name == dimension.name).withColumnsRenamed(names)
+            members[dimension.name] = rows.select(dimension.key, *dimension.columns)
+    return Star(read_table(spark, data_dir, "warehouse_fact"), members)
+
 
 @dataclass(frozen=True)
 class Version:

@@ -97,11 +97,11 @@ class Workspace:
         """One of the tables that a record lists."""
         return self.spark.read.parquet(self.path(record["tabelas"][name]))
 
-    def evidence(self, run_id: str = "*") -> DataFrame:
+    def evidence(self, run_id: str | None = None) -> DataFrame:
         """The records of one run or of all, as a table of `run_id`, `stage`, `written_at` and `body_json`."""
         folder = self.path("evidence")
         storage.make_folder(self.spark, folder)
-        files = {"recursiveFileLookup": True, "pathGlobFilter": f"{run_id}.json"}
+        files = {"recursiveFileLookup": True, "pathGlobFilter": f"{run_id or '*'}.json"}
         return self.spark.read.text(folder, wholetext=True, **files).select(
             F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("run_id"),
             F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("stage"),

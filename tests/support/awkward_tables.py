@@ -11,8 +11,16 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-from millwright.model import ANNUAL_CELLS, CLASSIFIED_HEADINGS, GOLD_KEYS, MONTH_NAMES, SECTORS, SOURCE_STAGES
-from millwright.sources.snapshots import GOLD_LAYER, SILVER_LAYER
+from millwright.model import (
+    ANNUAL_CELLS,
+    CLASSIFIED_HEADINGS,
+    GOLD_KEYS,
+    GOLD_LAYER,
+    MONTH_NAMES,
+    SECTORS,
+    SILVER_LAYER,
+    SOURCE_STAGES,
+)
 from tests.support.tables import NOON, code, file, landing_file, order, record, sha256, snapshot_bytes, write_table
 from tests.support.workbooks import Raw, form, table_cells, workbook, zipped
 
@@ -22,6 +30,7 @@ _TYPES = ["MANUTENÇÃO"] * 6 + ["DESENVOLVIMENTO", "ADEQUAÇÃO", "Manutenção
 _NUMBERS = ["1", "2,5", " 3 ", "0.125", "-0.135", "1.005", "1.500", "1e2", "+.5", "7.", "1E-7", "999999999999.99"]
 _NUMBERS += ["1e12", "1.234,56", "R$ 5", "NaN", "Infinity", "1d", "٣", "--1", "", "\xa0", None]
 _TEXTS = [None, "", " ", "troca do eixo", "TROCA  DO\tEIXO\n", "TROCA DO ÊIXO", " SOLDA", "x" * 1001]
+_VERDICTS = ["APROVADO", "REPROVADO"]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
@@ -152,7 +161,8 @@ def _landing(random: Random) -> list[dict]:
         header = random.choice([{}] * 8 + [{"A24": " ", "A26": 17}, {"A24": None}, {"H2": f"osm.mq/eq-0{digits}f2"}])
         name = random.choice(["OSMMQEQ{}F2.xlsx"] * 5 + ["osmmqeq-0{} f02.XLSM", "_OSMMQEQ0{}F2.xlsx", ".{}.xlsx"])
         arrival = NOON + timedelta(days=random.choice([0, 16, 200, 400]), hours=random.choice([0, 12, 13]))
-        files.append(landing_file(f"{number}/{name.format(digits)}", form(digits, *items, **header), number % 11 + 1, arrival))
+        content = form(digits, *items, **header)
+        files.append(landing_file(f"{number}/{name.format(digits)}", content, number % 11 + 1, arrival))
     whole = form(500, sound[0])
     oddities = {
         "~$OSMMQEQ1F2.xlsx": whole,
@@ -221,15 +231,17 @@ def _records(random: Random, run: str, orders: list[dict], silver: bytes, gold:
     size, value = len(orders), str(sum(Decimal(row["total_value"]) for row in orders))
     sheet, classified = random.choice("aab"), random.choice("cd")
     steps = [{"etapa": stage, "status": "CONCLUIDO_APROVADO", "concluido": True} for stage in SOURCE_STAGES]
-    steps[random.choice([0, 0, 3])] |= random.choice([{}] * 4 + [{"status": "CONCLUIDO_COM_PENDENCIAS"}, {"concluido": 0}])
+    step_faults = [{}] * 4 + [{"status": "CONCLUIDO_COM_PENDENCIAS"}, {"concluido": 0}]
+    steps[random.choice([0, 0, 3])] |= random.choice(step_faults)
+    compared = {"sha256_origem": sheet, "sha256_manual": classified, "linhas_origem": size, "linhas_manual": size}
     sizes = dict.fromkeys(["linhas_silver", "linhas_fato", "linhas_join", "os_distintas_sql"], size)
     check = {"source_run": run, "soma_silver_brl": value, "soma_sql_brl": f"{Decimal(value):.3f}", **sizes}
     inventory = {"documentos_validos": size, "linhas_anual": random.choice([size, 9, 9]), "erro_leitura_anual": ""}
     return [
-        record(run, "AB00", random.choice(["APROVADO", "REPROVADO"]), **inventory, nomes_repetidos={}),
+        record(run, "AB00", random.choice(_VERDICTS), **inventory, nomes_repetidos={}),
         record(run, "AB01", linhas_geradas=size, valor_total_gerado=float(value)),
         record(run, "AB02", documentos_landing=size, linhas_geradas=size, planilha_sha256=sheet, erros=[]),
-        record(run, "AB03", sha256_origem=sheet, sha256_manual=classified, linhas_origem=size, linhas_manual=size, divergencias=[]),
+        record(run, "AB03", **compared, divergencias=[]),
         record(
             run,
             "AB04",
@@ -252,8 +264,14 @@ def _records(random: Random, run: str, orders: list[dict], silver: bytes, gold:
             sha256_parquet=sha256(gold),
         ),
         record(f"{run}_a", "SQL01", **check, erro=None),
-        record(f"{run}_b", "SQL01", random.choice(["APROVADO", "REPROVADO"]), **check, divergencias=random.choice([[], [0]])),
-        record(run, "ORIGEM", random.choice(["APROVADO", "REPROVADO"]), entrada={"sha256": random.choice("eeefgh") + run[-2], "arquivos_landing": size}, etapas=steps),
+        record(f"{run}_b", "SQL01", random.choice(_VERDICTS), **check, divergencias=random.choice([[], [0]])),
+        record(
+            run,
+            "ORIGEM",
+            random.choice(_VERDICTS),
+            entrada={"sha256": random.choice("eeefgh") + run[-2], "arquivos_landing": size},
+            etapas=steps,
+        ),
     ]
 
 
@@ -286,12 +304,13 @@ def _warehouse(random: Random, orders: list[dict]) -> dict[str, list[dict]]:
         if label not in (None, "C")
     ]
     codes += [
-        {"code_key": year * 100 + month, "dim_name": "month", "code_label": name, "order_year": year, "order_month": month}
+        {"code_key": year * 100 + month, "dim_name": "month", "code_label": name}
+        | {"order_year": year, "order_month": month}
         for year in (2021, 2022)
         for month, name in enumerate([*MONTH_NAMES[:10], "misnamed"], 1)
     ]
     codes += [row for row in codes if row["code_label"] in ("D", "MAIO")]
-    assets = [{"asset_key": key, "asset_label": label} for label, key in keys["asset_label"].items() if label is not None]
+    assets = [{"asset_key": key, "asset_label": text} for text, key in keys["asset_label"].items() if text is not None]
     assets += [assets[5], assets[6] | {"asset_label": "OTHER"}, {"asset_key": -1, "asset_label": "CALDEIRA"}]
     faults = [{}] * 12 + [{"total_value": "3"}, {"service_text": "old"}, {"asset_key": -1}, {"asset_key": 777}]
     fact = [

@@ -49,7 +49,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str, may_be_
     with connect(data_dir) as connection:
         relation = connection.sql(statement)
         types = [str(kind).lower().replace(", ", ",") for kind in relation.types]
-        assert actual.dtypes == list(zip(relation.columns, (_SPARK_TYPES.get(kind, kind) for kind in types), strict=True))
+        assert actual.columns == relation.columns
+        assert [kind for _, kind in actual.dtypes] == [_SPARK_TYPES.get(kind, kind) for kind in types]
         expected = relation.fetchall()
     assert expected or may_be_empty, "two empty results prove nothing"
     assert_rows(actual, expected)

@@ -2,8 +2,9 @@
 
 from pathlib import Path
 
-from tests.support.tables import landing_file, sheet_row, write_table
-from tests.support.workbooks import form
+from millwright.model import CLASSIFIED_HEADINGS
+from tests.support.tables import file, landing_file, sheet_row, write_table
+from tests.support.workbooks import form, table_cells, workbook
 
 # Order number: value, month and sector.
 ORDERS = {1: ("10", 1, "geral"), 2: ("20.5", 1, "empanados"), 3: ("300", 7, "geral")}
@@ -24,14 +25,15 @@ def sheet_rows() -> list[dict]:
 
 def write_tree(root: Path, files: list[dict]) -> None:
     """Store a table of files as a folder tree."""
-    for file in files:
-        path = root / file["file_path"]
+    for row in files:
+        path = root / row["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file["file_bytes"])
+        path.write_bytes(row["file_bytes"])
 
 
 def write_plant(root: Path) -> None:
-    """A data folder with the forms as a folder tree beside the sheets."""
-    write_tree(root, form_files())
-    for name in ("legacy_sheet", "classified_sheet"):
-        write_table(root, name, sheet_rows())
+    """A data folder as the plant keeps it: a folder tree of forms, and the classified sheet as a workbook."""
+    cells = [[row[name] for name in CLASSIFIED_HEADINGS] for row in sheet_rows()]
+    classified = workbook({"OS_2022": table_cells([list(CLASSIFIED_HEADINGS.values()), *cells])})
+    write_tree(root, [*form_files(), file("classified_sheet.xlsx", classified)])
+    write_table(root, "legacy_sheet", sheet_rows())

@@ -15,8 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.model import MONTH_NAMES, ddl
-from millwright.sources.snapshots import Layer
+from millwright.model import MONTH_NAMES, Layer, ddl
 from millwright.sources.tables import SCHEMAS, read_table
 
 NOON = datetime(2022, 1, 15, 12, tzinfo=UTC)
@@ -129,4 +128,5 @@ def snapshot_bytes(layer: Layer, rows: Iterable[Mapping]) -> bytes:
 
 def tree_state(root: str | Path) -> dict[str, tuple[int, int]]:
     """Size and modification time of every file below `root`, to show that nothing was touched."""
-    return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(root).rglob("*") if path.is_file()}
+    files = filter(Path.is_file, Path(root).rglob("*"))
+    return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in files}

@@ -54,7 +54,9 @@ def form(code: object, *items: Sequence[object], tab: str = "OSM", **cells: obje
     """A form with items of (quantity, description, price, total) from row 36 on. `cells` override by address."""
     header = {"H2": f"Nº OSM.MQ/EQ-{code}F2", "A19": "OFICINA", "F19": "ESTEIRA", "H19": "F2", "A24": "MANUTENÇÃO"}
     block = {
-        f"{letter}{row}": value for row, item in enumerate(items, 36) for letter, value in zip("ABHJ", item, strict=True)
+        f"{letter}{row}": value
+        for row, item in enumerate(items, 36)
+        for letter, value in zip("ABHJ", item, strict=True)
     }
     return workbook({"CAPA": {"H2": "OSM.MQ/EQ-0F2"}, tab: header | block | {"J61": 1} | cells})
 

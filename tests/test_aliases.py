@@ -32,7 +32,8 @@ def test_splitting_crowded_blocks_loses_no_pair(spark, block_comparisons):
     random = Random(5)
     texts = {"".join(letters) for size in range(5) for letters in product("aø", repeat=size)}
     texts |= {misspelt(text, random) for text in ("esteira central", "esteira lateral", "forno") * 60}
-    found = close_texts(spark.createDataFrame(arrow_table([{"text": t} for t in texts], "text string")), block_comparisons)
+    table = spark.createDataFrame(arrow_table([{"text": text} for text in texts], "text string"))
+    found = close_texts(table, block_comparisons)
     pairs = [(*pair, edit_distance(*pair)) for pair in combinations(sorted(texts), 2)]
     assert_rows([(*sorted(row[:2]), row.distance) for row in found.collect()], [pair for pair in pairs if pair[2] <= 2])
 
@@ -45,7 +46,8 @@ def test_labels_are_compared_without_case_accents_and_spacing_but_with_their_dig
 
 
 def test_a_long_chain_is_followed_to_its_end_beside_a_long_cycle(tables):
-    links = [(f"a{step}", f"a{step + 1}") for step in range(130)] + [(f"c{step}", f"c{(step + 1) % 64}") for step in range(64)]
+    links = [(f"a{step}", f"a{step + 1}") for step in range(130)]
+    links += [(f"c{step}", f"c{(step + 1) % 64}") for step in range(64)]
     rows = [{"asset_label": a, "standard_label": b, "map_version": 1, "review_status": "APROVADO"} for a, b in links]
     expected = [(f"a{step}", "a130", 130 - step, False) for step in range(130)]
     expected += [(f"c{step}", None, None, True) for step in range(64)]

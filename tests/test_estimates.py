@@ -73,9 +73,9 @@ def test_asset_clusters_are_compact_converged_and_repeatable(spark, sample_dir):
     for row in orders.where("asset_label IS NOT NULL").collect():
         labels[row.asset_label].append(row)
     profiles = [
-        (label, len(own), sum(row.quantity or 0 for row in own), total, float(total / len(own)), len({row.order_month for row in own}))
+        (label, len(own), sum(row.quantity or 0 for row in own), total, float(total / len(own)), len(months))
         for label, own in labels.items()
-        for total in [sum(row.total_value for row in own)]
+        for total, months in [(sum(row.total_value for row in own), {row.order_month for row in own})]
     ]
     assert_rows([row[:-1] for row in rows], profiles)
 
@@ -85,7 +85,8 @@ def test_asset_clusters_are_compact_converged_and_repeatable(spark, sample_dir):
     distances = squared_distances(points, centres)
     random = np.random.default_rng(0)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.99
-    assert np.choose(clusters, distances.T).sum() <= 1.05 * np.median([converged_cost(points, random) for _ in range(21)])
+    typical_cost = np.median([converged_cost(points, random) for _ in range(21)])
+    assert np.choose(clusters, distances.T).sum() <= 1.05 * typical_cost
     assert list(centres[:, 2]) == sorted(centres[:, 2])
     assert_rows(clustering.cluster_assets(orders.repartition(5)), rows)
 
@@ -113,10 +114,10 @@ def test_the_planted_number_of_clusters_is_recommended(tables):
 
 
 def test_planted_topics_are_found_in_whole_texts(tables):
-    random = Random(2)
+    random, filler = Random(2), "no local " * 3000
     topics = {"geral": ["solda", "trinca", "chapa", "inox"], "empanados": ["motor", "queimado", "rebobinar", "cabo"]}
     rows = [
-        order(f"{at}{len(topic)}", sector=topic, defect_text="no local " * 3000, service_text=" ".join(random.sample(words, 3)))
+        order(f"{at}{len(topic)}", sector=topic, defect_text=filler, service_text=" ".join(random.sample(words, 3)))
         for topic, words in topics.items()
         for at in range(30)
     ]

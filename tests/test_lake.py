@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.errors import Refused
+from millwright.model import GOLD_LAYER, SILVER_LAYER
 from millwright.plans import lake
 from millwright.queries import catalog
 from millwright.sources.folders import read_folder_tree
 from millwright.sources.replicas import FolderReplica, TableReplica
-from millwright.sources.snapshots import GOLD_LAYER, SILVER_LAYER
 from tests.support.compare import assert_rows
 from tests.support.plant import form_files, write_tree
 from tests.support.tables import (
@@ -59,7 +59,8 @@ def test_mirroring_adds_what_is_missing_and_replaces_nothing(spark, workspace, t
     assert_rows(workspace.table(first.record, "silver_without_evidence").select("run_id"), [("r1",)])
     assert not first.approved and before.items() <= tree_state(tmp_path / "replica").items()
 
-    evidence = tables("run_evidence", [record("r1", "AB04", parquet=silver["file_path"], sha256_parquet=sha256(b"rows"))])
+    approval = record("r1", "AB04", parquet=silver["file_path"], sha256_parquet=sha256(b"rows"))
+    evidence = tables("run_evidence", [approval])
     second = lake.mirror_lake(workspace, files.where("file_path NOT RLIKE 'changed|unreadable'"), replica, evidence)
     assert second.approved and second.record["contagem"] == {"REUTILIZADO_VERIFICADO": 4}
     assert second.record["sha256_inventario"] != first.record["sha256_inventario"]

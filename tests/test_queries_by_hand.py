@@ -9,11 +9,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from millwright.model import ANNUAL_CELLS, CLASSIFIED_HEADINGS, MONTH_NAMES, SECTORS
+from millwright.model import ANNUAL_CELLS, CLASSIFIED_HEADINGS, GOLD_LAYER, MONTH_NAMES, SECTORS, SILVER_LAYER
 from millwright.queries import catalog
 from millwright.queries.ingestion import INVENTORY_LANDING_SQL
 from millwright.queries.quality import PUBLISH_SILVER_SQL, VALIDATE_CLASSIFICATION_SQL
-from millwright.sources.snapshots import GOLD_LAYER, SILVER_LAYER
 from millwright.sources.tables import SCHEMAS
 from tests.support import by_hand
 from tests.support.ahead import started_ahead
@@ -133,7 +132,8 @@ def forms_to_silver_run(data_dir):
                 f"SELECT count(*), count(error) FROM ({PUBLISH_SILVER_SQL})",
             )
         )
-    legacy = sum(any((row[name] or "").strip() for name in ANNUAL_CELLS) for row in stored_rows(data_dir, "legacy_sheet"))
+    legacy_rows = stored_rows(data_dir, "legacy_sheet")
+    legacy = sum(any((row[name] or "").strip() for name in ANNUAL_CELLS) for row in legacy_rows)
     uses = Counter(book.order_id for book in accepted)
     doubtful = sum(len(book.items) > 1 or uses[book.order_id] > 1 for book in accepted)
     stages = {

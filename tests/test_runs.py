@@ -7,13 +7,13 @@ import pytest
 
 from millwright.cli import main
 from millwright.errors import Refused
+from millwright.model import SILVER_LAYER
 from millwright.operators.runs import lineage_verdicts
 from millwright.plans import lake, source_stages
 from millwright.plans.gold_run import run_forms_to_gold
 from millwright.plans.inputs import describe_inputs
 from millwright.plans.silver_run import run_forms_to_silver
 from millwright.sources.replicas import FolderReplica
-from millwright.sources.snapshots import SILVER_LAYER
 from millwright.sources.workspace import Stage
 from tests.support.compare import assert_rows
 from tests.support.plant import form_files, sheet_rows, write_plant
@@ -63,7 +63,8 @@ def test_the_input_fingerprint_follows_workbooks_sheets_and_settings(tables):
 
 def test_a_gold_run_continues_after_every_kind_of_stop_without_duplicates(workspace, tables, tmp_path):
     item = (1, "EIXO", 5, 5)
-    extra = {"a": form(4, item), "b": form(5, item), "c": form(5, item), "d": form(6, (1, "X", 1.005, 1.005)), "e": form(7)}
+    too_precise = (1, "EIXO", 1.005, 1.005)
+    extra = {"a": form(4, item), "b": form(5, item), "c": form(5, item), "d": form(6, too_precise), "e": form(7)}
     files = tables("lake_files", [*form_files(), *(landing_file(f"{name}.xlsx", book) for name, book in extra.items())])
     classified = tables("classified_sheet", [*sheet_rows(), sheet_row(5), sheet_row(6)])
     replica = tmp_path / "replica"

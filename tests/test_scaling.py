@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.errors import Refused
+from millwright.functions.digests import fingerprint
 from millwright.operators import quantiles
-from millwright.operators.comparison import fingerprint
 from millwright.operators.joins import join_lookup, join_on
 from millwright.operators.ranking import with_rank
 from millwright.queries import catalog
@@ -81,7 +81,8 @@ def test_order_statistics_equal_sorting(tables):
         values = sorted(groups[row.sector])
         tail = values[len(values) * 4 // 5 :]
         assert row.median * 100 == int(median(values) + 0.5)
-        assert (row.fifth.value * 100, row.fifth.tail_count, row.fifth.tail_value * 100) == (tail[0], len(tail), sum(tail))
+        value, tail_count, tail_value = row.fifth
+        assert (value * 100, tail_count, tail_value * 100) == (tail[0], len(tail), sum(tail))
 
 
 def test_a_fingerprint_follows_the_rows_and_nothing_else(spark):

@@ -3,10 +3,11 @@
 import pytest
 
 from millwright.errors import Refused
+from millwright.model import SILVER_LAYER
 from millwright.operators.forms import read_forms
 from millwright.plans import quality, source_stages
 from millwright.sources.scratch import materialize
-from millwright.sources.snapshots import SILVER_LAYER, read_snapshot
+from millwright.sources.snapshots import read_snapshot
 from tests.support.compare import assert_rows
 from tests.support.plant import form_files, sheet_rows
 from tests.support.tables import code, landing_file, order, sheet_row

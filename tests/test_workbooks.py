@@ -2,10 +2,12 @@
 
 import pytest
 
+from millwright.errors import Refused
 from millwright.operators import forms
+from millwright.operators.sheets import workbook_as_sheet
 from millwright.sources import xlsx
-from tests.support.tables import landing_file
-from tests.support.workbooks import MAIN, Raw, form, workbook, workbook_parts, zipped
+from tests.support.tables import file, landing_file
+from tests.support.workbooks import MAIN, Raw, form, table_cells, workbook, workbook_parts, zipped
 
 SHEET = "xl/worksheets/sheet1.xml"
 
@@ -80,7 +82,8 @@ def test_forms_are_consolidated_or_rejected_with_their_first_error(tables):
         "formula_zero": form(4, (0, "BRINDE", 5, 0)),
         "two_faults": form(5, (1, "A", 1, 1), (None, "B", "dez", 10), (1, "C", 1, 2)),
     }
-    read = forms.read_forms(tables("lake_files", [landing_file(f"{name}.xlsx", book) for name, book in contents.items()]))
+    files = [landing_file(f"{name}.xlsx", book) for name, book in contents.items()]
+    read = forms.read_forms(tables("lake_files", files))
     orders = forms.rebuilt_orders(read).select("parts_text", "quantity", "unit_price", "total_value", "order_id")
     assert [row[:4] for row in orders.orderBy("order_id").collect()] == [
         (None, 2, 150.25, 300.5),
@@ -100,3 +103,13 @@ def test_another_form_layout_can_be_declared(tables):
     book = workbook({"Pedido": {"B1": "OSM.MQ/EQ-9F2", "A4": "MOLA", "B4": 2, "C4": 3, "AB4": 6, "AB5": 6}})
     read = forms.read_forms(tables("lake_files", [landing_file("a.xlsx", book)]), layout)
     assert forms.item_lineage(read).first()[1:] == (4, "OSM.MQ/EQ-9F2", "MOLA", 2, 3, 6)
+
+
+def test_a_workbook_becomes_a_sheet_with_its_own_columns(tables):
+    rows = [["Formulário", "mes", "nota", "mês"], ["a", "b", "c", "d"], [], [None, 7]]
+    books = tables("lake_files", [file("t.xlsx", workbook({"T": table_cells(rows)})), file("cut.xlsx", b"PK")])
+    sheet = workbook_as_sheet(books.where("file_path = 't.xlsx'"))
+    assert sheet.columns == ["row_no", "order_id", "month_name", "column_3", "column_4"]
+    assert sorted(sheet.collect()) == [(2, "a", "b", "c", "d"), (4, None, "7", None, None)]
+    with pytest.raises(Refused, match="one readable workbook"):
+        workbook_as_sheet(books.where("file_path = 'cut.xlsx'"))
