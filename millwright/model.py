@@ -108,8 +108,8 @@ class Layer:
         return {name: kind for name, kind, _ in self.layout}
 
     @property
-    def stored_names(self) -> dict[str, str]:
-        return {name: stored for name, _, stored in self.layout}
+    def stored_types(self) -> dict[str, str]:
+        return {stored: kind for _, kind, stored in self.layout}
 
     def location(self, run_id: str) -> str:
         """Where a run's snapshot lies, relative to the root of the lake."""

@@ -1,10 +1,12 @@
 """Small DataFrame idioms that the other operators share."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Below this many stored bytes per core, a scan may have fewer splits than the cluster has cores.
 _SMALL_BYTES_PER_CORE = 4 << 20
@@ -15,10 +17,17 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def literal_rows(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
+    """A few constant rows. Unlike those of `createDataFrame`, they need no Python worker and have a known size."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    constants = F.from_json(F.lit(json.dumps(rows)), ArrayType(row_type))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constants))
+
+
 def with_empty_groups(rows: DataFrame, key: str, values: Iterable[object]) -> DataFrame:
     """Add one row per value with only `key` set, so that grouping by `key` reports every value."""
-    one_row = rows.sparkSession.range(0, 1, numPartitions=1)
-    return stacked(rows, one_row.select(F.explode(F.lit(list(values))).alias(key)))
+    seeds = [{key: value} for value in values]
+    return stacked(rows, literal_rows(rows.sparkSession, seeds, StructType([rows.schema[key]])))
 
 
 def with_total_group(rows: DataFrame, key: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Row numbers and running sums over a whole table, without sending the table through one task."""
 
+import json
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
 
+from millwright.functions.money import sum_or_zero
 from millwright.sources.scratch import materialize
 
 
@@ -20,38 +24,44 @@ def with_rank(
 
     The rows are sorted into range partitions and numbered within each; then each partition is shifted by
     the size of those before it. `running_sums` maps further new columns to the columns that they accumulate.
-    `section` names a non-null column with a few fixed values, each of which is ranked on its own.
+    `section` names a non-null text column with a few fixed values, each of which is ranked on its own.
     """
-    sections = [section] if section else []
     sums = running_sums or {}
+    ordered = rows.withColumn("_section", F.col(section) if section else F.lit(""))
+    keys = ["_section", *order] if section else order
     # Range boundaries are drawn anew on every evaluation, so the numbered slices are fixed by writing them.
     sliced = materialize(
-        rows.repartitionByRange(*sections, *order)
-        .sortWithinPartitions(*sections, *order)
+        ordered.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
-    slices = sliced.groupBy("_slice", *sections).agg(
-        F.min("_position").alias("_start"),
-        F.count("*").alias("_size"),
-        *(F.sum(source).alias(target) for target, source in sums.items()),
+    offset = _offsets(sliced, sums)
+    so_far = Window.partitionBy("_slice", "_section").orderBy("_position")
+    return sliced.select(
+        *rows.columns,
+        (offset["_position"] + F.col("_position")).alias(name),
+        *((offset[target] + F.sum(source).over(so_far)).alias(target) for target, source in sums.items()),
     )
-    earlier = Window.partitionBy(*sections).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
-    def carried(column: str) -> Column:
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
-    # One row per range partition and section, however large the table is.
-    offsets = slices.select(
-        "_slice",
-        *sections,
-        (carried("_size") - F.col("_start") + 1).alias(name),
-        *(carried(target).alias(target) for target in sums),
+def _offsets(sliced: DataFrame, sums: Mapping[str, str]) -> Column:
+    """What the earlier slices of a row's section add to its position and to its running sums.
+
+    This fetches one row per range partition and section, however large the table is.
+    """
+    slices = sliced.groupBy("_section", "_slice").agg(
+        F.count("*").alias("_size"),
+        F.min("_position").alias("_position"),
+        *(sum_or_zero(source).alias(target) for target, source in sums.items()),
     )
-    so_far = Window.partitionBy("_slice", *sections).orderBy("_position")
-    shifted = {name: F.col(name) + F.col("_position")}
-    shifted |= {target: F.col(target) + F.sum(source).over(so_far) for target, source in sums.items()}
-    ranked = sliced.join(F.broadcast(offsets), ["_slice", *sections]).withColumns(shifted)
-    return ranked.select(*rows.columns, *shifted)
+    offsets, carried = defaultdict(list), defaultdict(Counter)
+    for row in sorted(slices.collect()):
+        by_slice, before = offsets[row["_section"]], carried[row["_section"]]
+        by_slice += [None] * (row["_slice"] - len(by_slice))
+        by_slice.append({"_position": before["_size"] - row["_position"] + 1} | {name: before[name] for name in sums})
+        before.update({name: row[name] for name in ("_size", *sums)})
+    schema = MapType(StringType(), ArrayType(slices.select("_position", *sums).schema))
+    return F.from_json(F.lit(json.dumps(offsets, default=str)), schema)[F.col("_section")][F.col("_slice")]
 
 
 def top_ranked(rows: DataFrame, name: str, order: Sequence[Column | str], limit: int) -> DataFrame:

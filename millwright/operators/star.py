@@ -1,11 +1,13 @@
 """The star schema: one fact row per order around a month dimension and four label dimensions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.codes import month_key
 from millwright.functions.money import sum_or_zero
-from millwright.model import DIMENSIONS, FACT_COLUMNS, MONTH_DIMENSION, ORDER_COLUMNS
+from millwright.model import DIMENSIONS, FACT_COLUMNS, MONTH_DIMENSION, ORDER_COLUMNS, Dimension
 from millwright.operators.frames import stacked, with_empty_groups
 from millwright.operators.joins import join_lookup
 from millwright.operators.ranking import with_rank
@@ -68,15 +70,20 @@ def build_fact(orders: DataFrame, members: Members) -> DataFrame:
     return orders.select(*FACT_COLUMNS)
 
 
-def order_view(star: Star, how: str = "inner") -> DataFrame:
-    """The star in Silver's columns.
+def with_labels(star: Star, dimensions: Iterable[Dimension], how: str = "inner") -> DataFrame:
+    """The fact joined to some dimensions.
 
     A repeated key multiplies its fact rows. An unknown key loses them, or gives null labels if `how` is `left`.
     """
     rows = star.fact
-    for dimension in DIMENSIONS:
+    for dimension in dimensions:
         rows = join_lookup(rows, star.members[dimension.name], [dimension.key], how, spread_by="order_id")
-    return rows.select(*ORDER_COLUMNS)
+    return rows
+
+
+def order_view(star: Star, how: str = "inner") -> DataFrame:
+    """The star in Silver's columns."""
+    return with_labels(star, DIMENSIONS, how).select(*ORDER_COLUMNS)
 
 
 def foreign_key_report(star: Star) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.money import money_sum, sum_or_zero
-from millwright.functions.rules import every_broken, first_broken
+from millwright.functions.rules import first_broken
 from millwright.model import DIMENSIONS, MONEY, MONTH_DIMENSION, ORDER_COLUMNS
 from millwright.operators.comparison import compare_keys, narrowed_to, pair_by_key, pair_findings
 from millwright.operators.frames import stacked
@@ -55,7 +55,7 @@ def order_findings(silver: DataFrame, view: DataFrame, unsettled: DataFrame) ->
     )
 
 
-def side_totals(silver: DataFrame, fact: DataFrame, view: DataFrame, unsettled: DataFrame) -> DataFrame:
+def side_totals(silver: DataFrame, view: DataFrame) -> DataFrame:
     """One row with the counts and sums of both sides, and the `uneven_fields` whose counts per value differ."""
     sides = {"silver": silver, "view": view}
     cells = [
@@ -73,23 +73,7 @@ def side_totals(silver: DataFrame, fact: DataFrame, view: DataFrame, unsettled:
     members = by_dimension(stacked(*cells)).groupBy("dimension", "member").agg(*sums(F.lit(True)))
     is_whole = F.col("dimension") == "all"
     uneven_field = F.when(~is_whole & (F.col("silver_rows") != F.col("view_rows")), F.col("dimension"))
-    copies = unsettled.where(F.col("right_rows") > 1).agg(sum_or_zero(F.col("right_rows") - 1))
-    return members.agg(*sums(is_whole), F.collect_set(uneven_field).alias("uneven_fields")).withColumns(
-        {"fact_rows": fact.agg(F.count("*")).scalar(), "view_ids": F.col("view_rows") - copies.scalar()}
-    )
-
-
-def total_findings(totals: DataFrame) -> DataFrame:
-    """The findings about whole tables that follow from `side_totals`."""
-    view_rows = F.col("view_rows")
-    rules = {
-        "join_count": (F.col("fact_rows") != view_rows) | (F.col("view_ids") != view_rows),
-        "sum_differs": F.col("silver_value") != F.col("view_value"),
-    }
-    return stacked(
-        totals.select(F.explode(every_broken(rules)).alias("rule")),
-        totals.select(F.lit("count_differs").alias("rule"), F.explode("uneven_fields").alias("field")),
-    )
+    return members.agg(*sums(is_whole), F.collect_set(uneven_field).alias("uneven_fields"))
 
 
 def sound_members(star: Star) -> Members:

@@ -3,22 +3,25 @@
 A load or refresh writes a complete new version, verifies it as read back, and only then publishes it.
 """
 
-from pyspark.sql import DataFrame, Observation
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millwright import model
 from millwright.errors import require
 from millwright.functions.digests import fingerprint, rows_fingerprint
+from millwright.functions.money import sum_or_zero
 from millwright.functions.rules import count_each
 from millwright.operators import star_sync
-from millwright.operators.frames import stacked
+from millwright.operators.frames import literal_rows, stacked
 from millwright.operators.joins import sized
 from millwright.operators.silver import broken_constraints, is_loadable
-from millwright.operators.star import build_fact, build_members, foreign_key_report, order_view
+from millwright.operators.star import build_fact, build_members, foreign_key_report, order_view, with_labels
 from millwright.operators.totals import take_census
 from millwright.plans.source_stages import rule_counts
 from millwright.session import in_parallel
-from millwright.sources.scratch import materialize
+from millwright.sources.scratch import materialize, write_scratch
 from millwright.sources.snapshots import require_columns
 from millwright.sources.warehouse import Star, Version, Warehouse
 from millwright.sources.workspace import Stage, StageResult, Workspace
@@ -35,12 +38,14 @@ def load_warehouse(
     with workspace.recording_failure(model.LOAD, source_run=stage.run_id):
         require_columns(silver, model.SILVER_TYPES, "Silver")
         draft = _first_draft(warehouse)
-        orders = silver.where(is_loadable())
+        loadable = is_loadable()
+        orders = silver.where(loadable)
 
         def write_star() -> None:
             draft.write_fact(build_fact(orders, draft.write_members(build_members(orders))))
 
-        _, (set_aside, expected) = in_parallel(workspace.spark, write_star, lambda: _quarantine(stage, silver))
+        quarantine = partial(_quarantine, stage, silver, loadable)
+        _, (set_aside, expected) = in_parallel(workspace.spark, write_star, quarantine)
         loaded = draft.star()
         figures = _verify(loaded, expected)
         warehouse.publish(draft)
@@ -65,11 +70,11 @@ def refresh_warehouse(
     with workspace.recording_failure(model.REFRESH, source_run=stage.run_id):
         require_columns(silver, model.SILVER_TYPES, "Silver")
         current = warehouse.ensure()
-        draft = warehouse.successor(current)
+        draft, loadable = warehouse.successor(current), is_loadable()
         changes, (set_aside, expected) = in_parallel(
             workspace.spark,
-            lambda: _merge(current.star(), silver.where(is_loadable()), draft),
-            lambda: _quarantine(stage, silver),
+            lambda: _merge(current.star(), silver.where(loadable), draft),
+            lambda: _quarantine(stage, silver, loadable),
         )
         merged = draft.star()
         new_values = merged.fact.select("order_id", F.col("total_value").alias("new_value"))
@@ -93,18 +98,31 @@ def reconcile_warehouse(
     stage = workspace.begin(model.WAREHOUSE_CHECK, run_id)
     with workspace.recording_failure(model.WAREHOUSE_CHECK, source_run=source_run) as figures:
         view = order_view(star)
-        unsettled = materialize(star_sync.unsettled_ids(silver, view))
-        totals = materialize(star_sync.side_totals(silver, star.fact, view, unsettled))
-        measured = totals.first()
+        copies = sum_or_zero(F.greatest(F.col("right_rows") - 1, F.lit(0)))
+        unsettled, totals, fact_rows = in_parallel(
+            workspace.spark,
+            lambda: write_scratch(star_sync.unsettled_ids(silver, view), copies=copies),
+            lambda: star_sync.side_totals(silver, view).first(),
+            star.fact.count,
+        )
+        view_ids = totals.view_rows - unsettled.figures["copies"]
         figures.update(
-            linhas_silver=measured.silver_rows,
-            linhas_fato=measured.fact_rows,
-            linhas_join=measured.view_rows,
-            os_distintas_sql=measured.view_ids,
-            soma_silver_brl=measured.silver_value,
-            soma_sql_brl=measured.view_value,
+            linhas_silver=totals.silver_rows,
+            linhas_fato=fact_rows,
+            linhas_join=totals.view_rows,
+            os_distintas_sql=view_ids,
+            soma_silver_brl=totals.silver_value,
+            soma_sql_brl=totals.view_value,
+        )
+        overall = [{"rule": "count_differs", "field": field} for field in totals.uneven_fields]
+        if not fact_rows == totals.view_rows == view_ids:
+            overall.append({"rule": "join_count"})
+        if totals.silver_value != totals.view_value:
+            overall.append({"rule": "sum_differs"})
+        findings = stacked(
+            star_sync.order_findings(silver, view, unsettled.rows),
+            literal_rows(workspace.spark, overall, "rule string, field string"),
         )
-        findings = stacked(star_sync.order_findings(silver, view, unsettled), star_sync.total_findings(totals))
         saved = stage.save("findings", findings, rules=count_each(F.col("rule"), star_sync.WAREHOUSE_RULES))
     return stage.finish(saved.rows, not saved.count, **figures, divergencias=rule_counts(saved.figures["rules"]))
 
@@ -117,11 +135,11 @@ def _first_draft(warehouse: Warehouse) -> Version:
     return warehouse.successor(current)
 
 
-def _quarantine(stage: Stage, silver: DataFrame) -> tuple[int, str]:
+def _quarantine(stage: Stage, silver: DataFrame, loadable: Column) -> tuple[int, str]:
     """Save the orders that break a constraint. Returns their number, and the fingerprint of all the others."""
-    others, loadable = Observation(), F.col("is_loadable")
-    flagged = silver.withColumn("is_loadable", is_loadable())
-    refused = flagged.observe(others, rows_fingerprint(silver.columns, loadable).alias("sha256")).where(~loadable)
+    others, passes = Observation(), F.col("passes")
+    flagged = silver.withColumn("passes", loadable)
+    refused = flagged.observe(others, rows_fingerprint(silver.columns, passes).alias("sha256")).where(~passes)
     saved = stage.save("quarantine", refused.select(*silver.columns, broken_constraints().alias("broken_constraints")))
     return saved.count, others.get["sha256"]
 
@@ -143,9 +161,12 @@ def _merge(stored: Star, wanted: DataFrame, draft: Version) -> DataFrame:
 
 def _verify(star: Star, expected_fingerprint: str) -> dict:
     """Refuse a star unless its keys are sound and it gives back the expected orders. Returns evidence fields."""
-    view = order_view(star)
+    counted_by = [dimension for dimension in model.DIMENSIONS if dimension.name in ("month", "sector")]
     keys, stored, census = in_parallel(
-        view.sparkSession, foreign_key_report(star).collect, lambda: fingerprint(view), lambda: take_census(view)
+        star.fact.sparkSession,
+        lambda: foreign_key_report(star).collect(),
+        lambda: fingerprint(order_view(star)),
+        lambda: take_census(with_labels(star, counted_by)),
     )
     broken = [row.dim_name for row in keys if not row.passed]
     require(not broken, f"the dimensions {broken} would lose or multiply fact rows")

@@ -1,6 +1,6 @@
 """Reading Parquet files that are held as bytes in a table of files, where Spark's reader cannot reach."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from millwright.model import ddl
+from millwright.model import Layer, ddl
 
 _ROWS_PER_CHUNK = 2000
 
 
-def decode_parquet(files: DataFrame, types: dict[str, str], stored_names: Mapping[str, str]) -> DataFrame:
-    """Replace `file_bytes` by the file's `rows` under the names and types of `types`, in numbered chunks.
+def decode_parquet(files: DataFrame, layer: Layer) -> DataFrame:
+    """Replace `file_bytes` by the file's `rows` in the columns of `layer`, in numbered chunks.
 
     Every file gives at least `chunk` 0. It has no rows and a `problem` if the file is `unreadable`, or has a
-    `wrong_schema`: other columns than `stored_names`, in another order, or of a type that does not convert.
+    `wrong_schema`: other columns than the layer's, in another order, or of a type that does not convert.
     """
-    row_type = StructType.fromDDL(ddl(types))
+    row_type = StructType.fromDDL(ddl(layer.types))
     arrow_schema = to_arrow_schema(row_type)
-    expected_names = [stored_names[name] for name in types]
+    expected_names = list(layer.stored_types)
     no_rows = pa.array([], pa.struct(arrow_schema))
 
     def read(content: pa.Scalar) -> tuple[str | None, list[pa.StructArray]]:

@@ -15,7 +15,9 @@ from tests.support.tables import Tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """A session for tables of a few rows, where generating code and re-planning would take most of the time."""
     settings = {
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -24,16 +26,25 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def standard_spark(spark) -> SparkSession:
+    """A session with the library's recommended settings."""
+    return spark.newSession()
+
+
 @pytest.fixture(scope="session")
 def large_scale_spark(spark) -> SparkSession:
     """A session that treats small tables as large: no broadcasts, no merged partitions, and hot keys early."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     session.conf.set(HOT_KEY_SETTING, "5")
@@ -54,8 +65,8 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def dataset(request) -> tuple[SparkSession, str]:
-    """The sample tables in the plain session, and the awkward ones in the large-scale session."""
-    session = "spark" if request.param == "sample" else "large_scale_spark"
+    """The sample tables in the standard session, and the awkward ones in the large-scale session."""
+    session = "standard_spark" if request.param == "sample" else "large_scale_spark"
     return request.getfixturevalue(session), request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -122,7 +122,7 @@ def record(run_id: str, stage: str, /, status: str | None = "APROVADO", **fields
 def snapshot_bytes(layer: Layer, rows: Iterable[Mapping]) -> bytes:
     """A single-file Parquet snapshot under the layer's stored column names."""
     buffer = io.BytesIO()
-    pq.write_table(arrow_table(rows, ddl(layer.types)).rename_columns(list(layer.stored_names.values())), buffer)
+    pq.write_table(arrow_table(rows, ddl(layer.types)).rename_columns(list(layer.stored_types)), buffer)
     return buffer.getvalue()
 
 

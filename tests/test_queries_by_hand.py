@@ -193,7 +193,7 @@ def _admitted(data_dir, layer):
         except (KeyError, TypeError, ValueError, OSError):
             continue
         holds = claims == (layer.stage, "APROVADO", run, path, sha256(files[path]))
-        if holds and table.column_names == list(layer.stored_names.values()):
+        if holds and table.column_names == list(layer.stored_types):
             runs[run] = body, table.to_pylist()
     return runs
 
