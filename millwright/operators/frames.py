@@ -60,9 +60,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one is left as it is."""
+def spread(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores by a well-spread `key`, ahead of costly per-row work.
+
+    A large one has enough splits and is left as it is. The size of a join cannot be estimated, so for one
+    pass the table that it is about as large as in `like`.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALL_BYTES_PER_CORE:
+    if rows.isStreaming or estimated_bytes(rows if like is None else like) >= cores * _SMALL_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, unique_key)
+    return rows.repartition(cores, key)

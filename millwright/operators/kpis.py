@@ -119,10 +119,16 @@ def peak_months(orders: DataFrame) -> DataFrame:
 
 def dashboard_cards(orders: DataFrame, slicer: str = "sector") -> DataFrame:
     """The dashboard's figures for every value of the non-null column `slicer`, and under null for no filter."""
-    choices = orders.withColumn(slicer, F.explode(F.array(slicer, F.lit(None))))
-    totals = choices.groupBy(slicer).agg(*order_totals(), *_type_totals(*_ORDER_TYPES))
-    ranked = order_statistics(choices, [slicer], MIDDLE | {"top_ten": start_of_largest(lambda _: F.lit(10))})
-    cards = with_overall(join_on(totals, ranked, [slicer]), *order_totals(), of=orders)
+
+    def also_unfiltered(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(slicer, F.explode(F.array(slicer, F.lit(None))))
+
+    slices = orders.groupBy(slicer).agg(*order_totals(), *_type_totals(*_ORDER_TYPES))
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in slices.dtypes if name != slicer]
+    totals = also_unfiltered(slices).groupBy(slicer).agg(*sums)
+    values = also_unfiltered(orders.groupBy(slicer, "total_value").count())
+    ranked = order_statistics(values, [slicer], MIDDLE | {"top_ten": start_of_largest(lambda _: F.lit(10))}, "count")
+    cards = with_overall(join_on(totals, ranked, [slicer]), *sums, of=slices)
     return cards.select(
         slicer,
         "order_count",

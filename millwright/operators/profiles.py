@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.money import mean_value, order_totals, sum_or_zero
@@ -105,7 +105,7 @@ def estimated_distinct(
     Only months are sketched from the orders. Years and the total are unions of those sketches.
     """
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         # Sketching a hash lets the empty text count, which the sketch would skip.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_LOG_REGISTERS)
         return F.struct(F.count(name).alias("filled_count"), sketch.alias("sketch")).alias(name)

@@ -7,7 +7,7 @@ position is put in order. No task sees more than the bands of a group or the dis
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.functions.rules import any_of
@@ -44,15 +44,18 @@ def medians(orders: DataFrame, groups: Sequence[str]) -> DataFrame:
     return order_statistics(orders, groups, MIDDLE).select(*groups, median_value().alias("median_value"))
 
 
-def order_statistics(orders: DataFrame, groups: Sequence[str], positions: Mapping[str, Position]) -> DataFrame:
+def order_statistics(
+    orders: DataFrame, groups: Sequence[str], positions: Mapping[str, Position], weight: str | None = None
+) -> DataFrame:
     """One row per group with one struct per named position among its non-null `total_value`s.
 
     The struct holds the `value` at that position, and the `tail_count` and `tail_value` of all orders from
-    there up to the largest.
+    there up to the largest. `weight` names a column that says how many orders a row stands for.
     """
     value, count = F.col("total_value"), F.col("count")
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    histogram = orders.where(value.isNotNull()).groupBy(*groups, "total_value").count()
+    equal_values = orders.where(value.isNotNull()).groupBy(*groups, "total_value")
+    histogram = equal_values.agg(F.sum(weight or F.lit(1)).alias("count"))
     banded = histogram.withColumns({"band": band.cast("int"), "worth": value * count})
 
     def holds(position: Column, below: Column) -> Column:
@@ -84,7 +87,7 @@ def order_statistics(orders: DataFrame, groups: Sequence[str], positions: Mappin
     )
 
 
-def _surroundings(ascending, unit: str) -> dict[str, Column]:
+def _surroundings(ascending: WindowSpec, unit: str) -> dict[str, Column]:
     """The number of orders before the current row of a window, and the value of those after it."""
     before = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

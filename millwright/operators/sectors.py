@@ -7,6 +7,8 @@ seen gets the estimate of its kind. Training is counting, so it needs one pass a
 any cluster.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from millwright.sources.scratch import materialize
 
 # The estimate of the coarser level weighs as much as this many orders.
 _PRIOR_ORDERS = 1.0
-_MAX_SECTORS = 200
+_MAX_YEARS_AND_SECTORS = 2000
 
 
 def _levels(label: str) -> dict[str, Column]:
@@ -31,11 +33,15 @@ def suggest_sectors(orders: DataFrame) -> DataFrame:
 
     `confidence` is the estimated probability of the suggestion. Both are null if there is no earlier year.
     """
-    is_new = F.col("order_year") == F.lit(orders.agg(F.max("order_year")).first()[0])
+    cells = orders.groupBy("order_year", "sector").count().take(_MAX_YEARS_AND_SECTORS + 1)
+    require(len(cells) <= _MAX_YEARS_AND_SECTORS, "too many different sectors; is the column free text?")
+    latest_year = max((cell.order_year for cell in cells), default=0)
+    sizes = Counter()
+    for year, sector, count in sorted(cell for cell in cells if cell.sector is not None):
+        if year < latest_year:
+            sizes[sector] += count
+    is_new = F.col("order_year") == latest_year
     new_orders = orders.where(is_new).select("order_id", "sector", "asset_label")
-    history = orders.where(~is_new & F.isnotnull("sector")).groupBy("sector").count()
-    sizes = dict(history.orderBy("sector").limit(_MAX_SECTORS + 1).collect())
-    require(len(sizes) <= _MAX_SECTORS, f"more than {_MAX_SECTORS} different sectors; is the column free text?")
     if sizes:
         suggestions = sized(_label_suggestions(orders, is_new, sizes))
         suggested = join_lookup(new_orders, suggestions, ["asset_label"], spread_by="order_id")

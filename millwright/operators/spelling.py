@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.text import single_spaced
-from millwright.operators.frames import stacked
+from millwright.operators.frames import spread, stacked
 from millwright.operators.joins import join_lookup
 from millwright.sources.scratch import materialize, write_scratch
 
@@ -84,7 +84,7 @@ def close_texts(texts: DataFrame, block_comparisons: int = _BLOCK_COMPARISONS) -
         comparable.append(placed.where(~crowded))
         if not blocks.figures["crowded"]:
             break
-        entries = materialize(_split(placed.where(crowded)))
+        entries = materialize(_split(spread(placed.where(crowded), "text", like=entries)))
 
     members = stacked(*comparable)
     shorter = members.where(~is_longer).select("block", F.col("text").alias("first"))

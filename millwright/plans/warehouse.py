@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millwright import model
 from millwright.errors import require
 from millwright.functions.digests import fingerprint, rows_fingerprint
-from millwright.functions.money import sum_or_zero
+from millwright.functions.money import portion_totals, sum_or_zero
 from millwright.functions.rules import count_each
 from millwright.operators import star_sync
 from millwright.operators.frames import literal_rows, stacked
@@ -135,13 +135,13 @@ def _first_draft(warehouse: Warehouse) -> Version:
     return warehouse.successor(current)
 
 
-def _quarantine(stage: Stage, silver: DataFrame, loadable: Column) -> tuple[int, str]:
-    """Save the orders that break a constraint. Returns their number, and the fingerprint of all the others."""
+def _quarantine(stage: Stage, silver: DataFrame, loadable: Column) -> tuple[int, dict]:
+    """Save the orders that break a constraint. Returns their number, and totals and fingerprint of the others."""
     others, passes = Observation(), F.col("passes")
-    flagged = silver.withColumn("passes", loadable)
-    refused = flagged.observe(others, rows_fingerprint(silver.columns, passes).alias("sha256")).where(~passes)
+    figures = [*portion_totals("loadable", passes), rows_fingerprint(silver.columns, passes).alias("sha256")]
+    refused = silver.withColumn("passes", loadable).observe(others, *figures).where(~passes)
     saved = stage.save("quarantine", refused.select(*silver.columns, broken_constraints().alias("broken_constraints")))
-    return saved.count, others.get["sha256"]
+    return saved.count, others.get
 
 
 def _merge(stored: Star, wanted: DataFrame, draft: Version) -> DataFrame:
@@ -159,7 +159,7 @@ def _merge(stored: Star, wanted: DataFrame, draft: Version) -> DataFrame:
     return changes
 
 
-def _verify(star: Star, expected_fingerprint: str) -> dict:
+def _verify(star: Star, expected: dict) -> dict:
     """Refuse a star unless its keys are sound and it gives back the expected orders. Returns evidence fields."""
     counted_by = [dimension for dimension in model.DIMENSIONS if dimension.name in ("month", "sector")]
     keys, stored, census = in_parallel(
@@ -170,8 +170,9 @@ def _verify(star: Star, expected_fingerprint: str) -> dict:
     )
     broken = [row.dim_name for row in keys if not row.passed]
     require(not broken, f"the dimensions {broken} would lose or multiply fact rows")
-    # Equal rows imply equal counts and sums, overall and per month and sector.
-    require(stored.sha256 == expected_fingerprint, "the written star does not give back the orders")
+    # Equal rows also mean equal counts per month and sector.
+    wanted = (expected["loadable_count"], expected["loadable_value"], expected["sha256"])
+    require((*census.totals, stored.sha256) == wanted, "the written star does not give back the orders")
     require(census.distinct_ids == census.totals.order_count, "the order ids are not unique")
     return {
         "linhas_fato": census.totals.order_count,

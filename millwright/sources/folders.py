@@ -4,7 +4,6 @@ Spark's `binaryFile` source leaves out empty files and names that start with `_`
 to report exactly such files, so this module goes through Arrow's file systems instead.
 """
 
-import os
 import uuid
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -38,10 +37,11 @@ def read_folder_tree(spark: SparkSession, root: str, folder: str = "") -> DataFr
     require(storage.exists(spark, f"{root}/{folder}"), f"there is no folder {root}/{folder}")
     cores = spark.sparkContext.defaultParallelism
     pending = spark.range(1).select(F.lit(folder).alias("file_path"))
+    list_folders = partial(_list, storage.full_uri(spark, root))
     levels, work = [], 0
     while True:
         entries = write_scratch(
-            pending.repartition(cores, "file_path").mapInArrow(partial(_list, root), _ENTRY_SCHEMA),
+            pending.repartition(cores, "file_path").mapInArrow(list_folders, _ENTRY_SCHEMA),
             folders=F.count_if("is_folder"),
             size=F.sum("size_bytes"),
         )
@@ -56,7 +56,8 @@ def read_folder_tree(spark: SparkSession, root: str, folder: str = "") -> DataFr
 
 def read_files(root: str, paths: DataFrame) -> DataFrame:
     """Those files named in the column `file_path` that exist below `root`."""
-    return paths.select("file_path").mapInArrow(partial(_read, root), FILE_SCHEMA)
+    read = partial(_read, storage.full_uri(paths.sparkSession, root))
+    return paths.select("file_path").mapInArrow(read, FILE_SCHEMA)
 
 
 def add_files(root: str, files: DataFrame) -> DataFrame:
@@ -65,13 +66,12 @@ def add_files(root: str, files: DataFrame) -> DataFrame:
     Each file appears whole or not at all, so a retried task is harmless. A file that cannot be written does
     not stop the others; the caller finds it missing when reading the paths back.
     """
-    contents = files.select("file_path", "file_bytes")
-    return materialize(contents.mapInArrow(partial(_write, root), "file_path string"))
+    write = partial(_write, storage.full_uri(files.sparkSession, root))
+    return materialize(files.select("file_path", "file_bytes").mapInArrow(write, "file_path string"))
 
 
-def _open_tree(root: str) -> fs.FileSystem:
-    location = root.replace("s3a://", "s3://", 1) if ":/" in root else os.path.abspath(root)
-    system, base = fs.FileSystem.from_uri(location)
+def _open_tree(uri: str) -> fs.FileSystem:
+    system, base = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     return fs.SubTreeFileSystem(base, system)
 
 
@@ -79,8 +79,8 @@ def _stays_inside(path: str) -> bool:
     return not path.startswith("/") and ".." not in path.split("/")
 
 
-def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = _open_tree(root)
+def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tree = _open_tree(uri)
     for batch in batches:
         for folder in batch["file_path"].to_pylist():
             entries = [
@@ -90,8 +90,8 @@ def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRY)
 
 
-def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = _open_tree(root)
+def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tree = _open_tree(uri)
     for batch in batches:
         files, size = [], 0
         for info in tree.get_file_info(list(filter(_stays_inside, batch["file_path"].to_pylist()))):
@@ -110,8 +110,8 @@ def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(files, _ARROW_FILE)
 
 
-def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = _open_tree(root)
+def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tree = _open_tree(uri)
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
             try:

@@ -18,6 +18,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host that Spark would assume, so that it means the same on every machine."""
+    system, located = hadoop_path(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, located = hadoop_path(spark, path)

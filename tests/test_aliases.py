@@ -27,7 +27,7 @@ def misspelt(text: str, random: Random) -> str:
     return text
 
 
-@pytest.mark.parametrize("block_comparisons", [30, 10**6])
+@pytest.mark.parametrize("block_comparisons", [pytest.param(30, marks=pytest.mark.exhaustive), 600, 10**6])
 def test_splitting_crowded_blocks_loses_no_pair(spark, block_comparisons):
     random = Random(5)
     texts = {"".join(letters) for size in range(5) for letters in product("aø", repeat=size)}

@@ -8,6 +8,8 @@ from tests.support.ahead import started_ahead
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import write_table
 
+pytestmark = pytest.mark.exhaustive
+
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):

@@ -31,14 +31,14 @@ def test_a_folder_tree_gives_what_the_file_table_gives(spark, tmp_path):
     names = ["_a.xlsx", ".b.xlsx", "_deep/er/c d%20[1]*.XLSM", "~$e.xlsx"]
     files = [*form_files(), *(landing_file(name, b"x") for name in names), landing_file("empty.xlsx", b"")]
     files += [file("quality/log.gz", b"not compressed"), file("top.txt", b"")]
-    write_tree(tmp_path / "tree", files)
+    write_tree(tmp_path / "pasta de março", files)
     write_table(tmp_path / "table", "lake_files", files)
-    before = tree_state(tmp_path / "tree")
+    before = tree_state(tmp_path / "pasta de março")
     for query in ("scan_landing_files", "file_manifest"):
-        assert_rows(*(catalog()[query](spark, f"file:{tmp_path / root}") for root in ("tree", "table")))
-    assert tree_state(tmp_path / "tree") == before
+        assert_rows(*(catalog()[query](spark, f"file:{tmp_path / root}") for root in ("pasta de março", "table")))
+    assert tree_state(tmp_path / "pasta de março") == before
     with pytest.raises(Refused, match="there is no folder"):
-        read_folder_tree(spark, str(tmp_path / "tree"), "absent")
+        read_folder_tree(spark, str(tmp_path / "pasta de março"), "absent")
 
 
 @pytest.mark.parametrize("kind", ["folder", "table"])
