@@ -175,13 +175,14 @@ class Dimension:
 
 
 MONTH_DIMENSION = Dimension("month", "month_key", ("order_year", "order_month", "month_name"))
+ASSET_DIMENSION = Dimension("asset", "asset_key", ("asset_label",))
 # The asset comes last: it alone grows with the orders, so the others are joined before any shuffle.
 DIMENSIONS = (
     MONTH_DIMENSION,
     Dimension("sector", "sector_key", ("sector",)),
     Dimension("order_type", "type_key", ("order_type",)),
     Dimension("provider", "provider_key", ("provider",)),
-    Dimension("asset", "asset_key", ("asset_label",)),
+    ASSET_DIMENSION,
 )
 FACT_COLUMNS = (
     "order_id",

@@ -1,38 +1,28 @@
-"""Descriptive k-means groupings of assets and of order texts. They describe the past and predict nothing."""
+"""Descriptive k-means groups of asset labels. They describe the past and predict nothing."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 
 import pandas as pd
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.money import order_totals, sum_or_zero
 from millwright.model import QUANTITY
-from millwright.operators.frames import stacked
+from millwright.operators.frames import literal_rows
+from millwright.operators.kmeans import Points, training_points
 from millwright.operators.labels import unrounded_mean, with_z_scores
 from millwright.session import in_parallel
-from millwright.sources.scratch import Written, materialize, write_scratch
+from millwright.sources.scratch import write_scratch
 
 PROFILE_FEATURES = ("order_count", "quantity_sum", "total_value", "mean_value", "active_months")
 
-_POINTS_PER_TASK = 500_000
-_FEWEST_POINTS_PER_TASK = 10_000
-_SEEDING_STEPS = 3
-_MAX_ITERATIONS = 100
-# A fit has converged when no centre moves further than this, in standard deviations or in unit lengths.
-_PROFILE_TOLERANCE = 1e-3
-_TEXT_TOLERANCE = 1e-2
-_TERM_BUCKETS = 1 << 12
-_TERMS_PER_CLUSTER = 5
+# A fit has converged when no centre moves further than this many standard deviations.
+_TOLERANCE = 1e-3
 _COMPARISON_SCHEMA = (
     "cluster_count int, within_sum_of_squares double, silhouette double, stability double, "
     "smallest_cluster bigint, largest_cluster bigint, recommended boolean"
@@ -65,8 +55,8 @@ def cluster_assets(orders: DataFrame, clusters: int = 3, seed: int = 42, starts:
     Clusters are numbered from the lowest to the highest accumulated value.
     """
     profiles = write_scratch(asset_profiles(orders))
-    with _training_points(profiles, "asset_label", clusters) as points:
-        best = points.fit(clusters, range(seed, seed + starts), _PROFILE_TOLERANCE)[0]
+    with training_points(profiles, "asset_label", clusters) as points:
+        best = points.fit(clusters, range(seed, seed + starts), _TOLERANCE)[0]
     assigned = best.assign(profiles.rows, "cluster_id").drop("features")
     if best.model is None:
         return assigned
@@ -86,16 +76,16 @@ def compare_cluster_counts(
     """
     spark = orders.sparkSession
     profiles = write_scratch(asset_profiles(orders))
-    with _training_points(profiles, "asset_label", max(counts)) as points:
+    with training_points(profiles, "asset_label", max(counts)) as points:
         possible = [count for count in counts if count <= points.variety]
         scores = in_parallel(spark, *(partial(_judge_count, points, count, seeds) for count in possible))
     separated = [score for score in scores if score["silhouette"] is not None]
     best = max(separated, key=lambda s: (s["stability"] >= _STABLE_AGREEMENT, s["silhouette"]), default=None)
-    return spark.createDataFrame([score | {"recommended": score is best} for score in scores], _COMPARISON_SCHEMA)
+    return literal_rows(spark, [score | {"recommended": score is best} for score in scores], _COMPARISON_SCHEMA)
 
 
-def _judge_count(points: "_Points", clusters: int, seeds: Sequence[int]) -> dict:
-    fits = points.fit(clusters, seeds, _PROFILE_TOLERANCE)
+def _judge_count(points: Points, clusters: int, seeds: Sequence[int]) -> dict:
+    fits = points.fit(clusters, seeds, _TOLERANCE)
     starts, assigned = [f"start_{number}" for number in range(len(fits))], points.rows
     for start, fit in zip(starts, fits, strict=True):
         assigned = fit.assign(assigned, start)
@@ -122,85 +112,3 @@ def _adjusted_rand_index(overlap: pd.DataFrame, first: str, second: str) -> floa
     by_chance = together(first) * together(second) / max(math.comb(int(overlap["count"].sum()), 2), 1)
     at_best = (together(first) + together(second)) / 2
     return 1.0 if at_best == by_chance else (together(first, second) - by_chance) / (at_best - by_chance)
-
-
-def cluster_texts(orders: DataFrame, clusters: int = 8, seed: int = 42, starts: int = 3) -> DataFrame:
-    """Group orders by the TF-IDF of the words in their whole defect and service descriptions.
-
-    Each order gets its `cluster_id`, that cluster's size and the words that set the cluster apart. An order
-    without any word stays in the result, with none of the three.
-    """
-    kept = ("order_id", "sector", "asset_label", "total_value")
-    text = F.lower(F.concat_ws(" ", "defect_text", "service_text"))
-    terms = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{3,}"), 0))
-    has_terms = F.size("terms") > 0
-    documents = write_scratch(orders.select(*kept, terms.alias("terms")), worded=F.count_if(has_terms))
-    assigned = documents.rows.where(~has_terms).withColumn("cluster_id", F.lit(None).cast("int"))
-    if documents.figures["worded"]:
-        vectors = write_scratch(_tf_idf(documents.rows.where(has_terms)))
-        with _training_points(vectors, "order_id", clusters) as points:
-            best = points.fit(clusters, range(seed, seed + starts), _TEXT_TOLERANCE)[0]
-        assigned = materialize(stacked(best.assign(vectors.rows, "cluster_id").drop("features"), assigned))
-    described = assigned.join(F.broadcast(_describe_clusters(assigned)), "cluster_id", "left")
-    return described.select(*kept, "cluster_id", "cluster_size", "cluster_terms")
-
-
-def _tf_idf(documents: DataFrame) -> DataFrame:
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_TERM_BUCKETS).transform(documents)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    return Normalizer(inputCol="weights", outputCol="features").transform(weighted).drop("counts", "weights")
-
-
-def _describe_clusters(assigned: DataFrame) -> DataFrame:
-    """One row per cluster: its size, and the words that are both frequent in it and rare outside."""
-    uses = assigned.select("cluster_id", F.explode("terms").alias("term")).groupBy("cluster_id", "term").count()
-    weight = F.col("count") / F.sum("count").over(Window.partitionBy("term")) * F.col("count")
-    rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("weight"), "term"))
-    # Spark applies the limit on the rank within each task before it gathers a cluster's words.
-    leading = uses.withColumn("weight", weight).withColumn("rank", rank).where(F.col("rank") <= _TERMS_PER_CLUSTER)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "term"))).term
-    words = leading.groupBy("cluster_id").agg(F.array_join(in_order, ", ").alias("cluster_terms"))
-    return words.join(assigned.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), "cluster_id")
-
-
-@dataclass(frozen=True)
-class _Fit:
-    """The outcome of one k-means start. Without a model, all points are alike and form cluster 0."""
-
-    model: KMeansModel | None = None
-    cost: float = 0.0
-
-    def assign(self, points: DataFrame, name: str) -> DataFrame:
-        if self.model is None:
-            return points.withColumn(name, F.lit(0))
-        return self.model.transform(points).withColumnRenamed("prediction", name)
-
-
-@dataclass(frozen=True)
-class _Points:
-    """Cached training vectors, and how many different ones there are as far as that limits the clusters."""
-
-    rows: DataFrame
-    variety: int
-
-    def fit(self, clusters: int, seeds: Sequence[int], tolerance: float) -> list[_Fit]:
-        """One fit per seed, the most compact first. There are never more clusters than different points."""
-        if self.variety < 2:
-            return [_Fit() for _ in seeds]
-        options = {"k": min(clusters, self.variety), "initSteps": _SEEDING_STEPS, "maxIter": _MAX_ITERATIONS}
-        fits = [partial(KMeans(seed=seed, tol=tolerance, **options).fit, self.rows) for seed in seeds]
-        models = in_parallel(self.rows.sparkSession, *fits)
-        # Costs that differ only by the order of summing count as equal, so the earlier seed wins.
-        models.sort(key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-        return [_Fit(model, model.summary.trainingCost) for model in models]
-
-
-@contextmanager
-def _training_points(table: Written, key: str, most_clusters: int) -> Iterator[_Points]:
-    """The vectors, cached in a layout that depends only on the rows, so that a seed always draws the same."""
-    tasks = max(math.ceil(table.count / _POINTS_PER_TASK), min(table.count // _FEWEST_POINTS_PER_TASK + 1, 8))
-    rows = table.rows.repartition(tasks, key).sortWithinPartitions(key).select("features").persist()
-    try:
-        yield _Points(rows, rows.distinct().limit(most_clusters).count())
-    finally:
-        rows.unpersist()

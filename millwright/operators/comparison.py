@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millwright.functions.digests import row_hash
 from millwright.functions.rules import all_of, any_of, every_broken
 from millwright.operators.frames import stacked
-from millwright.operators.joins import fits_broadcast, join_on
 
 
 def compare_keys(left: DataFrame, right: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -27,13 +26,6 @@ def compare_keys(left: DataFrame, right: DataFrame, key: str, *aggregates: Colum
     return counted.withColumn("agrees", is_one_to_one() & F.col("agrees"))
 
 
-def narrowed_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-    """The tables with only the rows of `keys` if that takes no shuffle, and otherwise as they are."""
-    if not fits_broadcast(keys):
-        return list(tables)
-    return [join_on(table, F.broadcast(keys), keys.columns, "left_semi") for table in tables]
-
-
 def pair_by_key(left: DataFrame, right: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """One row per key of either table: `left_rows` and `right_rows`, and a row of each as `left` and `right`.
 
@@ -54,7 +46,7 @@ def pair_by_key(left: DataFrame, right: DataFrame, key: str, *aggregates: Column
 
 
 def is_one_to_one() -> Column:
-    """Whether a key of `pair_by_key` has exactly one row on each side."""
+    """Whether a compared or paired key has exactly one row on each side."""
     return (F.col("left_rows") == 1) & (F.col("right_rows") == 1)
 
 
@@ -64,27 +56,29 @@ def sides_agree(fields: Sequence[str]) -> Column:
     return left == right
 
 
+def differing_fields(fields: Sequence[str]) -> Column:
+    """An array with each `field` in which the rows of a pair differ, and its `left_value` and `right_value`."""
+
+    def texts(side: str) -> Column:
+        return F.array(*(F.col(f"{side}.{field}").cast("string") for field in fields)).alias(f"{side}_value")
+
+    cells = F.arrays_zip(F.lit(list(fields)).alias("field"), texts("left"), texts("right"))
+    return F.filter(cells, lambda cell: ~cell.left_value.eqNullSafe(cell.right_value))
+
+
 def pair_findings(
     pairs: DataFrame, key_rules: Mapping[str, Column], field_rule: str, fields: Sequence[str]
 ) -> DataFrame:
     """Expand the result of `pair_by_key` to one row per finding, named in `rule`.
 
-    Each broken rule of `key_rules` is one finding. One-to-one pairs also give one `field_rule` per differing
-    field, with its name in `field` and its two sides as text in `left_value` and `right_value`.
+    Each broken rule of `key_rules` is one finding. One-to-one pairs also give one `field_rule` for each of
+    their `differing_fields`.
     """
-
-    def texts(side: str) -> Column:
-        return F.array(*(F.col(f"{side}.{field}").cast("string") for field in fields)).alias(f"{side}_value")
-
     rules = {**key_rules, field_rule: is_one_to_one() & ~sides_agree(fields)}
-    differences = F.filter(
-        F.arrays_zip(F.lit(list(fields)).alias("field"), texts("left"), texts("right")),
-        lambda field: ~field.left_value.eqNullSafe(field.right_value),
-    )
     return (
         pairs.where(any_of(rules.values()))
         .withColumn("rule", F.explode(every_broken(rules)))
-        .select("*", F.inline_outer(F.when(F.col("rule") == field_rule, differences)))
+        .select("*", F.inline_outer(F.when(F.col("rule") == field_rule, differing_fields(fields))))
     )
 
 

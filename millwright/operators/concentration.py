@@ -30,12 +30,12 @@ def pareto_curve(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All groups by descending value, with the value and share accumulated up to each. Ties go by key."""
     curve = _cumulated(orders, keys)
     share = percent(F.col("cumulative_value"), F.col("overall.total_value")).alias("cumulative_pct")
-    return with_overall(curve, money_sum().alias("total_value"), of=orders).select(*curve.columns, share)
+    return with_overall(curve, money_sum().alias("total_value")).select(*curve.columns, share)
 
 
 def pareto_cutoff(orders: DataFrame, keys: Sequence[str], target_pct: int = 80) -> DataFrame:
     """One row: the fewest groups that hold `target_pct` of a positive total, compared without rounding."""
-    curve = with_overall(_cumulated(orders, keys), money_sum().alias("total_value"), of=orders)
+    curve = with_overall(_cumulated(orders, keys), money_sum().alias("total_value"))
     total = F.col("overall.total_value")
     reaches_target = (total > 0) & (F.col("cumulative_value") * 100 >= total * target_pct)
     return curve.agg(

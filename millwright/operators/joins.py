@@ -60,6 +60,16 @@ def join_lookup(
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def only_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Semi-join `rows` to a table of distinct keys. Hot keys that it lacks are removed ahead of any shuffle."""
+    keys = wanted.columns
+    if not fits_broadcast(wanted) and (hot_hashes := _hot_key_hashes(rows, keys)):
+        key_hash = F.xxhash64(*keys)
+        wanted_hot = {found for (found,) in wanted.where(key_hash.isin(hot_hashes)).select(key_hash).collect()}
+        rows = rows.where(~key_hash.isin(set(hot_hashes) - wanted_hot))
+    return join_on(rows, wanted, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Anti-join `rows` to a table of distinct keys. Unwanted hot keys are removed ahead of any shuffle."""
     keys = unwanted.columns

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.codes import month_key
+from millwright.functions.digests import row_hash
 from millwright.functions.money import sum_or_zero
-from millwright.model import DIMENSIONS, FACT_COLUMNS, MONTH_DIMENSION, ORDER_COLUMNS, Dimension
+from millwright.model import ASSET_DIMENSION, DIMENSIONS, FACT_COLUMNS, MONTH_DIMENSION, ORDER_COLUMNS, Dimension
 from millwright.operators.frames import stacked, with_empty_groups
 from millwright.operators.joins import join_lookup
 from millwright.operators.ranking import with_rank
 from millwright.sources.warehouse import Members, Star
 
+DIGEST_COLUMNS = ("order_id", "asset_label", "total_value", "hash_high", "hash_low")
+
 _MEMBER = ("member_label", "order_year", "order_month")
 
 
@@ -81,9 +84,30 @@ def with_labels(star: Star, dimensions: Iterable[Dimension], how: str = "inner")
     return rows
 
 
-def order_view(star: Star, how: str = "inner") -> DataFrame:
+def order_view(star: Star) -> DataFrame:
     """The star in Silver's columns."""
-    return with_labels(star, DIMENSIONS, how).select(*ORDER_COLUMNS)
+    return with_labels(star, DIMENSIONS).select(*ORDER_COLUMNS)
+
+
+def with_digest(orders: DataFrame) -> DataFrame:
+    """Add a hash of every column of an order but its asset label, which completes the `DIGEST_COLUMNS`.
+
+    Those few stand for the whole order when Silver and the star are compared. Leaving the label out lets the
+    star's side be hashed before the one join that may need a shuffle.
+    """
+    high, low = row_hash([name for name in ORDER_COLUMNS if name != ASSET_DIMENSION.label])
+    return orders.withColumns({"hash_high": high, "hash_low": low})
+
+
+def order_digests(orders: DataFrame) -> DataFrame:
+    """The digest of each order."""
+    return with_digest(orders).select(*DIGEST_COLUMNS)
+
+
+def star_digests(star: Star, how: str = "inner") -> DataFrame:
+    """The `order_digests` of the star's order view."""
+    hashed = with_digest(with_labels(star, [each for each in DIMENSIONS if each != ASSET_DIMENSION], how))
+    return with_labels(Star(hashed, star.members), [ASSET_DIMENSION], how).select(*DIGEST_COLUMNS)
 
 
 def foreign_key_report(star: Star) -> DataFrame:

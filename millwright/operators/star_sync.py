@@ -4,13 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.money import money_sum, sum_or_zero
-from millwright.functions.rules import first_broken
+from millwright.functions.rules import every_broken, first_broken
 from millwright.model import DIMENSIONS, MONEY, MONTH_DIMENSION, ORDER_COLUMNS
-from millwright.operators.comparison import compare_keys, narrowed_to, pair_by_key, pair_findings
+from millwright.operators.comparison import compare_keys, differing_fields, is_one_to_one, pair_by_key
 from millwright.operators.frames import stacked
-from millwright.operators.joins import join_on, without_keys
+from millwright.operators.joins import join_on, only_keys, sized, without_keys
 from millwright.operators.kpis import totals_by
-from millwright.operators.star import build_fact, dimension_tables, distinct_members, number_members, order_view
+from millwright.operators.star import (
+    build_fact,
+    dimension_tables,
+    distinct_members,
+    number_members,
+    order_digests,
+    order_view,
+    star_digests,
+)
 from millwright.operators.totals import CONTROL_DIMENSIONS, by_dimension
 from millwright.sources.warehouse import Members, Star
 
@@ -30,28 +38,28 @@ _FIELDS = [name for name in ORDER_COLUMNS if name != "order_id"]
 _MONTH_KEY_SPAN = 10_000_000
 
 
-def unsettled_ids(silver: DataFrame, view: DataFrame) -> DataFrame:
+def unsettled_ids(silver: DataFrame, star: Star) -> DataFrame:
     """The ids that Silver and the star's order view do not hold once each and alike, with their row counts."""
-    return compare_keys(silver, view, "order_id").where(~F.col("agrees")).drop("agrees")
+    return compare_keys(order_digests(silver), star_digests(star), "order_id").where(~F.col("agrees")).drop("agrees")
 
 
-def order_findings(silver: DataFrame, view: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """The orders and fields in which the order view differs from Silver.
+def order_findings(silver: DataFrame, star: Star, unsettled: DataFrame) -> DataFrame:
+    """The orders and fields in which the order view differs from Silver, given the stored `unsettled_ids`.
 
-    While the stored `unsettled_ids` are few, as in a healthy warehouse, only their rows are shuffled.
+    Whole rows are fetched only for the ids whose digests differ.
     """
-    key_rules = {
+    id_rules = {
         "missing_in_warehouse": F.col("right_rows") == 0,
         "missing_in_silver": F.col("left_rows") == 0,
         "repeated_in_warehouse": F.col("right_rows") > 1,
     }
-    pairs = pair_by_key(*narrowed_to(unsettled.select("order_id"), silver, view), "order_id")
-    return pair_findings(pairs, key_rules, "field_differs", _FIELDS).select(
-        "rule",
-        "order_id",
-        "field",
-        F.col("left_value").alias("silver_value"),
-        F.col("right_value").alias("warehouse_value"),
+    differing = sized(unsettled.where(is_one_to_one()).select("order_id"))
+    stored = order_view(Star(only_keys(star.fact, differing), star.members))
+    pairs = pair_by_key(only_keys(silver, differing), stored, "order_id")
+    per_field = pairs.select(F.lit("field_differs").alias("rule"), "order_id", F.inline(differing_fields(_FIELDS)))
+    return stacked(
+        per_field.toDF("rule", "order_id", "field", "silver_value", "warehouse_value"),
+        unsettled.select(F.explode(every_broken(id_rules)).alias("rule"), "order_id"),
     )
 
 
@@ -97,7 +105,7 @@ def fact_changes(fact: DataFrame, members: Members, wanted: DataFrame) -> DataFr
     action = first_broken(
         {KEEP: F.col("agrees"), INSERT: F.col("left_rows") == 0, DELETE: F.col("right_rows") == 0}, otherwise=UPDATE
     )
-    compared = compare_keys(order_view(Star(fact, members), "left"), wanted, "order_id", old_value)
+    compared = compare_keys(star_digests(Star(fact, members), "left"), order_digests(wanted), "order_id", old_value)
     return compared.select("order_id", action.alias("action"), "old_value")
 
 

@@ -15,9 +15,18 @@ from millwright.functions.money import portion_totals, sum_or_zero
 from millwright.functions.rules import count_each
 from millwright.operators import star_sync
 from millwright.operators.frames import literal_rows, stacked
-from millwright.operators.joins import sized
+from millwright.operators.joins import only_keys, sized
 from millwright.operators.silver import broken_constraints, is_loadable
-from millwright.operators.star import build_fact, build_members, foreign_key_report, order_view, with_labels
+from millwright.operators.star import (
+    DIGEST_COLUMNS,
+    build_fact,
+    build_members,
+    foreign_key_report,
+    order_view,
+    star_digests,
+    with_digest,
+    with_labels,
+)
 from millwright.operators.totals import take_census
 from millwright.plans.source_stages import rule_counts
 from millwright.session import in_parallel
@@ -97,12 +106,11 @@ def reconcile_warehouse(
     """
     stage = workspace.begin(model.WAREHOUSE_CHECK, run_id)
     with workspace.recording_failure(model.WAREHOUSE_CHECK, source_run=source_run) as figures:
-        view = order_view(star)
         copies = sum_or_zero(F.greatest(F.col("right_rows") - 1, F.lit(0)))
         unsettled, totals, fact_rows = in_parallel(
             workspace.spark,
-            lambda: write_scratch(star_sync.unsettled_ids(silver, view), copies=copies),
-            lambda: star_sync.side_totals(silver, view).first(),
+            lambda: write_scratch(star_sync.unsettled_ids(silver, star), copies=copies),
+            lambda: star_sync.side_totals(silver, order_view(star)).first(),
             star.fact.count,
         )
         view_ids = totals.view_rows - unsettled.figures["copies"]
@@ -120,7 +128,7 @@ def reconcile_warehouse(
         if totals.silver_value != totals.view_value:
             overall.append({"rule": "sum_differs"})
         findings = stacked(
-            star_sync.order_findings(silver, view, unsettled.rows),
+            star_sync.order_findings(silver, star, unsettled.rows),
             literal_rows(workspace.spark, overall, "rule string, field string"),
         )
         saved = stage.save("findings", findings, rules=count_each(F.col("rule"), star_sync.WAREHOUSE_RULES))
@@ -138,8 +146,8 @@ def _first_draft(warehouse: Warehouse) -> Version:
 def _quarantine(stage: Stage, silver: DataFrame, loadable: Column) -> tuple[int, dict]:
     """Save the orders that break a constraint. Returns their number, and totals and fingerprint of the others."""
     others, passes = Observation(), F.col("passes")
-    figures = [*portion_totals("loadable", passes), rows_fingerprint(silver.columns, passes).alias("sha256")]
-    refused = silver.withColumn("passes", loadable).observe(others, *figures).where(~passes)
+    figures = [*portion_totals("loadable", passes), rows_fingerprint(DIGEST_COLUMNS, passes).alias("sha256")]
+    refused = with_digest(silver).withColumn("passes", loadable).observe(others, *figures).where(~passes)
     saved = stage.save("quarantine", refused.select(*silver.columns, broken_constraints().alias("broken_constraints")))
     return saved.count, others.get
 
@@ -153,7 +161,7 @@ def _merge(stored: Star, wanted: DataFrame, draft: Version) -> DataFrame:
         lambda: star_sync.highest_keys(stored),
     )
     changed = sized(star_sync.changed_ids(changes))
-    incoming = materialize(wanted.join(changed, "order_id", "left_semi"))
+    incoming = materialize(only_keys(wanted, changed))
     members = draft.write_members(star_sync.extended_members(sound, incoming, highest))
     draft.write_fact(star_sync.merged_fact(stored.fact, changed, incoming, members))
     return changes
@@ -165,7 +173,7 @@ def _verify(star: Star, expected: dict) -> dict:
     keys, stored, census = in_parallel(
         star.fact.sparkSession,
         lambda: foreign_key_report(star).collect(),
-        lambda: fingerprint(order_view(star)),
+        lambda: fingerprint(star_digests(star)),
         lambda: take_census(with_labels(star, counted_by)),
     )
     broken = [row.dim_name for row in keys if not row.passed]

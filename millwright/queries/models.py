@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import clustering, sectors
+from millwright.operators import clustering, sectors, topics
 from millwright.operators.maintenance import maintenance_orders
 from millwright.sources.tables import read_orders
 
@@ -19,7 +19,7 @@ def select_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_service_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance orders grouped by the wording of their descriptions, with each group's key words."""
-    return clustering.cluster_texts(maintenance_orders(read_orders(spark, data_dir)))
+    return topics.cluster_texts(maintenance_orders(read_orders(spark, data_dir)))
 
 
 def suggest_sector(spark: SparkSession, data_dir: str) -> DataFrame:

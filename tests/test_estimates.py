@@ -12,6 +12,7 @@ from millwright.operators import clustering
 from millwright.operators.maintenance import maintenance_orders
 from millwright.operators.profiles import estimated_quantiles
 from millwright.operators.sectors import suggest_sectors
+from millwright.operators.topics import cluster_texts
 from millwright.queries import catalog
 from millwright.sources.tables import read_orders
 from tests.support.compare import assert_rows
@@ -122,7 +123,7 @@ def test_planted_topics_are_found_in_whole_texts(tables):
         for at in range(30)
     ]
     wordless = order(0, sector="none", service_text="12 - ?")
-    found = clustering.cluster_texts(tables("work_orders", [*rows, wordless]), clusters=2)
+    found = cluster_texts(tables("work_orders", [*rows, wordless]), clusters=2)
     clusters = {row.sector: row for row in found.drop("order_id").distinct().collect()}
     assert found.count() == 61 and clusters.pop("none")[-3:] == (None, None, None)
     for topic, cluster in clusters.items():
@@ -133,7 +134,7 @@ def test_every_maintenance_order_gets_a_text_cluster_row(spark, sample_dir):
     rows = catalog()["cluster_service_texts"](spark, sample_dir).collect()
     assert_rows([row[:1] for row in rows], maintenance_orders(read_orders(spark, sample_dir)).select("order_id"))
     sizes = Counter(row.cluster_id for row in rows if row.cluster_id is not None)
-    assert len(sizes) == 8 and all(row.cluster_size == sizes.get(row.cluster_id) for row in rows)
+    assert len(sizes) == 32 and all(row.cluster_size == sizes.get(row.cluster_id) for row in rows)
 
 
 def test_suggested_sectors_beat_the_commonest_one_without_seeing_the_answers(spark, sample_dir):

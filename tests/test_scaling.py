@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millwright.errors import Refused
 from millwright.functions.digests import fingerprint
 from millwright.operators import quantiles
-from millwright.operators.joins import join_lookup, join_on
+from millwright.operators.joins import join_lookup, join_on, only_keys, without_keys
 from millwright.operators.ranking import with_rank
 from millwright.queries import catalog
 from millwright.sources.scratch import materialize, shared_folder
@@ -43,6 +43,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(shuffling_spark, ho
     assert "Broadcast" not in plan_of(joined)
 
 
+@pytest.mark.parametrize("first_listed", [0, 1])
+def test_filtering_by_keys_is_exact_whether_or_not_the_hot_key_is_listed(shuffling_spark, first_listed):
+    rows = shuffling_spark.range(90).select(F.greatest(F.col("id") - 30, F.lit(0)).alias("id"))
+    listed = shuffling_spark.range(first_listed, 20)
+    is_listed = F.col("id").between(first_listed, 19)
+    assert_rows(only_keys(rows, listed), rows.where(is_listed))
+    assert_rows(without_keys(rows, listed), rows.where(~is_listed))
+
+
 def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(join_lookup(spark.range(10**9), spark.range(9), ["id"], spread_by="id"))
 
