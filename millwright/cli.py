@@ -1,6 +1,6 @@
-"""The command line: `python -m millwright <command> ...`, or this file under `spark-submit`.
+"""The command line: `python -m millwright <command> ...`.
 
-A job exits with 0 if it is approved, 1 if its verdict is a failure, and 2 if it was refused.
+A job prints its evidence. It exits with 0 if it is approved, 1 if its verdict is a failure, and 2 if it was refused.
 """
 
 import argparse
@@ -8,46 +8,100 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright import queries
 from millwright.errors import Refused, require
 from millwright.model import LANDING_FOLDER, REPORT_YEAR, SILVER_LAYER
-from millwright.operators.sheets import workbook_as_sheet
-from millwright.plans import gold, gold_run, lake, silver_run, warehouse
+from millwright.operators.forms import as_annual_sheet
+from millwright.operators.maintenance import maintenance_orders
+from millwright.operators.sheets import sheet_to_classify, workbook_as_sheet
+from millwright.operators.silver import is_loadable
+from millwright.operators.totals import measure_totals
+from millwright.plans import gold, gold_run, lake, silver_run, source_stages, views, warehouse
 from millwright.session import build_session
 from millwright.sources import storage
 from millwright.sources.folders import read_folder_tree
 from millwright.sources.replicas import FolderReplica
 from millwright.sources.snapshots import read_snapshot
-from millwright.sources.tables import read_lake, read_table_as_stored, table_path
+from millwright.sources.tables import read_lake, read_table, read_table_as_stored, table_path
 from millwright.sources.warehouse import Warehouse
 from millwright.sources.workspace import StageResult, Workspace
 
-_OPTIONS = {
-    "data": {"required": True, "help": "folder of the input tables, or top of the lake's folder tree"},
-    "workspace": {"required": True, "help": "folder for outputs and evidence"},
-    "run": {"required": True, "help": "id of an approved Silver run in the workspace"},
-    "replica": {"required": True, "help": "top of the replica's folder tree"},
-    "year": {"type": int, "default": REPORT_YEAR, "help": "the year that the forms belong to"},
-    "force": {"action": "store_true", "help": "start a new run even if the inputs are unchanged"},
+# A command takes the arguments that its function has as parameters.
+_ARGUMENTS = {
+    "name": {"choices": queries.catalog(), "metavar": "name", "help": "one of the queries that `list` shows"},
+    "statement": {"help": "a Spark SQL query"},
+    "--data": {"help": "folder of the input tables, or top of the lake's folder tree"},
+    "--workspace": {"help": "folder for outputs and evidence"},
+    "--run": {"help": "id of an approved Silver run in the workspace"},
+    "--replica": {"help": "top of the replica's folder tree"},
+    "--year": {"type": int, "help": "the year that the forms, or the maintenance views, belong to"},
+    "--force": {"action": "store_true", "help": "start a new run even if the inputs are unchanged"},
+    "--save": {"help": "new folder for the whole result, instead of showing its first rows"},
+    "--file-format": {"choices": ("parquet", "csv", "json"), "help": "format of the saved result"},
 }
-
-
-def forms_to_silver(workspace: Workspace, data: str, year: int, force: bool) -> StageResult:
+# CSV as spreadsheet programs read it, with every text left as it is.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    workspace: Workspace | None = None,
+    save: str | None = None,
+    file_format: str = "parquet",
+) -> None:
+    """Run a ready-made query, and show or save its result."""
+    chosen = queries.catalog()[name]
+    require(not workspace or "output" in inspect.signature(chosen).parameters, f"{name} needs no workspace")
+    _deliver(chosen(spark, data, output=workspace.root) if workspace else chosen(spark, data), save, file_format)
+
+
+def sql(
+    statement: str,
+    workspace: Workspace,
+    run: str,
+    data: str | None = None,
+    year: int = REPORT_YEAR,
+    save: str | None = None,
+    file_format: str = "parquet",
+) -> None:
+    """Query the warehouse and its views, if it adds up to a Silver run. --data has the tags for maintenance views."""
+    spark, orders = workspace.spark, _silver(workspace, run).where(is_loadable())
+    view = views.publish_kpi_views(Warehouse.of(workspace).current().star(), measure_totals(orders))
+    if data:
+        expected = measure_totals(orders), measure_totals(maintenance_orders(orders, year))
+        views.publish_maintenance_views(view, read_table(spark, data, "order_tags"), *expected, year)
+    _deliver(spark.sql(statement), save, file_format)
+
+
+def rebuild(workspace: Workspace, data: str, save: str | None = None) -> StageResult:
+    """Rebuild the yearly table from the forms, and show it or save it as CSV for assigning sectors by hand."""
+    rebuilt = source_stages.rebuild_annual(workspace, read_lake(workspace.spark, data, LANDING_FOLDER))
+    _deliver(sheet_to_classify(as_annual_sheet(rebuilt.rows)), save, "csv")
+    return rebuilt
+
+
+def forms_to_silver(workspace: Workspace, data: str, year: int = REPORT_YEAR, force: bool = False) -> StageResult:
     """Run the five source stages, unless a run with the same inputs exists."""
-    spark = workspace.spark
-    sheets = _sheet(spark, data, "legacy_sheet"), _sheet(spark, data, "classified_sheet")
-    files = read_lake(spark, data, LANDING_FOLDER)
-    return silver_run.run_forms_to_silver(workspace, files, *sheets, force=force, year=year)
+    spark, legacy = workspace.spark, None
+    with suppress(Refused):
+        legacy = _sheet(spark, data, "legacy_sheet", needed=("order_id", "month_name"))
+    files, classified = read_lake(spark, data, LANDING_FOLDER), _sheet(spark, data, "classified_sheet")
+    return silver_run.run_forms_to_silver(workspace, files, legacy, classified, force=force, year=year)
 
 
-def forms_to_gold(workspace: Workspace, data: str, replica: str, year: int, force: bool) -> StageResult:
+def forms_to_gold(
+    workspace: Workspace, data: str, replica: str, year: int = REPORT_YEAR, force: bool = False
+) -> StageResult:
     """Go from forms to a mirrored and audited Gold table, or continue a run that was stopped."""
-    spark = workspace.spark
-    inputs = read_lake(spark, data, LANDING_FOLDER), _sheet(spark, data, "classified_sheet")
-    return gold_run.run_forms_to_gold(workspace, *inputs, FolderReplica(replica), force=force, year=year)
+    files = read_lake(workspace.spark, data, LANDING_FOLDER)
+    classified = _sheet(workspace.spark, data, "classified_sheet", needed=("order_id", "sector"))
+    return gold_run.run_forms_to_gold(workspace, files, classified, FolderReplica(replica), force=force, year=year)
 
 
 def publish_gold(workspace: Workspace, run: str) -> StageResult:
@@ -71,19 +125,23 @@ def reconcile_warehouse(workspace: Workspace, run: str) -> StageResult:
     return warehouse.reconcile_warehouse(workspace, star, _silver(workspace, run), source_run=run)
 
 
-def mirror(workspace: Workspace, replica: str) -> StageResult:
-    """Copy the workspace's snapshots to a replica, and verify every file there."""
-    files = _snapshot_files(workspace, workspace.root)
+def mirror(workspace: Workspace, replica: str, data: str | None = None) -> StageResult:
+    """Copy the workspace's snapshots, or else the lake in --data, to a replica and verify every file there."""
+    spark = workspace.spark
+    files = read_lake(spark, data) if data else read_folder_tree(spark, workspace.root, "datalake")
     return lake.mirror_lake(workspace, files, FolderReplica(replica), workspace.evidence())
 
 
 def audit(workspace: Workspace, replica: str) -> StageResult:
     """Audit every run of the workspace against the stored snapshots and their replica."""
-    stores = (_snapshot_files(workspace, root) for root in (workspace.root, replica))
+    stores = (read_folder_tree(workspace.spark, root, "datalake") for root in (workspace.root, replica))
     return lake.final_audit(workspace, workspace.evidence(), *stores)
 
 
-JOBS = (
+COMMANDS = (
+    query,
+    sql,
+    rebuild,
     forms_to_silver,
     forms_to_gold,
     publish_gold,
@@ -95,73 +153,63 @@ JOBS = (
 )
 
 
-def _sheet(spark: SparkSession, data: str, name: str) -> DataFrame:
+def _sheet(spark: SparkSession, data: str, name: str, needed: Sequence[str] = ()) -> DataFrame:
     """A yearly sheet of the data folder: the table `<name>.parquet`, or else the workbook `<name>.xlsx`."""
     if storage.exists(spark, table_path(data, name)):
-        return read_table_as_stored(spark, data, name)
-    require(storage.exists(spark, f"{data}/{name}.xlsx"), f"{data} has neither {name}.parquet nor {name}.xlsx")
-    workbook = spark.read.format("binaryFile").load(f"{data}/{name}.xlsx")
-    return workbook_as_sheet(workbook.withColumnsRenamed({"path": "file_path", "content": "file_bytes"}))
+        sheet = read_table_as_stored(spark, data, name)
+    else:
+        require(storage.exists(spark, f"{data}/{name}.xlsx"), f"{data} has neither {name}.parquet nor {name}.xlsx")
+        stored = spark.read.format("binaryFile").load(f"{data}/{name}.xlsx")
+        sheet = workbook_as_sheet(stored.withColumnsRenamed({"path": "file_path", "content": "file_bytes"}))
+    require(set(needed) <= set(sheet.columns), f"{name} must have the columns {needed}")
+    return sheet
 
 
 def _silver(workspace: Workspace, run: str) -> DataFrame:
     return read_snapshot(workspace, SILVER_LAYER, run).rows
 
 
-def _snapshot_files(workspace: Workspace, root: str) -> DataFrame:
-    return read_folder_tree(workspace.spark, root, "datalake")
+def _deliver(result: DataFrame, save: str | None, file_format: str) -> None:
+    if save:
+        result.write.format(file_format).options(**(_CSV if file_format == "csv" else {})).save(save)
+    else:
+        result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millwright", description="Work-order jobs and queries on Apache Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the ready-made queries.")
-    query = commands.add_parser("query", help="Run a ready-made query, and show or save its result.")
-    query.add_argument("name", choices=queries.catalog(), metavar="name")
-    query.add_argument("--data", **_OPTIONS["data"])
-    query.add_argument("--workspace", help="folder for the outputs and evidence of a query that writes any")
-    query.add_argument("--save", help="new folder for the whole result, instead of showing its first rows")
-    query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="format for --save")
-    for job in JOBS:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
-        command.set_defaults(job=job)
-        for name in inspect.signature(job).parameters:
-            command.add_argument(f"--{name}", **_OPTIONS[name])
+    choices = parser.add_subparsers(required=True, metavar="command")
+    choices.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
+    for command in COMMANDS:
+        options = choices.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+        options.set_defaults(command=command)
+        parameters = inspect.signature(command).parameters
+        for flag, settings in _ARGUMENTS.items():
+            if parameter := parameters.get(flag.lstrip("-").replace("-", "_")):
+                argument = options.add_argument(flag, default=parameter.default, **settings)
+                argument.required = parameter.default is parameter.empty
     return parser
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
-    query = queries.catalog()[options.name]
-    writes = "output" in inspect.signature(query).parameters
-    require(writes or not options.workspace, f"{options.name} writes nothing to a workspace")
-    result = query(spark, options.data, output=options.workspace) if writes else query(spark, options.data)
-    if options.save:
-        result.write.format(options.format).option("header", True).save(options.save)
-    else:
-        result.show(truncate=40)
-    return 0
-
-
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
-    arguments = {name: getattr(options, name) for name in inspect.signature(options.job).parameters}
-    result = options.job(**arguments | {"workspace": Workspace.at(spark, options.workspace)})
-    print(json.dumps(result.record, ensure_ascii=False, indent=2))
-    return 0 if result.approved else 1
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, query in queries.catalog().items():
-            print(f"{name:27} {query.__doc__.splitlines()[0]}")
+    options = vars(_parser().parse_args(arguments))
+    if (command := options.pop("command")) is None:
+        for name, ready_made in queries.catalog().items():
+            print(f"{name:28} {ready_made.__doc__.splitlines()[0]}")
         return 0
+
+    spark = SparkSession.getActiveSession() or build_session()
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = spark
+    if options["workspace"]:
+        options["workspace"] = Workspace.at(spark, options["workspace"])
     try:
-        return (_run_query if options.command == "query" else _run_job)(build_session(), options)
+        result = command(**options)
     except Refused as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 2
-
-
-if __name__ == "__main__":
-    sys.exit(main())
+    if result is None:
+        return 0
+    print(json.dumps(result.record, ensure_ascii=False, indent=2))
+    return 0 if result.approved else 1

@@ -51,7 +51,8 @@ def order_concentration(orders: DataFrame, selections: Mapping[str, Position] =
     positions = {name: start_of_largest(count) for name, count in selections.items()}
     statistics = order_statistics(orders, [], positions | {"smallest": lambda _: F.lit(1)})
     selected, total = (F.zeroifnull(f"{name}.tail_value").cast(MONEY) for name in ("taken", "smallest"))
-    return statistics.unpivot("smallest", list(selections), "selection", "taken").select(
+    by_selection = F.explode(F.map_from_arrays(F.lit(list(selections)), F.array(*selections)))
+    return statistics.select("smallest", by_selection.alias("selection", "taken")).select(
         "selection",
         F.zeroifnull("taken.tail_count").alias("order_count"),
         selected.alias("selected_value"),

@@ -37,14 +37,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
-) -> DataFrame:
-    """Inner- or left-join `rows`, whose keys may be hot, to a `lookup` with few rows per key.
-
-    A small lookup is broadcast. Otherwise the rows of hot keys are salted by `spread_by`, a column that
-    tells them apart, and only those keys' lookup rows are copied to every salt. The salt depends on nothing
-    but the row, so a retried task sends each row to the same place.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, whose keys may be hot, to a `lookup` with few rows per key: inner, left, semi or anti.
+
+    A small lookup is broadcast. Otherwise the rows of hot keys are salted, and only those keys' lookup rows are
+    copied to every salt. The salt is the number of the partition that a row comes from. That also parts exact
+    copies of a row, and unlike a random salt it is the same when a task is retried.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
@@ -54,31 +52,12 @@ def join_lookup(
 
     salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salt_count))
+    salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def only_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Semi-join `rows` to a table of distinct keys. Hot keys that it lacks are removed ahead of any shuffle."""
-    keys = wanted.columns
-    if not fits_broadcast(wanted) and (hot_hashes := _hot_key_hashes(rows, keys)):
-        key_hash = F.xxhash64(*keys)
-        wanted_hot = {found for (found,) in wanted.where(key_hash.isin(hot_hashes)).select(key_hash).collect()}
-        rows = rows.where(~key_hash.isin(set(hot_hashes) - wanted_hot))
-    return join_on(rows, wanted, keys, "left_semi")
-
-
-def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Anti-join `rows` to a table of distinct keys. Unwanted hot keys are removed ahead of any shuffle."""
-    keys = unwanted.columns
-    if not fits_broadcast(unwanted) and (hot_hashes := _hot_key_hashes(rows, keys)):
-        unwanted_hot = unwanted.where(F.xxhash64(*keys).isin(hot_hashes))
-        rows = join_on(rows, F.broadcast(unwanted_hot), keys, "left_anti")
-    return join_on(rows, unwanted, keys, "left_anti")
-
-
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()

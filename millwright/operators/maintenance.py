@@ -147,7 +147,7 @@ def case_drilldown(orders: DataFrame, tagged: DataFrame) -> DataFrame:
     )
     scope = totals_by(orders.where(labelled), "asset_label", "order_month").groupBy("asset_label")
     months = (
-        join_lookup(own, scope.agg(monthly.alias("scope")), ["asset_label"], spread_by="documented_case")
+        join_lookup(own, scope.agg(monthly.alias("scope")), ["asset_label"])
         .unpivot("documented_case", ["own", "scope"], "part", "months")
         .select("documented_case", "part", F.inline("months"))
     )

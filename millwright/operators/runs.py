@@ -202,7 +202,7 @@ def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
     runs = _per_run(readable_records(evidence, *facts), facts).where(summary.isNotNull())
     stored = files.select("file_path", F.lit(True).alias("is_stored"))
     located = runs.withColumn("file_path", silver.file_path)
-    runs = join_lookup(located, stored, ["file_path"], "left", spread_by="run_id")
+    runs = join_lookup(located, stored, ["file_path"], "left")
 
     all_counts = F.array_distinct(F.concat(*(f"{stage}.counts" for stage in SOURCE_STAGES)))
     verdict = first_broken(
@@ -232,15 +232,15 @@ def in_recorded_folders(evidence: DataFrame) -> Column:
     return starts_with_any(prefixes) if len(prefixes) <= _MAX_PREFIXES else F.lit(True)
 
 
-def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame, anchor: str = SOURCE_SUMMARY) -> DataFrame:
-    """The `AUDIT_CHECKS` of every run that has a record of the stage `anchor`.
+def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame) -> DataFrame:
+    """The `AUDIT_CHECKS` of every summarised run, and whether it `passed` them all.
 
     `lake` and `replica` are manifests with hashes freshly taken from the stored bytes. A warehouse check has
     a run id of its own; of the approved ones that name a run as their source, the latest counts.
     """
     is_warehouse_check = F.col("stage") == WAREHOUSE_CHECK
     records = (
-        readable_records(evidence, anchor, SILVER, GOLD, WAREHOUSE_CHECK)
+        readable_records(evidence, SOURCE_SUMMARY, SILVER, GOLD, WAREHOUSE_CHECK)
         .where(~is_warehouse_check | _is_approved())
         .withColumnRenamed("run_id", "own_run_id")
         .withColumn("run_id", F.when(is_warehouse_check, _field("source_run")).otherwise(F.col("own_run_id")))
@@ -259,7 +259,8 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame, anchor:
     sums = [as_money(_field(name), _UNROUNDED) for name in ("soma_silver_brl", "soma_sql_brl")]
     is_clean = is_empty(_field("divergencias")) & is_empty(_field("erro"))
     has_unique_ids = as_count(_field("linhas")) == as_count(_field("os_distintas"))
-    facts = {anchor: {"present": F.lit(True)}} | {
+    facts = {
+        SOURCE_SUMMARY: {"present": F.lit(True)},
         SILVER: published("linhas", "custo_total_brl", has_unique_ids),
         GOLD: published("os_registradas", "valor_registrado_brl", _field("source_run") == F.col("run_id")),
         WAREHOUSE_CHECK: {
@@ -268,14 +269,14 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame, anchor:
             "rows": sizes[0],
         },
     }
-    runs = sized(_per_run(records, facts).where(F.isnotnull(anchor)))
+    runs = sized(_per_run(records, facts).where(F.isnotnull(SOURCE_SUMMARY)))
 
     copies = replica.select("file_path", F.col("sha256").alias("replica_sha256"))
     stored = materialize(lake.join(copies, "file_path", "left"))
     for stage in (SILVER, GOLD):
         hashes = stored.select("file_path", F.struct("sha256", "replica_sha256").alias(f"{stage}_file"))
         located = runs.withColumn("file_path", F.col(f"{stage}.path"))
-        runs = join_lookup(located, hashes, ["file_path"], "left", spread_by="run_id")
+        runs = join_lookup(located, hashes, ["file_path"], "left")
 
     def matches(stage: str, stored_hash: str) -> Column:
         return F.col(f"{stage}.sha256") == F.col(f"{stage}_file.{stored_hash}")

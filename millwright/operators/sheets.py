@@ -53,6 +53,12 @@ def workbook_as_sheet(workbook: DataFrame) -> DataFrame:
     return chunks.select(F.inline("rows")).select(F.col("sheet_row").cast("bigint").alias("row_no"), *cells)
 
 
+def sheet_to_classify(annual: DataFrame) -> DataFrame:
+    """A yearly sheet in row order under the plant's headings, with an empty sector column to fill in."""
+    blank = annual.orderBy("row_no").withColumn("sector", F.lit(None).cast("string"))
+    return blank.select(*CLASSIFIED_HEADINGS).toDF(*CLASSIFIED_HEADINGS.values())
+
+
 def sheet_layouts(workbooks: DataFrame) -> DataFrame:
     """Check tab names, header and row width of each stored yearly (AB01) and classified (AB02) workbook."""
     stage, header = path_segment(2), F.col("header")

@@ -51,9 +51,9 @@ def similar_labels(orders: DataFrame, block_comparisons: int = _BLOCK_COMPARISON
         F.col("plain").alias("first"), F.col("plain").alias("second"), F.lit(0).alias("distance")
     )
     pairs = stacked(respelt, close_texts(forms.select(F.col("plain").alias("text")), block_comparisons))
-    for side, other in (("first", "second"), ("second", "first")):
+    for side in ("first", "second"):
         spellings = labels.select(F.col("plain").alias(side), F.struct("asset_label", "count").alias(f"{side}_label"))
-        pairs = join_lookup(pairs, spellings, [side], spread_by=other)
+        pairs = join_lookup(pairs, spellings, [side])
 
     lesser, greater = (pick("first_label", "second_label") for pick in (F.least, F.greatest))
     return pairs.where((F.col("distance") > 0) | (F.col("first_label") < F.col("second_label"))).select(
@@ -80,7 +80,7 @@ def close_texts(texts: DataFrame, block_comparisons: int = _BLOCK_COMPARISONS) -
     comparable = []
     while True:
         blocks = write_scratch(_shared_blocks(entries, block_comparisons), crowded=F.count_if(crowded))
-        placed = join_lookup(entries, blocks.rows, ["block"], spread_by="text")
+        placed = join_lookup(entries, blocks.rows, ["block"])
         comparable.append(placed.where(~crowded))
         if not blocks.figures["crowded"]:
             break

@@ -8,7 +8,7 @@ from millwright.functions.rules import every_broken, first_broken
 from millwright.model import DIMENSIONS, MONEY, MONTH_DIMENSION, ORDER_COLUMNS
 from millwright.operators.comparison import compare_keys, differing_fields, is_one_to_one, pair_by_key
 from millwright.operators.frames import stacked
-from millwright.operators.joins import join_on, only_keys, sized, without_keys
+from millwright.operators.joins import join_lookup, join_on, sized
 from millwright.operators.kpis import totals_by
 from millwright.operators.star import (
     build_fact,
@@ -54,8 +54,8 @@ def order_findings(silver: DataFrame, star: Star, unsettled: DataFrame) -> DataF
         "repeated_in_warehouse": F.col("right_rows") > 1,
     }
     differing = sized(unsettled.where(is_one_to_one()).select("order_id"))
-    stored = order_view(Star(only_keys(star.fact, differing), star.members))
-    pairs = pair_by_key(only_keys(silver, differing), stored, "order_id")
+    orders, fact = (join_lookup(rows, differing, ["order_id"], "left_semi") for rows in (silver, star.fact))
+    pairs = pair_by_key(orders, order_view(Star(fact, star.members)), "order_id")
     per_field = pairs.select(F.lit("field_differs").alias("rule"), "order_id", F.inline(differing_fields(_FIELDS)))
     return stacked(
         per_field.toDF("rule", "order_id", "field", "silver_value", "warehouse_value"),
@@ -149,4 +149,4 @@ def merged_fact(fact: DataFrame, changed: DataFrame, incoming: DataFrame, member
         .agg(F.min(dimension.key).alias(dimension.key))
         for dimension in DIMENSIONS
     }
-    return stacked(without_keys(fact, changed), build_fact(incoming, lowest_keys))
+    return stacked(join_lookup(fact, changed, ["order_id"], "left_anti"), build_fact(incoming, lowest_keys))

@@ -18,7 +18,7 @@ from millwright.sources.workspace import StageResult, Workspace, describe_error,
 def run_forms_to_silver(
     workspace: Workspace,
     files: DataFrame,
-    legacy_sheet: DataFrame,
+    legacy_sheet: DataFrame | None,
     classified: DataFrame,
     *,
     force: bool = False,
@@ -31,7 +31,7 @@ def run_forms_to_silver(
 
     Returns the summary, with one row per stage: its verdict, its rows and problems, and whether it was reused.
     """
-    inputs = describe_inputs(files, [legacy_sheet, classified], year)
+    inputs = describe_inputs(files, [classified] if legacy_sheet is None else [classified, legacy_sheet], year)
     if not force:
         same_inputs = reusable_runs(workspace.evidence()).where(F.col("fingerprint") == inputs["sha256"])
         if earlier := same_inputs.where(F.isnotnull("reusable_run_id")).first():
@@ -49,7 +49,12 @@ def run_forms_to_silver(
 
 
 def _run_stages(
-    workspace: Workspace, run_id: str, files: DataFrame, legacy_sheet: DataFrame, classified: DataFrame, year: int
+    workspace: Workspace,
+    run_id: str,
+    files: DataFrame,
+    legacy_sheet: DataFrame | None,
+    classified: DataFrame,
+    year: int,
 ) -> list[Exception]:
     """Run every stage whose input exists, side by side where possible, and return the errors."""
     spark, errors = workspace.spark, []

@@ -5,6 +5,7 @@ to report exactly such files, so this module goes through Arrow's file systems i
 """
 
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -24,6 +25,8 @@ _ARROW_ENTRY = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "si
 _ARROW_FILE = pa.schema(
     {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "file_bytes": pa.binary()}
 )
+_LISTINGS_PER_STEP = 32
+_FILES_PER_STEP = 1000
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 _OPEN_COST_BYTES = 64 << 10
@@ -32,25 +35,26 @@ _OPEN_COST_BYTES = 64 << 10
 def read_folder_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """Every file below `root`/`folder`, with its path relative to `root`. Unreadable bytes are null.
 
-    The tree is listed one level at a time, with the folders of a level spread over the cluster.
+    The tree is listed in steps. In each, a task goes a short way down from each of its folders, and the folders
+    that it did not reach are dealt out to the whole cluster for the next.
     """
     require(storage.exists(spark, f"{root}/{folder}"), f"there is no folder {root}/{folder}")
     cores = spark.sparkContext.defaultParallelism
     pending = spark.range(1).select(F.lit(folder).alias("file_path"))
     list_folders = partial(_list, storage.full_uri(spark, root))
-    levels, work = [], 0
+    found, work = [], 0
     while True:
         entries = write_scratch(
             pending.repartition(cores, "file_path").mapInArrow(list_folders, _ENTRY_SCHEMA),
             folders=F.count_if("is_folder"),
             size=F.sum("size_bytes"),
         )
-        levels.append(entries.rows.where(~F.col("is_folder")))
+        found.append(entries.rows.where(~F.col("is_folder")))
         work += (entries.figures["size"] or 0) + entries.count * _OPEN_COST_BYTES
         if not entries.figures["folders"]:
             break
         pending = entries.rows.where("is_folder").select("file_path")
-    paths = reduce(DataFrame.unionByName, levels)
+    paths = reduce(DataFrame.unionByName, found)
     return read_files(root, paths.repartition(max(cores, work // _BYTES_PER_TASK), "file_path"))
 
 
@@ -83,10 +87,16 @@ def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     tree = _open_tree(uri)
     for batch in batches:
         for folder in batch["file_path"].to_pylist():
-            entries = [
-                {"file_path": info.path, "is_folder": info.type == fs.FileType.Directory, "size_bytes": info.size}
-                for info in tree.get_file_info(fs.FileSelector(folder))
-            ]
+            pending, entries = deque([folder]), []
+            for _ in range(_LISTINGS_PER_STEP):
+                for info in tree.get_file_info(fs.FileSelector(pending.popleft())):
+                    if info.type == fs.FileType.Directory:
+                        pending.append(info.path)
+                    else:
+                        entries.append({"file_path": info.path, "is_folder": False, "size_bytes": info.size})
+                if not pending or len(entries) >= _FILES_PER_STEP:
+                    break
+            entries += [{"file_path": path, "is_folder": True} for path in pending]
             yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRY)
 
 

@@ -24,7 +24,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, output: str, ba
         copies = storage.Versions(spark, f"{output}/backfill")
         if not copies.latest():
             location = copies.new_location()
-            per_batch = math.ceil(spark.sparkContext.defaultParallelism / 2)
+            per_batch = spark.sparkContext.defaultParallelism
             rows.repartition(batches * per_batch).write.parquet(f"{copies.root}/{location}")
             copies.publish(0, location=location)
         folder = f"{copies.root}/{copies.latest()['location']}"

@@ -24,7 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     session.conf.set("spark.sql.adaptive.enabled", "false")
@@ -35,8 +35,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def standard_spark(spark) -> SparkSession:
-    """A session with the library's recommended settings."""
-    return spark.newSession()
+    """A session with the recommended settings, where code that does not compile is an error and not just slow."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.fallback", "false")
+    return session
 
 
 @pytest.fixture(scope="session")

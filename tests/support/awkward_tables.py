@@ -24,6 +24,7 @@ from millwright.model import (
 from tests.support.tables import NOON, code, file, landing_file, order, record, sha256, snapshot_bytes, write_table
 from tests.support.workbooks import Raw, form, table_cells, workbook, zipped
 
+_HOT = "CALDEIRA"
 _LABELS = [None, "", "ESTEIRA 1", "Esteira  1", "ESTEIRA 2", "ESTERA 1", "FÔRNO", "forno\xa0", "FORNOS", "Z" * 201]
 _LABELS += [f"MOTOR {number}" for number in range(30)]
 _TYPES = ["MANUTENÇÃO"] * 6 + ["DESENVOLVIMENTO", "ADEQUAÇÃO", "Manutenção", "MANUTENÇÃO", " ", None]
@@ -68,7 +69,7 @@ def _orders(random: Random) -> list[dict]:
             sector=random.choice([*SECTORS, "Geral"]),
             provider=random.choice(["A", "B", "b", "C", "D", "É", "\U0001f527", "Ａ", None]),
             order_type=random.choice(_TYPES),
-            asset_label="CALDEIRA" if number % 3 == 0 else random.choice(_LABELS),
+            asset_label=_HOT if number % 3 == 0 else random.choice(_LABELS),
             control_number=random.choice([None, "", "1", "2"]),
             service_text=random.choice(_TEXTS),
             parts_text=random.choice([None, "", "eixo; EIXO ,mola", "1,5 M | CABO", ";;", "\tMOLA\xa0"]),
@@ -143,7 +144,8 @@ def _classified(random: Random, annual: list[dict]) -> list[dict]:
     sectors = [*SECTORS * 5, " geral\t", "PÃO DE QUEIJO", "pão  de queijo", "outro", "", None]
     edits = [{}] * 9 + [{"site": "F2 "}, {"defect_text": ""}, {"provider": None, "quantity": "1.0"}]
     kept = [row | {"sector": random.choice(sectors)} | random.choice(edits) for row in annual if random.random() < 0.9]
-    return kept + [row | {"row_no": row["row_no"] + 1001} for row in kept[:8]]
+    copies = [row | {"row_no": row["row_no"] + 1001} for row in kept[:8]]
+    return [*kept, *copies, order(888, row_no=5000, quantity=None)]
 
 
 def _landing(random: Random) -> list[dict]:
@@ -311,7 +313,7 @@ def _warehouse(random: Random, orders: list[dict]) -> dict[str, list[dict]]:
     ]
     codes += [row for row in codes if row["code_label"] in ("D", "MAIO")]
     assets = [{"asset_key": key, "asset_label": text} for text, key in keys["asset_label"].items() if text is not None]
-    assets += [assets[5], assets[6] | {"asset_label": "OTHER"}, {"asset_key": -1, "asset_label": "CALDEIRA"}]
+    assets += [assets[5], assets[6] | {"asset_label": "OTHER"}, {"asset_key": -1, "asset_label": _HOT}]
     faults = [{}] * 12 + [{"total_value": "3"}, {"service_text": "old"}, {"asset_key": -1}, {"asset_key": 777}]
     fact = [
         row
@@ -320,5 +322,7 @@ def _warehouse(random: Random, orders: list[dict]) -> dict[str, list[dict]]:
         | random.choice(faults)
         for row in orders[20:]
     ]
-    fact += [fact[1]] * 190 + [fact[2] | {"order_id": code(5000)}, fact[3] | {"type_key": 99}]
+    plain = [row for row in fact if (row["provider"], row["order_type"], row["asset_label"]) == ("A", _TYPES[0], _HOT)]
+    sound = plain[0] | {"month_key": 202201, "asset_key": keys["asset_label"][_HOT]}
+    fact += [sound] * 190 + [sound | {"order_id": code(5000)}, plain[1] | {"type_key": 99}]
     return {"warehouse_fact": fact, "warehouse_codes": codes, "warehouse_assets": assets}

@@ -31,6 +31,7 @@ def test_a_folder_tree_gives_what_the_file_table_gives(spark, tmp_path):
     names = ["_a.xlsx", ".b.xlsx", "_deep/er/c d%20[1]*.XLSM", "~$e.xlsx"]
     files = [*form_files(), *(landing_file(name, b"x") for name in names), landing_file("empty.xlsx", b"")]
     files += [file("quality/log.gz", b"not compressed"), file("top.txt", b"")]
+    files += [file(f"quality/{outer}/{inner}/f", b"x") for outer in range(3) for inner in range(40)]
     write_tree(tmp_path / "pasta de março", files)
     write_table(tmp_path / "table", "lake_files", files)
     before = tree_state(tmp_path / "pasta de março")

@@ -6,7 +6,7 @@ import pytest
 
 from millwright.queries import catalog, sql_statements
 from tests.support.ahead import started_ahead
-from tests.support.compare import assert_matches_sql, plan_of
+from tests.support.compare import assert_matches_sql, connect, plan_of
 
 STATEMENTS = sql_statements()
 
@@ -27,3 +27,24 @@ def comparisons(request, dataset):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "outcomes"),
+    [
+        ("validate_classification", "rule", 8),
+        ("publish_silver", "error", 7),
+        ("check_row_constraints", "rule", 6),
+        ("version_bridge", "component", 7),
+        ("match_legacy_orders", "reason", 3),
+        ("reconcile_warehouse", "rule", 7),
+        ("refresh_warehouse", "action", 4),
+        ("replica_drift", "drift", 5),
+        ("check_snapshot_evidence", "verdict", 5),
+        ("check_lineage", "verdict", 8),
+    ],
+)
+def test_the_awkward_tables_reach_the_outcomes_of_each_check(awkward_dir, query, column, outcomes):
+    with connect(awkward_dir) as connection:
+        reached = connection.sql(f"SELECT DISTINCT {column} FROM ({STATEMENTS[query]}) WHERE {column} IS NOT NULL")
+        assert len(reached.fetchall()) == outcomes, reached.fetchall()

@@ -1,5 +1,6 @@
 """Whole runs: reuse, stops and restarts."""
 
+import csv
 import json
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from millwright.sources.workspace import Stage
 from tests.support.compare import assert_rows
 from tests.support.plant import form_files, sheet_rows, write_plant
 from tests.support.stops import stopped_at
-from tests.support.tables import file, landing_file, sheet_row, tree_state
+from tests.support.tables import file, landing_file, sheet_row, tree_state, write_table
 from tests.support.workbooks import form
 
 GOLD = [
@@ -118,9 +119,22 @@ def test_the_command_line_leads_from_a_folder_of_forms_to_a_passed_audit(spark,
     failed = [entry for entry in json.loads(capsys.readouterr().out)["verificacoes"] if entry["falhas"]]
     assert [entry["verificacao"] for entry in failed] == ["warehouse_ok"]
     assert run("reconcile-warehouse", "--run", run_id) == run("audit", "--replica", replica) == 0
+    assert run("sql", "SELECT total_value FROM kpis_overall", "--run", run_id) == 0
+    assert "330.50" in capsys.readouterr().out
 
 
 def test_the_command_line_lists_and_saves_queries(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0 and "kpis_overall" in capsys.readouterr().out
-    assert main(["query", "peak_months", "--data", sample_dir, "--save", str(tmp_path / "out"), "--format", "csv"]) == 0
-    assert "measure" in spark.read.csv(str(tmp_path / "out"), header=True).columns
+    saved = str(tmp_path / "out")
+    assert main(["query", "peak_months", "--data", sample_dir, "--save", saved, "--file-format", "csv"]) == 0
+    assert "measure" in spark.read.csv(saved, header=True).columns
+
+
+def test_the_command_line_saves_the_sheet_to_classify(spark, tmp_path):
+    part = ' BUCHA 3/4", INOX\n'
+    write_table(tmp_path, "lake_files", [landing_file("a.xlsx", form(1, (2, part, "1,50", 3)))])
+    saved = tmp_path / "sheet"
+    assert main(["rebuild", "--data", str(tmp_path), "--workspace", str(tmp_path / "out"), "--save", str(saved)]) == 0
+    with next(saved.glob("*.csv")).open(encoding="utf-8", newline="") as text:
+        (row,) = csv.DictReader(text)
+    assert (row["setor"], row["peças e equipamentos necessários"], row["valor unit"]) == ("", part, "1.5")

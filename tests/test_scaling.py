@@ -7,17 +7,23 @@ from statistics import median
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from millwright.errors import Refused
 from millwright.functions.digests import fingerprint
 from millwright.operators import quantiles
-from millwright.operators.joins import join_lookup, join_on, only_keys, without_keys
+from millwright.operators.joins import join_lookup, join_on
 from millwright.operators.ranking import with_rank
+from millwright.operators.star import order_view
+from millwright.plans.lake import mirror_lake
+from millwright.plans.source_stages import store_silver
 from millwright.queries import catalog
-from millwright.sources.scratch import materialize, shared_folder
+from millwright.sources.replicas import FolderReplica
+from millwright.sources.scratch import materialize, shared_folder, write_scratch
+from millwright.sources.warehouse import read_star
 from tests.support.compare import assert_rows, plan_of
-from tests.support.tables import order
+from tests.support.tables import file, order, tree_state
 
 
 @pytest.fixture
@@ -32,28 +38,25 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("hot_key", [7, None])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(shuffling_spark, hot_key):
+@pytest.mark.parametrize(("hot_key", "how"), [(7, "inner"), (None, "left"), (7, "left_semi"), (8500, "left_anti")])
+def test_copies_that_make_up_a_third_of_the_rows_are_spread_over_tasks(shuffling_spark, hot_key, how):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id")).cast("bigint")
-    rows = shuffling_spark.range(9000).withColumn("key", key)
-    lookup = shuffling_spark.range(8000).select(F.nullifzero("id").cast("int").alias("key"), F.col("id").alias("found"))
-    joined, plain = join_lookup(rows, lookup, ["key"], "left", spread_by="id"), join_on(rows, lookup, ["key"], "left")
+    rows = shuffling_spark.range(0, 9000, numPartitions=48).select(key.alias("key"))
+    lookup = shuffling_spark.range(0, 8000).where("id % 2 = 1 OR id = 0")
+    lookup = lookup.select(F.nullifzero("id").cast("int").alias("key"), F.col("id").alias("found"))
+    joined, plain = join_lookup(rows, lookup, ["key"], how), join_on(rows, lookup, ["key"], how)
     assert_rows(joined, plain)
     assert largest_share(joined) < 0.12 < 0.33 < largest_share(plain)
     assert "Broadcast" not in plan_of(joined)
 
 
-@pytest.mark.parametrize("first_listed", [0, 1])
-def test_filtering_by_keys_is_exact_whether_or_not_the_hot_key_is_listed(shuffling_spark, first_listed):
-    rows = shuffling_spark.range(90).select(F.greatest(F.col("id") - 30, F.lit(0)).alias("id"))
-    listed = shuffling_spark.range(first_listed, 20)
-    is_listed = F.col("id").between(first_listed, 19)
-    assert_rows(only_keys(rows, listed), rows.where(is_listed))
-    assert_rows(without_keys(rows, listed), rows.where(~is_listed))
+def test_a_salted_join_still_reads_only_the_columns_that_it_needs(large_scale_spark, awkward_dir):
+    values = order_view(read_star(large_scale_spark, awkward_dir)).select("total_value")
+    assert "_salt" in plan_of(values) and "service_text" not in plan_of(values)
 
 
 def test_a_small_lookup_is_broadcast(spark):
-    assert "BroadcastHashJoin" in plan_of(join_lookup(spark.range(10**9), spark.range(9), ["id"], spread_by="id"))
+    assert "BroadcastHashJoin" in plan_of(join_lookup(spark.range(10**9), spark.range(9), ["id"]))
 
 
 def test_ranks_and_running_sums_continue_across_partitions(shuffling_spark):
@@ -104,6 +107,29 @@ def test_a_fingerprint_follows_the_rows_and_nothing_else(spark):
     assert len({printed(base, rows) for rows in [other, *changed]}) == len(changed) + 1
 
 
+def failing_once(rows):
+    """The same rows, but the first attempt of every task dies after it has handed them on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    return rows.mapInArrow(hand_on, rows.schema)
+
+
+def test_retried_tasks_neither_lose_nor_repeat_anything(tables, workspace, tmp_path):
+    orders = failing_once(tables("work_orders", [order(number, number) for number in range(1, 51)]).repartition(2))
+    assert write_scratch(orders, value=F.sum("total_value")).figures == {"value": 1275}
+    assert store_silver(workspace, orders).rows.count() == 50
+    ranked = with_rank(orders.select("total_value"), "rank", ["total_value"])
+    assert_rows(ranked, [(number, number) for number in range(1, 51)])
+
+    files = failing_once(tables("lake_files", [file(f"quality/{number}", b"x") for number in range(5)]))
+    mirrored = mirror_lake(workspace, files, FolderReplica(str(tmp_path / "replica")), tables("run_evidence", []))
+    assert mirrored.approved and len(tree_state(tmp_path / "replica")) == 5
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (path,) = materialize(spark.range(3).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

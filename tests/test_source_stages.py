@@ -34,6 +34,12 @@ def test_inventory_lists_odd_files_but_approves_on_counts_and_codes(workspace, t
         source_stages.inventory_landing(workspace, uncoded, legacy, "r1")
 
 
+def test_inventory_goes_on_without_a_readable_legacy_table(workspace, tables):
+    result = source_stages.inventory_landing(workspace, tables("lake_files", form_files()), None)
+    assert not result.approved and result.record["erro_leitura_anual"] and result.record["linhas_anual"] is None
+    assert_rows(result.rows.select("valid_files", "difference"), [(2, None), (1, None)])
+
+
 def test_a_run_id_cannot_leave_the_workspace_or_take_over_a_stopped_run(workspace):
     with pytest.raises(Refused, match="not a valid run id"):
         workspace.begin("AB00", "../elsewhere")
