@@ -6,6 +6,7 @@ A job prints its evidence. It exits with 0 if it is approved, 1 if its verdict i
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from contextlib import suppress
@@ -199,6 +200,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:28} {ready_made.__doc__.splitlines()[0]}")
         return 0
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("millwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     if "spark" in inspect.signature(command).parameters:
         options["spark"] = spark

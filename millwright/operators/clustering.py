@@ -78,13 +78,13 @@ def compare_cluster_counts(
     profiles = write_scratch(asset_profiles(orders))
     with training_points(profiles, "asset_label", max(counts)) as points:
         possible = [count for count in counts if count <= points.variety]
-        scores = in_parallel(spark, *(partial(_judge_count, points, count, seeds) for count in possible))
+        scores = in_parallel(spark, *(partial(_score_count, points, count, seeds) for count in possible))
     separated = [score for score in scores if score["silhouette"] is not None]
     best = max(separated, key=lambda s: (s["stability"] >= _STABLE_AGREEMENT, s["silhouette"]), default=None)
     return literal_rows(spark, [score | {"recommended": score is best} for score in scores], _COMPARISON_SCHEMA)
 
 
-def _judge_count(points: Points, clusters: int, seeds: Sequence[int]) -> dict:
+def _score_count(points: Points, clusters: int, seeds: Sequence[int]) -> dict:
     fits = points.fit(clusters, seeds, _TOLERANCE)
     starts, assigned = [f"start_{number}" for number in range(len(fits))], points.rows
     for start, fit in zip(starts, fits, strict=True):

@@ -17,15 +17,18 @@ from millwright.functions.text import folded
 from millwright.operators.joins import join_lookup, sized
 from millwright.sources.scratch import materialize
 
+_LEVELS = ("first_word", "words", "whole")
 # The estimate of the coarser level weighs as much as this many orders.
 _PRIOR_ORDERS = 1.0
 _MAX_YEARS_AND_SECTORS = 2000
 
 
-def _levels(label: str) -> dict[str, Column]:
-    whole = folded(label)
-    words = F.trim(F.regexp_replace(whole, r"(^| )[^ 0-9]*+[0-9][^ ]*+", ""))
-    return {"first_word": F.substring_index(words, " ", 1), "words": words, "whole": whole}
+def _with_levels(labels: DataFrame) -> DataFrame:
+    return (
+        labels.withColumn("whole", folded("asset_label"))
+        .withColumn("words", F.trim(F.regexp_replace("whole", r"(^| )[^ 0-9]*+[0-9][^ ]*+", "")))
+        .withColumn("first_word", F.substring_index("words", " ", 1))
+    )
 
 
 def suggest_sectors(orders: DataFrame) -> DataFrame:
@@ -54,17 +57,16 @@ def suggest_sectors(orders: DataFrame) -> DataFrame:
 
 def _label_suggestions(orders: DataFrame, is_new: Column, sizes: dict[str, int]) -> DataFrame:
     """The likeliest sector of every label that a new order has. Arrays hold one entry per sector."""
-    levels = _levels("asset_label")
     votes = F.array(*(F.count_if(~is_new & (F.col("sector") == sector)) for sector in sizes))
     per_label = orders.groupBy("asset_label").agg(votes.alias("votes"), F.bool_or(is_new).alias("is_wanted"))
-    labels = materialize(per_label.withColumns(levels))
+    labels = materialize(_with_levels(per_label))
 
     overall = F.lit([size / sum(sizes.values()) for size in sizes.values()])
-    estimates = labels.where("is_wanted").select("asset_label", *levels, overall.alias("chances"))
+    estimates = labels.where("is_wanted").select("asset_label", *_LEVELS, overall.alias("chances"))
     summed_votes = F.array(*(F.sum(F.get("votes", index)) for index in range(len(sizes))))
     all_votes = F.aggregate("votes", F.lit(_PRIOR_ORDERS), lambda so_far, count: so_far + count)
     refined = F.zip_with("votes", "chances", lambda count, chance: (count + chance * _PRIOR_ORDERS) / all_votes)
-    for level in levels:
+    for level in _LEVELS:
         tally = labels.groupBy(level).agg(summed_votes.alias("votes"))
         estimates = join_lookup(estimates, tally, [level])
         estimates = estimates.withColumn("chances", refined).drop("votes")

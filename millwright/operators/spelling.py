@@ -46,7 +46,7 @@ def similar_labels(orders: DataFrame, block_comparisons: int = _BLOCK_COMPARISON
     """Every pair of labels whose plain forms have the same digits and are at most two edits apart."""
     counts = orders.where(F.isnotnull("asset_label")).groupBy("asset_label").count()
     labels = materialize(counts.withColumn("plain", plain_form("asset_label")))
-    forms = labels.groupBy("plain").agg(F.count("*").alias("spellings"))
+    forms = materialize(labels.groupBy("plain").agg(F.count("*").alias("spellings")))
     respelt = forms.where(F.col("spellings") > 1).select(
         F.col("plain").alias("first"), F.col("plain").alias("second"), F.lit(0).alias("distance")
     )

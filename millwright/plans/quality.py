@@ -13,7 +13,7 @@ from millwright.plans.source_stages import rule_counts
 from millwright.sources.workspace import StageResult, Workspace
 
 
-def judge_quality(
+def record_verdicts(
     workspace: Workspace,
     annual: DataFrame,
     classified: DataFrame,

@@ -88,7 +88,7 @@ WITH tidy AS (
 ), typed AS (
     SELECT *, {sql.exact("quantity", 3)} AS q, {sql.exact("unit_price", 2)} AS p, {sql.exact("total_value", 2)} AS t
     FROM tidy
-), judged AS (
+), assessed AS (
     SELECT *, CASE
         WHEN regexp_full_match(order_id, {sql.CODE}) IS NOT TRUE THEN 'bad_id'
         WHEN row_no > min(row_no) OVER (PARTITION BY order_id) THEN 'repeated_id'
@@ -103,8 +103,8 @@ SELECT row_no, error, order_id, 2022::SMALLINT AS order_year,
     list_position({sql.MONTHS}, month_name)::TINYINT AS order_month, month_name, sector, provider, order_type,
     control_number, defect_text, asset_label, site, service_text, parts_text,
     q AS quantity, p AS unit_price, t AS total_value
-FROM judged WHERE error IS NULL
-UNION ALL BY NAME SELECT row_no, error, order_id FROM judged WHERE error IS NOT NULL
+FROM assessed WHERE error IS NULL
+UNION ALL BY NAME SELECT row_no, error, order_id FROM assessed WHERE error IS NOT NULL
 """
 
 
@@ -132,7 +132,7 @@ WITH orders AS (SELECT *, quantity::DECIMAL(38, 3) * unit_price - total_value AS
 def quality_verdict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass or fail for each rule of classification, typing and load, for each of those stages, and in all."""
     workspace = Workspace.at(spark, output)
-    return quality.judge_quality(workspace, *_sheets(spark, data_dir), read_orders(spark, data_dir)).rows
+    return quality.record_verdicts(workspace, *_sheets(spark, data_dir), read_orders(spark, data_dir)).rows
 
 
 QUALITY_VERDICT_SQL = f"""

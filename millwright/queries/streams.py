@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.model import GOLD_KEYS
 from millwright.queries import sql
 from millwright.queries.kpis import GOLD_TOTALS_SQL
 from millwright.sources.workspace import Workspace
@@ -11,19 +12,21 @@ from millwright.streaming import jobs
 from millwright.streaming.backfill import stream_table
 
 
-def _catch_up(spark: SparkSession, data_dir: str, output: str | None, table: str, follow: Callable) -> DataFrame:
+def _catch_up(
+    spark: SparkSession, data_dir: str, output: str | None, follow: Callable, table: str, *columns: str
+) -> DataFrame:
     folder = Workspace.at(spark, output).path(f"streams/{follow.__name__}")
-    return follow(stream_table(spark, data_dir, table, folder), folder).result()
+    return follow(stream_table(spark, data_dir, table, folder, columns or ["*"]), folder).result()
 
 
 def stream_form_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current version of every order, kept up while new, late and corrected forms arrive."""
-    return _catch_up(spark, data_dir, output, "lake_files", jobs.follow_forms)
+    return _catch_up(spark, data_dir, output, jobs.follow_forms, "lake_files")
 
 
 def stream_gold_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The totals per month, type and sector, kept up while orders arrive."""
-    return _catch_up(spark, data_dir, output, "work_orders", jobs.follow_gold_totals)
+    return _catch_up(spark, data_dir, output, jobs.follow_gold_totals, "work_orders", *GOLD_KEYS, "total_value")
 
 
 STREAM_GOLD_TOTALS_SQL = GOLD_TOTALS_SQL
@@ -31,7 +34,7 @@ STREAM_GOLD_TOTALS_SQL = GOLD_TOTALS_SQL
 
 def stream_landing_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily counts of valid, invalid, temporary and late workbooks, kept up while files arrive."""
-    return _catch_up(spark, data_dir, output, "lake_files", jobs.follow_arrivals)
+    return _catch_up(spark, data_dir, output, jobs.follow_arrivals, "lake_files")
 
 
 STREAM_LANDING_ARRIVALS_SQL = f"""
@@ -45,7 +48,7 @@ FROM {sql.LANDING} WHERE order_month IS NOT NULL GROUP BY 1, 2
 
 def stream_run_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run as approved, failed or stopped before some stage, kept up while evidence arrives."""
-    return _catch_up(spark, data_dir, output, "run_evidence", jobs.follow_runs)
+    return _catch_up(spark, data_dir, output, jobs.follow_runs, "run_evidence")
 
 
 STREAM_RUN_MONITOR_SQL = f"""

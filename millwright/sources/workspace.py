@@ -8,6 +8,7 @@ Nothing in a workspace is ever replaced or removed. A stage has finished exactly
 its tables are found through that record, so whatever a stopped attempt left behind is never read.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ from millwright.model import APPROVED, FAILED, QUALITY_FOLDER
 from millwright.sources import storage
 from millwright.sources.scratch import Written, new_folder, write_table
 
+logger = logging.getLogger(__name__)
+
 
 def new_run_id() -> str:
     """A run id that sorts by the time of its making."""
@@ -79,7 +82,10 @@ class Workspace:
         """Write a new evidence record and return it as stored."""
         status = APPROVED if approved else FAILED
         head = {"etapa": stage, "run_id": run_id, "status": status, "data_hora": datetime.now(UTC).isoformat()}
-        return storage.create_json(self.spark, self._record_path(stage, run_id), head | fields)
+        path = self._record_path(stage, run_id)
+        record = storage.create_json(self.spark, path, head | fields)
+        logger.info("%s of run %s: %s, recorded in %s", stage, run_id, status, path)
+        return record
 
     @contextmanager
     def recording_failure(self, stage: str, **fields: object) -> Iterator[dict]:

@@ -1,6 +1,7 @@
 """Reading a table that is already stored as a stream, to bring a streaming job up to date with history."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,20 +14,22 @@ def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, output: str, batches: int = 3) -> DataFrame:
-    """A whole input table as a stream of about `batches` batches.
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, output: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """The `columns` of a whole input table as a stream of about `batches` batches.
 
-    A stream takes whole files. So a table of too few is first dealt out to more, below `output`, where a
-    restart finds them again.
+    A stream takes whole files. So a table of too few is first cut into more, below `output`, where a restart
+    finds them again.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
         copies = storage.Versions(spark, f"{output}/backfill")
         if not copies.latest():
             location = copies.new_location()
-            per_batch = spark.sparkContext.defaultParallelism
-            rows.repartition(batches * per_batch).write.parquet(f"{copies.root}/{location}")
+            rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+            rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(f"{copies.root}/{location}")
             copies.publish(0, location=location)
         folder = f"{copies.root}/{copies.latest()['location']}"
         rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
-    return stream_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return stream_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches)).select(*columns)

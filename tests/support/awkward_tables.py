@@ -220,6 +220,7 @@ def _past_runs(random: Random) -> tuple[list[dict], list[dict]]:
             dict(zip(GOLD_KEYS, keys, strict=True), order_count=size, total_value=size * Decimal("5.25"))
             for keys, size in groups.items()
         ]
+        gold = random.choice([gold] * 6 + [gold[1:], [row | {"total_value": 1} for row in gold]])
         silver_bytes, gold_bytes = snapshot_bytes(SILVER_LAYER, orders), snapshot_bytes(GOLD_LAYER, gold)
         silver_bytes = random.choice([silver_bytes] * 15 + [gold_bytes, silver_bytes[:-9]])
         for layer, content in ((SILVER_LAYER, silver_bytes), (GOLD_LAYER, gold_bytes)):

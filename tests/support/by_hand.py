@@ -71,7 +71,7 @@ def split_address(address: str) -> tuple[int, str]:
 
 @dataclass
 class Workbook:
-    """One workbook in a month's folder, read and judged."""
+    """One workbook in a month's folder, read and assessed."""
 
     path: str
     modified_at: object
@@ -107,7 +107,7 @@ def monthly_workbooks(data_dir: str) -> list[Workbook]:
         if found := re.fullmatch(r"datalake/00_landing/(0[1-9]|1[012])[^/]*/.*\.(?i:xls[xm])", row["file_path"]):
             books.append(book := Workbook(row["file_path"], row["modified_at"], int(found[1])))
             if not book.path.split("/")[-1].startswith("~$"):
-                _judge(book, row["file_bytes"])
+                _check(book, row["file_bytes"])
     return books
 
 
@@ -116,7 +116,7 @@ def accepted_forms(data_dir: str) -> list[Workbook]:
     return [book for book in monthly_workbooks(data_dir) if book.accepted]
 
 
-def _judge(book: Workbook, content: bytes | None) -> None:
+def _check(book: Workbook, content: bytes | None) -> None:
     book.is_form = zipfile.is_zipfile(io.BytesIO(content or b""))
     opened = open_workbook(content)
     book.cells = opened[0].get("OSM", {}) if opened else {}
@@ -127,7 +127,7 @@ def _judge(book: Workbook, content: bytes | None) -> None:
         return
     book.order_id = found[0].upper()
     for row in range(36, 61):
-        _judge_row(book, row)
+        _check_row(book, row)
     if not book.items:
         book.errors.append(("no_items", None))
         book.findings.append(("no_items", None))
@@ -136,7 +136,7 @@ def _judge(book: Workbook, content: bytes | None) -> None:
         book.findings.append(("name_mismatch", None))
 
 
-def _judge_row(book: Workbook, row: int) -> None:
+def _check_row(book: Workbook, row: int) -> None:
     quantity, price, total = cells = [book.cells.get(f"{letter}{row}", ("", False)) for letter in "AHJ"]
     if not total[0] or (total[1] and float(total[0]) == 0):
         if price[0] or quantity[1]:

@@ -98,7 +98,7 @@ def test_the_verdict_is_recorded_per_stage_and_warnings_fail_nothing(workspace,
     annual = tables("annual_sheet", sheet_rows())
     classified = tables("classified_sheet", [row | {"sector": "Geral"} for row in sheet_rows()])
     orders = tables("work_orders", [order(1, "-5")])
-    result = quality.judge_quality(workspace, annual, classified, orders, warnings=["negative"])
+    result = quality.record_verdicts(workspace, annual, classified, orders, warnings=["negative"])
     statuses = {stage: workspace.record(stage, result.run_id)["status"] for stage in ("AB03", "AB04", "LOAD")}
     assert statuses == {"AB03": "APROVADO", "AB04": "REPROVADO", "LOAD": "APROVADO"} and not result.approved
     assert_rows(result.rows.where("NOT passed").select("rule", "finding_count"), [("bad_sector", 3), ("negative", 1)])
