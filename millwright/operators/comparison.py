@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.digests import row_hash
+from millwright.functions.money import sum_or_zero
 from millwright.functions.rules import all_of, any_of, every_broken
 from millwright.operators.frames import stacked
 
@@ -14,19 +15,21 @@ def compare_keys(left: DataFrame, right: DataFrame, key: str, *aggregates: Colum
     """One row per key of two tables with the same columns: `left_rows`, `right_rows`, and whether it `agrees`.
 
     A key agrees if it has one row on each side and both have the same 128-bit hash. Only keys and hashes are
-    shuffled. `aggregates` can tell the sides apart by `is_left`.
+    shuffled. `aggregates` can tell the sides apart by `is_left`. `right` may have the extra column `copies`,
+    which says how many rows each of its rows stands for.
     """
     sides = stacked(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
+    copies = F.col("copies") if "copies" in right.columns else F.lit(1)
     counted = sides.groupBy(key).agg(
         F.count_if("is_left").alias("left_rows"),
-        F.count_if(~F.col("is_left")).alias("right_rows"),
+        sum_or_zero(F.when(~F.col("is_left"), copies)).alias("right_rows"),
         all_of(F.bit_xor(word) == 0 for word in row_hash(left.columns)).alias("agrees"),
         *aggregates,
     )
     return counted.withColumn("agrees", is_one_to_one() & F.col("agrees"))
 
 
-def pair_by_key(left: DataFrame, right: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+def pair_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row per key of either table: `left_rows` and `right_rows`, and a row of each as `left` and `right`.
 
     This takes the place of a full outer join. Copies of a key collapse before the one shuffle, so a key
@@ -41,7 +44,6 @@ def pair_by_key(left: DataFrame, right: DataFrame, key: str, *aggregates: Column
     return groups.agg(
         *(F.count(side).alias(f"{side}_rows") for side in ("left", "right")),
         *(F.first(side, ignorenulls=True).alias(side) for side in ("left", "right")),
-        *aggregates,
     ).drop("_hash")
 
 

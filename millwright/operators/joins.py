@@ -10,7 +10,7 @@ from millwright.sources.scratch import materialize
 
 # A key with at least this many rows is split over several tasks. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.millwright.hotKeyRows"
-_HOT_KEY_ROWS = 50_000
+_HOT_KEY_ROWS = 1000
 # Any key beyond the heaviest thousand holds less than a thousandth of the rows, and is joined unsplit.
 _MAX_HOT_KEYS = 1000
 _MIN_SALTS = 64

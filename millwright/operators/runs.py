@@ -60,6 +60,9 @@ _INVENTORY_COMPLAINTS = (
 _UNROUNDED = "decimal(38,12)"
 _MAX_PREFIXES = 50
 
+# For each stage, named expressions over one of its records.
+Facts = Mapping[str, Mapping[str, Column]]
+
 
 def _field(name: str) -> Column:
     return F.col(f"body.{name}")
@@ -86,7 +89,7 @@ def _all_equal(first: Column, *others: Column) -> Column:
     return all_of(first == other for other in others)
 
 
-def _per_run(records: DataFrame, facts: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def _per_run(records: DataFrame, facts: Facts) -> DataFrame:
     """One row per run with one struct of `facts` per stage, named by its code; null without that record."""
     structs = {
         stage: F.when(F.col("stage") == stage, F.struct(*(fact.alias(name) for name, fact in named.items())))
@@ -161,12 +164,8 @@ def reusable_runs(evidence: DataFrame) -> DataFrame:
     )
 
 
-def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
-    """Whether each summarised run is one unbroken chain of counts and hashes that ends in a Silver file.
-
-    A failed inventory is waived if all it found is that the legacy table has another number of rows: that
-    table is not an input of Silver.
-    """
+def _lineage_facts() -> Facts:
+    """What the lineage check takes from the record of each stage."""
 
     def is_acceptable(step: Column) -> Column:
         tolerated = (step.etapa == INVENTORY) & (step.status == FINISHED_WITH_FINDINGS)
@@ -178,7 +177,7 @@ def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
     legacy_rows = as_count(_field("linhas_anual"))
     legacy_gap = legacy_rows.isNotNull() & ~legacy_rows.eqNullSafe(as_count(_field("documentos_validos")))
     no_complaints = [is_empty(_field(name)) for name in _INVENTORY_COMPLAINTS]
-    facts = {
+    return {
         SOURCE_SUMMARY: {"complete": _names_all_stages(_steps()), "approved": F.forall(_steps(), is_acceptable)},
         INVENTORY: {
             "counts": counts("documentos_validos"),
@@ -198,6 +197,15 @@ def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
             "file_path": _field("parquet"),
         },
     }
+
+
+def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
+    """Whether each summarised run is one unbroken chain of counts and hashes that ends in a Silver file.
+
+    A failed inventory is waived if all it found is that the legacy table has another number of rows: that
+    table is not an input of Silver.
+    """
+    facts = _lineage_facts()
     summary, inventory, _, checked, classified, silver = map(F.col, facts)
     runs = _per_run(readable_records(evidence, *facts), facts).where(summary.isNotNull())
     stored = files.select("file_path", F.lit(True).alias("is_stored"))
@@ -232,19 +240,8 @@ def in_recorded_folders(evidence: DataFrame) -> Column:
     return starts_with_any(prefixes) if len(prefixes) <= _MAX_PREFIXES else F.lit(True)
 
 
-def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame) -> DataFrame:
-    """The `AUDIT_CHECKS` of every summarised run, and whether it `passed` them all.
-
-    `lake` and `replica` are manifests with hashes freshly taken from the stored bytes. A warehouse check has
-    a run id of its own; of the approved ones that name a run as their source, the latest counts.
-    """
-    is_warehouse_check = F.col("stage") == WAREHOUSE_CHECK
-    records = (
-        readable_records(evidence, SOURCE_SUMMARY, SILVER, GOLD, WAREHOUSE_CHECK)
-        .where(~is_warehouse_check | _is_approved())
-        .withColumnRenamed("run_id", "own_run_id")
-        .withColumn("run_id", F.when(is_warehouse_check, _field("source_run")).otherwise(F.col("own_run_id")))
-    )
+def _audit_facts() -> Facts:
+    """What the audit takes from the record of each stage."""
 
     def published(rows: str, value: str, consistent: Column) -> dict[str, Column]:
         return {
@@ -259,17 +256,33 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame) -> Data
     sums = [as_money(_field(name), _UNROUNDED) for name in ("soma_silver_brl", "soma_sql_brl")]
     is_clean = is_empty(_field("divergencias")) & is_empty(_field("erro"))
     has_unique_ids = as_count(_field("linhas")) == as_count(_field("os_distintas"))
-    facts = {
+    return {
         SOURCE_SUMMARY: {"present": F.lit(True)},
         SILVER: published("linhas", "custo_total_brl", has_unique_ids),
         GOLD: published("os_registradas", "valor_registrado_brl", _field("source_run") == F.col("run_id")),
         WAREHOUSE_CHECK: {
+            # Of several records, `_per_run` keeps the greatest, which this first field makes the latest.
             "latest": F.col("own_run_id"),
             "sound": is_clean & _all_equal(*sizes) & _all_equal(*sums),
             "rows": sizes[0],
         },
     }
-    runs = sized(_per_run(records, facts).where(F.isnotnull(SOURCE_SUMMARY)))
+
+
+def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame) -> DataFrame:
+    """The `AUDIT_CHECKS` of every summarised run, and whether it `passed` them all.
+
+    `lake` and `replica` are manifests with hashes freshly taken from the stored bytes. A warehouse check has
+    a run id of its own; of the approved ones that name a run as their source, the latest counts.
+    """
+    is_warehouse_check = F.col("stage") == WAREHOUSE_CHECK
+    records = (
+        readable_records(evidence, SOURCE_SUMMARY, SILVER, GOLD, WAREHOUSE_CHECK)
+        .where(~is_warehouse_check | _is_approved())
+        .withColumnRenamed("run_id", "own_run_id")
+        .withColumn("run_id", F.when(is_warehouse_check, _field("source_run")).otherwise(F.col("own_run_id")))
+    )
+    runs = sized(_per_run(records, _audit_facts()).where(F.isnotnull(SOURCE_SUMMARY)))
 
     copies = replica.select("file_path", F.col("sha256").alias("replica_sha256"))
     stored = materialize(lake.join(copies, "file_path", "left"))

@@ -104,10 +104,10 @@ def order_digests(orders: DataFrame) -> DataFrame:
     return with_digest(orders).select(*DIGEST_COLUMNS)
 
 
-def star_digests(star: Star, how: str = "inner") -> DataFrame:
-    """The `order_digests` of the star's order view."""
+def star_digests(star: Star, *extra: Column, how: str = "inner") -> DataFrame:
+    """The `order_digests` of the star's order view, and any `extra` columns."""
     hashed = with_digest(with_labels(star, [each for each in DIMENSIONS if each != ASSET_DIMENSION], how))
-    return with_labels(Star(hashed, star.members), [ASSET_DIMENSION], how).select(*DIGEST_COLUMNS)
+    return with_labels(Star(hashed, star.members), [ASSET_DIMENSION], how).select(*DIGEST_COLUMNS, *extra)
 
 
 def foreign_key_report(star: Star) -> DataFrame:

@@ -1,5 +1,8 @@
 """Comparing a stored star schema with Silver, and working out what would bring it up to date."""
 
+import math
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from millwright.operators.star import (
     order_digests,
     order_view,
     star_digests,
+    with_labels,
 )
 from millwright.operators.totals import CONTROL_DIMENSIONS, by_dimension
 from millwright.sources.warehouse import Members, Star
@@ -38,9 +42,30 @@ _FIELDS = [name for name in ORDER_COLUMNS if name != "order_id"]
 _MONTH_KEY_SPAN = 10_000_000
 
 
+def _collapsed(star: Star, kept_labels: Collection[str] = ()) -> Star:
+    """A star with the rows of each repeated dimension key as one, which has their number in `<name>_copies`.
+
+    Joining it counts the rows of the order view without making them, however often a key is repeated. Only in
+    the columns `kept_labels` do the different labels of a key stay apart.
+    """
+    members = {}
+    for dimension in DIMENSIONS:
+        keys = [dimension.key, *(dimension.columns if dimension.label in kept_labels else ())]
+        others = [F.first(column).alias(column) for column in dimension.columns if column not in keys]
+        copies = F.count("*").alias(f"{dimension.name}_copies")
+        members[dimension.name] = star.members[dimension.name].groupBy(*keys).agg(*others, copies)
+    return Star(star.fact, members)
+
+
+def _view_rows() -> Column:
+    """How many rows of the order view a joined row of a collapsed star stands for."""
+    return math.prod(F.col(f"{dimension.name}_copies") for dimension in DIMENSIONS)
+
+
 def unsettled_ids(silver: DataFrame, star: Star) -> DataFrame:
     """The ids that Silver and the star's order view do not hold once each and alike, with their row counts."""
-    return compare_keys(order_digests(silver), star_digests(star), "order_id").where(~F.col("agrees")).drop("agrees")
+    stored = star_digests(_collapsed(star), _view_rows().alias("copies"))
+    return compare_keys(order_digests(silver), stored, "order_id").where(~F.col("agrees")).drop("agrees")
 
 
 def order_findings(silver: DataFrame, star: Star, unsettled: DataFrame) -> DataFrame:
@@ -63,12 +88,17 @@ def order_findings(silver: DataFrame, star: Star, unsettled: DataFrame) -> DataF
     )
 
 
-def side_totals(silver: DataFrame, view: DataFrame) -> DataFrame:
-    """One row with the counts and sums of both sides, and the `uneven_fields` whose counts per value differ."""
-    sides = {"silver": silver, "view": view}
+def side_totals(silver: DataFrame, star: Star) -> DataFrame:
+    """One row: counts and sums of Silver and the order view, and the `uneven_fields` whose counts per value differ."""
+    view = with_labels(_collapsed(star, CONTROL_DIMENSIONS), DIMENSIONS)
+    sides = {"silver": (silver, F.lit(1)), "view": (view, _view_rows())}
     cells = [
-        totals_by(rows, *CONTROL_DIMENSIONS).toDF(*CONTROL_DIMENSIONS, f"{side}_rows", f"{side}_value")
-        for side, rows in sides.items()
+        totals_by(rows, *CONTROL_DIMENSIONS, copies.alias("copies")).select(
+            *CONTROL_DIMENSIONS,
+            (F.col("order_count") * F.col("copies")).alias(f"{side}_rows"),
+            (F.col("total_value") * F.col("copies")).alias(f"{side}_value"),
+        )
+        for side, (rows, copies) in sides.items()
     ]
 
     def sums(counted: Column) -> list[Column]:
@@ -86,14 +116,8 @@ def side_totals(silver: DataFrame, view: DataFrame) -> DataFrame:
 
 def sound_members(star: Star) -> Members:
     """The dimension rows whose key occurs once. The rows of a repeated key cannot be told apart."""
-    return {
-        dimension.name: star.members[dimension.name]
-        .groupBy(dimension.key)
-        .agg(F.count("*").alias("rows"), *(F.first(column).alias(column) for column in dimension.columns))
-        .where(F.col("rows") == 1)
-        .drop("rows")
-        for dimension in DIMENSIONS
-    }
+    collapsed = _collapsed(star).members
+    return {name: rows.where(F.col(f"{name}_copies") == 1).drop(f"{name}_copies") for name, rows in collapsed.items()}
 
 
 def fact_changes(fact: DataFrame, members: Members, wanted: DataFrame) -> DataFrame:
@@ -105,7 +129,8 @@ def fact_changes(fact: DataFrame, members: Members, wanted: DataFrame) -> DataFr
     action = first_broken(
         {KEEP: F.col("agrees"), INSERT: F.col("left_rows") == 0, DELETE: F.col("right_rows") == 0}, otherwise=UPDATE
     )
-    compared = compare_keys(star_digests(Star(fact, members), "left"), order_digests(wanted), "order_id", old_value)
+    stored = star_digests(Star(fact, members), how="left")
+    compared = compare_keys(stored, order_digests(wanted), "order_id", old_value)
     return compared.select("order_id", action.alias("action"), "old_value")
 
 

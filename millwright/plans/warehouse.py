@@ -22,7 +22,6 @@ from millwright.operators.star import (
     build_fact,
     build_members,
     foreign_key_report,
-    order_view,
     star_digests,
     with_digest,
     with_labels,
@@ -110,7 +109,7 @@ def reconcile_warehouse(
         unsettled, totals, fact_rows = in_parallel(
             workspace.spark,
             lambda: write_scratch(star_sync.unsettled_ids(silver, star), copies=copies),
-            lambda: star_sync.side_totals(silver, order_view(star)).first(),
+            lambda: star_sync.side_totals(silver, star).first(),
             star.fact.count,
         )
         view_ids = totals.view_rows - unsettled.figures["copies"]

@@ -27,7 +27,7 @@ from tests.support.workbooks import Raw, form, table_cells, workbook, zipped
 _HOT = "CALDEIRA"
 _LABELS = [None, "", "ESTEIRA 1", "Esteira  1", "ESTEIRA 2", "ESTERA 1", "FÔRNO", "forno\xa0", "FORNOS", "Z" * 201]
 _LABELS += [f"MOTOR {number}" for number in range(30)]
-_TYPES = ["MANUTENÇÃO"] * 6 + ["DESENVOLVIMENTO", "ADEQUAÇÃO", "Manutenção", "MANUTENÇÃO", " ", None]
+_TYPES = ["MANUTENÇÃO"] * 6 + ["DESENVOLVIMENTO", "ADEQUAÇÃO", "Manutenção", "MANUTENC\u0327A\u0303O", " ", None]
 _NUMBERS = ["1", "2,5", " 3 ", "0.125", "-0.135", "1.005", "1.500", "1e2", "+.5", "7.", "1E-7", "999999999999.99"]
 _NUMBERS += ["1e12", "1.234,56", "R$ 5", "NaN", "Infinity", "1d", "٣", "--1", "", "\xa0", None]
 _TEXTS = [None, "", " ", "troca do eixo", "TROCA  DO\tEIXO\n", "TROCA DO ÊIXO", " SOLDA", "x" * 1001]

@@ -29,12 +29,13 @@ def assert_maps(spark, function, cases, kind="string"):
 
 def test_trimming_takes_every_kind_of_white_space_and_nothing_else(spark):
     spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
-    assert_maps(spark, text.trim_to_null, {f"{spaces}a  b{spaces}": "a  b", spaces: None, None: None, "​": "​"})
+    stored = {f"{spaces}a  b{spaces}": "a  b", spaces: None, None: None, "\u200b": "\u200b"}
+    assert_maps(spark, text.trim_to_null, stored)
     assert_maps(spark, text.folded, {f"{spaces}A{spaces}B": "a b", None: "", "0": "0"})
 
 
 def test_folding_equates_cases_but_not_accents(spark):
-    words = ["PÃO", "pao", "PÃO", "Straße", "STRAẞE", "ΟΔΟΣ", "οδος", "ﬁo", "10µm", "Nº"]
+    words = ["PÃO", "pao", "PA\u0303O", "Straße", "STRAẞE", "ΟΔΟΣ", "οδος", "ﬁo", "10µm", "Nº"]
     assert apply(spark, text.folded, words) == [word.casefold() for word in words]
     assert apply(spark, lambda word: text.folded(text.folded(word)), words) == [word.casefold() for word in words]
 
