@@ -74,7 +74,7 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
 def _jump(open_labels: DataFrame, known: DataFrame) -> DataFrame:
     """Move each open label on to its target's target. A target that the list does not know is final."""
     onward = known.select(F.col("asset_label").alias("target"), F.struct("target", "hops", "is_open").alias("next"))
-    return join_lookup(open_labels, onward, ["target"], "left").select(
+    return join_lookup(open_labels, onward, ["target"], "left", row_id="asset_label").select(
         "asset_label",
         F.coalesce("next.target", "target").alias("target"),
         (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),

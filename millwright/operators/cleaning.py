@@ -91,7 +91,7 @@ def repeated_ids(sheet: DataFrame) -> DataFrame:
         all_of(F.min(word) == F.max(word) for word in content).alias("identical"),
     )
     repeated = sized(groups.where(F.col("group_size") > 1))
-    return join_lookup(rows.select("row_no", "order_id"), repeated, ["order_id"])
+    return join_lookup(rows.select("row_no", "order_id"), repeated, ["order_id"], row_id="row_no")
 
 
 def malformed_ids(sheet: DataFrame) -> DataFrame:

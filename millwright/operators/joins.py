@@ -37,12 +37,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, row_id: str | None = None
+) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` with few rows per key: inner, left, semi or anti.
 
     A small lookup is broadcast. Otherwise the rows of hot keys are salted, and only those keys' lookup rows are
-    copied to every salt. The salt is the number of the partition that a row comes from. That also parts exact
-    copies of a row, and unlike a random salt it is the same when a task is retried.
+    copied to every salt. The salt is a hash of the column `row_id`, if there is one, and of the partition that
+    the row comes from, which also parts exact copies. Unlike a random salt it is the same when a task is retried.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
@@ -52,8 +54,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
+    salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1).cast("bigint")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), row_id or F.lit(0)), salt_count))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 

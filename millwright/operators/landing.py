@@ -87,7 +87,7 @@ def duplicate_files(scan: DataFrame) -> DataFrame:
     sizes = keyed.groupBy("kind", "group_key").agg(F.count("group_key").alias("group_size"))
     repeated = sized(sizes.where(F.col("group_size") > 1))
     return (
-        join_lookup(keyed, repeated, ["kind", "group_key"], "left")
+        join_lookup(keyed, repeated, ["kind", "group_key"], "left", row_id="file_path")
         .where(F.isnotnull("group_size") | F.isnull("group_key"))
         .select("kind", "file_path", "group_key", "group_size")
     )

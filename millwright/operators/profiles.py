@@ -77,7 +77,7 @@ def value_outliers(orders: DataFrame, groups: Sequence[str] = ("order_type", "se
         (upper + (upper - lower) * reach).try_cast(MONEY).alias("upper_fence"),
     )
     candidates = orders.select(*dict.fromkeys(["order_id", *groups, "asset_label", "total_value"]))
-    fenced = join_lookup(candidates, sized(fences), groups)
+    fenced = join_lookup(candidates, sized(fences), groups, row_id="order_id")
     return fenced.where(F.col("total_value") > F.col("upper_fence"))
 
 

@@ -72,7 +72,7 @@ def _row_findings(forms: DataFrame, sheet: DataFrame) -> DataFrame:
     )
     differences = F.filter(F.arrays_zip(F.lit(_FIELDS).alias("field"), "expected", "actual"), _disagrees)
     return (
-        join_lookup(rows, expected, ["order_id"], "left")
+        join_lookup(rows, expected, ["order_id"], "left", row_id="row_no")
         .select(rule.alias("rule"), "order_id", "row_no", F.inline_outer(differences))
         .where((F.col("rule") != "field_differs") | F.isnotnull("field"))
     )

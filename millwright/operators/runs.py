@@ -210,7 +210,7 @@ def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
     runs = _per_run(readable_records(evidence, *facts), facts).where(summary.isNotNull())
     stored = files.select("file_path", F.lit(True).alias("is_stored"))
     located = runs.withColumn("file_path", silver.file_path)
-    runs = join_lookup(located, stored, ["file_path"], "left")
+    runs = join_lookup(located, stored, ["file_path"], "left", row_id="run_id")
 
     all_counts = F.array_distinct(F.concat(*(f"{stage}.counts" for stage in SOURCE_STAGES)))
     verdict = first_broken(
@@ -289,7 +289,7 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame) -> Data
     for stage in (SILVER, GOLD):
         hashes = stored.select("file_path", F.struct("sha256", "replica_sha256").alias(f"{stage}_file"))
         located = runs.withColumn("file_path", F.col(f"{stage}.path"))
-        runs = join_lookup(located, hashes, ["file_path"], "left")
+        runs = join_lookup(located, hashes, ["file_path"], "left", row_id="run_id")
 
     def matches(stage: str, stored_hash: str) -> Column:
         return F.col(f"{stage}.sha256") == F.col(f"{stage}_file.{stored_hash}")

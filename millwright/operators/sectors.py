@@ -47,7 +47,7 @@ def suggest_sectors(orders: DataFrame) -> DataFrame:
     new_orders = orders.where(is_new).select("order_id", "sector", "asset_label")
     if sizes:
         suggestions = sized(_label_suggestions(orders, is_new, sizes))
-        suggested = join_lookup(new_orders, suggestions, ["asset_label"])
+        suggested = join_lookup(new_orders, suggestions, ["asset_label"], row_id="order_id")
     else:
         suggested = new_orders.withColumns({"suggested_sector": F.lit(None), "confidence": F.lit(None)})
     return suggested.select(
@@ -68,7 +68,7 @@ def _label_suggestions(orders: DataFrame, is_new: Column, sizes: dict[str, int])
     refined = F.zip_with("votes", "chances", lambda count, chance: (count + chance * _PRIOR_ORDERS) / all_votes)
     for level in _LEVELS:
         tally = labels.groupBy(level).agg(summed_votes.alias("votes"))
-        estimates = join_lookup(estimates, tally, [level])
+        estimates = join_lookup(estimates, tally, [level], row_id="asset_label")
         estimates = estimates.withColumn("chances", refined).drop("votes")
 
     confidence = F.array_max("chances")

@@ -80,7 +80,7 @@ def close_texts(texts: DataFrame, block_comparisons: int = _BLOCK_COMPARISONS) -
     comparable = []
     while True:
         blocks = write_scratch(_shared_blocks(entries, block_comparisons), crowded=F.count_if(crowded))
-        placed = join_lookup(entries, blocks.rows, ["block"])
+        placed = join_lookup(entries, blocks.rows, ["block"], row_id="text")
         comparable.append(placed.where(~crowded))
         if not blocks.figures["crowded"]:
             break

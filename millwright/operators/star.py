@@ -69,7 +69,7 @@ def member_list(orders: DataFrame) -> DataFrame:
 def build_fact(orders: DataFrame, members: Members) -> DataFrame:
     """The orders with their labels replaced by the keys of `members`."""
     for dimension in DIMENSIONS:
-        orders = join_lookup(orders, members[dimension.name], dimension.columns)
+        orders = join_lookup(orders, members[dimension.name], dimension.columns, row_id="order_id")
     return orders.select(*FACT_COLUMNS)
 
 
@@ -80,7 +80,7 @@ def with_labels(star: Star, dimensions: Iterable[Dimension], how: str = "inner")
     """
     rows = star.fact
     for dimension in dimensions:
-        rows = join_lookup(rows, star.members[dimension.name], [dimension.key], how)
+        rows = join_lookup(rows, star.members[dimension.name], [dimension.key], how, row_id="order_id")
     return rows
 
 

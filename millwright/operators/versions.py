@@ -65,7 +65,7 @@ def version_bridge(old: DataFrame, new: DataFrame, tags: DataFrame) -> DataFrame
     Old ids that a `merge` tag assigns to another order are counted under that order first.
     """
     merges = winning_tags(tags, {"merge": "merged_into"})
-    old_entries = join_lookup(_entries(old, "old"), merges, ["order_id"], "left")
+    old_entries = join_lookup(_entries(old, "old"), merges, ["order_id"], "left", row_id="row_no")
     old_entries = old_entries.withColumn("order_id", F.coalesce("merged_into", "order_id"))
     per_id = stacked(old_entries, _entries(new, "new")).groupBy("order_id").agg(*_side_totals())
     component = first_broken(
@@ -104,13 +104,13 @@ def match_doubtful_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     doubts = mentions.groupBy("legacy_id").agg(reason.alias("reason")).where(F.isnotnull("reason"))
     description = {name: folded(name) for name in _DESCRIPTION}
-    doubtful = join_lookup(old_rows, sized(doubts), ["legacy_id"]).withColumns(description)
+    doubtful = join_lookup(old_rows, sized(doubts), ["legacy_id"], row_id="row_no").withColumns(description)
 
     described = new.where(~is_blank("service_text")).withColumns(description | {"order_id": order_code("order_id")})
     candidates = described.groupBy(*_DESCRIPTION).agg(
         F.count_distinct("order_id").alias("candidate_count"), F.min("order_id").alias("candidate")
     )
-    return join_lookup(doubtful, candidates, _DESCRIPTION, "left").select(
+    return join_lookup(doubtful, candidates, _DESCRIPTION, "left", row_id="row_no").select(
         "row_no",
         "legacy_id",
         "reason",

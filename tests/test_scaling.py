@@ -50,6 +50,14 @@ def test_copies_that_make_up_a_third_of_the_rows_are_spread_over_tasks(shuffling
     assert "Broadcast" not in plan_of(joined)
 
 
+def test_a_hot_key_from_a_single_partition_is_spread_by_its_row_ids(shuffling_spark):
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
+    rows = shuffling_spark.range(0, 9000, numPartitions=1).withColumn("key", key)
+    joined = join_lookup(rows, shuffling_spark.range(9000).toDF("key"), ["key"], row_id="id")
+    assert_rows(joined, rows)
+    assert largest_share(joined) < 0.12
+
+
 def test_a_salted_join_still_reads_only_the_columns_that_it_needs(large_scale_spark, awkward_dir):
     values = order_view(read_star(large_scale_spark, awkward_dir)).select("total_value")
     assert "_salt" in plan_of(values) and "service_text" not in plan_of(values)
