@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.frames import estimated_bytes
+from millwright.session import shuffle_partitions
 from millwright.sources.scratch import materialize
 
 # A key with at least this many rows is split over several tasks. The session setting overrides the default.
 HOT_KEY_SETTING = "spark.millwright.hotKeyRows"
 _HOT_KEY_ROWS = 1000
-# Any key beyond the heaviest thousand holds less than a thousandth of the rows, and is joined unsplit.
-_MAX_HOT_KEYS = 1000
+_MIN_HOT_KEY_ROOM = 1000
 _MIN_SALTS = 64
 
 
@@ -38,30 +38,47 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, row_id: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    row_id: Column | str | None = None,
+    hot_hashes: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` with few rows per key: inner, left, semi or anti.
 
     A small lookup is broadcast. Otherwise the rows of hot keys are salted, and only those keys' lookup rows are
-    copied to every salt. The salt is a hash of the column `row_id`, if there is one, and of the partition that
-    the row comes from, which also parts exact copies. Unlike a random salt it is the same when a task is retried.
+    copied to every salt. The salt is a hash of `row_id`, which lets later filters reach the scan. Without one it is
+    a hash of the partition that the row comes from, which also parts exact copies. Unlike a random salt, either is
+    the same when a task is retried. A caller that already has the `hot_key_hashes` saves a pass over the rows.
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    hot_hashes = _hot_key_hashes(rows, keys)
+    hot_hashes = hot_key_hashes(rows, keys) if hot_hashes is None else hot_hashes
     if not hot_hashes:
         return join_on(rows, lookup, keys, how)
 
-    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1).cast("bigint")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), row_id or F.lit(0)), salt_count))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    def salt_count(*key: Column | str) -> Column:
+        salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
+        return F.when(F.xxhash64(*key).isin(list(hot_hashes)), salts).otherwise(1).cast("bigint")
+
+    source = F.spark_partition_id() if row_id is None else row_id
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(source), salt_count(*keys)))
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count(*typed_keys) - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    heaviest = sizes.where(F.col("count") >= threshold).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row.key_hash for row in heaviest.collect()]
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], *, counted_in: str | None = None) -> list[int]:
+    """The `xxhash64` of each key that is too heavy for one task. `counted_in` names a column of rows per key.
+
+    The list is bounded by the cluster, not by the data. It has room for as many keys as there are shuffle
+    partitions, so a key that is left out holds less than one partition's even share of the rows.
+    """
+    spark = rows.sparkSession
+    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    sizes = rows.select(key_hash, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(key_hash).count()
+    heaviest = sizes.where(F.col("count") >= threshold).orderBy(F.desc("count"), "key_hash")
+    return [row.key_hash for row in heaviest.limit(max(_MIN_HOT_KEY_ROOM, shuffle_partitions(spark))).collect()]

@@ -7,6 +7,7 @@ to report exactly such files, so this module goes through Arrow's file systems i
 import uuid
 from collections import deque
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -74,17 +75,29 @@ def add_files(root: str, files: DataFrame) -> DataFrame:
     return materialize(files.select("file_path", "file_bytes").mapInArrow(write, "file_path string"))
 
 
-def _open_tree(uri: str) -> fs.FileSystem:
+def open_tree(uri: str) -> fs.FileSystem:
+    """The folder at a `storage.full_uri`, as a file system that a task can use."""
     system, base = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     return fs.SubTreeFileSystem(base, system)
 
 
+@contextmanager
+def whole_file(tree: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes appear at `path` only once all of them have been written."""
+    folder = path.rpartition("/")[0] or "."
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    tree.create_dir(folder)
+    with tree.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    tree.move(draft, path)
+
+
 def _stays_inside(path: str) -> bool:
     return not path.startswith("/") and ".." not in path.split("/")
 
 
 def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = _open_tree(uri)
+    tree = open_tree(uri)
     for batch in batches:
         for folder in batch["file_path"].to_pylist():
             pending, entries = deque([folder]), []
@@ -101,7 +114,7 @@ def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = _open_tree(uri)
+    tree = open_tree(uri)
     for batch in batches:
         files, size = [], 0
         for info in tree.get_file_info(list(filter(_stays_inside, batch["file_path"].to_pylist()))):
@@ -121,21 +134,13 @@ def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = _open_tree(uri)
+    tree = open_tree(uri)
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
             try:
                 if _stays_inside(path) and tree.get_file_info(path).type == fs.FileType.NotFound:
-                    _create(tree, path, content.as_buffer())
+                    with whole_file(tree, path) as stream:
+                        stream.write(content.as_buffer())
             except OSError:
                 continue
         yield batch.select(["file_path"])
-
-
-def _create(tree: fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    folder = path.rpartition("/")[0] or "."
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    tree.create_dir(folder)
-    with tree.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    tree.move(draft, path)

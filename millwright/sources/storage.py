@@ -44,6 +44,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(located)
 
 
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create `folder`, which must not exist yet."""
+    require(not exists(spark, folder), f"{folder} already exists")
+    make_folder(spark, folder)
+
+
 def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, so that nobody sees it half written."""
     system, target = hadoop_path(spark, path)
