@@ -8,18 +8,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from millwright.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables of `data_dir` as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return connection
 
 
