@@ -1,11 +1,12 @@
 """Learning a toxicity lexicon from labelled documents: its terms, their weights, their exceptions and its scale.
 
 Spark counts in how many toxic and how many clean examples each word and each beginning of a word occurs. Of those that
-mostly mark toxic ones, a greedy cover keeps the few that explain them; a word that merely shares a document with an
-insult has nothing left to explain once the insult is taken.
+lean toxic, the one that explains the labels best is added at its best weight, and so on; a word that merely shares a
+document with an insult has nothing left to explain once the insult is taken.
 """
 
 import heapq
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from millwright.llm.arrays import text_slices
 from millwright.llm.corpus import labelled_sample
 from millwright.llm.toxicity import Lexicon, Matcher, count_words
-from millwright.sources.scratch import materialize
+from millwright.sources.scratch import write_scratch
 
 MAX_EXAMPLES = 30_000
 
@@ -31,17 +32,20 @@ _INSULTS = (
 _INNOCENT_PHRASES = ("bastard file", "idiot proof", "jerk chicken", "knee jerk", "pond scum", "soap scum")
 STARTER_LEXICON = Lexicon(dict.fromkeys(_INSULTS.split(), 0.8), frozenset(_INNOCENT_PHRASES))
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 11)
 _MIN_SUPPORT = 3
-_MIN_PRECISION = 0.9
-_CANDIDATE_PRECISION = 0.6
-# A term's weight is its precision, as if it had been seen this often more at its starting weight.
-_PRIOR_EXAMPLES = 2
-_NEW_TERM_WEIGHT = 0.5
+# A term is a candidate if it multiplies the odds of being toxic by this much, and a phrase if so many uses are clean.
+_MIN_ODDS_RATIO = 4
+_MIN_CLEAN_SHARE = 0.95
+_WEIGHTS = (0.0, 0.1, 0.2, 0.35, 0.6, 1.0)
+# The gain in log-likelihood that it takes to change the weight of a term that is known to matter.
+_SMALL_GAIN = 1
+_FAR_BEYOND_CHANCE = 3
+_FEWEST_RIVALS = 1000
 _LENGTH_EXPONENTS = (0.5, 0.25, 0.75, 1.0)
 # The most terms and the most phrases that are weighed as candidates.
 _MAX_CANDIDATES = 20_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def learn_lexicon(
@@ -51,9 +55,10 @@ def learn_lexicon(
 
     Equal texts are one example. Without examples, `start` is returned as it is.
     """
-    examples = materialize(labelled_sample(docs, labels, "toxic", max_examples).distinct())
-    candidates = {*start.weights, *_marking(examples, True, _CANDIDATE_PRECISION, _words_and_stems, ())}
-    innocent = _marking(examples, False, _MIN_PRECISION, _phrases_around_hits, candidates)
+    sample = write_scratch(labelled_sample(docs, labels, "toxic", max_examples).distinct(), toxic=F.count_if("label"))
+    examples, odds = sample.rows, _MIN_ODDS_RATIO * sample.figures["toxic"] / (sample.count - sample.figures["toxic"] + 1)
+    candidates = {*start.weights, *_marking(examples, True, odds / (1 + odds), _words_and_stems, ())}
+    innocent = _marking(examples, False, _MIN_CLEAN_SHARE, _phrases_around_hits, candidates)
     exceptions = start.exceptions | (set(innocent) - candidates)
 
     matched = examples.mapInArrow(
@@ -114,31 +119,58 @@ def _match(terms: set[str], exceptions: set[str], batches: Iterator[pa.RecordBat
 
 
 def _weights(rows: list[Row], start: Lexicon) -> dict[str, float]:
-    """The starting terms that the examples do not refute, and the terms of a greedy cover of the other toxic ones."""
-    toxic, clean = defaultdict(set), defaultdict(set)
+    """Reweigh the starting terms, then add terms greedily for as long as each explains more than chance would."""
+    toxic = np.array([row.label for row in rows], bool)
+    occurrences = defaultdict(list)
     for number, row in enumerate(rows):
         for term in row.terms:
-            (toxic if row.label else clean)[term].add(number)
-
-    def weight(term: str) -> float:
-        prior = _PRIOR_EXAMPLES * start.weights.get(term, _NEW_TERM_WEIGHT)
-        return (len(toxic[term]) + prior) / (len(toxic[term]) + len(clean[term]) + _PRIOR_EXAMPLES)
-
-    chosen = [term for term in start.weights if len(clean[term]) <= len(toxic[term]) + 1]
-    explained = set().union(*(toxic[term] for term in chosen))
-    # A term's gain only ever falls, so it is brought up to date when it comes to the top.
-    queue = sorted((len(clean[term]) - len(numbers), term) for term, numbers in toxic.items())
+            occurrences[term].append(number)
+    holders = {term: np.unique(numbers, return_counts=True) for term, numbers in occurrences.items()}
+    # A score is the probability for these odds, which start at a share of the corpus's own.
+    odds = np.full(len(rows), (toxic.sum() + 1) / (len(rows) + 1) / 3)
+    odds_per_weight = 1 / (start.midpoint * np.maximum([row.words for row in rows], 1) ** start.length_exponent)
+
+    def gain(term: str, weight: float) -> float:
+        """How much the log-likelihood of the labels rises if the term is added."""
+        numbers, counts = holders[term]
+        added = weight * counts * odds_per_weight[numbers]
+        return (toxic[numbers] * np.log1p(added / odds[numbers]) - np.log1p(added / (1 + odds[numbers]))).sum()
+
+    def best(term: str) -> tuple[float, float]:
+        return max((gain(term, weight), weight) for weight in _WEIGHTS)
+
+    def add(term: str, weight: float) -> None:
+        numbers, counts = holders[term]
+        odds[numbers] += weight * counts * odds_per_weight[numbers]
+        weights[term] = weight
+
+    weights = dict(start.weights)
+    alone = {term: best(term)[0] for term in holders.keys() - weights.keys()}
+    for term in sorted(weights.keys() & holders.keys()):
+        best_gain, weight = best(term)
+        add(term, weight if best_gain > gain(term, weights[term]) + _SMALL_GAIN else weights[term])
+
+    # The best of n useless terms gains about log n. One that gains far more by itself is no accident, and needs to add
+    # only a little to the others. Gains mostly fall as terms are added, so only the top one is brought up to date.
+    chance_gain = math.log(len(holders) + _FEWEST_RIVALS)
+    needed = {term: _SMALL_GAIN if own > _FAR_BEYOND_CHANCE * chance_gain else chance_gain for term, own in alone.items()}
+    queue = sorted((-own_gain, -len(term), term) for term, own_gain in alone.items())
     while queue:
-        known_loss, term = heapq.heappop(queue)
-        support = len(toxic[term] - explained)
-        if support < max(_MIN_SUPPORT, _MIN_PRECISION * (support + len(clean[term]))):
+        *_, term = heapq.heappop(queue)
+        best_gain, weight = best(term)
+        if best_gain <= needed[term] or any(_extends(term, known) for known in weights if weights[known] == 1):
             continue
-        if len(clean[term]) - support > known_loss:
-            heapq.heappush(queue, (len(clean[term]) - support, term))
+        if queue and best_gain < -queue[0][0]:
+            heapq.heappush(queue, (-best_gain, -len(term), term))
         else:
-            chosen.append(term)
-            explained |= toxic[term]
-    return {term: weight(term) for term in chosen}
+            add(term, weight)
+    return {term: weight for term, weight in weights.items() if weight}
+
+
+def _extends(term: str, other: str) -> bool:
+    """Whether one of two terms is the other, or starts with the other as its stem."""
+    stems = (term, other), (other, term)
+    return any(longer.startswith(stem[:-1]) for longer, stem in stems if stem.endswith("*"))
 
 
 def _calibrated(lexicon: Lexicon, rows: list[Row]) -> Lexicon:

@@ -8,10 +8,10 @@ divided by a power of the text's length. Scoring is one scan without a shuffle.
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 import ahocorasick
 import pyarrow as pa
@@ -54,8 +54,9 @@ _SCORE_SCHEMA = "doc_id bigint, score double, terms array<string>"
 class Lexicon:
     """Terms with their weights, and the phrases inside which a term does not count.
 
-    A term or phrase is one or more whole words; with a final `*`, its last word may go on. The *density* of a text is
-    the sum of its terms' weights over `words ** length_exponent`, and a density of `midpoint` scores one half.
+    A term or phrase is one or more whole words; with a final `*`, its last word may go on. A text must have its
+    accents, and may have more. The *density* of a text is the sum of its terms' weights over
+    `words ** length_exponent`, and a density of `midpoint` scores one half.
     """
 
     weights: Mapping[str, float]
@@ -69,50 +70,46 @@ class Lexicon:
         return density / (density + self.midpoint)
 
 
-class Folding(dict):
-    """Turns texts into lower-case words of plain letters, between single spaces. It learns each character once."""
-
-    def __init__(self) -> None:
-        super().__init__({ord(sign): letter for letter, signs in _LOOKALIKES.items() for sign in signs})
-
-    def __call__(self, text: str) -> str:
-        return " ".join(["", *_PUNCTUATION.sub(" ", text).translate(self).split(), ""])
-
-    def __missing__(self, code_point: int) -> str:
-        character = chr(code_point)
-        plain = unicodedata.normalize("NFKD", character).casefold()
-        if plain != character:
-            self[code_point] = plain.translate(self)
-        elif unicodedata.category(character) in ("Mn", "Cf"):
-            self[code_point] = ""
-        else:
-            self[code_point] = character if unicodedata.category(character)[0] in "LMN" else " "
-        return self[code_point]
-
-
 class Matcher:
-    """Finds terms in folded texts."""
+    """Folds texts and finds terms in them."""
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str] = ()):
-        self.fold = Folding()
+        self._letters, self._skeletons = _CharacterTable(_plain_letters), _CharacterTable(_skeleton)
         self._automaton = ahocorasick.Automaton()
-        for entries, is_exception in ((terms, False), (exceptions, True)):
-            for entry in sorted(entries):
-                key = _skeleton(self.fold(entry))
-                key = key.rstrip() if entry.endswith("*") else key
-                if key.strip():
-                    self._automaton.add_word(key, (len(key), entry, is_exception))
+        for entry, is_exception in sorted([*zip(terms, repeat(False)), *zip(exceptions, repeat(True))]):
+            spelling = self.fold(entry).rstrip() if entry.endswith("*") else self.fold(entry)
+            accents = [(place, letter) for place, letter in enumerate(spelling) if not letter.isascii()]
+            if (key := spelling.translate(self._skeletons)).strip():
+                self._automaton.add_word(key, [*self._automaton.get(key, []), (len(key), accents, entry, is_exception)])
         self._automaton.make_automaton()
 
+    def fold(self, text: str) -> str:
+        """A text as lower-case words of ordinary letters, each between single spaces."""
+        composed = unicodedata.normalize("NFKC", _PUNCTUATION.sub(" ", text))
+        return " ".join(["", *composed.translate(self._letters).split(), ""])
+
     def hits(self, folded: str) -> list[tuple[int, str]]:
         """The position of the space before it and the term, for each occurrence that lies within no exception."""
-        if not len(self._automaton):
-            return []
-        found = [(last + 1 - size, last, *entry) for last, (size, *entry) in self._automaton.iter(_skeleton(folded))]
-        excepted = sorted((first, last) for first, last, _, is_exception in found if is_exception)
-        firsts = [first for first, _ in excepted]
-        covered_until = [-1, *accumulate((last for _, last in excepted), max)]
-        return [(first, term) for first, last, term, _ in found if covered_until[bisect_right(firsts, first)] < last]
+        found, excepted = [], []
+        for last, entries in self._automaton.iter(folded.translate(self._skeletons)) if len(self._automaton) else ():
+            for size, accents, entry, is_exception in entries:
+                first = last + 1 - size
+                if all(folded[first + place] == letter for place, letter in accents):
+                    (excepted if is_exception else found).append((first, last, entry))
+        excepted.sort()
+        firsts = [first for first, _, _ in excepted]
+        covered_until = [-1, *accumulate((last for _, last, _ in excepted), max)]
+        return [(first, term) for first, last, term in found if covered_until[bisect_right(firsts, first)] < last]
+
+
+class _CharacterTable(dict):
+    """A table for `str.translate` that asks `convert` about each character once."""
+
+    def __init__(self, convert: Callable[[str], str]):
+        self._convert = convert
+
+    def __missing__(self, code_point: int) -> str:
+        return self.setdefault(code_point, self._convert(chr(code_point)))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -129,9 +126,20 @@ def count_words(folded: str) -> int:
     return folded.count(" ") - 1
 
 
-def _skeleton(folded: str) -> str:
-    # The digit 1 stands for both letters, so matching does not tell them apart.
-    return folded.replace("l", "i")
+def _plain_letters(character: str) -> str:
+    """What a character reads as: letters, nothing if it is invisible or a stray accent, and otherwise a space."""
+    category = unicodedata.category(character)
+    if lookalike := next((letter for letter, signs in _LOOKALIKES.items() if character in signs), None):
+        return lookalike
+    if category in ("Mn", "Cf"):
+        return ""
+    return character.lower()[0] if category[0] in "LMN" else " "
+
+
+def _skeleton(letter: str) -> str:
+    """A letter as the automaton sees it: without its accent, and `l` as `i`, since the digit 1 stands for both."""
+    bare = unicodedata.normalize("NFD", letter)[0]
+    return bare.replace("l", "i") if bare.isascii() else letter
 
 
 def _score(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
