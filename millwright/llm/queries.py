@@ -51,6 +51,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(_documents(spark, data_dir))
 
 
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    row_number() OVER (same ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document: its place in a training sequence, and a checksum of its ids."""
     pieces = checked_pieces(_documents(spark, data_dir), tokenizer_dir)
@@ -110,6 +117,30 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(_documents(spark, data_dir))
 
 
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward,
+        lead(word, 3) OVER onward, lead(word, 4) OVER onward) AS shingle
+    FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)
+), sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles, min(other) AS component_id,
+    (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+FROM reached r GROUP BY doc_id
+"""
+
+
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The `token_pieces` of documents under our settings, with `ids_crc32` as a checksum of their ids."""
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
