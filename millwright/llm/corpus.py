@@ -5,22 +5,35 @@ repeated: rows that share an id but not a text are different documents, and rows
 Operators that hand documents on carry each row inside one struct, so no input column can clash with a working column.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.operators.frames import literal_rows
+from millwright.sources import storage
 from millwright.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`documents`, `labels`, `pages` or `conversations`, with the columns that its files have."""
+    """`documents`, `pages` or `conversations`, with the columns that its files have."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `labels`. A corpus that nobody has labelled yet has none, which is logged and counts as no rows."""
+    if storage.exists(spark, table_path(data_dir, "labels")):
+        return read_corpus_table(spark, data_dir, "labels")
+    logger.warning("%s has no labels, so nothing is learned", data_dir)
+    return literal_rows(spark, [], "doc_id bigint, quality int, toxic int")
+
+
 def text_of(column: Column | str = "text") -> Column:
     """A text, with null as empty."""
     return F.coalesce(column, F.lit(""))

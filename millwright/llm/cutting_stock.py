@@ -31,7 +31,7 @@ def plan_patterns(widths: np.ndarray, demands: np.ndarray, capacity: int) -> lis
     """Patterns with whole numbers of uses that meet `demands` exactly.
 
     The program's uses are rounded down, and the few pieces that this leaves over are packed widest first. Rounding can
-    cost a few sequences, which matters only for a small corpus; packing everything widest first is taken if it is better.
+    cost a few sequences, which matters only for a small corpus; if packing all widest first needs fewer, that wins.
     """
     if not len(widths):
         return []

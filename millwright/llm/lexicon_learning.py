@@ -56,7 +56,8 @@ def learn_lexicon(
     Equal texts are one example. Without examples, `start` is returned as it is.
     """
     sample = write_scratch(labelled_sample(docs, labels, "toxic", max_examples).distinct(), toxic=F.count_if("label"))
-    examples, odds = sample.rows, _MIN_ODDS_RATIO * sample.figures["toxic"] / (sample.count - sample.figures["toxic"] + 1)
+    examples, toxic = sample.rows, sample.figures["toxic"]
+    odds = _MIN_ODDS_RATIO * toxic / (sample.count - toxic + 1)
     candidates = {*start.weights, *_marking(examples, True, odds / (1 + odds), _words_and_stems, ())}
     innocent = _marking(examples, False, _MIN_CLEAN_SHARE, _phrases_around_hits, candidates)
     exceptions = start.exceptions | (set(innocent) - candidates)
@@ -153,12 +154,12 @@ def _weights(rows: list[Row], start: Lexicon) -> dict[str, float]:
     # The best of n useless terms gains about log n. One that gains far more by itself is no accident, and needs to add
     # only a little to the others. Gains mostly fall as terms are added, so only the top one is brought up to date.
     chance_gain = math.log(len(holders) + _FEWEST_RIVALS)
-    needed = {term: _SMALL_GAIN if own > _FAR_BEYOND_CHANCE * chance_gain else chance_gain for term, own in alone.items()}
     queue = sorted((-own_gain, -len(term), term) for term, own_gain in alone.items())
     while queue:
         *_, term = heapq.heappop(queue)
         best_gain, weight = best(term)
-        if best_gain <= needed[term] or any(_extends(term, known) for known in weights if weights[known] == 1):
+        needed = _SMALL_GAIN if alone[term] > _FAR_BEYOND_CHANCE * chance_gain else chance_gain
+        if best_gain <= needed or any(_extends(term, known) for known in weights if weights[known] == 1):
             continue
         if queue and best_gain < -queue[0][0]:
             heapq.heappush(queue, (-best_gain, -len(term), term))

@@ -194,10 +194,11 @@ def _mentions(text: str) -> list[tuple]:
         start, end = match.start(), match.start() + len(match[0].rstrip(".:/%-"))
         if end - start >= _MIN_CANDIDATE_CHARS and in_seed.find(1, start, end) < 0:
             spans.append((start, None, end))
-    return [
-        (start, kind, end, text[start:end], text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS])
-        for start, kind, end in spans
-    ]
+
+    def in_context(start: int, end: int) -> tuple[str, str, str]:
+        return text[start:end], text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
+
+    return [(start, kind, end, *in_context(start, end)) for start, kind, end in spans]
 
 
 def _mentions_of_texts(texts: pa.Array) -> pa.Array:
@@ -259,8 +260,8 @@ def _cue_counts(docs: DataFrame, cues: DataFrame, cue_count: int) -> DataFrame:
     """How often each of the hashed `cues`, at least, occurs in all texts, whatever stands next to it."""
     words = with_computed(docs.select("text"), words=_cue_words(text_of()))
     neighbours = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
-    phrases = words.select(F.inline(neighbours)).select(F.explode(F.array("word", _pair("word", "next"))).alias("phrase"))
-    hashes = phrases.select(F.xxhash64("phrase").alias("cue"))
+    phrases = F.array(F.xxhash64("word"), F.xxhash64(_pair("word", "next")))
+    hashes = words.select(F.inline(neighbours)).select(F.explode(phrases).alias("cue"))
     if cue_count <= _MAX_BROADCAST_CUES:
         hashes = hashes.join(F.broadcast(cues), "cue", "left_semi")
     return hashes.groupBy("cue").count()

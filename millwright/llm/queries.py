@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.capture_index import index_captures
-from millwright.llm.corpus import read_corpus_table, text_of
+from millwright.llm.corpus import read_corpus_table, read_labels, text_of
 from millwright.llm.exact_dedup import duplicate_groups
 from millwright.llm.lexicon_learning import learn_lexicon
 from millwright.llm.mixing import Mix, allocate_words, cycling_weights
@@ -78,7 +78,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its toxicity by a lexicon that has not seen the labels of the `held_out` fifth of the ids."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     docs = _documents(spark, data_dir)
-    lexicon = learn_lexicon(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    lexicon = learn_lexicon(docs, read_labels(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int")
     scores = score_toxicity(spread(docs, "doc_id"), lexicon)
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -100,7 +100,7 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its counts, and whether the fixed rules and those learned from the labels keep it."""
     docs = _documents(spark, data_dir)
-    rules = learn_quality_rules(docs, read_corpus_table(spark, data_dir, "labels"))
+    rules = learn_quality_rules(docs, read_labels(spark, data_dir))
     return judge_quality(spread(docs, "doc_id"), rules).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "rejected_by"),
@@ -144,7 +144,8 @@ FROM reached r GROUP BY doc_id
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The `token_pieces` of documents under our settings, with `ids_crc32` as a checksum of their ids."""
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
-    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "token_ids")
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,7 +185,7 @@ def join_chunks(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iter
 
 def _chunk(members: pa.ListScalar) -> list[WeightedSet]:
     nodes, sizes, copies, tokens, weights = (field.to_numpy(zero_copy_only=False) for field in members.values.flatten())
-    shared = (dict(zip(held.tolist(), heavy.tolist(), strict=True)) for held, heavy in zip(tokens, weights, strict=True))
+    shared = (dict(zip(tokens[n].tolist(), weights[n].tolist(), strict=True)) for n in range(len(nodes)))
     return list(map(WeightedSet, nodes.tolist(), sizes.tolist(), copies.tolist(), shared))
 
 

@@ -48,7 +48,7 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: i
     records = docs.select(whole_row()).withColumn("key", F.xxhash64(F.lit(seed), other_fields(), "record.text"))
     census = write_scratch(records.select("key", record_size("record.text").alias("size")), size=F.sum("size"))
     records, keys = _with_repeats_parted(records, census.rows.select("key"))
-    buckets = max(shards, math.ceil((census.figures["size"] or 0) / bucket_bytes), math.ceil(census.count / _BUCKET_ROWS))
+    buckets = math.ceil(max(shards, (census.figures["size"] or 0) / bucket_bytes, census.count / _BUCKET_ROWS))
     bucket = F.pmod("key", buckets).cast("int").alias("bucket")
 
     sizes = with_rank(keys.groupBy(bucket).count(), "number", ["bucket"], running_sums={"end": "count"})

@@ -64,7 +64,7 @@ def shared_sets(docs: DataFrame, shingle_words: int, batch_bytes: int = BATCH_BY
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of each text's distinct shingles, ascending, and the number of the text that each belongs to."""
+    """The 64-bit hashes of each text's distinct shingles, ascending, and for each the number of its text."""
     words, counts = flattened(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
     coded, is_word = words.dictionary_encode(), pc.binary_length(words).to_numpy() > 0
     distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -63,10 +63,11 @@ def write_archives(
 ) -> DataFrame:
     """Write a record for each row of `page_id`, `url` and `html` to the new folder `root`; return each `file_path`.
 
-    Of pages with equal payloads of at least `min_revisit_bytes`, that with the smallest id is a response and the others
-    are revisits of it. A null id is the largest, and of repeated rows exactly one is the response. Null html is an empty
-    payload. A null url is `UNKNOWN_URL`, and spaces and other unsafe characters in a url are percent-encoded. The date
-    is the timestamp column `fetched_at`, or else `UNKNOWN_DATE`. Other columns are ignored, and no rows give no files.
+    Of pages with equal payloads of at least `min_revisit_bytes`, that with the smallest id is a response and the
+    others are revisits of it. A null id is the largest, and of repeated rows exactly one is the response. Null html
+    is an empty payload. A null url is `UNKNOWN_URL`, and spaces and other unsafe characters in a url are
+    percent-encoded. The date is the timestamp column `fetched_at`, or else `UNKNOWN_DATE`. Other columns are ignored,
+    and no rows give no files.
     """
     spark = pages.sparkSession
     storage.create_folder(spark, root)
@@ -122,9 +123,10 @@ def _revisits(captures: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("row_no"),
         )
     )
-    groups = digests.groupBy("content").agg(F.min(F.struct("capture", "row_no")).alias("first"), F.count("*").alias("n"))
+    first = F.min(F.struct("capture", "row_no")).alias("first")
+    groups = digests.groupBy("content").agg(first, F.count("*").alias("copies"))
     return (
-        join_lookup(digests, sized(groups.where(F.col("n") > 1)), ["content"], row_id="row_no")
+        join_lookup(digests, sized(groups.where(F.col("copies") > 1)), ["content"], row_id="row_no")
         .where(F.col("row_no") != F.col("first.row_no"))
         .select("capture", "sha1", "payload_bytes", "row_no", F.col("first.capture").alias("original"))
     )

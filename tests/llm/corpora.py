@@ -39,7 +39,7 @@ def odd_documents() -> list[tuple]:
         (9002, prose("same id", 55), "web"),
         (9003, prose("long", 30_000), None),
         (9004, "x" * 70_000, "web"),
-        (9005, "İß 𝒳😀 no-break   \x00 é é " * 12, "𝒳"),
+        (9005, "İß 𝒳😀\u00a0no-break \u2028 \x00 e\u0301 é " * 12, "𝒳"),
     ]
 
 

@@ -48,7 +48,8 @@ def assert_meets_targets(allocation, rows):
 
 
 def test_targets_are_capped_reshared_and_met(stored, large_scale_spark):
-    rows = odd_documents() + [(n, prose(n, 30 + n % 9 * 300), f"s{n % 9 // 2}") for n in range(45)] + [(50, "", "blank")]
+    rows = odd_documents() + [(n, prose(n, 30 + n % 9 * 300), f"s{n % 9 // 2}") for n in range(45)]
+    rows.append((50, "", "blank"))
     allocation = allocate_words(with_clashing_columns(stored(rows, session=large_scale_spark)), queries.MIX)
     assert_meets_targets(allocation.collect(), rows)
     assert_rows(allocate_words(stored(rows[::-1], files=5), queries.MIX), allocation)

@@ -100,7 +100,7 @@ def test_a_probe_skips_late_positions_and_large_blocks():
 
 
 def test_components_of_a_long_chain_and_a_large_star(large_scale_spark):
-    edges = large_scale_spark.range(400).selectExpr("id", "CASE WHEN id < 99 THEN id + 1 WHEN id > 99 THEN 250 ELSE id END")
+    edges = large_scale_spark.range(400).selectExpr("id", "if(id < 100, least(id + 1, 99), 250)")
     labels = dict(connected_components(edges).collect())
     assert len(labels) == 400 and labels[0] != labels[250]
     assert all(label == labels[0 if node < 100 else 250] for node, label in labels.items())

@@ -75,7 +75,8 @@ def test_patterns_discover_identifiers_and_those_teach_further_patterns(stored,
 
 def test_redaction_keeps_odd_rows_and_merges_overlaps(stored):
     twice = [(1, "to 1.2.3.4@host.example or 10.0.0.1, not 1.2.3.400", "web")] * 2
-    redacted = redact_personal_data(with_clashing_columns(stored([*odd_documents(), *twice, (None, "a@b.example", None)])))
+    docs = stored([*odd_documents(), *twice, (None, "a@b.example", None)])
+    redacted = redact_personal_data(with_clashing_columns(docs))
     changed = [(1, "to [email] or [ip], not 1.2.3.400", "web")] * 2 + [(None, "[email]", None)]
     assert_rows(plain_rows(redacted), odd_documents() + changed)
 

@@ -63,7 +63,8 @@ def test_the_first_rule_that_covers_a_document_is_named(stored):
 
 def test_filtering_keeps_whole_rows_without_a_shuffle(stored):
     good = [(n, prose(n, 80), "web") for n in range(30)] + [(None, prose("no id", 80), None)] * 2
-    docs = with_clashing_columns(stored(good + [(n, prose(n, 80).upper(), "web") for n in range(30, 45)] + [(50, None)]))
+    bad = [(n, prose(n, 80).upper(), "web") for n in range(30, 45)] + [(50, None)]
+    docs = with_clashing_columns(stored(good + bad))
     labels = [(n, int(n < 30)) for n in range(0, 45, 2)] + [(0, 1), (1, 0), (1, 1), (None, 0), (3, None), (999, 0)]
     kept = drop_low_quality(docs, learn_quality_rules(docs, stored(labels, LABELS)))
     assert_rows(plain_rows(kept), good)
