@@ -55,6 +55,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
+def lake_key(rows: DataFrame) -> list[str]:
+    """The columns that say which lake a file or record belongs to; none in a table about a single lake."""
+    return ["archive_id"] if "archive_id" in rows.columns else []
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It starts from file sizes and takes no credit for filters or groups."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -93,19 +93,17 @@ def duplicate_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def daily_arrivals(files: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """Count workbooks by UTC day of arrival and reporting month. A valid one is late after that month's end.
-
-    Works on a table and on a stream alike.
-    """
+def arrivals(files: DataFrame) -> DataFrame:
+    """The UTC `arrival_day`, the `order_month` and the `status` of each workbook in a month's folder."""
     day_number = F.floor(F.unix_seconds("modified_at") / _SECONDS_PER_DAY).cast("int")
+    day = F.date_from_unix_date(day_number).alias("arrival_day")
+    return monthly_workbooks(files).select(day, "order_month", "status")
+
+
+def daily_arrivals(arrived: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """Count `arrivals`, as a table or a stream, by day and month. A valid workbook is late after that month's end."""
     is_late = F.col("arrival_day") > F.last_day(F.make_date(F.lit(year), F.col("order_month"), F.lit(1)))
-    return (
-        monthly_workbooks(files)
-        .withColumn("arrival_day", F.date_from_unix_date(day_number))
-        .groupBy("arrival_day", "order_month")
-        .agg(
-            *(F.count_if(has_status(status)).alias(f"{status}_files") for status in (VALID, INVALID, TEMPORARY)),
-            F.count_if(has_status(VALID) & is_late).alias("late_files"),
-        )
+    return arrived.groupBy("arrival_day", "order_month").agg(
+        *(F.count_if(has_status(status)).alias(f"{status}_files") for status in (VALID, INVALID, TEMPORARY)),
+        F.count_if(has_status(VALID) & is_late).alias("late_files"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.files import starts_with_any
-from millwright.functions.rules import all_of, first_broken
+from millwright.functions.rules import all_of, any_of, first_broken
 from millwright.functions.text import is_one_of
 from millwright.model import (
     APPROVED,
@@ -27,6 +27,7 @@ from millwright.model import (
     WAREHOUSE_CHECK,
 )
 from millwright.operators.evidence import as_count, as_money, is_empty, parse_evidence, readable_records
+from millwright.operators.frames import lake_key
 from millwright.operators.joins import join_lookup, sized
 from millwright.sources.scratch import materialize
 
@@ -57,6 +58,7 @@ _INVENTORY_COMPLAINTS = (
     "nomes_repetidos",
     "codigos_repetidos",
 )
+_STEPS_SCHEMA = "array<struct<etapa string, status string, concluido string>>"
 _UNROUNDED = "decimal(38,12)"
 _MAX_PREFIXES = 50
 
@@ -78,7 +80,16 @@ def _is_approved() -> Column:
 
 def _steps() -> Column:
     """The list of stages in a run's summary."""
-    return F.from_json(_field("etapas"), "array<struct<etapa string, status string, concluido string>>")
+    return F.from_json(_field("etapas"), _STEPS_SCHEMA)
+
+
+def _last_steps() -> Column:
+    """The `_steps` without those that a later entry for the same stage supersedes."""
+
+    def superseding(kept: Column, step: Column) -> Column:
+        return F.array_append(F.filter(kept, lambda earlier: ~earlier.etapa.eqNullSafe(step.etapa)), step)
+
+    return F.aggregate(_steps(), F.array().cast(_STEPS_SCHEMA), superseding)
 
 
 def _names_all_stages(steps: Column) -> Column:
@@ -121,14 +132,14 @@ def evidence_summary(evidence: DataFrame, *kept: str) -> DataFrame:
 
 
 def latest_approvals(evidence: DataFrame) -> DataFrame:
-    """For each pair of input hashes, the latest classification check that allows publishing Silver."""
+    """For each pair of input hashes in each lake, the latest classification check that allows publishing Silver."""
     source, manual = _field("sha256_origem"), _field("sha256_manual")
     same_size = as_count(_field("linhas_origem")) == as_count(_field("linhas_manual"))
     qualifies = _is_approved() & same_size & is_empty(_field("divergencias"))
     return (
         readable_records(evidence, CLASSIFICATION_CHECK)
         .where(source.isNotNull() & manual.isNotNull())
-        .groupBy(source.alias("source_sha256"), manual.alias("manual_sha256"))
+        .groupBy(*lake_key(evidence), source.alias("source_sha256"), manual.alias("manual_sha256"))
         .agg(F.count("*").alias("check_count"), F.max(F.when(qualifies, F.col("run_id"))).alias("approved_run_id"))
     )
 
@@ -178,7 +189,7 @@ def _lineage_facts() -> Facts:
     legacy_gap = legacy_rows.isNotNull() & ~legacy_rows.eqNullSafe(as_count(_field("documentos_validos")))
     no_complaints = [is_empty(_field(name)) for name in _INVENTORY_COMPLAINTS]
     return {
-        SOURCE_SUMMARY: {"complete": _names_all_stages(_steps()), "approved": F.forall(_steps(), is_acceptable)},
+        SOURCE_SUMMARY: {"complete": _names_all_stages(_steps()), "approved": F.forall(_last_steps(), is_acceptable)},
         INVENTORY: {
             "counts": counts("documentos_validos"),
             "approved": _is_approved(),
@@ -203,7 +214,7 @@ def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
     """Whether each summarised run is one unbroken chain of counts and hashes that ends in a Silver file.
 
     A failed inventory is waived if all it found is that the legacy table has another number of rows: that
-    table is not an input of Silver.
+    table is not an input of Silver. Of a stage that the summary lists more than once, the last entry counts.
     """
     facts = _lineage_facts()
     summary, inventory, _, checked, classified, silver = map(F.col, facts)
@@ -269,11 +280,14 @@ def _audit_facts() -> Facts:
     }
 
 
-def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame) -> DataFrame:
+def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame, unsummarised: bool = False) -> DataFrame:
     """The `AUDIT_CHECKS` of every summarised run, and whether it `passed` them all.
 
     `lake` and `replica` are manifests with hashes freshly taken from the stored bytes. A warehouse check has
     a run id of its own; of the approved ones that name a run as their source, the latest counts.
+
+    With `unsummarised`, runs that published Silver or Gold without a summary are audited too. Nothing says how far
+    such a run was meant to go, so it need not have Gold or a warehouse check.
     """
     is_warehouse_check = F.col("stage") == WAREHOUSE_CHECK
     records = (
@@ -282,7 +296,8 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame) -> Data
         .withColumnRenamed("run_id", "own_run_id")
         .withColumn("run_id", F.when(is_warehouse_check, _field("source_run")).otherwise(F.col("own_run_id")))
     )
-    runs = sized(_per_run(records, _audit_facts()).where(F.isnotnull(SOURCE_SUMMARY)))
+    marks = (SOURCE_SUMMARY, SILVER, GOLD) if unsummarised else (SOURCE_SUMMARY,)
+    runs = sized(_per_run(records, _audit_facts()).where(any_of(map(F.isnotnull, marks))))
 
     copies = replica.select("file_path", F.col("sha256").alias("replica_sha256"))
     stored = materialize(lake.join(copies, "file_path", "left"))
@@ -294,28 +309,48 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame) -> Data
     def matches(stage: str, stored_hash: str) -> Column:
         return F.col(f"{stage}.sha256") == F.col(f"{stage}_file.{stored_hash}")
 
+    def if_due(stage: str, *conditions: Column) -> Column:
+        return (F.isnull(SOURCE_SUMMARY) & F.isnull(stage)) | all_of(conditions)
+
     silver, gold, warehouse = map(F.col, (SILVER, GOLD, WAREHOUSE_CHECK))
+    same_totals = (gold.rows == silver.rows) & (gold.value == silver.value)
     checks = {
         "silver_ok": [silver.sound, matches(SILVER, "sha256")],
-        "gold_ok": [gold.sound, matches(GOLD, "sha256"), gold.rows == silver.rows, gold.value == silver.value],
-        "replica_ok": [matches(stage, name) for stage in (SILVER, GOLD) for name in ("sha256", "replica_sha256")],
-        "warehouse_ok": [warehouse.sound, warehouse.rows == silver.rows],
+        "gold_ok": [if_due(GOLD, gold.sound, matches(GOLD, "sha256"), same_totals)],
+        "replica_ok": [
+            if_due(stage, matches(stage, "sha256"), matches(stage, "replica_sha256")) for stage in (SILVER, GOLD)
+        ],
+        "warehouse_ok": [if_due(WAREHOUSE_CHECK, warehouse.sound, warehouse.rows == silver.rows)],
     }
     audits = runs.select("run_id", *(all_of(checks[name]).alias(name) for name in AUDIT_CHECKS))
     return audits.withColumn("passed", all_of(map(F.col, AUDIT_CHECKS)))
 
 
-def run_states(evidence: DataFrame) -> DataFrame:
-    """How far each run has come through the five source stages. Works on a table and on a stream alike."""
+def stage_outcomes(evidence: DataFrame) -> DataFrame:
+    """What each record of a source stage says about its run, as a table or a stream.
+
+    The column named by the stage's code tells whether it failed, and is null unless the record documents it.
+    """
     stage = F.col("stage")
     is_documented = (_field("etapa") == stage) & is_one_of(_field("status"), (APPROVED, FAILED))
     has_failed = F.when(is_documented, _field("status") == FAILED)
     records = parse_evidence(evidence.where(stage.isin(*SOURCE_STAGES))).withColumn("failed", has_failed)
-    runs = records.groupBy("run_id").agg(
-        F.min("written_at").alias("first_at"),
-        F.max("written_at").alias("last_at"),
-        *(F.max(F.when(stage == code, F.col("failed"))).alias(code) for code in SOURCE_STAGES),
+    return records.select(
+        "run_id",
+        *(F.col("written_at").alias(name) for name in ("first_at", "last_at")),
+        *(F.when(stage == code, F.col("failed")).alias(code) for code in SOURCE_STAGES),
     )
+
+
+def merged_outcomes(outcomes: DataFrame) -> DataFrame:
+    """`stage_outcomes` as one row per run, which can be merged again with later ones."""
+    return outcomes.groupBy("run_id").agg(
+        F.min("first_at").alias("first_at"), *(F.max(name).alias(name) for name in ("last_at", *SOURCE_STAGES))
+    )
+
+
+def run_states(runs: DataFrame) -> DataFrame:
+    """How far each run has come through the five source stages, given its `merged_outcomes`."""
     outcomes = F.array_compact(F.array(*SOURCE_STAGES))
     progress = {
         "documented_stages": F.size(outcomes),

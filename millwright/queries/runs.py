@@ -96,8 +96,9 @@ CHECK_LINEAGE_SQL = f"""
 SELECT *, verdict IN ('waived', 'approved') AS passed FROM (SELECT run_id, CASE
     WHEN is_complete IS NOT TRUE THEN 'incomplete'
     WHEN len(steps) <> len([
-        s FOR s IN steps
+        s FOR s, n IN steps
         IF s.status = 'CONCLUIDO_APROVADO' OR s.etapa = 'AB00' AND s.status = 'CONCLUIDO_COM_PENDENCIAS'
+            OR list_contains([later.etapa FOR later IN steps[n + 1:]], s.etapa)
     ]) THEN 'not_approved'
     WHEN ((ab00 ->> 'status') = 'APROVADO' OR waived) IS NOT TRUE THEN 'inventory_failed'
     WHEN (n = {count_field("ab01", "linhas_geradas")} AND n = {count_field("ab02", "documentos_landing")}

@@ -5,6 +5,7 @@ Nothing here replaces an existing file or folder.
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -107,13 +108,22 @@ class Versions:
         return read_json(self.spark, self._pointer_path(number))
 
     def latest(self) -> dict | None:
-        """The pointer with the greatest number; None before the first."""
-        names = [name.removesuffix(".json") for name in names_in(self.spark, f"{self.root}/versions")]
-        numbers = [int(name) for name in names if name.isdigit()]
-        if not numbers:
+        """The pointer with the greatest number; None before the first.
+
+        Numbers start at 0 or 1 and have no gaps, so a few probes find it however many pointers there are.
+        """
+
+        def is_unused(number: int) -> bool:
+            return not exists(self.spark, self._pointer_path(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2, key=is_unused) - 1
+        if number < 0:
             return None
-        pointer = self.get(max(numbers))
-        require(pointer, f"version {max(numbers)} of {self.root} is damaged")
+        pointer = self.get(number)
+        require(pointer, f"version {number} of {self.root} is damaged")
         return pointer
 
     def publish(self, number: int, **pointer: object) -> None:

@@ -107,8 +107,11 @@ class Workspace:
         """The records of one run or of all, as a table of `run_id`, `stage`, `written_at` and `body_json`."""
         folder = self.path("evidence")
         storage.make_folder(self.spark, folder)
-        files = {"recursiveFileLookup": True, "pathGlobFilter": f"{run_id or '*'}.json"}
-        return self.spark.read.text(folder, wholetext=True, **files).select(
+        paths = [folder]
+        if run_id:
+            possible = (self._record_path(stage, run_id) for stage in storage.names_in(self.spark, folder))
+            paths = [path for path in possible if storage.exists(self.spark, path)]
+        return self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").select(
             F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("run_id"),
             F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("stage"),
             F.col("_metadata.file_modification_time").alias("written_at"),

@@ -1,12 +1,16 @@
 """Reading a table that is already stored as a stream, to bring a streaming job up to date with history."""
 
 import math
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.sources import storage
-from millwright.sources.tables import SCHEMAS, read_table, table_path
+from millwright.operators.frames import estimated_bytes
+from millwright.sources.tables import SCHEMAS, table_path
+
+BYTES_PER_CORE_AND_BATCH = 512 << 20
+
+_MAX_ROWS_PER_FILE = 1_000_000
 
 
 def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -14,22 +18,28 @@ def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, output: str, columns: Sequence[str] = ("*",), batches: int = 3
-) -> DataFrame:
-    """The `columns` of a whole input table as a stream of about `batches` batches.
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table, whether one file or a growing folder, as a stream whose batches are bounded in bytes."""
+    # A stream takes a single file only if it is named by a pattern.
+    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(data_dir, table)).removesuffix("t") + "[t]"
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(pattern)
+
 
-    A stream takes whole files. So a table of too few is first cut into more, below `output`, where a restart
-    finds them again.
+def in_batches(rows: DataFrame, folder: str, expected_rows: int, batches: int = 3) -> DataFrame:
+    """What the stream `rows` has to give now, as a stream of at least about `batches` batches.
+
+    A stream takes whole files, so one huge file would be one batch, and a stop would lose all work on it. The rows
+    are therefore relayed through smaller files in `folder`. The relay's checkpoint records each source file, so a
+    restart passes on exactly the files that have been added since. Relay only the few columns that the job needs.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
-        copies = storage.Versions(spark, f"{output}/backfill")
-        if not copies.latest():
-            location = copies.new_location()
-            rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-            rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(f"{copies.root}/{location}")
-            copies.publish(0, location=location)
-        folder = f"{copies.root}/{copies.latest()['location']}"
-        rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
-    return stream_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches)).select(*columns)
+    spark, files = rows.sparkSession, f"{folder}/rows"
+    rows_per_file = min(_MAX_ROWS_PER_FILE, math.ceil(expected_rows / (2 * batches)))
+    relay = rows.writeStream.format("parquet").option("maxRecordsPerFile", rows_per_file).trigger(availableNow=True)
+    relay.option("checkpointLocation", f"{folder}/checkpoint").start(files).awaitTermination()
+    relayed_bytes = estimated_bytes(spark.read.schema(rows.schema).parquet(files))
+    batch_bytes = min(_batch_bytes(spark), relayed_bytes // batches + 1)
+    return spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(files)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH

@@ -37,11 +37,15 @@ def keep_latest(keys: Sequence[str]) -> Merge:
 
 @dataclass(frozen=True)
 class StreamTable:
-    """A table below `root`. `merge` combines rows of several batches and must accept its own output."""
+    """A table below `root`.
+
+    `merge` combines rows of several batches and must accept its own output. `present` turns that into what readers see.
+    """
 
     spark: SparkSession
     root: str
     merge: Merge = keep_all
+    present: Callable[[DataFrame], DataFrame] = keep_all
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch is already part of the table."""
@@ -67,7 +71,8 @@ class StreamTable:
         """The table as of its latest complete batch."""
         latest = self._versions().latest()
         require(latest, f"no batch has reached {self.root} yet")
-        return self.merge(self._read(latest["folders"], StructType.fromJson(latest["schema"]))).drop("batch_id")
+        stored = self._read(latest["folders"], StructType.fromJson(latest["schema"]))
+        return self.present(self.merge(stored).drop("batch_id"))
 
     def _write(self, rows: DataFrame, generation: int) -> dict:
         location = self._versions().new_location()

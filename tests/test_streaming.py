@@ -12,11 +12,38 @@ from millwright.sources.tables import SCHEMAS
 from millwright.streaming import jobs
 from millwright.streaming.backfill import stream_folder
 from millwright.streaming.tables import StreamTable, keep_latest
+from tests.support.ahead import started_ahead
 from tests.support.compare import assert_rows
 from tests.support.stops import Stopped, stopped_at
 from tests.support.tables import NOON, arrow_table, code, landing_file, order, record, tree_state
 from tests.support.workbooks import form
 
+# For each stream: its table, the row in that table's nth file, and how the result counts such rows.
+GROWING = {
+    "stream_gold_totals": ("work_orders", order, "sum(order_count)"),
+    "stream_form_upsert": ("lake_files", lambda n: landing_file(f"{n}.xlsx", form(n, (1, "EIXO", 5, 5))), "count(*)"),
+    "stream_landing_arrivals": ("lake_files", lambda n: landing_file(f"{n}.xlsx", b""), "sum(invalid_files)"),
+    "stream_run_monitor": ("run_evidence", lambda n: record("r", f"AB0{n}"), "sum(documented_stages)"),
+}
+
+
+@pytest.fixture(scope="module")
+def resumed(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("growing")
+
+    def run(name: str) -> list[int]:
+        (table, row, measure), counts = GROWING[name], []
+        folder = root / name / f"{table}.parquet"
+        folder.mkdir(parents=True)
+        for number in range(3):
+            pq.write_table(arrow_table([row(number)], SCHEMAS[table]), folder / f"{number}.parquet")
+            result = catalog()[name](spark, str(root / name), str(root / name / "out"))
+            counts.append(result.selectExpr(measure).first()[0])
+        return counts
+
+    with started_ahead(request, run) as futures:
+        yield futures
+
 
 @pytest.fixture
 def arrive(spark, tmp_path):
@@ -71,6 +98,7 @@ def test_a_run_is_incomplete_until_its_last_record_arrives(arrive, tmp_path):
 
     assert_rows(states("AB04", "AB00", "AB03"), [("AB01", "incomplete")])
     assert_rows(states("AB02", "AB01", "GO01"), [(None, "approved")])
+    assert not (tmp_path / "out" / "checkpoint" / "state").exists()
 
 
 def test_a_backfill_runs_in_several_batches_and_only_once(spark, sample_dir, tmp_path):
@@ -82,6 +110,19 @@ def test_a_backfill_runs_in_several_batches_and_only_once(spark, sample_dir, tmp
     assert tree_state(table) == stored
 
 
+@pytest.mark.parametrize("name", GROWING)
+def test_a_resumed_query_takes_in_every_file_that_its_table_has_gained(resumed, name):
+    assert resumed[name].result() == [1, 2, 3]
+
+
+def test_the_latest_of_any_number_of_pointers_is_found(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    assert versions.latest() is None
+    for number in range(10):
+        versions.publish(number)
+        assert versions.latest() == {"number": number}
+
+
 def test_folders_are_merged_as_batches_accumulate(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("millwright.streaming.tables._FOLDERS_PER_MERGE", 2)
     table = StreamTable(spark, str(tmp_path), keep_latest(["key"]))
