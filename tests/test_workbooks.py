@@ -1,5 +1,9 @@
 """Unpacking workbooks as different programs write them. All files here, the damaged ones too, are made up."""
 
+import io
+import tracemalloc
+import zipfile
+
 import pytest
 
 from millwright.errors import Refused
@@ -69,9 +73,21 @@ def test_a_damaged_workbook_is_unreadable_and_no_error(damage):
     assert xlsx.read_sheet(zipped(workbook_parts({"T": {"A1": "x"}}) | damage)) == (None, None)
 
 
-def test_a_decompression_bomb_is_not_unpacked(monkeypatch):
-    monkeypatch.setattr(xlsx, "_MAX_PART_BYTES", 1000)
-    assert xlsx.read_sheet(workbook({"T": {"A1": "x" * 2000}})) == (None, None)
+def test_a_huge_part_that_is_not_needed_is_not_unpacked():
+    buffer = io.BytesIO(workbook({"T": {"A1": "x"}}))
+    with zipfile.ZipFile(buffer, "a") as archive:
+        archive.writestr("xl/media/image1.png", b"stands for three gigabytes, and would fail if it were opened")
+        archive.getinfo("xl/media/image1.png").file_size = 3 << 30
+    assert xlsx.read_sheet(buffer.getvalue()) == (["T"], {1: [(1, "x", False)]})
+
+
+def test_only_the_wanted_cells_of_a_large_sheet_are_held():
+    book = workbook({"T": {f"{letter}{row}": f"text {letter}{row}" for row in range(1, 20_001) for letter in "AB"}})
+    tracemalloc.start()
+    _, rows = xlsx.read_sheet(book, "T", {2: {1}, 20_000: {2}})
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert rows == {2: [(1, "text A2", False)], 20_000: [(2, "text B20000", False)]} and peak_bytes < 2 << 20
 
 
 def test_forms_are_consolidated_or_rejected_with_their_first_error(tables):
