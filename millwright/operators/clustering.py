@@ -25,7 +25,7 @@ PROFILE_FEATURES = ("order_count", "quantity_sum", "total_value", "mean_value",
 _TOLERANCE = 1e-3
 _COMPARISON_SCHEMA = (
     "cluster_count int, within_sum_of_squares double, silhouette double, stability double, "
-    "smallest_cluster bigint, largest_cluster bigint, recommended boolean"
+    "smallest_cluster bigint, largest_cluster bigint, converged boolean, recommended boolean"
 )
 # A cluster count is recommended only if its starts agree at least this well.
 _STABLE_AGREEMENT = 0.8
@@ -100,6 +100,7 @@ def _score_count(points: Points, clusters: int, seeds: Sequence[int]) -> dict:
         "stability": sum(agreements) / len(agreements) if agreements else 1.0,
         "smallest_cluster": int(sizes.min()),
         "largest_cluster": int(sizes.max()),
+        "converged": all(fit.converged for fit in fits),
     }
 
 

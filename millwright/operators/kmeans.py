@@ -1,5 +1,6 @@
 """Repeatable k-means with several starts, on top of MLlib's single start."""
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from millwright.session import in_parallel
 from millwright.sources.scratch import Written
 
+logger = logging.getLogger(__name__)
+
 # Every iteration is a Spark job, so a small table gets few tasks: one per this many points, up to eight.
 _FEWEST_POINTS_PER_TASK = 10_000
 _MOST_POINTS_PER_TASK = 500_000
 _SEEDING_STEPS = 3
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 300
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,7 @@ class Fit:
 
     model: KMeansModel | None = None
     cost: float = 0.0
+    converged: bool = True
 
     def assign(self, points: DataFrame, name: str) -> DataFrame:
         """Add the number of each point's nearest centre as the column `name`."""
@@ -50,7 +54,10 @@ class Points:
         models = in_parallel(self.rows.sparkSession, *fits)
         # Costs that differ only by the order of summing count as equal, so the earlier seed wins.
         models.sort(key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-        return [Fit(model, model.summary.trainingCost) for model in models]
+        found = [Fit(model, model.summary.trainingCost, model.summary.numIter < _MAX_ITERATIONS) for model in models]
+        if not found[0].converged:
+            logger.warning("the best fit of %d clusters had not converged after %d steps", clusters, _MAX_ITERATIONS)
+        return found
 
 
 @contextmanager

@@ -7,20 +7,19 @@ seen gets the estimate of its kind. Training is counting, so it needs one pass a
 any cluster.
 """
 
-from collections import Counter
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.errors import require
 from millwright.functions.text import folded
-from millwright.operators.joins import join_lookup, sized
+from millwright.operators.frames import stacked, with_overall
+from millwright.operators.joins import join_lookup, join_on, sized
 from millwright.sources.scratch import materialize
 
 _LEVELS = ("first_word", "words", "whole")
 # The estimate of the coarser level weighs as much as this many orders.
 _PRIOR_ORDERS = 1.0
-_MAX_YEARS_AND_SECTORS = 2000
 
 
 def _with_levels(labels: DataFrame) -> DataFrame:
@@ -36,41 +35,40 @@ def suggest_sectors(orders: DataFrame) -> DataFrame:
 
     `confidence` is the estimated probability of the suggestion. Both are null if there is no earlier year.
     """
-    cells = orders.groupBy("order_year", "sector").count().take(_MAX_YEARS_AND_SECTORS + 1)
-    require(len(cells) <= _MAX_YEARS_AND_SECTORS, "too many different sectors; is the column free text?")
-    latest_year = max((cell.order_year for cell in cells), default=0)
-    sizes = Counter()
-    for year, sector, count in sorted(cell for cell in cells if cell.sector is not None):
-        if year < latest_year:
-            sizes[sector] += count
-    is_new = F.col("order_year") == latest_year
+    is_new = F.col("order_year") == F.lit(orders.agg(F.max("order_year")).first()[0])
+    known_sector = F.when(~is_new, F.col("sector"))
+    per_label = orders.where(is_new | F.isnotnull("sector")).groupBy("asset_label", known_sector.alias("sector"))
+    votes = materialize(_with_levels(per_label.agg(F.count(known_sector).alias("votes"))))
+    suggestions = sized(_label_suggestions(votes))
     new_orders = orders.where(is_new).select("order_id", "sector", "asset_label")
-    if sizes:
-        suggestions = sized(_label_suggestions(orders, is_new, sizes))
-        suggested = join_lookup(new_orders, suggestions, ["asset_label"], row_id="order_id")
-    else:
-        suggested = new_orders.withColumns({"suggested_sector": F.lit(None), "confidence": F.lit(None)})
-    return suggested.select(
-        "order_id", "sector", F.col("suggested_sector").cast("string"), F.col("confidence").cast("decimal(5,4)")
+    return join_lookup(new_orders, suggestions, ["asset_label"], "left", row_id="order_id").select(
+        "order_id", "sector", "suggested_sector", F.col("chance").cast("decimal(5,4)").alias("confidence")
     )
 
 
-def _label_suggestions(orders: DataFrame, is_new: Column, sizes: dict[str, int]) -> DataFrame:
-    """The likeliest sector of every label that a new order has. Arrays hold one entry per sector."""
-    votes = F.array(*(F.count_if(~is_new & (F.col("sector") == sector)) for sector in sizes))
-    per_label = orders.groupBy("asset_label").agg(votes.alias("votes"), F.bool_or(is_new).alias("is_wanted"))
-    labels = materialize(_with_levels(per_label))
+def _label_suggestions(votes: DataFrame) -> DataFrame:
+    """The likeliest sector of every label that a new order has, given the `votes` per label and sector.
+
+    The labels of new orders have a row with a null sector and no votes. At each level only two kinds of sector can
+    win: one that has votes there, and the winner of the coarser level, for which that row stands. So the tables
+    hold what was counted, and never every sector for every label.
+    """
+    overall = with_overall(votes.where(F.col("votes") > 0), F.sum("votes").alias("votes"))
+    chances = overall.groupBy(F.lit("").alias("key"), "sector", F.col("sector").alias("suggested_sector")).agg(
+        (F.sum("votes") / F.max("overall.votes")).alias("chance")
+    )
+    for coarser, level in pairwise([F.lit(""), *map(F.col, _LEVELS)]):
+        tally = votes.groupBy(coarser.alias("coarser"), level.alias("key"), "sector").agg(F.sum("votes").alias("votes"))
+        totals = votes.groupBy(level.alias("key")).agg(F.sum("votes").alias("total"))
+        priors = stacked(chances.where(F.isnotnull("sector")), _winners(chances)).withColumnRenamed("key", "coarser")
+        joined = join_on(join_lookup(tally, totals, ["key"], row_id="sector"), priors, ["coarser", "sector"])
+        refined = (F.col("votes") + F.col("chance") * _PRIOR_ORDERS) / (F.col("total") + _PRIOR_ORDERS)
+        chances = materialize(joined.select("key", "sector", "suggested_sector", refined.alias("chance")))
+    wanted = votes.where(F.isnull("sector")).select("asset_label", F.col(_LEVELS[-1]).alias("key"))
+    return join_lookup(wanted, _winners(chances), ["key"], row_id="asset_label").drop("key")
 
-    overall = F.lit([size / sum(sizes.values()) for size in sizes.values()])
-    estimates = labels.where("is_wanted").select("asset_label", *_LEVELS, overall.alias("chances"))
-    summed_votes = F.array(*(F.sum(F.get("votes", index)) for index in range(len(sizes))))
-    all_votes = F.aggregate("votes", F.lit(_PRIOR_ORDERS), lambda so_far, count: so_far + count)
-    refined = F.zip_with("votes", "chances", lambda count, chance: (count + chance * _PRIOR_ORDERS) / all_votes)
-    for level in _LEVELS:
-        tally = labels.groupBy(level).agg(summed_votes.alias("votes"))
-        estimates = join_lookup(estimates, tally, [level], row_id="asset_label")
-        estimates = estimates.withColumn("chances", refined).drop("votes")
 
-    confidence = F.array_max("chances")
-    likeliest = F.element_at(F.lit(list(sizes)), F.array_position("chances", confidence).cast("int"))
-    return estimates.select("asset_label", likeliest.alias("suggested_sector"), confidence.alias("confidence"))
+def _winners(chances: DataFrame) -> DataFrame:
+    """The likeliest sector of each key, and of equally likely ones the first by name."""
+    likeliest = F.min_by("suggested_sector", F.struct(-F.col("chance"), "suggested_sector"))
+    return chances.groupBy("key").agg(likeliest.alias("suggested_sector"), F.max("chance").alias("chance"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from millwright.functions.text import single_spaced
 from millwright.operators.frames import spread, stacked
-from millwright.operators.joins import join_lookup
+from millwright.operators.joins import hot_key_hashes, join_lookup
+from millwright.session import shuffle_partitions
 from millwright.sources.scratch import materialize, write_scratch
 
 MAX_EDITS = 2
@@ -51,9 +52,16 @@ def similar_labels(orders: DataFrame, block_comparisons: int = _BLOCK_COMPARISON
         F.col("plain").alias("first"), F.col("plain").alias("second"), F.lit(0).alias("distance")
     )
     pairs = stacked(respelt, close_texts(forms.select(F.col("plain").alias("text")), block_comparisons))
-    for side in ("first", "second"):
-        spellings = labels.select(F.col("plain").alias(side), F.struct("asset_label", "count").alias(f"{side}_label"))
-        pairs = join_lookup(pairs, spellings, [side])
+
+    def spellings(side: str) -> DataFrame:
+        return labels.select(F.col("plain").alias(side), F.struct("asset_label", "count").alias(f"{side}_label"))
+
+    # A form with many spellings makes many pairs, so its first spellings are dealt out before they meet the second.
+    tasks = max(orders.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(orders.sparkSession))
+    halves = join_lookup(pairs, spellings("first"), ["first"], row_id="second")
+    halves = halves.repartition(tasks, "first_label", "second")
+    crowded = hot_key_hashes(forms.withColumn("pairs", F.col("spellings") ** 2), ["plain"], counted_in="pairs")
+    pairs = join_lookup(halves, spellings("second"), ["second"], row_id="first_label", hot_hashes=crowded)
 
     lesser, greater = (pick("first_label", "second_label") for pick in (F.least, F.greatest))
     return pairs.where((F.col("distance") > 0) | (F.col("first_label") < F.col("second_label"))).select(

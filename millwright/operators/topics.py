@@ -10,7 +10,8 @@ from millwright.sources.scratch import materialize, write_scratch
 
 # A fit has converged when no centre moves further than this; all vectors have length 1.
 _TOLERANCE = 1e-2
-_TERM_BUCKETS = 1 << 12
+# With this many hash buckets for each different word, few words share one.
+_BUCKETS_PER_TERM = 8
 _TERMS_PER_CLUSTER = 5
 
 
@@ -34,12 +35,12 @@ def cluster_texts(orders: DataFrame, clusters: int = 32, seed: int = 42, starts:
 
 
 def _with_terms(orders: DataFrame) -> DataFrame:
-    """Add the words of both descriptions as `terms`, without Portuguese stop words.
+    """Add the words and numbers of both descriptions as `terms`, without Portuguese stop words.
 
     A word counts once per description. So the part that was both faulty and worked on counts twice, and
     outweighs the stock phrases that close a report.
     """
-    word = F.lit(r"[\p{L}\p{M}]{3,}")
+    word = F.lit(r"[\p{L}\p{M}\p{N}]+")
     words = [F.array_distinct(F.regexp_extract_all(F.lower(text), word, 0)) for text in ("defect_text", "service_text")]
     stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
     remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True)
@@ -47,8 +48,11 @@ def _with_terms(orders: DataFrame) -> DataFrame:
 
 
 def _tf_idf(documents: DataFrame) -> DataFrame:
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_TERM_BUCKETS).transform(documents)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    """Add the unit vector `features`. A word of a single order links it with no other, and weighs nothing."""
+    vocabulary = documents.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    buckets = 1 << (_BUCKETS_PER_TERM * vocabulary).bit_length()
+    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=buckets).transform(documents)
+    weighted = IDF(inputCol="counts", outputCol="weights", minDocFreq=2).fit(counted).transform(counted)
     return Normalizer(inputCol="weights", outputCol="features").transform(weighted).drop("counts", "weights")
 
 

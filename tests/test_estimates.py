@@ -116,13 +116,13 @@ def test_the_planted_number_of_clusters_is_recommended(tables):
 
 def test_planted_topics_are_found_in_whole_texts(tables):
     random, filler = Random(2), "no local " * 3000
-    topics = {"geral": ["solda", "trinca", "chapa", "inox"], "empanados": ["motor", "queimado", "rebobinar", "cabo"]}
+    topics = {"geral": ["solda", "trinca", "pé", "6205"], "empanados": ["motor", "queimado", "rebobinar", "cabo"]}
     rows = [
         order(f"{at}{len(topic)}", sector=topic, defect_text=filler, service_text=" ".join(random.sample(words, 3)))
         for topic, words in topics.items()
         for at in range(30)
     ]
-    wordless = order(0, sector="none", service_text="12 - ?")
+    wordless = order(0, sector="none", service_text="- ?")
     found = cluster_texts(tables("work_orders", [*rows, wordless]), clusters=2)
     clusters = {row.sector: row for row in found.drop("order_id").distinct().collect()}
     assert found.count() == 61 and clusters.pop("none")[-3:] == (None, None, None)
@@ -158,3 +158,13 @@ def test_a_new_machine_gets_the_sector_of_its_kind_and_no_history_gives_no_sugge
     suggested = suggest_sectors(tables("work_orders", history + new)).orderBy("order_id")
     assert [row.suggested_sector for row in suggested.collect()] == ["empanados", "geral"]
     assert_rows(suggest_sectors(tables("work_orders", new)).drop("order_id"), [("geral", None, None)] * 2)
+
+
+def test_any_number_of_sectors_can_be_learned(tables):
+    rows = [
+        order(f"{year}{at}", order_year=year, sector=f"setor {at}", asset_label=f"FORNO {at}")
+        for year in (2020, 2021, 2022)
+        for at in range(700)
+    ]
+    suggested = suggest_sectors(tables("work_orders", rows)).collect()
+    assert len(suggested) == 700 and all(row.suggested_sector == row.sector for row in suggested)
