@@ -25,21 +25,30 @@ _FIELDS = {
     "GO01": "grupos os_registradas valor_registrado_brl",
     "SQL01": "linhas_silver linhas_fato linhas_join os_distintas_sql soma_silver_brl soma_sql_brl",
     "ORIGEM": "entrada etapas",
+    "AZ02": "arquivos_previstos arquivos",
 }
 BODY_SCHEMA = ddl({name: "string" for names in _FIELDS.values() for name in names.split()})
 
-_ENVELOPE_SCHEMA = f"bodies array<struct<{BODY_SCHEMA}>>, closed boolean, damage string"
+_ENVELOPE_SCHEMA = f"bodies array<struct<{BODY_SCHEMA}, seal string>>, damage string"
+# A field's name, and its value if that is a JSON number with a point or an exponent.
+_INEXACT_FIELD = r'(\w"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def parse_evidence(evidence: DataFrame) -> DataFrame:
     """Replace `body_json` by the struct `body`, which is null unless the text is exactly one JSON object."""
-    # The parser stops after the first value. Inside an envelope it has to get through the whole text.
-    wrapped = F.concat(F.lit('{"bodies":['), "body_json", F.lit('],"closed":true}'))
-    envelope = F.col("envelope")
-    is_sound = envelope.damage.isNull() & envelope.closed & (F.size(envelope.bodies) == 1)
-    parsed = with_computed(evidence, envelope=F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
-    return parsed.withColumn("body", F.when(is_sound, F.get(envelope.bodies, 0))).drop("body_json", "envelope")
+    # The parser would read such numbers as doubles, and as texts they keep every digit.
+    exact = F.regexp_replace("body_json", _INEXACT_FIELD, '$1"$2"')
+    # The parser also stops after the first value. Between two seals it has to get through the whole text, and a
+    # text that closes the list or opens another loses a seal, since it cannot hold its own hash.
+    seal = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
+    wrapped = F.concat(F.lit('{"bodies":['), seal, F.lit(","), exact, F.lit(","), seal, F.lit("]}"))
+    sealed = evidence.withColumn("seal", F.sha1("body_json"))
+    parsed = with_computed(sealed, envelope=F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
+    before, body, after = (F.get("envelope.bodies", position) for position in range(3))
+    is_sealed = (before.seal == F.col("seal")) & (after.seal == F.col("seal"))
+    sound_body = F.when(F.isnull("envelope.damage") & is_sealed, body)
+    return parsed.withColumn("body", sound_body).drop("body_json", "seal", "envelope")
 
 
 def readable_records(evidence: DataFrame, *stages: str) -> DataFrame:
@@ -48,9 +57,10 @@ def readable_records(evidence: DataFrame, *stages: str) -> DataFrame:
     return parse_evidence(chosen).where(F.isnotnull("body"))
 
 
-def as_count(field: Column | str) -> Column:
-    """A field as a whole number; null if it is none."""
-    return F.regexp_substr(field, F.lit(r"^-?[0-9]+(?=(\.0+)?\z)")).try_cast("bigint")
+def as_count(field: Column) -> Column:
+    """A field as a whole number, however that is written; null if it is none."""
+    number = to_decimal(field, "decimal(38,19)")
+    return F.when(number % 1 == 0, number).try_cast("bigint")
 
 
 def as_money(field: Column, decimal_type: str = MONEY) -> Column:

@@ -9,11 +9,6 @@ from millwright.sources.replicas import TableReplica
 from millwright.sources.tables import read_lake, read_table
 from millwright.sources.workspace import Workspace
 
-_IS_MIRRORED = f"""
-regexp_matches(file_path, '^(datalake|quality)/') AND NOT starts_with({sql.FILE_NAME}, '~$')
-AND NOT regexp_matches(file_path, '(?i)/((bi_)?analise_)?manutencao_2022(/|$)')
-"""
-
 
 def file_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every file of the lake with its size and SHA-256, numbered in a stable order."""
@@ -23,7 +18,7 @@ def file_manifest(spark: SparkSession, data_dir: str, output: str | None = None)
 FILE_MANIFEST_SQL = f"""
 SELECT file_path, row_number() OVER (ORDER BY lower(file_path), file_path) AS file_no,
     octet_length(file_bytes) AS size_bytes, sha256(file_bytes) AS sha256
-FROM lake_files WHERE {_IS_MIRRORED}
+FROM lake_files WHERE {sql.IS_MIRRORED}
 """
 
 
@@ -47,7 +42,7 @@ SELECT * FROM (
             WHEN l.file_bytes <> r.file_bytes THEN 'different_bytes' END AS drift,
         sha256(l.file_bytes) AS sha256, sha256(r.file_bytes) AS replica_sha256
     FROM lake_files l FULL JOIN replica_files r USING (file_path)
-) WHERE drift IS NOT NULL AND {_IS_MIRRORED}
+) WHERE drift IS NOT NULL AND {sql.IS_MIRRORED}
 """
 
 
@@ -65,5 +60,5 @@ SELECT file_path,
         WHEN r.file_bytes IS NULL THEN 'ERRO' WHEN l.file_bytes = r.file_bytes THEN 'REUTILIZADO_VERIFICADO'
         ELSE 'CONFLITO' END AS status,
     sha256(l.file_bytes) AS sha256, sha256(if(r.file_path IS NULL, l.file_bytes, r.file_bytes)) AS replica_sha256
-FROM lake_files l LEFT JOIN replica_files r USING (file_path) WHERE {_IS_MIRRORED}
+FROM lake_files l LEFT JOIN replica_files r USING (file_path) WHERE {sql.IS_MIRRORED}
 """

@@ -15,6 +15,10 @@ SECTORS = "('empanados', 'pão de queijo', 'geral')"
 FILE_NAME = "string_split(file_path, '/')[-1]"
 TOTALS = "count(*) AS order_count, coalesce(sum(total_value), 0)::DECIMAL(18, 2) AS total_value"
 MAINTENANCE = "(SELECT * FROM work_orders WHERE order_type = 'MANUTENÇÃO' AND order_year = 2022)"
+IS_MIRRORED = f"""
+regexp_matches(file_path, '^(datalake|quality)/') AND NOT starts_with({FILE_NAME}, '~$')
+AND NOT regexp_matches(file_path, '(?i)/((bi_)?analise_)?manutencao_2022(/|$)')
+"""
 RECORDS = """(
     SELECT * FROM (SELECT *, CASE WHEN json_valid(body_json) THEN body_json END AS body FROM run_evidence)
     WHERE json_type(body) = 'OBJECT'
@@ -91,7 +95,8 @@ def filled_rows(sheet: str) -> str:
 def count_field(body: str, path: str) -> str:
     """A whole-number field of a JSON body."""
     text = f"({body} ->> '$.{path}')"
-    return f"(CASE WHEN regexp_full_match({text}, '-?[0-9]+([.]0+)?') THEN TRY_CAST({text} AS BIGINT) END)"
+    value = number(text, "DECIMAL(38, 19)")
+    return f"(CASE WHEN {value} = floor({value}) THEN TRY_CAST({value} AS BIGINT) END)"
 
 
 def empty_field(body: str, name: str) -> str:
