@@ -5,7 +5,10 @@ A written table cuts the lineage, outlives any executor, and tells the optimizer
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +18,8 @@ from millwright.errors import require
 from millwright.sources.storage import hadoop_path
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Keeps each file small enough to be hashed and mirrored as a single value.
+_SCOPE_PROPERTY = "millwright.scratchScope"
+# Keeps each file small enough to be mirrored as a single value.
 _MAX_ROWS_PER_FILE = 1_000_000
 
 
@@ -39,14 +43,17 @@ def write_table(rows: DataFrame, path: str, /, **figures: Column) -> Written:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session gets a default."""
-    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        is_local = spark.sparkContext.master.partition("[")[0] == "local"
-        require(is_local, f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="millwright-"))
-        folder = spark.sparkContext.getCheckpointDir()
-    return folder.rstrip("/")
+    """The folder that all executors can reach. Only a single-machine session that names none gets a default."""
+    if folder := spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return folder.rstrip("/")
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    require(is_local, f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="millwright-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -55,12 +62,36 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path for one table, in a folder that is made here and removed when the application ends."""
+    """A path for one table, in a folder that is removed with the current `scratch_scope` or else the application."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return f"{scope}/{uuid.uuid4().hex}"
+    return f"{_new_scratch_folder(spark)}/rows"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block when it ends. Whatever it needs later must have been written elsewhere.
+
+    This keeps a long session from filling the shared folder. Other threads are not affected, except those that the
+    block starts with `in_parallel`.
+    """
+    context, folder = spark.sparkContext, _new_scratch_folder(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        system, located = hadoop_path(spark, folder)
+        system.delete(located, True)
+
+
+def _new_scratch_folder(spark: SparkSession) -> str:
     folder = new_folder(spark, "scratch")
     system, located = hadoop_path(spark, folder)
     system.mkdirs(located)
     system.deleteOnExit(located)
-    return f"{folder}/rows"
+    return folder
 
 
 def write_scratch(rows: DataFrame, /, **figures: Column) -> Written:
@@ -69,7 +100,7 @@ def write_scratch(rows: DataFrame, /, **figures: Column) -> Written:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and return them as a table that lasts as long as the application."""
+    """Compute `rows` now, once, and return them as a table at a `scratch_path`."""
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
