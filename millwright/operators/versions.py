@@ -64,10 +64,38 @@ def version_bridge(old: DataFrame, new: DataFrame, tags: DataFrame) -> DataFrame
 
     Old ids that a `merge` tag assigns to another order are counted under that order first.
     """
+    per_id = _merged_entries(old, new, tags).groupBy("order_id").agg(*_side_totals())
+    return (
+        _with_component(per_id)
+        .groupBy("component")
+        .agg(
+            F.count("order_id").alias("id_count"),
+            *(F.sum(name).alias(name) for name in ("old_rows", "new_rows", "row_change")),
+            money_sum("value_change").alias("value_change"),
+        )
+    )
+
+
+def bridge_orders(old: DataFrame, new: DataFrame, tags: DataFrame) -> DataFrame:
+    """The ids behind the `version_bridge`: each changed one with its component, rows and value on both sides.
+
+    `merged_ids` lists the other old ids that are counted under it. Rows without an id are one row together.
+    """
+    former_id = F.when(F.col("former_id") != F.col("order_id"), F.col("former_id"))
+    merged_ids = F.nullif(F.array_join(F.sort_array(F.collect_set(former_id)), ","), F.lit("")).alias("merged_ids")
+    per_id = _with_component(_merged_entries(old, new, tags).groupBy("order_id").agg(merged_ids, *_side_totals()))
+    return per_id.where(F.col("component") != "unchanged").select("order_id", "component", *per_id.columns[1:-1])
+
+
+def _merged_entries(old: DataFrame, new: DataFrame, tags: DataFrame) -> DataFrame:
+    """The entries of both tables, the old ones under the id that they were merged into and with their `former_id`."""
     merges = winning_tags(tags, {"merge": "merged_into"})
     old_entries = join_lookup(_entries(old, "old"), merges, ["order_id"], "left", row_id="row_no")
-    old_entries = old_entries.withColumn("order_id", F.coalesce("merged_into", "order_id"))
-    per_id = stacked(old_entries, _entries(new, "new")).groupBy("order_id").agg(*_side_totals())
+    ids = {"former_id": F.col("order_id"), "order_id": F.coalesce("merged_into", "order_id")}
+    return stacked(old_entries.withColumns(ids), _entries(new, "new"))
+
+
+def _with_component(per_id: DataFrame) -> DataFrame:
     component = first_broken(
         {
             "unidentified": F.isnull("order_id"),
@@ -79,15 +107,7 @@ def version_bridge(old: DataFrame, new: DataFrame, tags: DataFrame) -> DataFrame
         },
         otherwise="unchanged",
     )
-    return (
-        per_id.withColumns(_changes())
-        .groupBy(component.alias("component"))
-        .agg(
-            F.count("order_id").alias("id_count"),
-            *(F.sum(name).alias(name) for name in ("old_rows", "new_rows", "row_change")),
-            money_sum("value_change").alias("value_change"),
-        )
-    )
+    return per_id.withColumns(_changes()).withColumn("component", component)
 
 
 def match_doubtful_rows(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -45,17 +45,32 @@ def version_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_bridge(*_old_and_new(spark, data_dir), read_table(spark, data_dir, "order_tags"))
 
 
-VERSION_BRIDGE_SQL = f"""
-SELECT CASE WHEN merged_id IS NULL THEN 'unidentified' WHEN olds = 0 THEN 'added' WHEN news = 0 THEN 'removed'
-        WHEN olds > news THEN 'merged' WHEN olds < news THEN 'repeated' WHEN change <> 0 THEN 'revalued'
-        ELSE 'unchanged' END AS component,
-    count(merged_id) AS id_count, sum(olds)::BIGINT AS old_rows, sum(news)::BIGINT AS new_rows,
-    sum(news - olds)::BIGINT AS row_change, sum(change)::DECIMAL(18, 2) AS value_change
-FROM (
+_BRIDGED_IDS = f"""(
     SELECT coalesce(tag, id) AS merged_id, count(*) FILTER (is_old) AS olds, count(*) FILTER (NOT is_old) AS news,
-        sum(if(is_old, -value, value)) AS change
+        sum(if(is_old, value, 0)) AS was, sum(if(is_old, -value, value)) AS change,
+        string_agg(DISTINCT id, ',' ORDER BY id) FILTER (id <> tag) AS merged_ids,
+        CASE WHEN merged_id IS NULL THEN 'unidentified' WHEN olds = 0 THEN 'added' WHEN news = 0 THEN 'removed'
+            WHEN olds > news THEN 'merged' WHEN olds < news THEN 'repeated' WHEN change <> 0 THEN 'revalued'
+            ELSE 'unchanged' END AS component
     FROM ({_ENTRIES}) LEFT JOIN {sql.winning_tag("merge")} ON order_id = if(is_old, id, NULL) GROUP BY 1
-) GROUP BY 1
+)"""
+VERSION_BRIDGE_SQL = f"""
+SELECT component, count(merged_id) AS id_count, sum(olds)::BIGINT AS old_rows, sum(news)::BIGINT AS new_rows,
+    sum(news - olds)::BIGINT AS row_change, sum(change)::DECIMAL(18, 2) AS value_change
+FROM {_BRIDGED_IDS} GROUP BY 1
+"""
+
+
+def version_bridge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders behind the version bridge, each with its component and its old and new rows and value."""
+    return versions.bridge_orders(*_old_and_new(spark, data_dir), read_table(spark, data_dir, "order_tags"))
+
+
+VERSION_BRIDGE_ORDERS_SQL = f"""
+SELECT merged_id AS order_id, component, merged_ids, olds AS old_rows, news AS new_rows,
+    was::DECIMAL(18, 2) AS old_value, (was + change)::DECIMAL(18, 2) AS new_value, news - olds AS row_change,
+    change::DECIMAL(18, 2) AS value_change
+FROM {_BRIDGED_IDS} WHERE component <> 'unchanged'
 """
 
 
