@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HEX_DIGITS_PER_WORD = 16
+_PARTIAL_SUMS = ("hash_sum_high", "hash_sum_low")
 
 
 class Fingerprint(NamedTuple):
@@ -38,6 +39,16 @@ def rows_fingerprint(columns: Sequence[str], where: Column | None = None) -> Col
     return _summed([word if where is None else F.when(where, word) for word in row_hash(columns)])
 
 
+def partial_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Aggregates over one group of rows, from which `merged_fingerprint` makes the `rows_fingerprint` of all."""
+    return [_word_sum(word).alias(name) for word, name in zip(row_hash(columns), _PARTIAL_SUMS, strict=True)]
+
+
+def merged_fingerprint(row_count: Column) -> Column:
+    """An aggregate over the `partial_fingerprint` of each group, given the aggregate that counts all their rows."""
+    return _sealed(row_count, [F.sum(name) for name in _PARTIAL_SUMS])
+
+
 def files_fingerprint(path: Column | str = "file_path", sha256: Column | str = "sha256") -> Column:
     """An aggregate of 64 hex digits that identifies a set of paths with their content hashes."""
     entry = F.sha2(F.concat(F.coalesce(sha256, F.lit("unreadable")), F.lit(":"), path), 256)
@@ -46,5 +57,12 @@ def files_fingerprint(path: Column | str = "file_path", sha256: Column | str = "
 
 
 def _summed(words: list[Column]) -> Column:
-    sums = [F.sum(word.cast("decimal(28,0)")) for word in words]
-    return F.sha2(F.concat_ws(":", F.count(words[0]), *sums), 256)
+    return _sealed(F.count(words[0]), [_word_sum(word) for word in words])
+
+
+def _word_sum(word: Column) -> Column:
+    return F.sum(word.cast("decimal(28,0)"))
+
+
+def _sealed(count: Column, sums: list[Column]) -> Column:
+    return F.sha2(F.concat_ws(":", count, *sums), 256)

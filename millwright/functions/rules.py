@@ -28,8 +28,8 @@ def every_broken(rules: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
 
 
-def count_each(column: Column, values: Iterable[str]) -> Column:
-    """An aggregate map from each of `values` that occurs in `column` to its number of rows."""
+def count_each(column: Column, values: Iterable[str], weight: Column | int = 1) -> Column:
+    """An aggregate map from each of `values` that occurs in `column` to its rows, each counted `weight` times."""
     values = list(values)
-    counts = F.map_from_arrays(F.lit(values), F.array(*(F.count_if(column == value) for value in values)))
+    counts = F.map_from_arrays(F.lit(values), F.array(*(F.sum(F.when(column == value, weight)) for value in values)))
     return F.map_filter(counts, lambda _, count: count > 0)

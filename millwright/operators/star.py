@@ -1,6 +1,8 @@
 """The star schema: one fact row per order around a month dimension and four label dimensions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,24 +12,27 @@ from millwright.functions.digests import row_hash
 from millwright.functions.money import sum_or_zero
 from millwright.model import ASSET_DIMENSION, DIMENSIONS, FACT_COLUMNS, MONTH_DIMENSION, ORDER_COLUMNS, Dimension
 from millwright.operators.frames import stacked, with_empty_groups
-from millwright.operators.joins import join_lookup
+from millwright.operators.joins import fits_broadcast, hot_key_hashes, join_lookup
 from millwright.operators.ranking import with_rank
+from millwright.session import in_parallel
+from millwright.sources.scratch import write_scratch
 from millwright.sources.warehouse import Members, Star
 
 DIGEST_COLUMNS = ("order_id", "asset_label", "total_value", "hash_high", "hash_low")
 
 _MEMBER = ("member_label", "order_year", "order_month")
+MEMBER_KEY = ("label_column", *_MEMBER)
 
 
 def distinct_members(orders: DataFrame) -> DataFrame:
     """What the five dimensions must hold, from one pass: each non-null `member_label` of a `label_column`.
 
-    Months also have their `order_year` and `order_month`.
+    Months also have their `order_year` and `order_month`, and every member the `count` of its orders.
     """
     period = ["order_year", "order_month"]
     labels = orders.unpivot(period, [dimension.label for dimension in DIMENSIONS], "label_column", "member_label")
     only_months = {name: F.when(_is_month(), F.col(name)) for name in period}
-    return labels.where(F.isnotnull("member_label")).withColumns(only_months).distinct()
+    return labels.where(F.isnotnull("member_label")).withColumns(only_months).groupBy(*MEMBER_KEY).count()
 
 
 def _is_month() -> Column:
@@ -66,21 +71,48 @@ def member_list(orders: DataFrame) -> DataFrame:
     ).select("dim_name", "member_key", "member_label", "conflict")
 
 
-def build_fact(orders: DataFrame, members: Members) -> DataFrame:
-    """The orders with their labels replaced by the keys of `members`."""
+def hot_members(numbered: DataFrame) -> list[int]:
+    """The `hot_key_hashes` of both the labels and the keys of `number_members`, from the counts that they carry."""
+    months = numbered.where(_is_month())
+    keyed = [(numbered, ["member_label"]), (numbered, ["member_key"]), (months, [*_MEMBER[1:], "member_label"])]
+    searches = (partial(hot_key_hashes, rows, keys, counted_in="count") for rows, keys in keyed)
+    return sorted(set().union(*in_parallel(numbered.sparkSession, *searches)))
+
+
+def needs_shuffle(members: Members) -> bool:
+    """Whether some dimension is too large to be broadcast, so that hot keys matter."""
+    return not all(map(fits_broadcast, members.values()))
+
+
+def surveyed(star: Star) -> tuple[Star, int]:
+    """The star with its `hot_hashes`, and the number of its fact rows, from one scan of at most the key columns."""
+    if not needs_shuffle(star.members):
+        return replace(star, hot_hashes=[]), star.fact.count()
+    keys = star.fact.unpivot([], [dimension.key for dimension in DIMENSIONS], "column", "key")
+    uses = write_scratch(keys.groupBy("column", "key").count(), uses=sum_or_zero("count"))
+    hot_hashes = hot_key_hashes(uses.rows, ["key"], counted_in="count")
+    return replace(star, hot_hashes=hot_hashes), uses.figures["uses"] // len(DIMENSIONS)
+
+
+def build_fact(orders: DataFrame, members: Members, hot_hashes: Sequence[int] | None = None) -> DataFrame:
+    """The orders with their labels replaced by the keys of `members`. `hot_hashes` may hold the `hot_members`."""
     for dimension in DIMENSIONS:
-        orders = join_lookup(orders, members[dimension.name], dimension.columns, row_id="order_id")
+        lookup = members[dimension.name]
+        orders = join_lookup(orders, lookup, dimension.columns, row_id="order_id", hot_hashes=hot_hashes)
     return orders.select(*FACT_COLUMNS)
 
 
-def with_labels(star: Star, dimensions: Iterable[Dimension], how: str = "inner") -> DataFrame:
+def with_labels(
+    star: Star, dimensions: Iterable[Dimension], how: str = "inner", row_id: Column | str = "order_id"
+) -> DataFrame:
     """The fact joined to some dimensions.
 
     A repeated key multiplies its fact rows. An unknown key loses them, or gives null labels if `how` is `left`.
     """
     rows = star.fact
     for dimension in dimensions:
-        rows = join_lookup(rows, star.members[dimension.name], [dimension.key], how, row_id="order_id")
+        lookup = star.members[dimension.name]
+        rows = join_lookup(rows, lookup, [dimension.key], how, row_id=row_id, hot_hashes=star.hot_hashes)
     return rows
 
 
@@ -104,10 +136,12 @@ def order_digests(orders: DataFrame) -> DataFrame:
     return with_digest(orders).select(*DIGEST_COLUMNS)
 
 
-def star_digests(star: Star, *extra: Column, how: str = "inner") -> DataFrame:
+def star_digests(star: Star, *extra: Column | str, how: str = "inner") -> DataFrame:
     """The `order_digests` of the star's order view, and any `extra` columns."""
-    hashed = with_digest(with_labels(star, [each for each in DIMENSIONS if each != ASSET_DIMENSION], how))
-    return with_labels(Star(hashed, star.members), [ASSET_DIMENSION], how).select(*DIGEST_COLUMNS, *extra)
+    # Nothing filters digests, so their salt may take in the partition, which also parts the copies of a fact row.
+    row_id = F.struct("order_id", F.spark_partition_id())
+    hashed = with_digest(with_labels(star, [each for each in DIMENSIONS if each != ASSET_DIMENSION], how, row_id))
+    return with_labels(replace(star, fact=hashed), [ASSET_DIMENSION], how, row_id).select(*DIGEST_COLUMNS, *extra)
 
 
 def foreign_key_report(star: Star) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from millwright.functions.rules import every_broken, first_broken
 from millwright.model import DIMENSIONS, MONEY, MONTH_DIMENSION, ORDER_COLUMNS
 from millwright.operators.comparison import compare_keys, differing_fields, is_one_to_one, pair_by_key
 from millwright.operators.frames import stacked
-from millwright.operators.joins import join_lookup, join_on, sized
+from millwright.operators.joins import fits_broadcast, hot_key_hashes, join_lookup, join_on, sized
 from millwright.operators.kpis import totals_by
 from millwright.operators.star import (
+    MEMBER_KEY,
     build_fact,
     dimension_tables,
     distinct_members,
@@ -21,7 +23,6 @@ from millwright.operators.star import (
     order_digests,
     order_view,
     star_digests,
-    with_labels,
 )
 from millwright.operators.totals import CONTROL_DIMENSIONS, by_dimension
 from millwright.sources.warehouse import Members, Star
@@ -54,7 +55,7 @@ def _collapsed(star: Star, kept_labels: Collection[str] = ()) -> Star:
         others = [F.first(column).alias(column) for column in dimension.columns if column not in keys]
         copies = F.count("*").alias(f"{dimension.name}_copies")
         members[dimension.name] = star.members[dimension.name].groupBy(*keys).agg(*others, copies)
-    return Star(star.fact, members)
+    return replace(star, members=members)
 
 
 def _view_rows() -> Column:
@@ -62,10 +63,15 @@ def _view_rows() -> Column:
     return math.prod(F.col(f"{dimension.name}_copies") for dimension in DIMENSIONS)
 
 
-def unsettled_ids(silver: DataFrame, star: Star) -> DataFrame:
-    """The ids that Silver and the star's order view do not hold once each and alike, with their row counts."""
-    stored = star_digests(_collapsed(star), _view_rows().alias("copies"))
-    return compare_keys(order_digests(silver), stored, "order_id").where(~F.col("agrees")).drop("agrees")
+def view_digests(star: Star) -> DataFrame:
+    """All that reconciling needs of the order view: digests and control dimensions, each standing for `copies` rows."""
+    return star_digests(_collapsed(star, CONTROL_DIMENSIONS), *CONTROL_DIMENSIONS, _view_rows().alias("copies"))
+
+
+def unsettled_ids(silver: DataFrame, view: DataFrame) -> DataFrame:
+    """The ids that Silver and the `view_digests` do not hold once each and alike, with their row counts."""
+    compared = compare_keys(order_digests(silver), view.drop(*CONTROL_DIMENSIONS), "order_id")
+    return compared.where(~F.col("agrees")).drop("agrees")
 
 
 def order_findings(silver: DataFrame, star: Star, unsettled: DataFrame) -> DataFrame:
@@ -79,8 +85,12 @@ def order_findings(silver: DataFrame, star: Star, unsettled: DataFrame) -> DataF
         "repeated_in_warehouse": F.col("right_rows") > 1,
     }
     differing = sized(unsettled.where(is_one_to_one()).select("order_id"))
-    orders, fact = (join_lookup(rows, differing, ["order_id"], "left_semi") for rows in (silver, star.fact))
-    pairs = pair_by_key(orders, order_view(Star(fact, star.members)), "order_id")
+    counted = unsettled.withColumn("rows", F.greatest("left_rows", "right_rows"))
+    repeated = [] if fits_broadcast(differing) else hot_key_hashes(counted, ["order_id"], counted_in="rows")
+    orders, fact = (
+        join_lookup(rows, differing, ["order_id"], "left_semi", hot_hashes=repeated) for rows in (silver, star.fact)
+    )
+    pairs = pair_by_key(orders, order_view(replace(star, fact=fact)), "order_id")
     per_field = pairs.select(F.lit("field_differs").alias("rule"), "order_id", F.inline(differing_fields(_FIELDS)))
     return stacked(
         per_field.toDF("rule", "order_id", "field", "silver_value", "warehouse_value"),
@@ -88,10 +98,9 @@ def order_findings(silver: DataFrame, star: Star, unsettled: DataFrame) -> DataF
     )
 
 
-def side_totals(silver: DataFrame, star: Star) -> DataFrame:
-    """One row: counts and sums of Silver and the order view, and the `uneven_fields` whose counts per value differ."""
-    view = with_labels(_collapsed(star, CONTROL_DIMENSIONS), DIMENSIONS)
-    sides = {"silver": (silver, F.lit(1)), "view": (view, _view_rows())}
+def side_totals(silver: DataFrame, view: DataFrame) -> DataFrame:
+    """One row: counts and sums of Silver and the `view_digests`, and the `uneven_fields` whose counts differ."""
+    sides = {"silver": (silver, F.lit(1)), "view": (view, F.col("copies"))}
     cells = [
         totals_by(rows, *CONTROL_DIMENSIONS, copies.alias("copies")).select(
             *CONTROL_DIMENSIONS,
@@ -120,17 +129,16 @@ def sound_members(star: Star) -> Members:
     return {name: rows.where(F.col(f"{name}_copies") == 1).drop(f"{name}_copies") for name, rows in collapsed.items()}
 
 
-def fact_changes(fact: DataFrame, members: Members, wanted: DataFrame) -> DataFrame:
+def fact_changes(star: Star, wanted: DataFrame) -> DataFrame:
     """One row per stored or wanted id with its `action` and the `old_value` of its fact rows.
 
-    `members` must have no repeated key. A fact row is kept only if it alone gives back its wanted order.
+    The star must have no repeated key. A fact row is kept only if it alone gives back its wanted order.
     """
     old_value = F.sum(F.when(F.col("is_left"), F.col("total_value"))).cast(MONEY).alias("old_value")
     action = first_broken(
         {KEEP: F.col("agrees"), INSERT: F.col("left_rows") == 0, DELETE: F.col("right_rows") == 0}, otherwise=UPDATE
     )
-    stored = star_digests(Star(fact, members), how="left")
-    compared = compare_keys(stored, order_digests(wanted), "order_id", old_value)
+    compared = compare_keys(star_digests(star, how="left"), order_digests(wanted), "order_id", old_value)
     return compared.select("order_id", action.alias("action"), "old_value")
 
 
@@ -153,7 +161,7 @@ def extended_members(members: Members, incoming: DataFrame, highest: dict[str, i
     New labels are numbered above the `highest` keys, so a key that is in use never changes its meaning.
     """
     needed, known = distinct_members(incoming), distinct_members(stacked(*members.values()))
-    added = dimension_tables(number_members(join_on(needed, known, needed.columns, "left_anti")))
+    added = dimension_tables(number_members(join_on(needed, known, MEMBER_KEY, "left_anti")))
     extended = {}
     for dimension in DIMENSIONS:
         old, new, offset = members[dimension.name], added[dimension.name], highest[dimension.key]
@@ -165,8 +173,22 @@ def extended_members(members: Members, incoming: DataFrame, highest: dict[str, i
     return extended
 
 
-def merged_fact(fact: DataFrame, changed: DataFrame, incoming: DataFrame, members: Members) -> DataFrame:
-    """The fact without the rows of the `changed` ids and with the `incoming` orders. Other rows keep their keys."""
+def touched_months(fact: DataFrame, changed: DataFrame, new_rows: DataFrame) -> list[int | None]:
+    """The keys of the months that lose a row of the `changed` ids or gain one of the `new_rows`."""
+    leaving = join_lookup(fact.select("order_id", MONTH_DIMENSION.key), changed, ["order_id"], "left_semi")
+    return [key for (key,) in stacked(leaving, new_rows).select(MONTH_DIMENSION.key).distinct().collect()]
+
+
+def merged_months(fact: DataFrame, changed: DataFrame, new_rows: DataFrame, months: list | None) -> DataFrame:
+    """The fact's `months` (None: all) without the rows of the `changed` ids and with the `new_rows`."""
+    if months is not None:
+        key = F.col(MONTH_DIMENSION.key)
+        fact = fact.where(key.isin(months) | (key.isNull() & F.lit(None in months)))
+    return stacked(join_lookup(fact, changed, ["order_id"], "left_anti"), new_rows)
+
+
+def incoming_fact(incoming: DataFrame, members: Members) -> DataFrame:
+    """The fact rows of the `incoming` orders under stored and added `members`."""
     # A stored dimension may know one label under several keys; an incoming order takes the lowest.
     lowest_keys = {
         dimension.name: members[dimension.name]
@@ -174,4 +196,4 @@ def merged_fact(fact: DataFrame, changed: DataFrame, incoming: DataFrame, member
         .agg(F.min(dimension.key).alias(dimension.key))
         for dimension in DIMENSIONS
     }
-    return stacked(join_lookup(fact, changed, ["order_id"], "left_anti"), build_fact(incoming, lowest_keys))
+    return build_fact(incoming, lowest_keys)

@@ -1,30 +1,102 @@
-"""Recognising that a job is started on inputs that it has seen before."""
+"""Recognising that a job is started on inputs that it has seen before, and going on from where it stopped."""
 
 import hashlib
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import cache, partial
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright import __version__
+from millwright.errors import require
 from millwright.functions.digests import files_fingerprint, fingerprint
 from millwright.functions.files import is_lock_file
+from millwright.model import APPROVED
 from millwright.operators.landing import landing_workbooks
 from millwright.operators.manifests import manifest_of
 from millwright.session import in_parallel
+from millwright.sources.storage import Versions
+from millwright.sources.workspace import StageResult, Workspace, describe_error, new_run_id
+
+# The parts of the package that decide what a job produces.
+_JOB_CODE = ("__init__.py", "model.py", "functions", "operators", "plans", "sources")
 
 
 def describe_inputs(files: DataFrame, sheets: list[DataFrame], *settings: object) -> dict:
-    """The number of landing workbooks, and one hash over them, the sheets, the settings and this release.
+    """The number of landing workbooks, and one hash over them and the `inputs_hash` of the rest.
 
     Lock files are left out: somebody opening a workbook is no reason for a new run.
     """
     workbooks = manifest_of(landing_workbooks(files).where(~is_lock_file()))
-    (count, landing_hash), *sheet_prints = in_parallel(
+    (count, landing_hash), others = in_parallel(
         files.sparkSession,
         workbooks.agg(F.count("*"), files_fingerprint()).first,
-        *(partial(fingerprint, sheet) for sheet in sheets),
+        partial(inputs_hash, sheets, *settings),
     )
-    described = [(sheet.columns, printed.sha256) for sheet, printed in zip(sheets, sheet_prints, strict=True)]
-    text = repr([__version__, settings, landing_hash, described])
-    return {"sha256": hashlib.sha256(text.encode()).hexdigest(), "arquivos_landing": count}
+    return {"sha256": _hash_of(landing_hash, others), "arquivos_landing": count}
+
+
+def inputs_hash(tables: list[DataFrame], *settings: object) -> str:
+    """One hash over some tables, the settings, and the code of the jobs."""
+    prints = in_parallel(tables[0].sparkSession, *(partial(fingerprint, table) for table in tables))
+    return _hash_of(code_hash(), settings, [table.columns for table in tables], prints)
+
+
+@cache
+def code_hash() -> str:
+    """A hash of the jobs' source files. After any change to them, earlier results are not reused."""
+
+    def sources(entry: Traversable) -> Iterator[bytes]:
+        if entry.is_dir():
+            for child in sorted(entry.iterdir(), key=lambda child: child.name):
+                yield from sources(child)
+        elif entry.name.endswith(".py"):
+            yield entry.read_bytes()
+
+    return _hash_of(*(text for name in _JOB_CODE for text in sources(resources.files("millwright") / name)))
+
+
+@dataclass
+class Progress:
+    """How far the run on one set of inputs has come. It is recorded after each stage, so a restart goes on there."""
+
+    workspace: Workspace
+    notes: Versions
+    run_id: str
+    finished: list[str]
+
+    @classmethod
+    def of(cls, workspace: Workspace, inputs_sha256: str, *, force: bool = False) -> "Progress":
+        """The latest run on these inputs, or a new one if there is none or with `force`."""
+        notes = Versions(workspace.spark, workspace.path(f"progress/{inputs_sha256}"))
+        if not force and (latest := notes.latest()):
+            return cls(workspace, notes, latest["run_id"], latest["finished"])
+        progress = cls(workspace, notes, new_run_id(), [])
+        progress._note()
+        return progress
+
+    def run(self, stages: Mapping[str, Callable[[], StageResult]]) -> None:
+        """Carry out the unfinished stages in turn. The first one that is not approved is noted and raises."""
+        for stage, carry_out in stages.items():
+            if stage in self.finished:
+                continue
+            try:
+                # A stop may have come between a stage's evidence and the note of its progress.
+                record = self.workspace.record(stage, self.run_id) or carry_out().record
+                require(record["status"] == APPROVED, f"{stage} failed; see its run {record['run_id']}")
+            except Exception as error:
+                self._note(failed=stage, error=describe_error(error))
+                raise
+            self.finished.append(stage)
+            self._note()
+
+    def _note(self, **failure: str) -> None:
+        latest = self.notes.latest()
+        number = latest["number"] + 1 if latest else 0
+        self.notes.publish(number, run_id=self.run_id, finished=self.finished, **failure)
+
+
+def _hash_of(*values: object) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()

@@ -81,7 +81,7 @@ def _run_stages(
     def check_and_publish() -> None:
         if rebuilt:
             attempt(source_stages.validate_classification, workspace, annual, classified, run_id)
-        attempt(source_stages.publish_silver, workspace, classified, run_id, checked_in=run_id, year=year)
+        attempt(source_stages.publish_silver, workspace, annual, classified, run_id, checked_in=run_id, year=year)
 
     in_parallel(spark, reconcile, check_and_publish)
     return errors

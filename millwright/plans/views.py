@@ -1,5 +1,6 @@
 """Named views for SQL users and dashboards. They live in the session and change no table."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from millwright.model import REPORT_YEAR
 from millwright.operators import kpis, labels, maintenance
 from millwright.operators.star import order_view
 from millwright.operators.tags import with_case_and_nature
-from millwright.operators.totals import Totals, measure_totals, take_census
+from millwright.operators.totals import Totals, measure_population, measure_totals
 from millwright.session import in_parallel
 from millwright.sources.warehouse import Star
 
+logger = logging.getLogger(__name__)
+
 ORDER_VIEW = "order_view"
 KPI_VIEWS = {
     "kpis_overall": kpis.overall_kpis,
@@ -32,17 +35,10 @@ def publish_view(spark: SparkSession, name: str, parent: str, define: Callable[[
 def publish_kpi_views(star: Star, expected: Totals | None) -> DataFrame:
     """Publish the star's six tables, the flat order view and three KPI views on it. Returns the order view.
 
-    Refused unless the fact adds up to the `expected` totals. Pass None to vouch for it unchecked.
+    Refused unless the fact adds up to the `expected` totals. Pass None to vouch for it unchecked, which is logged.
     """
-    spark = star.fact.sparkSession
     _require_totals(star.fact, expected, "the fact table")
-    star.fact.createOrReplaceTempView("order_fact")
-    for name, members in star.members.items():
-        members.createOrReplaceTempView(f"dim_{name}")
-    order_view(star).createOrReplaceTempView(ORDER_VIEW)
-    for name, define in KPI_VIEWS.items():
-        publish_view(spark, name, ORDER_VIEW, define)
-    return spark.table(ORDER_VIEW)
+    return _define_kpi_views(star, order_view(star))
 
 
 def publish_maintenance_views(
@@ -54,22 +50,36 @@ def publish_maintenance_views(
 ) -> DataFrame:
     """Publish the six views on a year's maintenance orders, and return those orders with case and nature.
 
-    Refused unless all orders and the maintenance orders add up to their expected totals (None: unchecked),
-    and unless tagging keeps rows, ids and value.
+    Refused unless all orders and the maintenance orders add up to their expected totals (None: unchecked, which is
+    logged), and unless tagging keeps rows, ids and value.
     """
+    _require_maintenance(orders, tags, expected, expected_maintenance, year)
+    return _define_maintenance_views(orders, tags, year)
+
+
+def publish_all_views(
+    star: Star, tags: DataFrame, expected: Totals, expected_maintenance: Totals, year: int = REPORT_YEAR
+) -> None:
+    """Publish the KPI views and then the maintenance views on a star, or none of them if any total is wrong."""
+    orders = order_view(star)
+    _require_maintenance(orders, tags, expected, expected_maintenance, year)
+    _define_maintenance_views(_define_kpi_views(star, orders), tags, year)
+
+
+def _define_kpi_views(star: Star, orders: DataFrame) -> DataFrame:
     spark = orders.sparkSession
-    base = maintenance.maintenance_orders(orders, year)
-    tagged = with_case_and_nature(base, tags)
-    before, after, _ = in_parallel(
-        spark,
-        lambda: take_census(base),
-        lambda: take_census(tagged),
-        lambda: _require_totals(orders, expected, "the table of all orders"),
-    )
-    _require_expected(before.totals, expected_maintenance, "maintenance")
-    require(before == after, "tagging changed the number or the value of the maintenance orders")
+    star.fact.createOrReplaceTempView("order_fact")
+    for name, members in star.members.items():
+        members.createOrReplaceTempView(f"dim_{name}")
+    orders.createOrReplaceTempView(ORDER_VIEW)
+    for name, define in KPI_VIEWS.items():
+        publish_view(spark, name, ORDER_VIEW, define)
+    return spark.table(ORDER_VIEW)
 
-    base.createOrReplaceTempView(MAINTENANCE_VIEW)
+
+def _define_maintenance_views(orders: DataFrame, tags: DataFrame, year: int) -> DataFrame:
+    spark = orders.sparkSession
+    maintenance.maintenance_orders(orders, year).createOrReplaceTempView(MAINTENANCE_VIEW)
     for name, parent, define in (
         ("maintenance_by_label", MAINTENANCE_VIEW, labels.label_stats),
         ("maintenance_by_month_sector", MAINTENANCE_VIEW, maintenance.month_sector_totals),
@@ -81,10 +91,25 @@ def publish_maintenance_views(
     return spark.table(NATURE_VIEW)
 
 
+def _require_maintenance(
+    orders: DataFrame, tags: DataFrame, expected: Totals | None, expected_maintenance: Totals | None, year: int
+) -> None:
+    base = maintenance.maintenance_orders(orders, year)
+    before, after, _ = in_parallel(
+        orders.sparkSession,
+        lambda: measure_population(base),
+        lambda: measure_population(with_case_and_nature(base, tags)),
+        lambda: _require_totals(orders, expected, "the table of all orders"),
+    )
+    _require_expected(before[0], expected_maintenance, "maintenance")
+    require(before == after, "tagging changed the number or the value of the maintenance orders")
+
+
 def _require_totals(orders: DataFrame, expected: Totals | None, what: str) -> None:
-    if expected is not None:
-        _require_expected(measure_totals(orders), expected, what)
+    _require_expected(expected and measure_totals(orders), expected, what)
 
 
-def _require_expected(actual: Totals, expected: Totals | None, what: str) -> None:
+def _require_expected(actual: Totals | None, expected: Totals | None, what: str) -> None:
+    if expected is None:
+        logger.warning("%s is published without a check of its totals, as none were given", what)
     require(expected in (None, actual), f"{what} has {actual}, not {expected}")

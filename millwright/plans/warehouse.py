@@ -1,8 +1,9 @@
 """Loading, refreshing and reconciling the star schema.
 
-A load or refresh writes a complete new version, verifies it as read back, and only then publishes it.
+A load or refresh writes a new version, verifies it as read back, and only then publishes it.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright import model
 from millwright.errors import require
-from millwright.functions.digests import fingerprint, rows_fingerprint
+from millwright.functions.digests import rows_fingerprint
 from millwright.functions.money import portion_totals, sum_or_zero
 from millwright.functions.rules import count_each
 from millwright.operators import star_sync
@@ -20,13 +21,16 @@ from millwright.operators.silver import broken_constraints, is_loadable
 from millwright.operators.star import (
     DIGEST_COLUMNS,
     build_fact,
-    build_members,
-    foreign_key_report,
+    dimension_tables,
+    distinct_members,
+    hot_members,
+    needs_shuffle,
+    number_members,
     star_digests,
+    surveyed,
     with_digest,
-    with_labels,
 )
-from millwright.operators.totals import take_census
+from millwright.plans.census import take_census
 from millwright.plans.source_stages import rule_counts
 from millwright.session import in_parallel
 from millwright.sources.scratch import materialize, write_scratch
@@ -49,51 +53,63 @@ def load_warehouse(
         loadable = is_loadable()
         orders = silver.where(loadable)
 
-        def write_star() -> None:
-            draft.write_fact(build_fact(orders, draft.write_members(build_members(orders))))
+        def write_star() -> tuple[Version, list[int]]:
+            numbered = number_members(distinct_members(orders))
+            members = draft.write_members(dimension_tables(numbered))
+            hot_hashes = hot_members(numbered) if needs_shuffle(members) else []
+            return draft.write_fact(build_fact(orders, members, hot_hashes)), hot_hashes
 
         quarantine = partial(_quarantine, stage, silver, loadable)
-        _, (set_aside, expected) = in_parallel(workspace.spark, write_star, quarantine)
-        loaded = draft.star()
-        figures = _verify(loaded, expected)
-        warehouse.publish(draft)
-    return stage.finish(loaded.fact, True, **figures, quarentena=set_aside, versao=draft.number)
+        (written, hot_hashes), (set_aside, expected) = in_parallel(workspace.spark, write_star, quarantine)
+        loaded = replace(written.star(), hot_hashes=hot_hashes)
+        figures = _verify(stage, loaded, expected)
+        warehouse.publish(written)
+    return stage.finish(loaded.fact, True, **figures, quarentena=set_aside, versao=written.number)
 
 
 def import_star(warehouse: Warehouse, star: Star) -> None:
     """Copy a star schema that is kept elsewhere into an empty warehouse, as it is, faults included."""
     draft = _first_draft(warehouse)
-    in_parallel(warehouse.spark, lambda: draft.write_fact(star.fact), lambda: draft.write_members(star.members))
-    warehouse.publish(draft)
+    writes = partial(draft.write_fact, star.fact), partial(draft.write_members, star.members)
+    warehouse.publish(in_parallel(warehouse.spark, *writes)[0])
 
 
 def refresh_warehouse(
-    workspace: Workspace, warehouse: Warehouse, silver: DataFrame, run_id: str | None = None
+    workspace: Workspace,
+    warehouse: Warehouse,
+    silver: DataFrame,
+    run_id: str | None = None,
+    *,
+    copy_of: Star | None = None,
 ) -> StageResult:
     """Merge the loadable orders of Silver into the warehouse, keeping every key that is not repeated.
 
+    Only the months in which something changes are written again. With `copy_of`, an empty warehouse becomes the
+    merged copy of a star that is kept elsewhere, which is only read.
+
     Returns one row per stored or wanted order with its `action`, and its value before and as read back after.
     """
     stage = workspace.begin(model.REFRESH, run_id)
     with workspace.recording_failure(model.REFRESH, source_run=stage.run_id):
         require_columns(silver, model.SILVER_TYPES, "Silver")
-        current = warehouse.ensure()
-        draft, loadable = warehouse.successor(current), is_loadable()
-        changes, (set_aside, expected) = in_parallel(
+        current, loadable = warehouse.ensure(), is_loadable()
+        draft = _first_draft(warehouse) if copy_of else warehouse.successor(current)
+        stored, _ = surveyed(copy_of or current.star())
+        (written, changes), (set_aside, expected) = in_parallel(
             workspace.spark,
-            lambda: _merge(current.star(), silver.where(loadable), draft),
+            lambda: _merge(stored, silver.where(loadable), draft, all_months=copy_of is not None),
             lambda: _quarantine(stage, silver, loadable),
         )
-        merged = draft.star()
+        merged = written.star()
         new_values = merged.fact.select("order_id", F.col("total_value").alias("new_value"))
         actions = count_each(F.col("action"), star_sync.ACTIONS)
         figures, report = in_parallel(
             workspace.spark,
-            lambda: _verify(merged, expected),
+            lambda: _verify(stage, surveyed(merged)[0], expected),
             lambda: stage.save("actions", changes.join(new_values, "order_id", "left"), acoes=actions),
         )
-        warehouse.publish(draft)
-    return stage.finish(report.rows, True, **figures, **report.figures, quarentena=set_aside, versao=draft.number)
+        warehouse.publish(written)
+    return stage.finish(report.rows, True, **figures, **report.figures, quarentena=set_aside, versao=written.number)
 
 
 def reconcile_warehouse(
@@ -101,16 +117,18 @@ def reconcile_warehouse(
 ) -> StageResult:
     """SQL01: compare a stored star with Silver by key, by field and in total. Approved without findings.
 
-    `source_run` names the Silver run, so that its final audit can find this check.
+    `source_run` names the Silver run, so that its final audit can find this check. The fact is read three times: its
+    keys, its digests, and the rows whose digests differ.
     """
     stage = workspace.begin(model.WAREHOUSE_CHECK, run_id)
     with workspace.recording_failure(model.WAREHOUSE_CHECK, source_run=source_run) as figures:
         copies = sum_or_zero(F.greatest(F.col("right_rows") - 1, F.lit(0)))
-        unsettled, totals, fact_rows = in_parallel(
+        star, fact_rows = surveyed(star)
+        view = materialize(star_sync.view_digests(star))
+        unsettled, totals = in_parallel(
             workspace.spark,
-            lambda: write_scratch(star_sync.unsettled_ids(silver, star), copies=copies),
-            lambda: star_sync.side_totals(silver, star).first(),
-            star.fact.count,
+            lambda: write_scratch(star_sync.unsettled_ids(silver, view), copies=copies),
+            lambda: star_sync.side_totals(silver, view).first(),
         )
         view_ids = totals.view_rows - unsettled.figures["copies"]
         figures.update(
@@ -151,40 +169,40 @@ def _quarantine(stage: Stage, silver: DataFrame, loadable: Column) -> tuple[int,
     return saved.count, others.get
 
 
-def _merge(stored: Star, wanted: DataFrame, draft: Version) -> DataFrame:
-    """Write `stored` with the changes that make it hold `wanted` as `draft`, and return those changes."""
+def _merge(stored: Star, wanted: DataFrame, draft: Version, all_months: bool) -> tuple[Version, DataFrame]:
+    """Write `stored` with the changes that make it hold `wanted` as `draft`. Returns that version and the changes."""
     sound = star_sync.sound_members(stored)
     changes, highest = in_parallel(
         wanted.sparkSession,
-        lambda: materialize(star_sync.fact_changes(stored.fact, sound, wanted)),
+        lambda: materialize(star_sync.fact_changes(replace(stored, members=sound), wanted)),
         lambda: star_sync.highest_keys(stored),
     )
     changed = sized(star_sync.changed_ids(changes))
     incoming = materialize(wanted.join(changed, "order_id", "left_semi"))
     members = draft.write_members(star_sync.extended_members(sound, incoming, highest))
-    draft.write_fact(star_sync.merged_fact(stored.fact, changed, incoming, members))
-    return changes
+    new_rows = materialize(star_sync.incoming_fact(incoming, members))
+    months = None if all_months else star_sync.touched_months(stored.fact, changed, new_rows)
+    return draft.write_fact(star_sync.merged_months(stored.fact, changed, new_rows, months), months), changes
 
 
-def _verify(star: Star, expected: dict) -> dict:
+def _verify(stage: Stage, star: Star, expected: dict) -> dict:
     """Refuse a star unless its keys are sound and it gives back the expected orders. Returns evidence fields."""
-    counted_by = [dimension for dimension in model.DIMENSIONS if dimension.name in ("month", "sector")]
-    keys, stored, census = in_parallel(
+    keys = stacked(*(star.members[dimension.name].select(dimension.key) for dimension in model.DIMENSIONS))
+    census, (fact_rows, distinct_ids), has_unique_keys = in_parallel(
         star.fact.sparkSession,
-        lambda: foreign_key_report(star).collect(),
-        lambda: fingerprint(star_digests(star)),
-        lambda: take_census(with_labels(star, counted_by)),
+        lambda: take_census(stage, star_digests(star, "sector", "month_name"), DIGEST_COLUMNS),
+        star.fact.agg(F.count("*"), F.count_distinct("order_id")).first,
+        keys.groupBy(*keys.columns).count().where(F.col("count") > 1).isEmpty,
     )
-    broken = [row.dim_name for row in keys if not row.passed]
-    require(not broken, f"the dimensions {broken} would lose or multiply fact rows")
+    # Unique keys multiply no row, so equally many rows after the joins mean that none was lost either.
+    require(has_unique_keys and census.totals.order_count == fact_rows, "a dimension would lose or multiply fact rows")
     # Equal rows also mean equal counts per month and sector.
     wanted = (expected["loadable_count"], expected["loadable_value"], expected["sha256"])
-    require((*census.totals, stored.sha256) == wanted, "the written star does not give back the orders")
-    require(census.distinct_ids == census.totals.order_count, "the order ids are not unique")
+    require((*census.totals, census.sha256) == wanted, "the written star does not give back the orders")
+    require(distinct_ids == fact_rows, "the order ids are not unique")
     return {
-        "linhas_fato": census.totals.order_count,
-        "os_distintas_sql": census.distinct_ids,
+        "linhas_fato": fact_rows,
+        "os_distintas_sql": distinct_ids,
         "soma_sql_brl": census.totals.total_value,
-        "cardinalidade_setor": census.by_sector,
-        "linhas_por_mes": census.by_month,
+        **census.counts,
     }

@@ -7,7 +7,8 @@ from millwright.operators import classification, comparison, silver, totals
 from millwright.plans import quality, source_stages
 from millwright.queries import sql
 from millwright.sources.scratch import materialize
-from millwright.sources.tables import read_orders, read_table, read_table_as_stored
+from millwright.sources import storage
+from millwright.sources.tables import read_orders, read_table, read_table_as_stored, table_path
 from millwright.sources.workspace import Workspace
 
 _SHEET_PAIR = ("annual_sheet", "classified_sheet")
@@ -78,8 +79,10 @@ GROUP BY ALL HAVING annual_rows <> classified_rows
 
 def publish_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage AB04: every classified row, exactly typed or with its first error; the passing ones are published."""
+    has_annual = storage.exists(spark, table_path(data_dir, "annual_sheet"))
+    annual = read_table_as_stored(spark, data_dir, "annual_sheet") if has_annual else None
     classified = read_table_as_stored(spark, data_dir, "classified_sheet")
-    return source_stages.publish_silver(Workspace.at(spark, output), classified).rows
+    return source_stages.publish_silver(Workspace.at(spark, output), annual, classified).rows
 
 
 PUBLISH_SILVER_SQL = f"""

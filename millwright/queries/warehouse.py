@@ -12,7 +12,7 @@ from millwright.sources.tables import read_orders, read_table_as_stored
 from millwright.sources.warehouse import Warehouse, read_star
 from millwright.sources.workspace import Workspace
 
-_LOADABLE = f"(SELECT * FROM work_orders ANTI JOIN ({CHECK_ROW_CONSTRAINTS_SQL}) USING (order_id))"
+LOADABLE_ORDERS = f"(SELECT * FROM work_orders ANTI JOIN ({CHECK_ROW_CONSTRAINTS_SQL}) USING (order_id))"
 
 
 def _targets(spark: SparkSession, output: str | None) -> tuple[Workspace, Warehouse]:
@@ -50,7 +50,7 @@ SELECT order_id, order_year::INT * 100 + order_month AS month_key,
     dense_rank() OVER (ORDER BY sector) AS sector_key, dense_rank() OVER (ORDER BY order_type) AS type_key,
     dense_rank() OVER (ORDER BY provider) AS provider_key, dense_rank() OVER (ORDER BY asset_label) AS asset_key,
     site, control_number, defect_text, service_text, parts_text, quantity, unit_price, total_value
-FROM {_LOADABLE}
+FROM {LOADABLE_ORDERS}
 """
 
 
@@ -137,13 +137,12 @@ UNION ALL BY NAME SELECT DISTINCT 'count_differs' AS rule, field FROM members GR
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the current orders into a copy of the stale star, and tell what was done with each order."""
-    workspace, target = _targets(spark, output)
-    warehouse.import_star(target, read_star(spark, data_dir))
-    return warehouse.refresh_warehouse(workspace, target, read_orders(spark, data_dir)).rows
+    silver, stale = read_orders(spark, data_dir), read_star(spark, data_dir)
+    return warehouse.refresh_warehouse(*_targets(spark, output), silver, copy_of=stale).rows
 
 
 REFRESH_WAREHOUSE_SQL = f"""
-WITH wanted AS {_LOADABLE},
+WITH wanted AS {LOADABLE_ORDERS},
 flat AS (SELECT * FROM ({PUBLISH_KPI_VIEWS_SQL}) QUALIFY count(*) OVER (PARTITION BY order_id) = 1),
 stored AS (SELECT order_id, count(*) AS copies, sum(total_value) AS old_value FROM warehouse_fact GROUP BY 1),
 unchanged AS (FROM wanted INTERSECT FROM flat)

@@ -4,6 +4,7 @@ Spark's `binaryFile` source leaves out empty files and names that start with `_`
 to report exactly such files, so this module goes through Arrow's file systems instead.
 """
 
+import hashlib
 import uuid
 from collections import deque
 from collections.abc import Iterator
@@ -33,15 +34,16 @@ _BYTES_PER_BATCH = 16 << 20
 _OPEN_COST_BYTES = 64 << 10
 
 
-def read_folder_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """Every file below `root`/`folder`, with its path relative to `root`. Unreadable bytes are null.
+def read_folder_tree(spark: SparkSession, root: str, *folders: str) -> DataFrame:
+    """Every file below some `folders` of `root`, with its path relative to `root`. Unreadable bytes are null.
 
     The tree is listed in steps. In each, a task goes a short way down from each of its folders, and the folders
     that it did not reach are dealt out to the whole cluster for the next.
     """
-    require(storage.exists(spark, f"{root}/{folder}"), f"there is no folder {root}/{folder}")
+    for folder in folders:
+        require(storage.exists(spark, f"{root}/{folder}"), f"there is no folder {root}/{folder}")
     cores = spark.sparkContext.defaultParallelism
-    pending = spark.range(1).select(F.lit(folder).alias("file_path"))
+    pending = spark.range(1).select(F.explode(F.lit(list(folders))).alias("file_path"))
     list_folders = partial(_list, storage.full_uri(spark, root))
     found, work = [], 0
     while True:
@@ -65,6 +67,12 @@ def read_files(root: str, paths: DataFrame) -> DataFrame:
     return paths.select("file_path").mapInArrow(read, FILE_SCHEMA)
 
 
+def hash_files(root: str, paths: DataFrame) -> DataFrame:
+    """The `sha256` of each `file_path` below `root`. Files are read in blocks, so they may be of any size."""
+    digest = partial(_hash, storage.full_uri(paths.sparkSession, root))
+    return paths.select("file_path").mapInArrow(digest, "file_path string, sha256 string")
+
+
 def add_files(root: str, files: DataFrame) -> DataFrame:
     """Write `files` below `root`, leaving existing paths alone, and return all paths that were tried.
 
@@ -133,6 +141,17 @@ def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(files, _ARROW_FILE)
 
 
+def _hash(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tree = open_tree(uri)
+
+    def sha256(path: str) -> str:
+        with tree.open_input_file(path) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    for batch in batches:
+        yield batch.append_column("sha256", pa.array(map(sha256, batch["file_path"].to_pylist()), pa.string()))
+
+
 def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tree = open_tree(uri)
     for batch in batches:

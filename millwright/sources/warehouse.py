@@ -1,13 +1,18 @@
-"""The warehouse: the six tables of the star schema as Parquet folders that are published together."""
+"""The warehouse: the six tables of the star schema as Parquet folders that are published together.
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial
+The fact is partitioned by month. A version names the folder of each month, so it shares those that did not change
+with the version before it.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from millwright.errors import require
-from millwright.model import DIMENSIONS, FACT_COLUMNS, SILVER_TYPES, ddl
+from millwright.model import DIMENSIONS, FACT_COLUMNS, MONTH_DIMENSION, SILVER_TYPES, ddl
 from millwright.session import in_parallel
 from millwright.sources import storage
 from millwright.sources.tables import read_table
@@ -23,10 +28,14 @@ Members = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Star:
-    """The six tables of a star schema. Nothing enforces their keys."""
+    """The six tables of a star schema. Nothing enforces their keys.
+
+    `hot_hashes` are the `hot_key_hashes` of the fact's key columns, where they are known.
+    """
 
     fact: DataFrame
     members: Members
+    hot_hashes: Sequence[int] | None = None
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
@@ -48,10 +57,18 @@ class Version:
     warehouse: "Warehouse"
     number: int
     location: str
+    # For the folder name of each month of the fact, the location of the version that wrote it.
+    months: Mapping[str, str] = field(default_factory=dict)
 
     def star(self) -> Star:
         """All six tables as they are stored."""
-        return Star(self._read("fact"), self._members())
+        folders = defaultdict(list)
+        for month, location in self.months.items():
+            table = f"{self.warehouse.root}/{location}/fact"
+            folders[table].append(f"{table}/{month}")
+        parts = [self._reader("fact").option("basePath", table).parquet(*months) for table, months in folders.items()]
+        fact = reduce(DataFrame.unionByName, parts or [self._reader("fact").parquet()])
+        return Star(fact.select(*FACT_COLUMNS), self._members())
 
     def write_members(self, members: Members) -> Members:
         """Write the five dimension tables and return them as stored."""
@@ -59,23 +76,28 @@ class Version:
         in_parallel(self.warehouse.spark, *writes)
         return self._members()
 
-    def write_fact(self, fact: DataFrame) -> None:
-        """Write the fact table."""
-        self._write("fact", fact)
+    def write_fact(self, rows: DataFrame, replaced_months: Collection[int | None] | None = None) -> "Version":
+        """Write `rows` in place of the fact's `replaced_months` (default: all), and return the version with them."""
+        self._write("fact", rows, partitionBy=MONTH_DIMENSION.key)
+        written = [name for name in storage.names_in(self.warehouse.spark, self.path("fact")) if "=" in name]
+        replaced = self.months if replaced_months is None else set(map(_month_folder, replaced_months))
+        kept = {month: location for month, location in self.months.items() if month not in replaced}
+        return replace(self, months=kept | dict.fromkeys(written, self.location))
 
     def path(self, table: str) -> str:
         """The folder of one table."""
         return f"{self.warehouse.root}/{self.location}/{table}"
 
     def _members(self) -> Members:
-        return {dimension.name: self._read(f"dim_{dimension.name}") for dimension in DIMENSIONS}
+        tables = {dimension.name: f"dim_{dimension.name}" for dimension in DIMENSIONS}
+        return {name: self._reader(table).parquet(self.path(table)) for name, table in tables.items()}
 
-    def _write(self, table: str, rows: DataFrame) -> None:
+    def _write(self, table: str, rows: DataFrame, **options: str) -> None:
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in _types(table).items()]
-        rows.selectExpr(*typed).write.parquet(self.path(table))
+        rows.selectExpr(*typed).write.parquet(self.path(table), **options)
 
-    def _read(self, table: str) -> DataFrame:
-        return self.warehouse.spark.read.schema(ddl(_types(table))).parquet(self.path(table))
+    def _reader(self, table: str) -> DataFrameReader:
+        return self.warehouse.spark.read.schema(ddl(_types(table)))
 
 
 @dataclass(frozen=True)
@@ -94,7 +116,7 @@ class Warehouse:
         """The latest published version."""
         pointer = self._versions().latest()
         require(pointer, f"there is no warehouse at {self.root}")
-        return Version(self, pointer["number"], pointer["location"])
+        return Version(self, pointer["number"], pointer["location"], pointer["months"])
 
     def ensure(self) -> Version:
         """The latest version, after creating six empty tables if there is none."""
@@ -106,16 +128,20 @@ class Warehouse:
         return self.current()
 
     def successor(self, version: Version) -> Version:
-        """An unwritten version to follow `version`."""
-        return Version(self, version.number + 1, self._versions().new_location())
+        """An unwritten version to follow `version`, so far with the same fact."""
+        return Version(self, version.number + 1, self._versions().new_location(), version.months)
 
     def publish(self, version: Version) -> None:
         """Make `version` the current one. Refused if another writer has published in the meantime."""
-        self._versions().publish(version.number, location=version.location)
+        self._versions().publish(version.number, location=version.location, months=version.months)
 
     def _versions(self) -> storage.Versions:
         return storage.Versions(self.spark, self.root)
 
 
+def _month_folder(key: int | None) -> str:
+    return f"{MONTH_DIMENSION.key}={'__HIVE_DEFAULT_PARTITION__' if key is None else key}"
+
+
 def _types(table: str) -> dict[str, str]:
     return {name: SILVER_TYPES.get(name, "bigint") for name in _TABLE_COLUMNS[table]}

@@ -2,6 +2,7 @@
 
 import re
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 from statistics import median
 from types import SimpleNamespace
@@ -15,12 +16,14 @@ from millwright.functions.digests import fingerprint
 from millwright.operators import quantiles
 from millwright.operators.joins import join_lookup, join_on
 from millwright.operators.ranking import with_rank
+from millwright.operators.spelling import similar_labels
 from millwright.operators.star import order_view
 from millwright.plans.lake import mirror_lake
 from millwright.plans.source_stages import store_silver
 from millwright.queries import catalog
+from millwright.session import in_parallel
 from millwright.sources.replicas import FolderReplica
-from millwright.sources.scratch import materialize, shared_folder, write_scratch
+from millwright.sources.scratch import materialize, scratch_scope, shared_folder, write_scratch
 from millwright.sources.warehouse import read_star
 from tests.support.compare import assert_rows, plan_of
 from tests.support.tables import file, order, tree_state
@@ -63,6 +66,17 @@ def test_a_salted_join_still_reads_only_the_columns_that_it_needs(large_scale_sp
     assert "_salt" in plan_of(values) and "service_text" not in plan_of(values)
 
 
+def test_a_filter_passes_salted_joins_and_reaches_the_scan(large_scale_spark, awkward_dir):
+    one_order = order_view(read_star(large_scale_spark, awkward_dir)).where("order_id = 'wanted'")
+    assert "_salt" in plan_of(one_order) and "EqualTo(order_id,wanted)" in plan_of(one_order)
+
+
+def test_the_pairs_of_many_spellings_of_one_label_are_made_by_many_tasks(shuffling_spark):
+    letters = [F.when(F.getbit("id", F.lit(bit)) == 1, "A").otherwise("a") for bit in range(11)]
+    pairs = similar_labels(shuffling_spark.range(1500).select(F.concat(*letters).alias("asset_label")))
+    assert pairs.count() == 1500 * 1499 // 2 and largest_share(pairs) < 0.2
+
+
 def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(join_lookup(spark.range(10**9), spark.range(9), ["id"]))
 
@@ -143,6 +157,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def stored_file():
+        return Path(materialize(spark.range(1).coalesce(1)).inputFiles()[0].removeprefix("file://"))
+
+    earlier = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *in_parallel(spark, stored_file)]
+        assert all(map(Path.exists, inside))
+    assert earlier.exists() and stored_file().exists() and not any(map(Path.exists, inside))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -77,17 +77,20 @@ def test_classifying_may_add_the_sector_and_nothing_else(workspace, tables):
     assert not noted.approved and rules(noted.record["divergencias"]) == {"bad_header": 1}
 
 
-def test_silver_is_approved_only_after_an_approved_check_of_the_same_sheet(workspace, tables):
+def test_silver_is_approved_only_after_an_approved_check_of_the_same_two_sheets(workspace, tables):
     annual, classified = (tables(name, sheet_rows()) for name in ("annual_sheet", "classified_sheet"))
     check = source_stages.validate_classification(workspace, annual, classified)
-    published = source_stages.publish_silver(workspace, classified)
+    published = source_stages.publish_silver(workspace, annual, classified)
     assert published.approved and published.record["aprovacao_run"] == check.run_id
     assert published.record["custo_total_brl"] == "330.50"
     assert published.record["linhas_por_mes"] == {"JANEIRO": 2, "JULHO": 1}
     assert_rows(read_snapshot(workspace, SILVER_LAYER, published.run_id).rows, published.rows.drop("row_no", "error"))
 
+    outdated = source_stages.publish_silver(workspace, tables("annual_sheet", sheet_rows()[1:]), classified)
+    assert not outdated.approved and rules(outdated.record["erros"]) == {"unchecked": 1}
+
     edited = tables("classified_sheet", [*sheet_rows(), sheet_row(4, "1.005")])
-    unchecked = source_stages.publish_silver(workspace, edited)
+    unchecked = source_stages.publish_silver(workspace, annual, edited)
     assert rules(unchecked.record["erros"]) == {"bad_number": 1, "unchecked": 1}
     assert_rows(workspace.table(unchecked.record, "quarantine"), [(5, "bad_number", code(4))])
     with pytest.raises(Refused, match="no approved"):
