@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright import queries
 from millwright.errors import Refused, require
-from millwright.model import LANDING_FOLDER, REPORT_YEAR, SILVER_LAYER
+from millwright.model import FINAL_AUDIT, LANDING_FOLDER, MIRROR, QUALITY_FOLDER, REPORT_YEAR, SILVER_LAYER
 from millwright.operators.forms import as_annual_sheet
 from millwright.operators.maintenance import maintenance_orders
 from millwright.operators.sheets import sheet_to_classify, workbook_as_sheet
 from millwright.operators.silver import is_loadable
 from millwright.operators.totals import measure_totals
-from millwright.plans import gold, gold_run, lake, silver_run, source_stages, views, warehouse
+from millwright.plans import gold, gold_run, kpi_run, lake, silver_run, source_stages, views, warehouse
 from millwright.session import build_session
 from millwright.sources import storage
 from millwright.sources.folders import read_folder_tree
 from millwright.sources.replicas import FolderReplica
+from millwright.sources.scratch import scratch_scope
 from millwright.sources.snapshots import read_snapshot
 from millwright.sources.tables import read_lake, read_table, read_table_as_stored, table_path
 from millwright.sources.warehouse import Warehouse
@@ -126,17 +127,30 @@ def reconcile_warehouse(workspace: Workspace, run: str) -> StageResult:
     return warehouse.reconcile_warehouse(workspace, star, _silver(workspace, run), source_run=run)
 
 
+def silver_to_kpis(
+    workspace: Workspace,
+    data: str,
+    year: int = REPORT_YEAR,
+    force: bool = False,
+    save: str | None = None,
+    file_format: str = "parquet",
+) -> None:
+    """Go from typed orders through a reconciled star schema to the KPIs, or continue a run that was stopped."""
+    orders, tags = (read_table(workspace.spark, data, name) for name in ("work_orders", "order_tags"))
+    _deliver(kpi_run.run_silver_to_kpis(workspace, orders, tags, force=force, year=year), save, file_format)
+
+
 def mirror(workspace: Workspace, replica: str, data: str | None = None) -> StageResult:
-    """Copy the workspace's snapshots, or else the lake in --data, to a replica and verify every file there."""
-    spark = workspace.spark
-    files = read_lake(spark, data) if data else read_folder_tree(spark, workspace.root, "datalake")
-    return lake.mirror_lake(workspace, files, FolderReplica(replica), workspace.evidence())
+    """Copy the workspace's snapshots and findings, or else the lake in --data, to a replica and verify them there."""
+    return lake.mirror_lake(workspace, _lake(workspace, data), FolderReplica(replica), workspace.evidence())
 
 
-def audit(workspace: Workspace, replica: str) -> StageResult:
-    """Audit every run of the workspace against the stored snapshots and their replica."""
+def audit(workspace: Workspace, replica: str, data: str | None = None) -> StageResult:
+    """Audit every run against its snapshots and their replica, and then the lake against its last approved mirror."""
     stores = (read_folder_tree(workspace.spark, root, "datalake") for root in (workspace.root, replica))
-    return lake.final_audit(workspace, workspace.evidence(), *stores)
+    runs = lake.final_audit(workspace, workspace.evidence(), *stores, unsummarised=True)
+    mirrored = lake.audit_last_mirror(workspace, _lake(workspace, data), workspace.evidence())
+    return mirrored if runs.approved and not mirrored.approved else runs
 
 
 COMMANDS = (
@@ -149,6 +163,7 @@ COMMANDS = (
     load_warehouse,
     refresh_warehouse,
     reconcile_warehouse,
+    silver_to_kpis,
     mirror,
     audit,
 )
@@ -166,6 +181,14 @@ def _sheet(spark: SparkSession, data: str, name: str, needed: Sequence[str] = ()
     return sheet
 
 
+def _lake(workspace: Workspace, data: str | None) -> DataFrame:
+    """The lake in `data`, or else the workspace's, without what mirroring and auditing themselves keep adding."""
+    if data:
+        return read_lake(workspace.spark, data)
+    stages = set(storage.names_in(workspace.spark, workspace.path(QUALITY_FOLDER))) - {MIRROR, FINAL_AUDIT}
+    return read_folder_tree(workspace.spark, workspace.root, "datalake", *(f"{QUALITY_FOLDER}/{s}" for s in stages))
+
+
 def _silver(workspace: Workspace, run: str) -> DataFrame:
     return read_snapshot(workspace, SILVER_LAYER, run).rows
 
@@ -208,7 +231,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options["workspace"]:
         options["workspace"] = Workspace.at(spark, options["workspace"])
     try:
-        result = command(**options)
+        with scratch_scope(spark):
+            result = command(**options)
     except Refused as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 2

@@ -51,6 +51,7 @@ VERDICT = "VERDICT"
 MANIFEST = "MANIFEST"
 QUARANTINE = "QUARANTINE"
 ARCHIVE_READ = "ARCHIVE"
+ORDER_HISTORY = "HISTORY"
 LABEL_REPORT = "LABELS"
 
 APPROVED = "APROVADO"
@@ -62,6 +63,9 @@ UNFINISHED = "INCOMPLETO_SEM_DOCUMENTACAO"
 # Locations within a lake, relative to its root.
 LANDING_FOLDER = "datalake/00_landing"
 QUALITY_FOLDER = "quality"
+# A run's yearly table and its classified copy as workbooks, with the run id left open.
+ANNUAL_WORKBOOK = "quality/AB01/%s/A-OS_2022_gerado.xlsx"
+CLASSIFIED_WORKBOOK = "quality/AB02/manual-%s/classificacao_setor_os_2022.xlsx"
 
 MONEY = "decimal(18,2)"
 QUANTITY = "decimal(18,3)"

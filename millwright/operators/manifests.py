@@ -10,7 +10,7 @@ from millwright.functions.files import content_hash, file_name, is_lock_file, st
 from millwright.functions.money import sum_or_zero
 from millwright.functions.rules import first_broken
 from millwright.functions.text import case_folded
-from millwright.operators.frames import stacked, with_empty_groups
+from millwright.operators.frames import lake_key, stacked, with_empty_groups
 from millwright.operators.joins import fits_broadcast, sized
 from millwright.operators.ranking import with_rank
 
@@ -37,7 +37,7 @@ def mirrored_files(files: DataFrame) -> DataFrame:
 def manifest_of(files: DataFrame) -> DataFrame:
     """Each file's `size_bytes` and `sha256`; both are null for an unreadable file."""
     size = F.length("file_bytes").cast("bigint").alias("size_bytes")
-    return files.select("file_path", size, content_hash().alias("sha256"))
+    return files.select(*lake_key(files), "file_path", size, content_hash().alias("sha256"))
 
 
 def numbered_manifest(manifest: DataFrame) -> DataFrame:
@@ -47,14 +47,18 @@ def numbered_manifest(manifest: DataFrame) -> DataFrame:
 
 
 def with_table_folders(manifest: DataFrame) -> DataFrame:
-    """Add an entry for every `*.parquet` folder of part files, with the hash that its evidence records."""
+    """Add an entry for every `*.parquet` folder of part files, with the hash that its evidence records.
+
+    Where a file has the path of such a folder, the file counts and the folder does not.
+    """
     folder = F.regexp_extract("file_path", r"^(.*\.parquet)/[^_./][^/]*\z", 1)
     tables = (
         manifest.where(folder != "")
         .groupBy(folder.alias("folder"))
         .agg(F.sum("size_bytes").alias("size_bytes"), files_fingerprint(file_name()).alias("sha256"))
     )
-    return stacked(manifest, tables.withColumnRenamed("folder", "file_path"))
+    files = manifest.where(F.col("file_path").endswith(".parquet"))
+    return stacked(manifest, tables.withColumnRenamed("folder", "file_path").join(files, "file_path", "left_anti"))
 
 
 def folder_fingerprints(stores: Mapping[str, DataFrame], depth: int = 3) -> DataFrame:

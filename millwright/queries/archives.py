@@ -1,4 +1,6 @@
-"""The Silver and Gold files of past runs."""
+"""The files that past runs left in the lake, and in the archived lakes of other projects."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,18 +10,27 @@ from millwright.operators.manifests import manifest_of
 from millwright.plans import lake
 from millwright.queries import sql
 from millwright.session import in_parallel
+from millwright.sources import storage
 from millwright.sources.scratch import materialize
-from millwright.sources.tables import read_lake, read_table
+from millwright.sources.tables import read_lake, read_table, table_path
 from millwright.sources.workspace import Workspace
 
+_APPROVED_RECORDS = f"""(
+    SELECT * FROM {sql.RECORDS.replace("run_evidence", "archive_evidence")} WHERE (body ->> 'status') = 'APROVADO'
+)"""
+
 
 def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_evidence")
 
 
-def _opened(spark: SparkSession, data_dir: str, layer: Layer) -> DataFrame:
-    files = read_lake(spark, data_dir, layer.folder)
-    return materialize(archives.open_snapshots(files, _evidence(spark, data_dir), layer))
+def _opened(spark: SparkSession, data_dir: str, layer: Layer, columns: Sequence[str]) -> DataFrame:
+    opened = archives.open_snapshots(read_lake(spark, data_dir, layer.folder), _evidence(spark, data_dir), layer)
+    return materialize(archives.only_columns(opened, columns))
+
+
+def _archived(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("archive_files", "archive_evidence")]
 
 
 def check_snapshot_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +62,100 @@ def read_approved_snapshots(spark: SparkSession, data_dir: str, output: str | No
 
 def check_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every approved Silver run recounted from its file, against the totals in its evidence."""
-    return archives.recount_snapshots(_opened(spark, data_dir, SILVER_LAYER), _evidence(spark, data_dir))
+    opened = _opened(spark, data_dir, SILVER_LAYER, archives.RECOUNTED_COLUMNS)
+    return archives.recount_snapshots(opened, _evidence(spark, data_dir))
 
 
 def recompute_gold_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run with approved Silver and Gold files, whether the one still aggregates to the other."""
     layers = in_parallel(
-        spark, lambda: _opened(spark, data_dir, SILVER_LAYER), lambda: _opened(spark, data_dir, GOLD_LAYER)
+        spark,
+        lambda: _opened(spark, data_dir, SILVER_LAYER, archives.AGGREGATED_COLUMNS),
+        lambda: _opened(spark, data_dir, GOLD_LAYER, list(GOLD_LAYER.types)),
     )
     return archives.recompute_gold(*layers)
+
+
+def check_silver_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each archived classified workbook may become Silver: an approval must cover it and its yearly table."""
+    files, evidence = _archived(spark, data_dir)
+    return archives.silver_gate(manifest_of(files), evidence)
+
+
+CHECK_SILVER_GATE_SQL = f"""
+WITH copies AS (
+    SELECT archive_id, sha256(file_bytes) AS manual_sha256,
+        regexp_extract(file_path, '^quality/AB02/manual-([^/]+)/classificacao_setor_os_2022[.]xlsx$', 1) AS run_id
+    FROM archive_files WHERE run_id <> ''
+), pairs AS (
+    SELECT c.*, sha256(file_bytes) AS source_sha256 FROM copies c LEFT JOIN archive_files f
+        ON f.archive_id = c.archive_id AND file_path = 'quality/AB01/' || run_id || '/A-OS_2022_gerado.xlsx'
+), approvals AS (
+    SELECT archive_id, run_id AS check_id, body ->> 'sha256_origem' AS source, body ->> 'sha256_manual' AS manual
+    FROM {_APPROVED_RECORDS}
+    WHERE stage = 'AB03' AND source IS NOT NULL AND manual IS NOT NULL AND {sql.empty_field("body", "divergencias")}
+        AND {sql.count_field("body", "linhas_origem")} = {sql.count_field("body", "linhas_manual")}
+)
+SELECT archive_id, run_id, source_sha256, manual_sha256,
+    CASE WHEN source_sha256 IS NULL OR manual_sha256 IS NULL THEN 'input_missing'
+        WHEN bool_or(source = source_sha256 AND manual = manual_sha256) THEN 'admitted'
+        WHEN bool_or(manual = manual_sha256) THEN 'source_changed'
+        WHEN bool_or(source = source_sha256) THEN 'manual_changed' ELSE 'not_approved' END AS verdict,
+    max(check_id) FILTER (source = source_sha256 AND manual = manual_sha256) AS approved_run_id
+FROM pairs LEFT JOIN approvals USING (archive_id) GROUP BY 1, 2, 3, 4
+"""
+
+
+def silver_order_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """When each order of each archive was added, corrected, withdrawn or restored, over its approved Silver runs."""
+    return lake.write_order_history(Workspace.at(spark, output), *_archived(spark, data_dir)).rows
+
+
+def audit_last_mirror(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each archive against its last approved mirror: files added, lost or changed since, and unapproved Silver.
+
+    A data folder without archives is taken as one lake, and held against the last `mirror_lake` into `output`.
+    """
+    workspace = Workspace.at(spark, output)
+    if storage.exists(spark, table_path(data_dir, "archive_files")):
+        return lake.audit_archived_mirrors(workspace, *_archived(spark, data_dir)).rows
+    has_evidence = storage.exists(spark, table_path(data_dir, "run_evidence"))
+    evidence = _evidence(spark, data_dir) if has_evidence else workspace.evidence()
+    return lake.audit_last_mirror(workspace, read_lake(spark, data_dir), evidence).rows
+
+
+AUDIT_LAST_MIRROR_SQL = f"""
+WITH files AS (
+    SELECT archive_id, file_path, sha256(file_bytes) AS hash FROM archive_files WHERE {sql.IS_MIRRORED}
+), mirrors AS (
+    SELECT archive_id, max(run_id) AS mirror_run_id, arg_max(body, run_id) AS body
+    FROM {_APPROVED_RECORDS} WHERE stage = 'AZ02' GROUP BY archive_id
+), entries AS (
+    SELECT archive_id, entry ->> 'path' AS file_path, entry ->> 'sha256' AS listed, entry ->> 'status' AS status
+    FROM (SELECT archive_id, unnest(json_extract(body, '$.arquivos[*]')) AS entry FROM mirrors)
+), seals AS (
+    SELECT archive_id, body ->> 'parquet' AS file_path, body ->> 'sha256_parquet' AS hash FROM {_APPROVED_RECORDS}
+    WHERE stage = 'AB04' AND run_id = string_split(file_path, '/')[3]
+), facts AS (
+    SELECT archive_id, 'file' AS kind FROM files
+    UNION ALL SELECT archive_id, 'entry' FROM entries
+    UNION ALL SELECT archive_id, 'new' FROM files ANTI JOIN entries USING (archive_id, file_path)
+    UNION ALL SELECT archive_id, 'lost' FROM entries ANTI JOIN files USING (archive_id, file_path)
+    UNION ALL SELECT archive_id, 'changed' FROM entries JOIN files USING (archive_id, file_path)
+        WHERE (listed = hash) IS NOT TRUE
+    UNION ALL SELECT archive_id, 'unverified' FROM entries
+        WHERE (status IN ('ENVIADO_VERIFICADO', 'REUTILIZADO_VERIFICADO')) IS NOT TRUE
+    UNION ALL SELECT archive_id, 'silver' FROM files ANTI JOIN seals USING (archive_id, file_path, hash)
+        WHERE regexp_full_match(file_path, '(?s)datalake/02_silver/.+/os_2022_silver[.]parquet')
+    UNION ALL SELECT archive_id, NULL FROM archive_files UNION ALL SELECT archive_id, NULL FROM archive_evidence
+)
+SELECT archive_id, mirror_run_id, count(*) FILTER (kind = 'file') AS file_count,
+    count(*) FILTER (kind = 'new') AS new_files, count(*) FILTER (kind = 'lost') AS lost_files,
+    count(*) FILTER (kind = 'changed') AS changed_files, count(*) FILTER (kind = 'unverified') AS unverified_files,
+    count(*) FILTER (kind = 'silver') AS unapproved_silver,
+    (file_count > 0 AND file_count = max(planned) AND file_count = count(*) FILTER (kind = 'entry')
+        AND count(kind) = 2 * file_count) IS TRUE AS passed
+FROM facts LEFT JOIN (
+    SELECT archive_id, mirror_run_id, {sql.count_field("body", "arquivos_previstos")} AS planned FROM mirrors
+) USING (archive_id) GROUP BY 1, 2
+"""

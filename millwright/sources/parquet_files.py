@@ -1,6 +1,6 @@
 """Reading Parquet files that are held as bytes in a table of files, where Spark's reader cannot reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -25,26 +25,32 @@ def decode_parquet(files: DataFrame, layer: Layer) -> DataFrame:
     expected_names = list(layer.stored_types)
     no_rows = pa.array([], pa.struct(arrow_schema))
 
-    def read(content: pa.Scalar) -> tuple[str | None, list[pa.StructArray]]:
+    def typed(chunk: pa.RecordBatch) -> pa.StructArray:
+        renamed = chunk.rename_columns(arrow_schema.names)
+        return (renamed if renamed.schema.types == arrow_schema.types else renamed.cast(arrow_schema)).to_struct_array()
+
+    def read(content: pa.Scalar) -> tuple[str | None, Iterable[pa.StructArray]]:
+        # No row may leave before the whole file is known to be sound. One of several chunks is therefore read twice.
+        chunks, last = 0, no_rows
         try:
-            table = pq.ParquetFile(pa.BufferReader(content.as_py() or b"")).read(use_threads=False)
+            stored = pq.ParquetFile(pa.BufferReader(content.as_buffer() if content.is_valid else b""))
+            if stored.schema_arrow.names != expected_names:
+                return "wrong_schema", [no_rows]
+            for chunk in stored.iter_batches(_ROWS_PER_CHUNK, use_threads=False):
+                try:
+                    chunks, last = chunks + 1, typed(chunk)
+                except (TypeError, ValueError, NotImplementedError):
+                    return "wrong_schema", [no_rows]
         except (OSError, ValueError, NotImplementedError):
-            return "unreadable", []
-        if table.column_names != expected_names:
-            return "wrong_schema", []
-        try:
-            table = table.rename_columns(arrow_schema.names)
-            typed = table if table.schema.types == arrow_schema.types else table.cast(arrow_schema)
-        except (TypeError, ValueError, NotImplementedError):
-            return "wrong_schema", []
-        return None, [chunk.to_struct_array() for chunk in typed.to_batches(_ROWS_PER_CHUNK)]
+            return "unreadable", [no_rows]
+        return None, map(typed, stored.iter_batches(_ROWS_PER_CHUNK, use_threads=False)) if chunks > 1 else [last]
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chunks, size = [], 0
             for position, content in enumerate(batch["file_bytes"]):
                 problem, pieces = read(content)
-                for number, rows in enumerate(pieces or [no_rows]):
+                for number, rows in enumerate(pieces):
                     chunks.append((position, problem, number, rows))
                     size += len(rows)
                     if size >= _ROWS_PER_CHUNK:

@@ -7,10 +7,13 @@ from millwright.model import ANNUAL_CELLS, CLASSIFIED_CELLS, FACT_COLUMNS, SILVE
 from millwright.sources import storage
 from millwright.sources.folders import FILE_SCHEMA, read_folder_tree
 
+_EVIDENCE_SCHEMA = "run_id string, stage string, written_at timestamp, body_json string"
 SCHEMAS = {
     "lake_files": FILE_SCHEMA,
     "replica_files": FILE_SCHEMA,
-    "run_evidence": "run_id string, stage string, written_at timestamp, body_json string",
+    "run_evidence": _EVIDENCE_SCHEMA,
+    "archive_files": f"archive_id bigint, {FILE_SCHEMA}",
+    "archive_evidence": f"archive_id bigint, {_EVIDENCE_SCHEMA}",
     "annual_sheet": ddl({"row_no": "bigint"} | dict.fromkeys(ANNUAL_CELLS, "string")),
     "legacy_sheet": ddl({"row_no": "bigint"} | dict.fromkeys(ANNUAL_CELLS, "string")),
     "classified_sheet": ddl({"row_no": "bigint"} | dict.fromkeys(CLASSIFIED_CELLS, "string")),

@@ -21,6 +21,7 @@ from millwright.model import (
     SILVER_LAYER,
     SOURCE_STAGES,
 )
+from tests.support.archives import awkward_archives
 from tests.support.tables import NOON, code, file, landing_file, order, record, sha256, snapshot_bytes, write_table
 from tests.support.workbooks import Raw, form, table_cells, workbook, zipped
 
@@ -35,7 +36,7 @@ _VERDICTS = ["APROVADO", "REPROVADO"]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
-    """Write all twelve tables."""
+    """Write all the tables."""
     random = Random(seed)
     orders = _orders(random)
     archive, evidence = _past_runs(random)
@@ -52,6 +53,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "replica_files": _replica(random, lake),
         "run_evidence": evidence,
         **_warehouse(random, orders),
+        **awkward_archives(random),
     }
     for name, rows in tables.items():
         write_table(folder, name, random.sample(rows, len(rows)))

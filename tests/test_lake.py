@@ -67,6 +67,12 @@ def test_mirroring_adds_what_is_missing_and_replaces_nothing(spark, workspace, t
     assert second.record["sha256_inventario"] != first.record["sha256_inventario"]
 
 
+def test_a_nested_silver_file_without_evidence_fails_the_mirror(spark, workspace, tables, tmp_path):
+    files = tables("lake_files", [file("datalake/02_silver/r/copy/os_2022_silver.parquet", b"rows")])
+    result = lake.mirror_lake(workspace, files, TableReplica(spark, str(tmp_path / "copy")), tables("run_evidence", []))
+    assert not result.approved and result.record["silver_sem_evidencia"] == 1
+
+
 def test_a_damaged_or_impossible_copy_is_reported_without_stopping_the_rest(workspace, tables, tmp_path):
     @dataclass(frozen=True)
     class Lossy(FolderReplica):

@@ -14,12 +14,13 @@ from millwright.plans import lake, source_stages
 from millwright.plans.gold_run import run_forms_to_gold
 from millwright.plans.inputs import describe_inputs
 from millwright.plans.silver_run import run_forms_to_silver
+from millwright.queries.publishing import silver_to_kpi_run
 from millwright.sources.replicas import FolderReplica
 from millwright.sources.workspace import Stage
 from tests.support.compare import assert_rows
 from tests.support.plant import form_files, sheet_rows, write_plant
 from tests.support.stops import stopped_at
-from tests.support.tables import file, landing_file, sheet_row, tree_state, write_table
+from tests.support.tables import file, landing_file, order, sheet_row, tree_state, write_table
 from tests.support.workbooks import form
 
 GOLD = [
@@ -51,7 +52,7 @@ def test_a_stopped_silver_run_is_left_alone_and_a_finished_one_is_reused(workspa
     assert again.record == run.record and again.rows.first().reused and tree_state(workspace.root) == finished
 
 
-def test_the_input_fingerprint_follows_workbooks_sheets_and_settings(tables):
+def test_the_input_fingerprint_follows_workbooks_sheets_settings_and_code(tables, monkeypatch):
     def described(files, rows, year=2022):
         return describe_inputs(tables("lake_files", files), [tables("classified_sheet", rows)], year)["sha256"]
 
@@ -60,6 +61,8 @@ def test_the_input_fingerprint_follows_workbooks_sheets_and_settings(tables):
     assert described([*files[::-1], landing_file("~$open.xlsx", b"x")], rows[::-1]) == original
     assert described([*files[1:], files[0] | {"file_bytes": b"x"}], rows) != original
     assert described(files, rows[1:]) != original != described(files, rows, 2023)
+    monkeypatch.setattr("millwright.plans.inputs.code_hash", lambda: "another release")
+    assert described(files, rows) != original
 
 
 def test_a_gold_run_continues_after_every_kind_of_stop_without_duplicates(workspace, tables, tmp_path):
@@ -118,11 +121,36 @@ def test_the_command_line_leads_from_a_folder_of_forms_to_a_passed_audit(spark,
     assert run("audit", "--replica", replica) == 1
     failed = [entry for entry in json.loads(capsys.readouterr().out)["verificacoes"] if entry["falhas"]]
     assert [entry["verificacao"] for entry in failed] == ["warehouse_ok"]
-    assert run("reconcile-warehouse", "--run", run_id) == run("audit", "--replica", replica) == 0
+    assert run("reconcile-warehouse", "--run", run_id) == run("mirror", "--replica", replica) == 0
+    assert run("audit", "--replica", replica) == 0 and Path(replica, "quality", "SQL01").exists()
     assert run("sql", "SELECT total_value FROM kpis_overall", "--run", run_id) == 0
     assert "330.50" in capsys.readouterr().out
 
 
+def test_the_audit_covers_runs_without_a_summary(spark, tmp_path):
+    write_plant(tmp_path / "data")
+    folders = ["--workspace", str(tmp_path / "output"), "--replica", str(tmp_path / "replica")]
+    assert main(["forms-to-gold", "--data", str(tmp_path / "data"), *folders]) == main(["audit", *folders]) == 0
+    next((tmp_path / "output" / SILVER_LAYER.folder).rglob("part-*")).write_bytes(b"corrupted for the test")
+    assert main(["audit", *folders]) == 1
+
+
+def test_a_kpi_run_publishes_no_view_until_its_star_is_reconciled(spark, tmp_path):
+    session, output = spark.newSession(), str(tmp_path / "output")
+    write_table(tmp_path, "work_orders", [order(1), order(2, "30", 2), order(3, "-1")])
+    write_table(tmp_path, "order_tags", [])
+    with stopped_at(Stage, "finish", lambda stage, *_: stage.code == "LOAD"):
+        silver_to_kpi_run(session, str(tmp_path), output)
+    assert not session.catalog.listTables()
+
+    report = silver_to_kpi_run(session, str(tmp_path), output).collect()
+    assert_rows(session.sql("SELECT * FROM kpis_overall"), [(2, 40, 20, 20, 2, 40)])
+    assert all("/warehouses/" in path for path in session.table("maintenance_by_label").inputFiles())
+    finished = tree_state(output)
+    assert_rows(silver_to_kpi_run(session, str(tmp_path), output), report)
+    assert tree_state(output) == finished
+
+
 def test_the_command_line_lists_and_saves_queries(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0 and "kpis_overall" in capsys.readouterr().out
     saved = str(tmp_path / "out")
