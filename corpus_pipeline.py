@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.llm.corpus import read_corpus_table
+from millwright.llm.corpus import read_corpus_table, read_labels
 from millwright.llm.exact_dedup import drop_exact_copies
 from millwright.llm.mixing import mix_documents
 from millwright.llm.near_dedup import drop_near_copies
@@ -18,12 +18,12 @@ from millwright.llm.packing import pack_pieces
 from millwright.llm.quality import drop_low_quality, learn_quality_rules
 from millwright.llm.queries import MIX, SEQUENCE_LENGTH, checked_pieces
 from millwright.session import build_session
-from millwright.sources.scratch import scratch_path, write_table
+from millwright.sources.scratch import scratch_path, scratch_scope, write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the fixed rules and those learned from the labels."""
-    return drop_low_quality(docs, learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels")))
+    return drop_low_quality(docs, learn_quality_rules(docs, read_labels(spark, sf_dir)))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to `documents`. Each is written as Parquet to the new folder `output`/name and read again."""
     root, docs = output or scratch_path(spark), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}").rows
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}").rows
     return docs
 
 
