@@ -256,6 +256,7 @@ def _audit_facts() -> Facts:
 
     def published(rows: str, value: str, consistent: Column) -> dict[str, Column]:
         return {
+            "approved": _is_approved(),
             "sound": _is_approved() & consistent,
             "rows": as_count(_field(rows)),
             "value": as_money(_field(value), _UNROUNDED),
@@ -296,8 +297,8 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame, unsumma
         .withColumnRenamed("run_id", "own_run_id")
         .withColumn("run_id", F.when(is_warehouse_check, _field("source_run")).otherwise(F.col("own_run_id")))
     )
-    marks = (SOURCE_SUMMARY, SILVER, GOLD) if unsummarised else (SOURCE_SUMMARY,)
-    runs = sized(_per_run(records, _audit_facts()).where(any_of(map(F.isnotnull, marks))))
+    has_published = [F.col(f"{stage}.approved") for stage in (SILVER, GOLD) if unsummarised]
+    runs = sized(_per_run(records, _audit_facts()).where(any_of([F.isnotnull(SOURCE_SUMMARY), *has_published])))
 
     copies = replica.select("file_path", F.col("sha256").alias("replica_sha256"))
     stored = materialize(lake.join(copies, "file_path", "left"))

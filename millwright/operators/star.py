@@ -84,7 +84,7 @@ def needs_shuffle(members: Members) -> bool:
     return not all(map(fits_broadcast, members.values()))
 
 
-def surveyed(star: Star) -> tuple[Star, int]:
+def count_keys(star: Star) -> tuple[Star, int]:
     """The star with its `hot_hashes`, and the number of its fact rows, from one scan of at most the key columns."""
     if not needs_shuffle(star.members):
         return replace(star, hot_hashes=[]), star.fact.count()

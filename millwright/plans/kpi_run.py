@@ -10,7 +10,7 @@ from millwright.functions.money import order_totals, portion_totals
 from millwright.operators.frames import stacked
 from millwright.operators.maintenance import is_maintenance
 from millwright.operators.silver import is_loadable
-from millwright.operators.star import surveyed
+from millwright.operators.star import count_keys
 from millwright.operators.totals import Totals
 from millwright.plans import source_stages, views
 from millwright.plans.inputs import Progress, inputs_hash
@@ -67,7 +67,7 @@ def run_silver_to_kpis(
 
     progress.run({model.SILVER: store, model.LOAD: load, model.WAREHOUSE_CHECK: reconcile})
     expected = silver().where(is_loadable()).agg(*order_totals(), *portion_totals("maintenance", is_maintenance(year)))
-    totals, (star, _) = expected.first(), surveyed(warehouse.current().star())
+    totals, (star, _) = expected.first(), count_keys(warehouse.current().star())
     views.publish_all_views(star, tags, Totals(*totals[:2]), Totals(*totals[2:]), year)
     reported = (spark.table(view).withColumn("view_name", F.lit(name)) for name, view in _REPORTED_VIEWS.items())
     return stacked(*reported).select(*REPORT_COLUMNS)

@@ -21,13 +21,13 @@ from millwright.operators.silver import broken_constraints, is_loadable
 from millwright.operators.star import (
     DIGEST_COLUMNS,
     build_fact,
+    count_keys,
     dimension_tables,
     distinct_members,
     hot_members,
     needs_shuffle,
     number_members,
     star_digests,
-    surveyed,
     with_digest,
 )
 from millwright.plans.census import take_census
@@ -94,7 +94,7 @@ def refresh_warehouse(
         require_columns(silver, model.SILVER_TYPES, "Silver")
         current, loadable = warehouse.ensure(), is_loadable()
         draft = _first_draft(warehouse) if copy_of else warehouse.successor(current)
-        stored, _ = surveyed(copy_of or current.star())
+        stored, _ = count_keys(copy_of or current.star())
         (written, changes), (set_aside, expected) = in_parallel(
             workspace.spark,
             lambda: _merge(stored, silver.where(loadable), draft, all_months=copy_of is not None),
@@ -105,7 +105,7 @@ def refresh_warehouse(
         actions = count_each(F.col("action"), star_sync.ACTIONS)
         figures, report = in_parallel(
             workspace.spark,
-            lambda: _verify(stage, surveyed(merged)[0], expected),
+            lambda: _verify(stage, count_keys(merged)[0], expected),
             lambda: stage.save("actions", changes.join(new_values, "order_id", "left"), acoes=actions),
         )
         warehouse.publish(written)
@@ -123,7 +123,7 @@ def reconcile_warehouse(
     stage = workspace.begin(model.WAREHOUSE_CHECK, run_id)
     with workspace.recording_failure(model.WAREHOUSE_CHECK, source_run=source_run) as figures:
         copies = sum_or_zero(F.greatest(F.col("right_rows") - 1, F.lit(0)))
-        star, fact_rows = surveyed(star)
+        star, fact_rows = count_keys(star)
         view = materialize(star_sync.view_digests(star))
         unsettled, totals = in_parallel(
             workspace.spark,
