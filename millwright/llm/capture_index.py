@@ -33,6 +33,9 @@ from millwright.sources.scratch import write_scratch
 RUN_ENTRIES = 50_000
 
 _PAGE_ENTRIES = 64
+# The bounds between the parts are broadcast, so their number and length are limited. Any bounds give the same order.
+_MAX_PARTS = 200_000
+_MAX_BOUND_CHARS = 512
 _ENTRY = pa.struct(
     {
         "sort_key": pa.string(),
@@ -82,10 +85,10 @@ def index_captures(root: str, files: DataFrame, run_entries: int = RUN_ENTRIES)
     read = partial(_sorted_runs, storage.full_uri(spark, root), run_entries)
     pages = write_scratch(files.select("file_path").repartition(tasks).mapInArrow(read, from_arrow_schema(_PAGE)))
 
-    pages_per_part = max(1, min(run_entries // _PAGE_ENTRIES, pages.count // tasks))
-    fences = with_rank(pages.rows.select("first_key"), "rank", ["first_key"])
+    pages_per_part = max(pages.count // _MAX_PARTS + 1, min(run_entries // _PAGE_ENTRIES, pages.count // tasks))
+    fences = with_rank(pages.rows.select(F.substring("first_key", 1, _MAX_BOUND_CHARS).alias("key")), "rank", ["key"])
     bounding = fences.where(F.col("rank") % pages_per_part == 0)
-    bounds = spark.sparkContext.broadcast(sorted(row.first_key for row in bounding.collect()))
+    bounds = spark.sparkContext.broadcast(sorted(row.key for row in bounding.collect()))
 
     stretches = pages.rows.mapInArrow(partial(_cut_at, bounds), from_arrow_schema(_STRETCH))
     return stretches.groupBy("index_part").applyInArrow(_merged, from_arrow_schema(_LINE))

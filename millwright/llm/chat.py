@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import let, text_of
+from millwright.session import shuffle_partitions
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
 _ESCAPED_LINE_BREAK = "<\\n"
-# The examples of a conversation grow with the square of its length. One task writes about this much of them.
+# The examples of a conversation grow with the square of its length. Beyond this much, tasks share them.
 _CHARS_PER_TASK = 16 << 20
 
 
@@ -34,8 +35,8 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
     """
     conversations = _transcripts(turns, keep_unanswered)
     expanded_chars = F.aggregate("targets", F.lit(0).cast("bigint"), lambda chars, target: chars + target["end"])
-    tasks = F.least(F.ceil(expanded_chars / _CHARS_PER_TASK), F.size("targets"))
-    shares = conversations.withColumn("tasks", tasks)
+    most_tasks = F.least(F.size("targets"), F.lit(shuffle_partitions(turns.sparkSession)))
+    shares = conversations.withColumn("tasks", F.least(F.ceil(expanded_chars / _CHARS_PER_TASK), most_tasks))
     dealt_out = (
         shares.where(F.col("tasks") > 1)
         .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
