@@ -35,12 +35,13 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
     """
     conversations = _transcripts(turns, keep_unanswered)
     expanded_chars = F.aggregate("targets", F.lit(0).cast("bigint"), lambda chars, target: chars + target["end"])
-    most_tasks = F.least(F.size("targets"), F.lit(shuffle_partitions(turns.sparkSession)))
-    shares = conversations.withColumn("tasks", F.least(F.ceil(expanded_chars / _CHARS_PER_TASK), most_tasks))
+    partitions = shuffle_partitions(turns.sparkSession)
+    tasks = F.least(F.ceil(expanded_chars / _CHARS_PER_TASK), F.size("targets"), F.lit(partitions))
+    shares = conversations.withColumn("tasks", tasks)
     dealt_out = (
         shares.where(F.col("tasks") > 1)
         .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
-        .repartition("conv_id", "task")
+        .repartitionById(partitions, F.pmod(F.hash("conv_id") + F.col("task"), partitions).cast("int"))
         .withColumn("targets", F.filter("targets", lambda _, index: index % F.col("tasks") == F.col("task")))
         .drop("task")
     )

@@ -34,8 +34,8 @@ STARTER_LEXICON = Lexicon(dict.fromkeys(_INSULTS.split(), 0.8), frozenset(_INNOC
 
 _STEM_LENGTHS = range(3, 11)
 _MIN_SUPPORT = 3
-# A term is a candidate if it multiplies the odds of being toxic by this much, and a phrase if so many uses are clean.
-_MIN_ODDS_RATIO = 4
+# A term is a candidate if its share of toxic examples lies this far from the share among all examples towards 1.
+_MIN_LEAN = 0.25
 _MIN_CLEAN_SHARE = 0.95
 _WEIGHTS = (0.0, 0.1, 0.2, 0.35, 0.6, 1.0)
 # The gain in log-likelihood that it takes to change the weight of a term that is known to matter.
@@ -56,9 +56,9 @@ def learn_lexicon(
     Equal texts are one example. Without examples, `start` is returned as it is.
     """
     sample = write_scratch(labelled_sample(docs, labels, "toxic", max_examples).distinct(), toxic=F.count_if("label"))
-    examples, toxic = sample.rows, sample.figures["toxic"]
-    odds = _MIN_ODDS_RATIO * toxic / (sample.count - toxic + 1)
-    candidates = {*start.weights, *_marking(examples, True, odds / (1 + odds), _words_and_stems, ())}
+    examples, toxic_share = sample.rows, sample.figures["toxic"] / max(sample.count, 1)
+    leaning = toxic_share + _MIN_LEAN * (1 - toxic_share)
+    candidates = {*start.weights, *_marking(examples, True, leaning, _words_and_stems, ())}
     innocent = _marking(examples, False, _MIN_CLEAN_SHARE, _phrases_around_hits, candidates)
     exceptions = start.exceptions | (set(innocent) - candidates)
 
