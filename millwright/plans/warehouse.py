@@ -15,7 +15,7 @@ from millwright.functions.digests import rows_fingerprint
 from millwright.functions.money import portion_totals, sum_or_zero
 from millwright.functions.rules import count_each
 from millwright.operators import star_sync
-from millwright.operators.frames import literal_rows, stacked
+from millwright.operators.frames import literal_rows, spread, stacked
 from millwright.operators.joins import sized
 from millwright.operators.silver import broken_constraints, is_loadable
 from millwright.operators.star import (
@@ -57,7 +57,8 @@ def load_warehouse(
             numbered = number_members(distinct_members(orders))
             members = draft.write_members(dimension_tables(numbered))
             hot_hashes = hot_members(numbered) if needs_shuffle(members) else []
-            return draft.write_fact(build_fact(orders, members, hot_hashes)), hot_hashes
+            fact = spread(build_fact(orders, members, hot_hashes), model.MONTH_DIMENSION.key, like=silver)
+            return draft.write_fact(fact), hot_hashes
 
         quarantine = partial(_quarantine, stage, silver, loadable)
         (written, hot_hashes), (set_aside, expected) = in_parallel(workspace.spark, write_star, quarantine)
@@ -182,7 +183,9 @@ def _merge(stored: Star, wanted: DataFrame, draft: Version, all_months: bool) ->
     members = draft.write_members(star_sync.extended_members(sound, incoming, highest))
     new_rows = materialize(star_sync.incoming_fact(incoming, members))
     months = None if all_months else star_sync.touched_months(stored.fact, changed, new_rows)
-    return draft.write_fact(star_sync.merged_months(stored.fact, changed, new_rows, months), months), changes
+    merged = star_sync.merged_months(stored.fact, changed, new_rows, months)
+    both_sides = stacked(stored.fact, new_rows)
+    return draft.write_fact(spread(merged, model.MONTH_DIMENSION.key, like=both_sides), months), changes
 
 
 def _verify(stage: Stage, star: Star, expected: dict) -> dict:
