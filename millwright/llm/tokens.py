@@ -40,9 +40,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     A null or empty text is `end_id` alone, and every repeated row gives its own pieces. The tokenizer's file is needed
     only where the application starts.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")), "doc_id")
-    return texts.mapInArrow(partial(_cut, encoder, max_length, end_id), _PIECE_SCHEMA)
+    return texts.mapInArrow(partial(_cut, shared, max_length, end_id), _PIECE_SCHEMA)
 
 
 class Encoder:
@@ -50,19 +50,23 @@ class Encoder:
 
     Most words of a text have been seen before, and looking them up is several times faster than merging their bytes
     again. That is sound for a tokenizer that drops white space and parts letters from punctuation; any other is given
-    the whole texts. As a broadcast value, an encoder and its bounded memory of words outlive the task.
+    the whole texts.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._tokenizer = None
-        self._by_words = False
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        splitter = self._tokenizer.pre_tokenizer
+        probe = "a".join(("", *(_SPACES + _MARKS).decode()))
+        parts = [part for part, _ in splitter.pre_tokenize_str(probe)] if splitter else []
+        self._by_words = parts == [character for character in probe if not character.isspace()]
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids in each text."""
-        if self._tokenizer is None:
-            self._load()
         words, bounds = _words(texts) if self._by_words else (texts, np.arange(len(texts) + 1))
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -71,17 +75,6 @@ class Encoder:
         ends = np.frombuffer(offsets, np.int64)[bounds] // ID_TYPE.itemsize
         return np.frombuffer(data, ID_TYPE, ends[-1]), np.diff(ends)
 
-    def _load(self) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        probe = "a".join(("", *(_SPACES + _MARKS).decode()))
-        parts = [part for part, _ in splitter.pre_tokenize_str(probe)] if splitter else []
-        self._by_words = parts == [character for character in probe if not character.isspace()]
-
     def _remembered(self, words: list[str]) -> list[bytes]:
         if len(self._known) > _MAX_CACHED_WORDS:
             self._known.clear()
@@ -118,10 +111,13 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _cut(
-    encoder: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A worker keeps a broadcast value from task to task, and with it this encoder and the words that it knows.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
     for batch in text_slices(batches, _SLICE_BYTES):
-        ids, counts = encoder.value.encode(batch["text"])
+        ids, counts = shared.value["encoder"].encode(batch["text"])
         ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id), counts + 1
         pieces = -(-doc_tokens // max_length)
         owner = row_numbers(pieces)
