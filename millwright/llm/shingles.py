@@ -30,6 +30,7 @@ from millwright.session import shuffle_partitions
 # The bytes of text in a batch. A bucket receives about as many shingles as a batch sends.
 BATCH_BYTES = 4 << 20
 
+_MIN_BUCKETS = 256
 _ROW_KEY = pa.struct({"doc_id": pa.int64(), "variant": pa.int64()})
 _ROSTER = pa.list_(pa.struct({"row_key": _ROW_KEY, "size": pa.int64(), "circles": pa.list_(pa.int32())}))
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
@@ -50,7 +51,7 @@ def shared_sets(docs: DataFrame, shingle_words: int, batch_bytes: int = BATCH_BY
     Tokens come in one order for the whole corpus, those with the fewest holders first.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(2 * shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / batch_bytes))
+    buckets = max(_MIN_BUCKETS, 2 * shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / batch_bytes))
     texts = spread(docs.select(row_key().alias("row_key"), text_of().alias("text")), "row_key")
     # Sorted, a partition falls into the same batches when its task is run again.
     return (
@@ -138,7 +139,7 @@ def _replies(requests: pa.Table) -> pa.Table:
     tokens, examples, weights = np.unique(holder_sets, return_index=True, return_counts=True)
 
     entries = ranges(starts[examples], senders[examples])
-    by_batch = np.argsort(batches[entries])
+    by_batch = np.argsort(batches[entries], kind="stable")
     entries, token = entries[by_batch], row_numbers(senders[examples])[by_batch]
     firsts, counts = runs(batches[entries])
     lists = {"circles": circles[entries], "holders": holders[examples][token], "tokens": tokens[token]}
