@@ -5,9 +5,11 @@
    covers exact copies, and any number of documents that fill one template with words of their own.
 3. Sets with the same weighted min-hashes form a *group*, which is cut into chunks of a bounded size. Groups only decide
    where the work is done; a link is found just as well between two groups as within one.
-4. In the index, a token's list has one block per group, of which it keeps the smallest size and the best position.
+4. A crowded group has a *centre*, the tokens that most of its sets hold. All sets close enough to it are sure to link
+   with each other, so their answers follow from that one overlap: they form a *core*, within which nothing is compared.
+5. In the index, a token's list has one block per group, of which it keeps the smallest size and the best position.
    Two groups meet only if some pair of their blocks passes the size and position filters.
-5. Chunks that meet are joined in a task (`set_join`), which skips by position within blocks and derives the answers of
+6. Chunks that meet are joined in a task (`set_join`), which skips by position within blocks and derives the answers of
    similar sets from each other. It returns counts and a spanning forest, so pairs of documents are never rows.
 
 Shingles are compared by 64-bit hashes.
@@ -71,11 +73,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: Threshold, chunk_se
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    meetings = _chunk_meetings(nodes, threshold, chunk_sets)
-    outcomes = materialize(meetings.mapInArrow(partial(join_chunks, threshold), OUTCOME_SCHEMA))
-
     common_twins = hot_key_hashes(nodes, ["twin_id"], counted_in="copies")
-    linked = _linked_nodes(nodes, outcomes, threshold)
+    linked = _linked_nodes(nodes, _outcomes(nodes, threshold, chunk_sets), threshold)
     judged = join_lookup(linkable, linked, ["twin_id"], "left", hot_hashes=common_twins)
     return stacked(judged, rows.where(F.col("twin_id").isNull())).select(
         "row_key",
@@ -97,6 +96,23 @@ def _rows_with_twin_ids(sets: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
+def _outcomes(nodes: DataFrame, threshold: Threshold, chunk_sets: int) -> DataFrame:
+    """Rows of `node`, `links` and `root`, whose links add up per node and whose roots connect each component."""
+    grouped = materialize(nodes.drop("twin_id", "first").join(_prefixes(nodes, threshold), "node"))
+    groups, settled = _group_sizes(grouped, chunk_sets), []
+    if crowded := hot_key_hashes(groups, ["group"], counted_in="sets"):
+        cores = _cores(grouped, groups.where(F.xxhash64("group").isin(crowded)), threshold)
+        totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+        in_core = join_lookup(cores, materialize(totals), ["core"], row_id="node")
+        settled.append(in_core.select("node", (F.col("total") - F.col("copies")).alias("links"), "root"))
+        moved = grouped.join(cores.drop("copies"), "node", "left")
+        grouped = materialize(moved.withColumns({"group": F.coalesce("core", "group"), "is_core": F.isnotnull("core")}))
+        groups = _group_sizes(grouped, chunk_sets)
+        crowded = hot_key_hashes(groups, ["group"], counted_in="sets")
+    compared = _chunk_meetings(grouped, groups, crowded).mapInArrow(partial(join_chunks, threshold), OUTCOME_SCHEMA)
+    return materialize(stacked(compared, *settled))
+
+
 def _prefixes(nodes: DataFrame, threshold: Threshold) -> DataFrame:
     """Each node's `group`, and its `prefix`: the tokens that can be the first it has in common with a linked set.
 
@@ -119,10 +135,56 @@ def _prefixes(nodes: DataFrame, threshold: Threshold) -> DataFrame:
         return F.min_by("token", F.when(~suffices(F.col("rest") - F.col("weight")), -F.log(uniform) / F.col("weight")))
 
     reach = F.call_function("div", threshold.scale * F.col("rest"), F.lit(threshold.share)) - F.col("size")
-    return entries.groupBy("node").agg(
-        F.xxhash64(*map(min_hash, range(_MIN_HASHES))).alias("group"),
+    prefixes = entries.groupBy("node").agg(
+        F.array(*map(min_hash, range(_MIN_HASHES))).alias("min_hashes"),
         F.collect_list(F.when(suffices(F.col("rest")), F.struct("token", reach.alias("reach")))).alias("prefix"),
     )
+    return prefixes.withColumns({"group": F.xxhash64("min_hashes"), "is_core": F.lit(False)})
+
+
+def _group_sizes(grouped: DataFrame, chunk_sets: int) -> DataFrame:
+    """Each group's numbers of `sets` and `chunks`."""
+    load = F.greatest(F.count("*") / chunk_sets, F.sum(F.size("tokens")) / _CHUNK_TOKENS)
+    sizes = grouped.groupBy("group", "is_core").agg(F.count("*").alias("sets"), F.ceil(load).alias("chunks"))
+    return materialize(sizes)
+
+
+def _cores(grouped: DataFrame, crowded: DataFrame, threshold: Threshold) -> DataFrame:
+    """The `core` of each `node` that has one, given the `crowded` groups, which are no more than the hot keys.
+
+    Two sets that hold a and b of a centre's weight w overlap by at least a + b - w. So all sets link for which
+    2a - w is enough to link with their own size. A set tries the largest crowded group that shares a min-hash with it.
+    """
+    held = F.inline(F.arrays_zip(F.col("tokens").alias("token"), F.col("weights").alias("weight")))
+    centres = materialize(
+        grouped.join(F.broadcast(crowded.select("group", "sets")), "group")
+        .select(F.col("group").alias("centre"), "sets", "min_hashes", held)
+        .groupBy("centre", "sets", "min_hashes", "token", "weight")
+        .count()
+        .where(2 * F.col("count") > F.col("sets"))
+    )
+    offers = (
+        centres.groupBy("sets", "centre", "min_hashes")
+        .agg(F.sum("weight").alias("centre_weight"))
+        .select(F.explode("min_hashes").alias("min_hash"), F.struct("sets", "centre", "centre_weight").alias("offer"))
+        .groupBy("min_hash")
+        .agg(F.max("offer"))
+    )
+    names = [f"offer_{number}" for number in range(_MIN_HASHES)]
+    for number, name in enumerate(names):
+        keyed = grouped.withColumn("min_hash", F.col("min_hashes")[number])
+        grouped = keyed.join(F.broadcast(offers.toDF("min_hash", name)), "min_hash", "left")
+    tried = grouped.withColumn("offer", F.greatest(*names)).where(F.isnotnull("offer"))
+
+    key, common = ["centre", "token"], F.col("common")
+    tokens = tried.select("node", "size", "copies", "offer.*", held)
+    return materialize(
+        join_lookup(tokens, centres.select(*key), key, "left_semi", row_id="node")
+        .groupBy("node", "size", "copies", "centre", "centre_weight")
+        .agg(F.sum("weight").alias("common"))
+        .where(threshold.scale * (2 * common - F.col("centre_weight")) >= threshold.share * 2 * F.col("size"))
+        .select("node", "copies", F.xxhash64("centre").alias("core"))
+    )
 
 
 def _group_meetings(grouped: DataFrame) -> DataFrame:
@@ -145,23 +207,18 @@ def _group_meetings(grouped: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_meetings(nodes: DataFrame, threshold: Threshold, chunk_sets: int) -> DataFrame:
+def _chunk_meetings(grouped: DataFrame, groups: DataFrame, crowded: list[int]) -> DataFrame:
     """Each two chunks that may hold a link, once, as `indexed` and `probes`; `probes` is null within one chunk."""
     member = F.struct("node", "size", "copies", "tokens", "weights")
-    grouped = materialize(nodes.join(_prefixes(nodes, threshold), "node").drop("twin_id", "first"))
-    load = F.greatest(F.count("*") / chunk_sets, F.sum(F.size("tokens")) / _CHUNK_TOKENS)
-    groups = materialize(grouped.groupBy("group").agg(F.count("*").alias("sets"), F.ceil(load).alias("chunks")))
     large = materialize(groups.where(F.col("chunks") > 1).select("group", "chunks"))
     chunk_count = F.coalesce("chunks", F.lit(1))
-
-    crowded = hot_key_hashes(groups, ["group"], counted_in="sets")
     chunks = materialize(
         join_lookup(grouped, large, ["group"], "left", row_id="node", hot_hashes=crowded)
         .groupBy(F.struct("group", F.pmod(F.xxhash64("node"), chunk_count).alias("number")).alias("chunk"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )
 
-    within = groups.where(F.col("sets") > 1).select(F.col("group").alias("one"), F.col("group").alias("other"))
+    within = groups.where((F.col("sets") > 1) & ~F.col("is_core")).select("group", "group").toDF("one", "other")
     meetings = stacked(within, _group_meetings(grouped))
     for side, partner in (("one", "other"), ("other", "one")):
         meetings = (

@@ -7,10 +7,10 @@ from itertools import combinations
 
 import pytest
 
-from millwright.llm import queries
+from millwright.llm import near_dedup, queries
 from millwright.llm.components import connected_components
 from millwright.llm.near_dedup import drop_near_copies, near_duplicate_classes
-from millwright.llm.set_join import BlockIndex, Threshold, WeightedSet, families, link_matrix
+from millwright.llm.set_join import BlockIndex, Threshold, WeightedSet, families, join_chunks, link_matrix
 from millwright.llm.shingles import shared_sets
 from tests.llm.corpora import odd_documents, plain_rows, prose, with_clashing_columns, words_of
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -61,6 +61,23 @@ def test_related_and_odd_documents(stored, large_scale_spark):
     assert_rows(near_duplicate_classes(docs, chunk_sets=6), by_all_pairs(rows))
 
 
+def test_close_variants_of_one_text_are_linked_without_being_compared(stored, large_scale_spark, monkeypatch):
+    def variant(places):
+        return " ".join("the" if place in places else word for place, word in enumerate(base))
+
+    def counting(threshold, batches):
+        for batch in batches:
+            compared.add(sum(len(row["indexed"]) * len(row["probes"] or row["indexed"]) for row in batch.to_pylist()))
+            yield from join_chunks(threshold, [batch])
+
+    base, compared = prose("base", 400).split(), large_scale_spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(near_dedup, "join_chunks", counting)
+    rows = list(enumerate(map(variant, combinations(range(5, 400, 10), 2))))
+    classes = near_duplicate_classes(stored(rows, session=large_scale_spark))
+    assert_rows(classes, [(doc_id, 396, 0, len(rows) - 1) for doc_id, _ in rows])
+    assert compared.value < 10 * len(rows)
+
+
 def test_another_shingle_size_and_threshold(stored):
     draw = random.Random(1)
     rows = [(n, " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(1, 7)))) for n in range(150)]
