@@ -4,6 +4,9 @@ Every statistic is an array expression on the document's own row and every rule
 judging a corpus is a single scan without a shuffle. Each rejected document names the rule that rejected it.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,11 +74,12 @@ def text_counts(text: Column) -> Column:
     equal an earlier one, and `n_repeat_words` the words in any three-word window that occurs more than once.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
         figures = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _CHARACTERS.items()},
+            **{name: F.regexp_count(unusual, F.lit(pattern)) for name, pattern in _CHARACTERS.items()},
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_distinct_words": F.size(F.array_distinct(words)),
@@ -83,9 +87,13 @@ def text_counts(text: Column) -> Column:
         }
         return F.struct(*(figure.cast("bigint").alias(name) for name, figure in figures.items()))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words, lambda words: let(lines, lambda lines: counts(words, lines)))
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Most characters are of no counted kind, and are passed over once rather than once per kind.
+        F.array_join(F.regexp_extract_all(text, F.lit("[^a-z ]+"), 0), "").alias("unusual"),
+    )
+    return let(parts, counts)
 
 
 def text_statistics(counts: Column) -> dict[str, Column]:
@@ -108,21 +116,34 @@ def text_statistics(counts: Column) -> dict[str, Column]:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows, each written as its three words and its start, so that equal ones are neighbours."""
+    """Find the windows that occur twice by sorting them: first as numbers, and then only the suspects as words.
 
-    def entry(start: Column) -> Column:
-        return F.concat_ws(" ", words[start], words[start + 1], words[start + 2], start.cast("string"))
+    A number holds 32 bits of a window's hash above its start. A suspect is written as its three words and its start.
+    """
+    numbers = F.transform(F.slice(words, 3, F.size(words)), lambda last, start: _numbered(words, start, last))
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    spelt = F.transform(suspects, lambda number: _spelt(words, number))
+    repeated = _with_twins(spelt, lambda entry: F.substring_index(entry, " ", 3))
+    starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
-    def repeated(entries: Column) -> Column:
-        def has_twin(windows: Column, index: Column) -> Column:
-            return (windows[index] == F.get(windows, index - 1)) | (windows[index] == F.get(windows, index + 1))
 
-        windows = F.transform(entries, lambda entry: F.substring_index(entry, " ", 3))
-        return let(windows, lambda windows: F.filter(entries, lambda _, index: has_twin(windows, index)))
+def _numbered(words: Column, start: Column, last: Column) -> Column:
+    return F.shiftleft(F.xxhash64(words[start], words[start + 1], last), 32).bitwiseOR(start)
 
-    entries = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), entry))
-    starts = F.transform(let(entries, repeated), lambda entry: F.substring_index(entry, " ", -1).cast("int"))
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+
+def _spelt(words: Column, numbered: Column) -> Column:
+    start = numbered.bitwiseAND(0xFFFFFFFF).cast("int")
+    return F.concat_ws(" ", F.slice(words, start + 1, 3), start.cast("string"))
+
+
+def _with_twins(entries: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The entries whose key another entry has too. Sorting must bring entries with equal keys together."""
+
+    def twinned(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, at: (keys[at] == F.get(keys, at - 1)) | (keys[at] == F.get(keys, at + 1)))
+
+    return let(F.sort_array(entries), lambda ordered: let(F.transform(ordered, key_of), partial(twinned, ordered)))
 
 
 def _fixed_rule(counts: Column) -> Column:
