@@ -46,7 +46,8 @@ def word_count(text: Column) -> Column:
 
 def row_key() -> Column:
     """What identifies a document: its id, and a hash that tells apart different texts under one id. Never null."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_of()).alias("variant"))
+    # The cast gives it the very type that it has once stored, so a join of the two keeps an existing partitioning.
+    return F.struct("doc_id", F.xxhash64(text_of())).cast("struct<doc_id: bigint, variant: bigint>")
 
 
 def whole_row() -> Column:

@@ -1,6 +1,7 @@
 """Block naming finds exactly the groups that comparing whole texts finds."""
 
 import hashlib
+import re
 from collections import defaultdict
 
 from millwright.llm import exact_dedup, queries
@@ -39,6 +40,12 @@ def test_one_whole_row_of_each_text_stays(stored):
     assert_rows(plain_rows(kept), [(2, "a", "y"), (2, "b", "x"), (None, "c", None), (3, None, "x")])
 
 
+def test_dropping_copies_shuffles_whole_rows_once(stored, large_scale_spark):
+    plan = plan_of(drop_exact_copies(stored([(1, "a")], session=large_scale_spark)))
+    shuffled_columns = re.findall(r"\) Exchange\nInput \[(\d+)\]: \[row_key#\d+, (?!identity)", plan)
+    assert len(shuffled_columns) == 1
+
+
 def test_no_documents_give_no_rows(stored):
     assert duplicate_groups(stored([])).isEmpty() and drop_exact_copies(stored([])).isEmpty()
 
