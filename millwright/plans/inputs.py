@@ -45,8 +45,8 @@ def inputs_hash(tables: list[DataFrame], *settings: object) -> str:
 
 
 @cache
-def code_hash() -> str:
-    """A hash of the jobs' source files. After any change to them, earlier results are not reused."""
+def code_hash(parts: tuple[str, ...] = _JOB_CODE) -> str:
+    """A hash of the source files in `parts` of the package. After any change there, earlier results are not reused."""
 
     def sources(entry: Traversable) -> Iterator[bytes]:
         if entry.is_dir():
@@ -55,7 +55,7 @@ def code_hash() -> str:
         elif entry.name.endswith(".py"):
             yield entry.read_bytes()
 
-    return _hash_of(*(text for name in _JOB_CODE for text in sources(resources.files("millwright") / name)))
+    return _hash_of(*(text for name in parts for text in sources(resources.files("millwright") / name)))
 
 
 @dataclass
