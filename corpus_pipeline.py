@@ -10,15 +10,16 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.llm.corpus import read_corpus_table, read_labels
+from millwright.llm.corpus import read_labels
 from millwright.llm.exact_dedup import drop_exact_copies
 from millwright.llm.mixing import mix_documents
 from millwright.llm.near_dedup import drop_near_copies
 from millwright.llm.packing import pack_pieces
 from millwright.llm.quality import drop_low_quality, learn_quality_rules
 from millwright.llm.queries import MIX, SEQUENCE_LENGTH, checked_pieces
+from millwright.llm.stages import run_stages
 from millwright.session import build_session
-from millwright.sources.scratch import scratch_path, scratch_scope, write_table
+from millwright.sources.scratch import scratch_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,17 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each is written as Parquet to the new folder `output`/name and read again."""
-    root, docs = output or scratch_path(spark), read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}").rows
-    return docs
+    """Apply the stages to `documents`. Each is written as Parquet below `output` and read again.
+
+    Started again with the same `output`, the run goes on after its last finished stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, output or scratch_path(spark))
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the result of every stage")
+    parser.add_argument("output", help="the folder for the result of every stage: new, or that of a stopped run")
     arguments = parser.parse_args()
     run(build_session(), arguments.data, arguments.output)
