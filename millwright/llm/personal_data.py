@@ -1,10 +1,11 @@
 """Personal data by bootstrapping from seeds (Brin, 1998; Pantel and Pennacchiotti, 2006).
 
-Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are the *seeds*. The words next to them are
-*patterns*, such as `call me _`. Anything else that looks like an identifier is a *candidate*. Patterns and the values
-that fill them form a graph on which confidence flows back and forth: a pattern is trusted if most of its uses in the
-whole corpus are filled by trusted values, and a candidate is trusted if trusted patterns hold enough of its mentions.
-What one pass accepts lends confidence to further patterns in the next.
+Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are the *seeds*, along with any identifiers
+that the caller knows. The words next to them are *patterns*, such as `call me _`. Anything else that looks like an
+identifier is a *candidate*. Patterns and the values that fill them form a graph on which confidence flows back and
+forth: a pattern is trusted if most of its uses in the whole corpus are filled by trusted values, and a candidate is
+trusted if trusted patterns hold enough of its mentions. What one pass accepts lends confidence to further patterns in
+the next.
 """
 
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from millwright.llm.corpus import row_key, text_of, whole_row
-from millwright.operators.frames import with_computed
+from millwright.operators.frames import stacked, with_computed
 from millwright.operators.joins import join_lookup, sized
 from millwright.sources.scratch import materialize, write_scratch
 
@@ -62,6 +63,9 @@ class Bootstrap:
     A pattern needs `min_support` different trusted values, and `min_confidence` as the mean confidence of whatever
     fills it. A candidate needs `min_share` of its mentions in one trusted pattern, and gets that pattern's confidence
     times `decay`, so that confidence fades with the distance from the seeds.
+
+    In that mean, a use that is filled by a candidate not yet trusted has `undecided_weight`, and any other has weight
+    1. Lower it where the seeds are only a few examples of their kind.
     """
 
     min_support: int = 3
@@ -69,14 +73,18 @@ class Bootstrap:
     min_share: float = 0.2
     decay: float = 0.95
     max_passes: int = 5
+    undecided_weight: float = 1.0
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None) -> DataFrame:
     """One row per input row: `doc_id`, `row_key` and `spans`, an array of `start`, `kind` and `end`.
 
     Positions count code points, end exclusive. Spans are ordered by start, then as in `SEED_KINDS`. Seeds of different
     kinds may overlap; what is discovered has the kind `identifier` and overlaps nothing. Null and empty texts have no
     spans, repeated rows have the same, and no rows give no rows.
+
+    `known` lists further seeds in its column `value`, such as staff numbers or leaked keys. They are reported as
+    identifiers wherever they are a whole candidate: six characters or more, with a digit or an at sign among them.
     """
     scan = F.arrow_udf(_mentions_of_texts, from_arrow_type(_MENTIONS))
     promising = F.when(F.col("text").rlike(_MAY_HOLD_MENTIONS), F.col("text"))
@@ -84,7 +92,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     scanned = materialize(found.withColumn("row_no", F.monotonically_increasing_id()))
 
     mentions = scanned.select("row_no", F.inline("mentions"))
-    trusted = discover_identifiers(mentions, docs, settings).select("value")
+    trusted = _trusted_values(mentions, docs, settings, known)
     discovered = (
         join_lookup(mentions.where(F.col("kind").isNull()), trusted, ["value"], "left_semi", row_id="row_no")
         .groupBy("row_no")
@@ -103,9 +111,11 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     return joined.select("row_key.doc_id", "row_key", spans.alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), known: DataFrame | None = None
+) -> DataFrame:
     """All rows with all their columns, and `[kind]` in the text in place of each span or chain of overlapping spans."""
-    found = find_personal_data(docs, settings).where(F.size("spans") > 0).select("row_key", "spans").distinct()
+    found = find_personal_data(docs, settings, known).where(F.size("spans") > 0).select("row_key", "spans").distinct()
     records = join_lookup(docs.select(row_key().alias("row_key"), whole_row()), sized(found), ["row_key"], "left")
     text = F.col("record.text")
 
@@ -129,20 +139,22 @@ def discover_identifiers(mentions: DataFrame, docs: DataFrame, settings: Bootstr
     edges = _graph(mentions, docs, settings.min_support)
     candidates = edges.where(~F.col("is_seed"))
     trusted = candidates.limit(0).select("value", F.lit(0.0).alias("confidence"), "pattern")
+    trust, share = F.when(F.col("is_seed"), 1.0).otherwise(F.col("confidence")), F.col("pattern_share")
+    counted_share = 1 - (1 - settings.undecided_weight) * F.sum(F.when(trust.isNull(), share).otherwise(0.0))
     total_confidence = 0.0
     for _ in range(settings.max_passes):
-        trust = F.when(F.col("is_seed"), 1.0).otherwise(F.col("confidence"))
         patterns = (
             join_lookup(edges, trusted.drop("pattern"), ["value"], "left", row_id="pattern")
             .groupBy("pattern")
-            .agg(F.sum(trust * F.col("pattern_share")).alias("confidence"), F.count(trust).alias("support"))
+            .agg((F.sum(trust * share) / counted_share).alias("confidence"), F.count(trust).alias("support"))
             .where((F.col("confidence") >= settings.min_confidence) & (F.col("support") >= settings.min_support))
         )
         typical = candidates.where(F.col("value_share") >= settings.min_share)
+        offered = join_lookup(typical, materialize(patterns), ["pattern"], row_id="value")
         accepted = write_scratch(
-            join_lookup(typical, materialize(patterns), ["pattern"], row_id="value")
+            stacked(trusted, offered.withColumn("confidence", F.col("confidence") * settings.decay))
             .groupBy("value")
-            .agg(F.max(F.struct((F.col("confidence") * settings.decay).alias("confidence"), "pattern")).alias("best"))
+            .agg(F.max(F.struct("confidence", "pattern")).alias("best"))
             .select("value", "best.*"),
             confidence=F.coalesce(F.sum("confidence"), F.lit(0.0)),
         )
@@ -160,6 +172,16 @@ def seed_spans(text: str) -> list[tuple[int, str, int]]:
     return sorted(spans, key=lambda span: span[0])
 
 
+def _trusted_values(mentions: DataFrame, docs: DataFrame, settings: Bootstrap, known: DataFrame | None) -> DataFrame:
+    """Each `value` that is known or discovered."""
+    if known is None:
+        return discover_identifiers(mentions, docs, settings).select("value")
+    listed = materialize(known.select(F.col("value").cast("string"), F.lit(DISCOVERED_KIND).alias("known")).distinct())
+    marked = join_lookup(mentions, listed, ["value"], "left", row_id="row_no")
+    seeded = marked.withColumn("kind", F.coalesce("kind", "known"))
+    return stacked(listed, discover_identifiers(seeded, docs, settings)).select("value")
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     taken = 0
     for domain in _DOMAIN.finditer(text):

@@ -8,8 +8,10 @@ import random
 import re
 import time
 
+import pyarrow as pa
+
 from millwright.llm import personal_data, queries
-from millwright.llm.personal_data import find_personal_data, redact_personal_data, seed_spans
+from millwright.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data, seed_spans
 from tests.llm.corpora import odd_documents, plain_rows, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 
@@ -73,6 +75,18 @@ def test_patterns_discover_identifiers_and_those_teach_further_patterns(stored,
     assert len(spans) == 13 + 25
 
 
+def test_a_few_known_keys_lead_to_all_others_and_to_nothing_else(stored, spark, sample_dir, sample_rows):
+    texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
+    keys = [(doc_id, key) for doc_id, text in texts.items() for key in re.findall(r"\b[0-9a-f]{40}\b", text)]
+    different = sorted({key for _, key in keys})
+    known = stored([(key,) for key in (*different[:4], different[0], None)], pa.schema({"value": pa.string()}))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    found = find_personal_data(docs, Bootstrap(undecided_weight=0.05), known).collect()
+    spans = [(row.doc_id, span) for row in found for span in row.spans if span.kind == "identifier"]
+    assert len(different) > 8
+    assert_rows([(doc_id, texts[doc_id][span.start : span.end]) for doc_id, span in spans], keys)
+
+
 def test_redaction_keeps_odd_rows_and_merges_overlaps(stored):
     twice = [(1, "to 1.2.3.4@host.example or 10.0.0.1, not 1.2.3.400", "web")] * 2
     docs = stored([*odd_documents(), *twice, (None, "a@b.example", None)])
