@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.llm.corpus import let, text_of
+from millwright.operators.frames import stacked
 from millwright.session import shuffle_partitions
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -27,57 +28,50 @@ def prefix_target_examples(turns: DataFrame, keep_unanswered: bool = False) -> D
 
     The loss span counts code points from 0, end exclusive, and holds the reply's escaped text. With
     `keep_unanswered`, a conversation that does not end with a reply also gives an example of all its turns with a null
-    span, so that no turn is lost.
+    span, so that no turn is lost. `is_last` marks each conversation's longest example.
 
     Rows are ordered by `turn`, null last, then by role and text; repeated rows are repeated turns. A null role or
     text is empty, and rows with a null `conv_id` are one conversation. Other columns are ignored, and no rows give no
     rows. Since an example is one value, a single conversation has to fit into a task's memory.
     """
-    conversations = _transcripts(turns, keep_unanswered)
-    expanded_chars = F.aggregate("targets", F.lit(0).cast("bigint"), lambda chars, target: chars + target["end"])
-    partitions = shuffle_partitions(turns.sparkSession)
-    tasks = F.least(F.ceil(expanded_chars / _CHARS_PER_TASK), F.size("targets"), F.lit(partitions))
-    shares = conversations.withColumn("tasks", tasks)
-    dealt_out = (
-        shares.where(F.col("tasks") > 1)
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
-        .repartitionById(partitions, F.pmod(F.hash("conv_id") + F.col("task"), partitions).cast("int"))
-        .withColumn("targets", F.filter("targets", lambda _, index: index % F.col("tasks") == F.col("task")))
-        .drop("task")
-    )
-    reply_end = F.col("end") - len(TURN_END)
-    return (
-        shares.where(F.col("tasks") <= 1)
-        .unionByName(dealt_out)
-        .select("conv_id", "transcript", F.inline("targets"))
-        .select(
-            "conv_id",
-            "n_turns",
-            F.substring("transcript", 1, F.col("end").cast("int")).alias("text"),
-            (reply_end - F.col("reply_chars")).alias("loss_start"),
-            F.when(F.col("reply_chars").isNotNull(), reply_end).alias("loss_end"),
-        )
-    )
+    return stacked(*_short_and_long_examples(turns, keep_unanswered))
+
+
+def round_trip_digests(turns: DataFrame) -> DataFrame:
+    """The `conversation_digests` of all `prefix_target_examples`, unanswered turns included.
+
+    Examples are read back where they are made, so only those of long conversations are shuffled again.
+    """
+    return stacked(*map(conversation_digests, _short_and_long_examples(turns, keep_unanswered=True)))
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Per conversation, what its examples really hold, for checking them against their source.
 
-    `n_turns` and `turns_sha256` (of role, line break, text and line break for each turn) come from parsing the longest
+    `n_turns` and `turns_sha256` (of role, line break, text and line break for each turn) come from parsing the last
     example. `loss_chars` and `loss_sha256` cover the text under all loss spans in order, and `formatted_chars` is
     the length of all examples together.
     """
-    replies = F.sort_array(F.collect_list(F.struct("loss_start", trained_text().alias("reply"))))
-    gathered = examples.groupBy("conv_id").agg(
-        parsed_turns(F.max_by("text", "n_turns")).alias("turns"),
-        F.array_join(replies["reply"], "").alias("trained"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+
+    def digest(turns: Column) -> Column:
+        lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        said = F.sha2(F.array_join(lines, ""), 256)
+        return F.struct(F.size(turns).cast("bigint").alias("n_turns"), said.alias("turns_sha256"))
+
+    read_back = examples.select(
+        "conv_id",
+        F.when(F.col("is_last"), let(parsed_turns(F.col("text")), digest)).alias("whole"),
+        F.struct("loss_start", trained_text().alias("reply")).alias("loss"),
+        F.length("text").alias("chars"),
+    )
+    gathered = read_back.groupBy("conv_id").agg(
+        F.max("whole").alias("whole"),
+        F.array_join(F.sort_array(F.collect_list("loss"))["reply"], "").alias("trained"),
+        F.sum("chars").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return gathered.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "whole.*",
         F.length("trained").cast("bigint").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
@@ -110,6 +104,33 @@ def _unescaped(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
+def _short_and_long_examples(turns: DataFrame, keep_unanswered: bool) -> tuple[DataFrame, DataFrame]:
+    """The examples of short conversations, still partitioned by `conv_id`, and those of long ones, dealt out."""
+    expanded_chars = F.aggregate("targets", F.lit(0).cast("bigint"), lambda chars, target: chars + target["end"])
+    partitions = shuffle_partitions(turns.sparkSession)
+    tasks = F.least(F.ceil(expanded_chars / _CHARS_PER_TASK), F.size("targets"), F.lit(partitions))
+    shares = _transcripts(turns, keep_unanswered).withColumns({"tasks": tasks, "last": F.array_max("targets.n_turns")})
+    dealt_out = (
+        shares.where(F.col("tasks") > 1)
+        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+        .repartitionById(partitions, F.pmod(F.hash("conv_id") + F.col("task"), partitions).cast("int"))
+        .withColumn("targets", F.filter("targets", lambda _, index: index % F.col("tasks") == F.col("task")))
+    )
+    return _expanded(shares.where(F.col("tasks") <= 1)), _expanded(dealt_out)
+
+
+def _expanded(conversations: DataFrame) -> DataFrame:
+    reply_end = F.col("end") - len(TURN_END)
+    return conversations.select("conv_id", "transcript", "last", F.inline("targets")).select(
+        "conv_id",
+        "n_turns",
+        F.substring("transcript", 1, F.col("end").cast("int")).alias("text"),
+        (reply_end - F.col("reply_chars")).alias("loss_start"),
+        F.when(F.col("reply_chars").isNotNull(), reply_end).alias("loss_end"),
+        (F.col("n_turns") == F.col("last")).alias("is_last"),
+    )
+
+
 def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
     """Each conversation formatted once, with the `targets` that say where its examples end."""
     role = F.replace(_escaped(F.col("role")), F.lit("\n"), F.lit(_ESCAPED_LINE_BREAK))

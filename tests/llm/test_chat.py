@@ -68,6 +68,8 @@ def test_a_long_conversation_is_expanded_by_several_tasks(stored, large_scale_sp
     shared = prefix_target_examples(turns)
     assert_rows(shared, at_once)
     assert shared.where("conv_id = 1").select(F.spark_partition_id()).distinct().count() > 1
+    assert_rows([row[:2] for row in at_once if row.is_last], [(1, 80), (2, 1)])
+    assert_rows(chat.round_trip_digests(turns), conversation_digests(shared))
 
 
 def test_no_turns_give_no_examples(stored):
