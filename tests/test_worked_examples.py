@@ -5,20 +5,45 @@ from decimal import Decimal
 
 import pytest
 
-from millwright.model import CORRECTIVE, NO_CASE, PREVENTIVE, PROBABLY_PREVENTIVE, UNASSESSED
+from millwright.model import (
+    ANNUAL_WORKBOOK,
+    CLASSIFIED_WORKBOOK,
+    CORRECTIVE,
+    MONTH_NAMES,
+    NO_CASE,
+    PREVENTIVE,
+    PROBABLY_PREVENTIVE,
+    SOURCE_STAGES,
+    UNASSESSED,
+)
 from millwright.queries import catalog
 from tests.support.ahead import started_ahead
 from tests.support.compare import assert_rows
-from tests.support.tables import code, landing_file, order, sheet_row, write_table
+from tests.support.tables import code, file, landing_file, order, record, sha256, sheet_row, write_table
 from tests.support.workbooks import form
 
-G, E = "geral", "empanados"
+G, E, M = "geral", "empanados", "MANUTENÇÃO"
 
 
 def tag(number, kind, value, rank=1):
     return {"order_id": code(number), "tag_kind": kind, "tag_value": value, "tag_rank": rank}
 
 
+def alias(label, standard, version=1, status="APROVADO"):
+    return {"asset_label": label, "standard_label": standard, "map_version": version, "review_status": status}
+
+
+def approval(run_id, source, manual, **fields):
+    sound = {"sha256_origem": source, "sha256_manual": manual, "linhas_origem": 3, "linhas_manual": 3}
+    return record(run_id, "AB03", **sound | fields)
+
+
+def source_run(run_id, fingerprint, status="APROVADO", stages=SOURCE_STAGES, **fields):
+    steps = [{"etapa": stage, "status": "CONCLUIDO_APROVADO", "concluido": True} for stage in SOURCE_STAGES]
+    summary = record(run_id, "ORIGEM", status, entrada={"sha256": fingerprint}, etapas=steps)
+    return [summary, *(record(run_id, stage, **fields) for stage in stages)]
+
+
 # Seven maintenance orders of 2022 that are worth 1,000, one of the year before, and two orders of other types.
 PLANT = {
     "work_orders": [
@@ -70,6 +95,64 @@ ARRIVALS = {
         ),
     ]
 }
+RENAMINGS = PLANT | {
+    "label_aliases": [
+        *(alias("forno", "FORNO"), alias("forno", "X", 2, "PENDENTE"), alias("FORNO", "ZETA"), alias("FORNO", "BOMBA")),
+        *(alias("A", "B"), alias("B", "A"), alias("C", "A"), alias("SAME", "SAME"), alias("OPEN", None)),
+    ]
+}
+SPELLINGS = ["Máquina 1", "Máquina 1", " MAQUINA  1", "maqina 1", "maquina 2", "mqn 1"]
+TYPED = [
+    sheet_row(1, "0.125", quantity="1.500", unit_price="1.005", asset_label="\u00a0Forno \t Á "),
+    sheet_row(2, "12,5", order_id=" osm.mq/eq-1f2 ", month_name=" janeiro", quantity=" ", unit_price="1.234,56"),
+    sheet_row(3, "NaN", order_id=None, month_name="MARCO", quantity="1e2", unit_price="-0.135", service_text=" "),
+]
+PADDED = f" {code(4)}"
+EDITS = {
+    "annual_sheet": [sheet_row(1), sheet_row(2), sheet_row(3)],
+    "classified_sheet": [
+        sheet_row(1, site="f2"),
+        sheet_row(2, sector=" GERAL"),
+        sheet_row(4, order_id=PADDED, sector="x"),
+    ],
+}
+FILED = [
+    landing_file("OSMMQEQ1F2.xlsx", form(1)),
+    landing_file("osmmqeq1f2.XLSX", form(1), 2),
+    landing_file("OSMMQEQ001F2.xlsx", form(1)),
+    landing_file("nota.xlsx", form(2)),
+    landing_file("OSMMQEQ1F2.xlsx", b"no workbook", 3),
+]
+KEYS = dict.fromkeys(["month_key", "sector_key", "type_key", "provider_key", "asset_key"], 1)
+STAR = {
+    "warehouse_fact": [KEYS, KEYS | {"asset_key": 9}, KEYS | {"asset_key": 9, "provider_key": 2}],
+    "warehouse_assets": [{"asset_key": 1, "asset_label": "FORNO"}],
+    "warehouse_codes": [
+        {"code_key": key, "dim_name": name, "code_label": "x"}
+        for name, keys in {"month": [1, 2], "sector": [1, 1], "order_type": [1, 5, 5], "provider": [1]}.items()
+        for key in keys
+    ],
+}
+# Per archive and run: the bytes of its yearly table and of the classified copy, and the verdict on them.
+WORKBOOKS = {
+    (1, "same"): (b"a", b"A", "admitted"),
+    (1, "crossed"): (b"a", b"B", "source_changed"),
+    (1, "edited"): (b"a", b"C", "manual_changed"),
+    (1, "new"): (b"c", b"C", "not_approved"),
+    (1, "lost"): (None, b"A", "input_missing"),
+    (2, "same"): (b"a", b"A", "not_approved"),
+}
+GATES = {
+    "archive_files": [
+        file(location % run_id, content) | {"archive_id": archive}
+        for (archive, run_id), (source, manual, _) in WORKBOOKS.items()
+        for location, content in ((ANNUAL_WORKBOOK, source), (CLASSIFIED_WORKBOOK, manual))
+    ],
+    "archive_evidence": [
+        approval(run_id, sha256(source), sha256(source.upper())) | {"archive_id": 1}
+        for run_id, source in {"r1": b"a", "r2": b"a", "r3": b"b"}.items()
+    ],
+}
 
 EXAMPLES = {
     "kpis_overall": (PLANT, [(10, 2000, 200, 125, 8, 1200)]),
@@ -184,6 +267,256 @@ EXAMPLES = {
         ],
     ),
     "stream_landing_arrivals": (ARRIVALS, [(date(2022, 1, 31), 1, 1, 0, 0, 0), (date(2022, 2, 1), 1, 1, 1, 1, 1)]),
+    "gold_totals": (
+        {"work_orders": [order(1, "0.10"), order(2, "0.20"), order(3, order_type=None), order(4, order_year=2021)]},
+        [(2022, 1, "JANEIRO", M, G, 2, 0.3), (2022, 1, "JANEIRO", None, G, 1, 10), (2021, 1, "JANEIRO", M, G, 1, 10)],
+    ),
+    "half_year_share": (
+        PLANT,
+        [(2021, 2, 1, 200, 100, 100), (2022, 1, 7, 1700, 77.78, 94.44), (2022, 2, 2, 100, 22.22, 5.56)],
+    ),
+    "control_totals": (
+        {"work_orders": [order(1), order(1, "5", 2), order(2, "-3", order_type=None, order_year=2021)]},
+        [
+            *(("all", None, 3, 2, 12), ("sector", G, 3, 2, 12)),
+            *(("month_name", "JANEIRO", 2, 2, 7), ("month_name", "FEVEREIRO", 1, 1, 5)),
+            *(("order_type", M, 2, 1, 15), ("order_type", None, 1, 1, -3)),
+        ],
+    ),
+    "build_dimensions": (
+        {
+            "work_orders": [
+                *(order(1, asset_label="b"), order(2, asset_label="B", month_name="Janeiro")),
+                *(order(3, month=3, asset_label="Á", provider=None), order(4, asset_label=None)),
+            ]
+        },
+        [
+            *(("sector", 1, G, False), ("order_type", 1, M, False), ("provider", 1, "OFICINA", False)),
+            *(("asset_label", key, label, False) for key, label in enumerate("BbÁ", 1)),
+            *(("month", 202201, "JANEIRO", True), ("month", 202201, "Janeiro", True)),
+            ("month", 202203, "MARÇO", False),
+        ],
+    ),
+    "check_foreign_keys": (
+        STAR,
+        [
+            ("month", 3, 0, 0, 0, 3, True),
+            ("sector", 3, 0, 0, 1, 6, False),
+            ("order_type", 3, 0, 0, 1, 3, False),
+            ("provider", 3, 1, 1, 0, 2, False),
+            ("asset", 3, 2, 1, 0, 1, False),
+        ],
+    ),
+    "maintenance_diagnosis": (
+        {
+            "work_orders": [order(1), order(2), order(3, order_type="Manutenção")],
+            "order_tags": [tag(1, "case", "B"), tag(1, "case", "A"), tag(1, "case", "0", 2), tag(2, "CASE", "A")],
+        },
+        [
+            (code(n), 2022, 1, "JANEIRO", G, "OFICINA", None, None, "ESTEIRA", "F2", None, "EIXO", 1, 10, 10, *tags)
+            for n, tags in {1: ("A", UNASSESSED), 2: (NO_CASE, UNASSESSED)}.items()
+        ],
+    ),
+    "maintenance_by_month_sector": (
+        PLANT,
+        [
+            *((2022, 1, "JANEIRO", G, 1, 100), (2022, 2, "FEVEREIRO", G, 2, 200), (2022, 5, "MAIO", G, 1, 300)),
+            *((2022, 5, "MAIO", E, 1, 300), (2022, 7, "JULHO", G, 1, 60), (2022, 8, "AGOSTO", G, 1, 40)),
+        ],
+    ),
+    "maintenance_month_series": (
+        {"work_orders": [order(1), order(2), order(3, order_month=13), order(4, sector=E, order_year=2021)]},
+        [
+            (sector, month, name, *((2, 20) if (sector, month) == (G, 1) else (0, 0)))
+            for sector in (G, E)
+            for month, name in enumerate(MONTH_NAMES, 1)
+        ],
+    ),
+    "cross_check_groupings": (
+        PLANT,
+        [
+            (grouping, groups, 7, 1000, True)
+            for grouping, groups in {"orders": 7, "label_sector": 5, "month_sector": 6, "case": 2, "nature": 4}.items()
+        ],
+    ),
+    "label_value_profile": (
+        PLANT,
+        [
+            (G, "FORNO", 3, 300, 100, 100, 150, 30, code(2), None),
+            (G, "BOMBA", 1, 300, 300, 300, 300, 30, code(4), None),
+            (E, "FORNO", 1, 300, 300, 300, 300, 30, code(10), None),
+            (G, "forno", 1, 60, 60, 60, 60, 6, code(6), None),
+            (G, None, 1, 40, 40, 40, 40, 4, code(7), None),
+        ],
+    ),
+    "label_frequency_profile": (PLANT, [(1, 2, 2, 160, 4, 50), (2, 1, 2, 1000, 4, 25), (5, 1, 5, 800, 4, 25)]),
+    "top_group_concentration": (
+        PLANT,
+        [
+            ("provider", 1, None, "OFICINA", 2000, 100),
+            ("label", 1, E, "FORNO", 300, 30),
+            ("label", 2, G, "BOMBA", 300, 60),
+            ("label", 3, G, "FORNO", 300, 90),
+        ],
+    ),
+    "parts_term_ranking": (
+        {
+            "work_orders": [
+                order(1, parts_text="eixo; EIXO ,óleo 1,5 L"),
+                order(2, "5", parts_text="\u00a0Eixo,,a | b"),
+                order(3, "99", parts_text=None),
+            ]
+        },
+        [("EIXO", 2, 15, 1), ("5 L", 1, 10, 2), ("ÓLEO 1", 1, 10, 3), ("A | B", 1, 5, 4)],
+    ),
+    "profile_columns": (
+        {"work_orders": [order(1, defect_text=""), order(2, "20", 2, site="f2")]},
+        [
+            *((name, 2, 0, 2, False, True) for name in ("order_id", "order_month", "month_name", "site")),
+            *((name, 2, 0, 2, False, True) for name in ("unit_price", "total_value")),
+            *((name, 2, 0, 1, True, False) for name in ("order_year", "sector", "provider", "order_type")),
+            *((name, 2, 0, 1, True, False) for name in ("asset_label", "parts_text", "quantity")),
+            *((name, 2, 2, 0, False, False) for name in ("control_number", "service_text")),
+            ("defect_text", 2, 1, 1, False, False),
+        ],
+    ),
+    "value_distribution": (
+        {
+            "work_orders": [
+                *(order(n, value) for n, value in enumerate(["-0.05", "0", "0.01", "10"])),
+                *(order(8, "-0.01", order_year=2021), order(9, "-0.02", order_year=2021)),
+            ]
+        },
+        [(2022, 4, 0, 1, 1, -0.05, 0.01, 2.49, 10, 2.48), (2021, 2, 0, 0, 2, -0.02, -0.02, -0.02, -0.01, 0)],
+    ),
+    "value_outliers": (
+        {"work_orders": [*(order(n, n) for n in (1, 2, 3, 4, 5, 6, 18, 19)), order(99, 1000, sector=E)]},
+        [(code(19), M, G, "ESTEIRA", 19, 2, 6, 18)],
+    ),
+    "apply_label_equivalence": (
+        RENAMINGS,
+        [
+            *(("original", "FORNO", 4, 600, 1, 1), ("original", "BOMBA", 1, 300, 1, 2)),
+            *(("original", "forno", 1, 60, 1, 3), ("original", None, 1, 40, 0, 4)),
+            *(("standard", "BOMBA", 5, 900, 2, 1), ("standard", "FORNO", 1, 60, 1, 2), ("standard", None, 1, 40, 0, 3)),
+        ],
+    ),
+    "resolve_alias_chains": (
+        RENAMINGS,
+        [
+            *(("forno", "BOMBA", 2, False), ("FORNO", "BOMBA", 1, False)),
+            *((label, label, 0, False) for label in ("SAME", "OPEN")),
+            *((label, None, None, True) for label in "ABC"),
+        ],
+    ),
+    "suggest_label_aliases": (
+        {"work_orders": [order(n, asset_label=label) for n, label in enumerate(SPELLINGS)]},
+        [
+            (" MAQUINA  1", "Máquina 1", 0, 1, 2),
+            (" MAQUINA  1", "maqina 1", 1, 1, 1),
+            ("Máquina 1", "maqina 1", 1, 2, 1),
+        ],
+    ),
+    "duplicate_files": (
+        {"lake_files": FILED},
+        [
+            *(("name", filed["file_path"], "osmmqeq1f2.xlsx", 2) for filed in FILED[:2]),
+            *(("code", filed["file_path"], "OSMMQEQ1F2", 3) for filed in FILED[:3]),
+            ("uncoded", FILED[3]["file_path"], None, None),
+        ],
+    ),
+    "profile_legacy_sheet": (
+        {"legacy_sheet": [*TYPED, {"row_no": 9, "site": "\t"}]},
+        [(False, "JANEIRO", 2, 1, 0), (False, "MARCO", 1, 0, 1), (True, None, 3, 1, 1)],
+    ),
+    "parse_amount_cells": (
+        {"legacy_sheet": TYPED},
+        [
+            (2, "quantity", 1.5, None, 1.5, 1.5, 1.5),
+            (2, "unit_price", 1.005, None, None, 1, 1.01),
+            (2, "total_value", 0.125, None, None, 0.12, 0.13),
+            (3, "quantity", None, "missing", None, None, None),
+            (3, "unit_price", None, "invalid", None, None, None),
+            (3, "total_value", 12.5, None, None, 12.5, 12.5),
+            (4, "quantity", 100, None, 100, 100, 100),
+            (4, "unit_price", -0.135, None, None, -0.14, -0.14),
+            (4, "total_value", None, "invalid", None, None, None),
+        ],
+    ),
+    "normalize_text_cells": (
+        {"legacy_sheet": TYPED},
+        [
+            (2, code(1), 1, 202201, "Forno \t Á", None, "forno á", ""),
+            (3, code(1), 1, 202201, "ESTEIRA", None, "esteira", ""),
+            (4, None, None, None, "ESTEIRA", None, "esteira", ""),
+        ],
+    ),
+    "duplicate_order_keys": (
+        {
+            "legacy_sheet": TYPED,
+            "annual_sheet": [sheet_row(1), sheet_row(6, order_id=code(1).lower())],
+            "classified_sheet": [sheet_row(1), sheet_row(2, order_id=" "), sheet_row(3, order_id=" ")],
+        },
+        [
+            *(("legacy_sheet", row, code(1), 2, 2, False) for row in (2, 3)),
+            *(("annual_sheet", row, code(1), 2, 2, True) for row in (2, 7)),
+        ],
+    ),
+    "check_key_format": (EDITS, [(5, "padded_id", PADDED, code(4))]),
+    "check_domains": (
+        EDITS,
+        [
+            *(("month_name", "JANEIRO", 3, 2, True, None), ("sector", G, 1, 2, True, None)),
+            *(("sector", " GERAL", 1, 3, False, G), ("sector", "x", 1, 5, False, None)),
+        ],
+    ),
+    "sample_findings": (
+        EDITS,
+        [
+            (1, "bad_sector", PADDED, 5, None, None, None, 0),
+            (2, "field_changed", code(1), 2, "site", "F2", "f2", 0),
+            (3, "unclassified", code(3), None, None, None, None, 0),
+            (4, "unknown_order", PADDED, None, None, None, None, 0),
+        ],
+    ),
+    "table_difference": (
+        {
+            "annual_sheet": [sheet_row(1), sheet_row(1, row_no=9), sheet_row(2)],
+            "classified_sheet": [sheet_row(1), sheet_row(1, row_no=7, defect_text=""), sheet_row(2, sector=E)],
+        },
+        [
+            ("JANEIRO", code(1), "OFICINA", M, None, defect, "ESTEIRA", "F2", None, "EIXO", "1", "10", "10", *counts)
+            for defect, counts in {None: (2, 1), "": (0, 1)}.items()
+        ],
+    ),
+    "latest_approved_run": (
+        {
+            "run_evidence": [
+                *(approval("r1", "a", "b"), approval("r2", "a", "b"), approval("r3", "a", "b", status="REPROVADO")),
+                *(approval("r4", "a", "c", linhas_manual=2), approval("r5", "a", "c", divergencias=["x"])),
+                approval("r6", "a", None),
+            ]
+        },
+        [("a", "b", 3, "r2"), ("a", "c", 2, None)],
+    ),
+    "equivalent_run": (
+        {
+            "run_evidence": [
+                *source_run("r1", "f"),
+                *source_run("r2", "f", "REPROVADO"),
+                *source_run("r3", "f", stages=SOURCE_STAGES[:-1]),
+                *source_run("r4", "g", erro_leitura_anual="locked"),
+            ]
+        },
+        [("f", 3, "r2", "REPROVADO"), ("g", 1, None, None)],
+    ),
+    "check_silver_gate": (
+        GATES,
+        [
+            (*run, sha256(source), sha256(manual), verdict, "r2" if verdict == "admitted" else None)
+            for run, (source, manual, verdict) in WORKBOOKS.items()
+        ],
+    ),
 }
 
 
