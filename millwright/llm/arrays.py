@@ -56,6 +56,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             yield batch.slice(start, count)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of non-null texts, one after the other, and the `offsets_of` the texts in that."""
+    _, offsets, data = (wide := texts.cast(pa.large_string())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset :][: len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def texts_between(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The UTF-8 between each two `cuts` as a text. Nothing is copied."""
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit integers whose results look random: the SplitMix64 output function."""
     state = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
