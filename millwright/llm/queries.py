@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.llm.capture_index import index_captures
 from millwright.llm.corpus import read_corpus_table, read_labels, text_of
+from millwright.llm.divergence import source_divergence
 from millwright.llm.exact_dedup import duplicate_groups
 from millwright.llm.lexicon_learning import learn_lexicon
 from millwright.llm.mixing import Mix, allocate_words, cycling_weights
@@ -16,6 +17,7 @@ from millwright.llm.packing import pack_pieces
 from millwright.llm.personal_data import SEED_KINDS, find_personal_data
 from millwright.llm.quality import judge_quality, learn_quality_rules
 from millwright.llm.sharding import record_size, write_shards
+from millwright.llm.token_counts import count_tokens
 from millwright.llm.tokens import token_pieces, tokenizer_file
 from millwright.llm.toxicity import score_toxicity
 from millwright.llm.warc import write_archives
@@ -23,6 +25,8 @@ from millwright.operators.frames import spread
 from millwright.sources.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT_ID = 2
 SHARDS = 40
@@ -141,6 +145,44 @@ FROM reached r GROUP BY doc_id
 """
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: how far it lies from each other source, and the ten terms that set it apart most."""
+    return source_divergence(_documents(spark, data_dir))
+
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*)::HUGEINT + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 10
+), groups AS (SELECT DISTINCT lang, source FROM docs), shares AS (
+    SELECT lang, source, term, q, count(doc) AS n,
+        1 + 1000000000 * (count(doc)::HUGEINT + 2) // sum(count(doc) + 2) OVER (PARTITION BY lang, source) AS p
+    FROM groups JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY lang, source, term, q
+), priced AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, (a.p - b.p) * (a.p - b.p) // (a.p + b.p) AS f
+    FROM shares a JOIN shares b USING (lang, term) WHERE a.source <> b.source
+    UNION ALL SELECT lang, a.source, 'pair', b.source, 0
+    FROM groups a JOIN groups b USING (lang) WHERE a.source <> b.source
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, sum(f)::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY sum(f) DESC, item))::INT AS rank
+FROM priced GROUP BY lang, source, part, item QUALIFY part = 'pair' OR rank <= 10
+"""
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its bytes and tokens, and whether those are more than a model's context holds."""
+    counts = count_tokens(_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The `token_pieces` of documents under our settings, with `ids_crc32` as a checksum of their ids."""
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)

@@ -1,5 +1,6 @@
 """Fixtures for small corpora that the tests make up."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -30,3 +31,10 @@ def stored(spark, tmp_path):
 def sample_rows(sample_dir):
     """Reads a sample table without Spark."""
     return lambda name: pq.read_table(Path(sample_dir, f"{name}.parquet")).to_pylist()
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the tokenizer files")
+    return os.environ["TOKENIZER_DIR"]
