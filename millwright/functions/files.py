@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A ZIP archive ends in a record of 22 bytes that starts with this signature, and an optional comment.
-_ZIP_END_SIGNATURE = b"PK\x05\x06"
-_ZIP_END_BYTES = 22
-_ZIP_MAX_COMMENT_BYTES = 65535
+ZIP_END_SIGNATURE = b"PK\x05\x06"
+ZIP_END_BYTES = 22
+ZIP_MAX_COMMENT_BYTES = 65535
 
 
 def file_name(path: Column | str = "file_path") -> Column:
@@ -35,10 +35,10 @@ def is_lock_file(path: Column | str = "file_path") -> Column:
 
 def is_zip(content: Column | str = "file_bytes") -> Column:
     """Whether the bytes end like a ZIP archive, which a cut file does not; false for null."""
-    last_start = F.length(content) - (_ZIP_END_BYTES - 1)
-    first_start = F.greatest(last_start - _ZIP_MAX_COMMENT_BYTES, F.lit(1))
-    tail = F.substring(content, first_start, last_start - first_start + len(_ZIP_END_SIGNATURE))
-    return F.contains(tail, F.lit(_ZIP_END_SIGNATURE)).eqNullSafe(True)
+    last_start = F.length(content) - (ZIP_END_BYTES - 1)
+    first_start = F.greatest(last_start - ZIP_MAX_COMMENT_BYTES, F.lit(1))
+    tail = F.substring(content, first_start, last_start - first_start + len(ZIP_END_SIGNATURE))
+    return F.contains(tail, F.lit(ZIP_END_SIGNATURE)).eqNullSafe(True)
 
 
 def content_hash(content: Column | str = "file_bytes") -> Column:

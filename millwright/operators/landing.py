@@ -8,7 +8,9 @@ from millwright.functions.files import file_name, is_lock_file, is_zip, path_seg
 from millwright.functions.rules import first_broken
 from millwright.functions.text import case_folded, trimmed
 from millwright.model import LANDING_FOLDER, REPORT_YEAR
+from millwright.operators.frames import with_computed
 from millwright.operators.joins import join_lookup, sized
+from millwright.sources.contents import BYTES, content_column, refers_to_zip
 
 VALID = "valid"
 TEMPORARY = "temporary"
@@ -29,13 +31,19 @@ def landing_workbooks(files: DataFrame) -> DataFrame:
     A form carries no date. Its month is the number that its folder's name starts with, if that is 01 to 12.
     """
     folder = path_segment(LANDING_FOLDER.count("/") + 2)
-    return files.where(F.col("file_path").rlike(_WORKBOOK_IN_A_FOLDER)).withColumns(
-        {
-            "folder": folder,
-            "status": first_broken({TEMPORARY: is_lock_file(), INVALID: ~is_zip()}, otherwise=VALID),
-            "order_month": F.regexp_substr(folder, F.lit("^(0[1-9]|1[0-2])")).cast("int"),
-        }
-    )
+    facts = {
+        "folder": folder,
+        "status": first_broken({TEMPORARY: is_lock_file(), INVALID: ~F.col("is_zip")}, otherwise=VALID),
+        "order_month": F.regexp_substr(folder, F.lit("^(0[1-9]|1[0-2])")).cast("int"),
+    }
+    workbooks = files.where(F.col("file_path").rlike(_WORKBOOK_IN_A_FOLDER))
+    return _with_zip_test(workbooks).withColumns(facts).drop("is_zip")
+
+
+def _with_zip_test(files: DataFrame) -> DataFrame:
+    if content_column(files) == BYTES:
+        return files.withColumn("is_zip", is_zip())
+    return with_computed(files, is_zip=refers_to_zip())
 
 
 def monthly_workbooks(files: DataFrame) -> DataFrame:

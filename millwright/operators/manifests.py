@@ -1,4 +1,4 @@
-"""Manifests: a lake's files by path, size and hash. Bytes are hashed in the scan, and only hashes are compared."""
+"""Manifests: a lake's files by path, size and hash. Each is hashed where it is read; only hashes are compared."""
 
 from collections.abc import Mapping
 
@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.digests import files_fingerprint
-from millwright.functions.files import content_hash, file_name, is_lock_file, starts_with_any
+from millwright.functions.files import file_name, is_lock_file, starts_with_any
 from millwright.functions.money import sum_or_zero
 from millwright.functions.rules import first_broken
 from millwright.functions.text import case_folded
 from millwright.operators.frames import lake_key, stacked, with_empty_groups
 from millwright.operators.joins import fits_broadcast, sized
 from millwright.operators.ranking import with_rank
+from millwright.sources.contents import content_column, digest_of
 
 # The areas of a lake that are mirrored, and the folders of working notes that are left out.
 MIRRORED_AREAS = ("datalake/", "quality/")
@@ -36,8 +37,8 @@ def mirrored_files(files: DataFrame) -> DataFrame:
 
 def manifest_of(files: DataFrame) -> DataFrame:
     """Each file's `size_bytes` and `sha256`; both are null for an unreadable file."""
-    size = F.length("file_bytes").cast("bigint").alias("size_bytes")
-    return files.select(*lake_key(files), "file_path", size, content_hash().alias("sha256"))
+    key = [*lake_key(files), "file_path"]
+    return files.select(*key, digest_of(files).alias("digest")).select(*key, "digest.*")
 
 
 def numbered_manifest(manifest: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def missing_files(files: DataFrame, lake: DataFrame, replica: DataFrame) -> Data
     A first sync has few paths to leave out, and a later one few to pick. Either way the short list is
     broadcast, and the bytes are shuffled only if neither list is short.
     """
-    readable = files.where(F.isnotnull("file_bytes"))
+    readable = files.where(F.isnotnull(content_column(files)))
     present = replica.select("file_path")
     if fits_broadcast(present):
         return readable.join(F.broadcast(present), "file_path", "left_anti")

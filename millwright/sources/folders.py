@@ -1,165 +1,164 @@
-"""A folder tree as a table of files, listed, read and written on the executors.
+"""A folder tree as a table of references to its files, listed on the executors.
 
-Spark's `binaryFile` source leaves out empty files and names that start with `_` or `.`. An inventory has
-to report exactly such files, so this module goes through Arrow's file systems instead.
+Spark's `binaryFile` source lists on the driver, and leaves out empty files and names that start with `_` or `.`. An
+inventory has to report exactly such files, so this module goes through Arrow's file systems instead. No file is opened
+here; `contents` does that.
 """
 
-import hashlib
+import os
+import posixpath
 import uuid
 from collections import deque
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from millwright.errors import require
+from millwright.session import shuffle_partitions
 from millwright.sources import storage
-from millwright.sources.scratch import materialize, write_scratch
+from millwright.sources.scratch import write_scratch
 
-FILE_SCHEMA = "file_path string, modified_at timestamp, file_bytes binary"
+# Where a file lies: the URI of a folder, the path below that, and the size that it had when it was listed.
+REFERENCE_TYPE = pa.struct({"root": pa.string(), "path": pa.string(), "size_bytes": pa.int64()})
 
-_ENTRY_SCHEMA = "file_path string, is_folder boolean, size_bytes bigint"
-_ARROW_ENTRY = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
-_ARROW_FILE = pa.schema(
-    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "file_bytes": pa.binary()}
-)
+_TIME = pa.timestamp("us", "UTC")
+_ENTRY = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": _TIME})
+_ENTRIES_PER_PAGE = 2000
 _LISTINGS_PER_STEP = 32
 _FILES_PER_STEP = 1000
 _BYTES_PER_TASK = 128 << 20
-_BYTES_PER_BATCH = 16 << 20
 _OPEN_COST_BYTES = 64 << 10
 
 
 def read_folder_tree(spark: SparkSession, root: str, *folders: str) -> DataFrame:
-    """Every file below some `folders` of `root`, with its path relative to `root`. Unreadable bytes are null.
+    """Every file below some `folders` of `root`: its `file_path` relative to `root`, `modified_at` and `file_ref`.
 
-    The tree is listed in steps. In each, a task goes a short way down from each of its folders, and the folders
-    that it did not reach are dealt out to the whole cluster for the next.
+    The tree is listed in steps. In each, a task goes a short way down from each of its folders and passes on the names
+    page by page; the folders that it did not reach are dealt out to the whole cluster for the next. Sizes and times are
+    then looked up by many tasks, also for one flat folder. The result's partitions stand for about equally many bytes.
     """
     for folder in folders:
         require(storage.exists(spark, f"{root}/{folder}"), f"there is no folder {root}/{folder}")
-    cores = spark.sparkContext.defaultParallelism
-    pending = spark.range(1).select(F.explode(F.lit(list(folders))).alias("file_path"))
-    list_folders = partial(_list, storage.full_uri(spark, root))
-    found, work = [], 0
+    cores, uri = spark.sparkContext.defaultParallelism, storage.full_uri(spark, root)
+    pending, found = spark.range(1).select(F.explode(F.lit(list(folders))).alias("file_path")), []
     while True:
-        entries = write_scratch(
-            pending.repartition(cores, "file_path").mapInArrow(list_folders, _ENTRY_SCHEMA),
-            folders=F.count_if("is_folder"),
-            size=F.sum("size_bytes"),
-        )
+        listed = pending.repartition(cores, "file_path").mapInArrow(partial(_list, uri), from_arrow_schema(_ENTRY))
+        entries = write_scratch(listed, folders=F.count_if("is_folder"))
         found.append(entries.rows.where(~F.col("is_folder")))
-        work += (entries.figures["size"] or 0) + entries.count * _OPEN_COST_BYTES
         if not entries.figures["folders"]:
             break
         pending = entries.rows.where("is_folder").select("file_path")
-    paths = reduce(DataFrame.unionByName, found)
-    return read_files(root, paths.repartition(max(cores, work // _BYTES_PER_TASK), "file_path"))
 
+    names, is_described = reduce(DataFrame.unionByName, found), F.isnotnull("size_bytes")
+    described = as_references(root, names.where(is_described)).unionByName(look_up(root, names.where(~is_described)))
+    files = write_scratch(described, work=F.zeroifnull(F.sum(F.col("file_ref.size_bytes") + _OPEN_COST_BYTES)))
+    return files.rows.repartition(max(cores, min(files.count, files.figures["work"] // _BYTES_PER_TASK)))
 
-def read_files(root: str, paths: DataFrame) -> DataFrame:
-    """Those files named in the column `file_path` that exist below `root`."""
-    read = partial(_read, storage.full_uri(paths.sparkSession, root))
-    return paths.select("file_path").mapInArrow(read, FILE_SCHEMA)
 
+def look_up(root: str, paths: DataFrame) -> DataFrame:
+    """References to those of the `file_path`s that exist below `root`."""
+    describe = partial(_look_up, storage.full_uri(paths.sparkSession, root))
+    return as_references(root, dealt_out(paths.select("file_path")).mapInArrow(describe, from_arrow_schema(_ENTRY)))
 
-def hash_files(root: str, paths: DataFrame) -> DataFrame:
-    """The `sha256` of each `file_path` below `root`. Files are read in blocks, so they may be of any size."""
-    digest = partial(_hash, storage.full_uri(paths.sparkSession, root))
-    return paths.select("file_path").mapInArrow(digest, "file_path string, sha256 string")
 
+def as_references(root: str, entries: DataFrame) -> DataFrame:
+    """Rows of `file_path`, `modified_at` and `size_bytes` as references to files below `root`."""
+    uri = F.lit(storage.full_uri(entries.sparkSession, root))
+    reference = F.struct(uri.alias("root"), F.col("file_path").alias("path"), "size_bytes")
+    return entries.select("file_path", "modified_at", reference.alias("file_ref"))
 
-def add_files(root: str, files: DataFrame) -> DataFrame:
-    """Write `files` below `root`, leaving existing paths alone, and return all paths that were tried.
 
-    Each file appears whole or not at all, so a retried task is harmless. A file that cannot be written does
-    not stop the others; the caller finds it missing when reading the paths back.
-    """
-    write = partial(_write, storage.full_uri(files.sparkSession, root))
-    return materialize(files.select("file_path", "file_bytes").mapInArrow(write, "file_path string"))
+def dealt_out(paths: DataFrame) -> DataFrame:
+    """Paths spread over the cluster. They are small and come in few partitions, but stand for a great deal of work."""
+    spark = paths.sparkSession
+    return paths.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
-def open_tree(uri: str) -> fs.FileSystem:
+def open_tree(uri: str) -> fs.SubTreeFileSystem:
     """The folder at a `storage.full_uri`, as a file system that a task can use."""
     system, base = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     return fs.SubTreeFileSystem(base, system)
 
 
+def is_vacant(tree: fs.FileSystem, path: str) -> bool:
+    """Whether `path` lies inside the tree and nothing is there."""
+    return _stays_inside(path) and tree.get_file_info(path).type == fs.FileType.NotFound
+
+
 @contextmanager
-def whole_file(tree: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """A stream whose bytes appear at `path` only once all of them have been written."""
+def whole_file(tree: fs.FileSystem, path: str, replace: bool = True) -> Iterator[pa.NativeFile]:
+    """A stream whose bytes appear at `path` only once all are written and, without `replace`, only if it is vacant."""
     folder = path.rpartition("/")[0] or "."
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     tree.create_dir(folder)
-    with tree.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    tree.move(draft, path)
+    try:
+        with tree.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        if not replace and not is_vacant(tree, path):
+            raise FileExistsError(path)
+        tree.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            tree.delete_file(draft)
+        raise
 
 
 def _stays_inside(path: str) -> bool:
     return not path.startswith("/") and ".." not in path.split("/")
 
 
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["file_path"].to_pylist())
+
+
+def _pages(entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(page, _ENTRY) for page in batched(entries, _ENTRIES_PER_PAGE))
+
+
+def _described(info: fs.FileInfo) -> dict:
+    is_folder = info.type == fs.FileType.Directory
+    return {"file_path": info.path, "is_folder": is_folder, "size_bytes": info.size, "modified_at": info.mtime}
+
+
 def _list(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tree = open_tree(uri)
-    for batch in batches:
-        for folder in batch["file_path"].to_pylist():
-            pending, entries = deque([folder]), []
-            for _ in range(_LISTINGS_PER_STEP):
-                for info in tree.get_file_info(fs.FileSelector(pending.popleft())):
-                    if info.type == fs.FileType.Directory:
-                        pending.append(info.path)
-                    else:
-                        entries.append({"file_path": info.path, "is_folder": False, "size_bytes": info.size})
-                if not pending or len(entries) >= _FILES_PER_STEP:
-                    break
-            entries += [{"file_path": path, "is_folder": True} for path in pending]
-            yield pa.RecordBatch.from_pylist(entries, _ARROW_ENTRY)
-
-
-def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = open_tree(uri)
-    for batch in batches:
-        files, size = [], 0
-        for info in tree.get_file_info(list(filter(_stays_inside, batch["file_path"].to_pylist()))):
-            if info.type == fs.FileType.NotFound:
-                continue
-            try:
-                with tree.open_input_file(info.path) as stream:
-                    content = stream.read()
-            except OSError:
-                content = None
-            files.append({"file_path": info.path, "modified_at": info.mtime, "file_bytes": content})
-            size += len(content or b"")
-            if size >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(files, _ARROW_FILE)
-                files, size = [], 0
-        yield pa.RecordBatch.from_pylist(files, _ARROW_FILE)
-
-
-def _hash(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = open_tree(uri)
+    return _pages(entry for folder in _paths(batches) for entry in _walk(tree, folder))
 
-    def sha256(path: str) -> str:
-        with tree.open_input_file(path) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
 
-    for batch in batches:
-        yield batch.append_column("sha256", pa.array(map(sha256, batch["file_path"].to_pylist()), pa.string()))
+def _walk(tree: fs.SubTreeFileSystem, folder: str) -> Iterator[dict]:
+    """The files of a folder and of its first few subfolders, and the folders that are left to be listed."""
+    pending, room, seen = deque([folder]), _LISTINGS_PER_STEP - 1, 0
+    while pending and seen < _FILES_PER_STEP:
+        for entry in _entries(tree, pending.popleft()):
+            seen += 1
+            if entry["is_folder"] and room:
+                pending.append(entry["file_path"])
+                room -= 1
+            else:
+                yield entry
+    yield from ({"file_path": path, "is_folder": True} for path in pending)
 
 
-def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tree = open_tree(uri)
-    for batch in batches:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"], strict=True):
-            try:
-                if _stays_inside(path) and tree.get_file_info(path).type == fs.FileType.NotFound:
-                    with whole_file(tree, path) as stream:
-                        stream.write(content.as_buffer())
-            except OSError:
-                continue
-        yield batch.select(["file_path"])
+def _entries(tree: fs.SubTreeFileSystem, folder: str) -> Iterator[dict]:
+    """What lies directly in a folder.
+
+    A mounted file system hands out names as they are asked for, and needs a call per file for anything more. HDFS and
+    object stores send sizes and times along, and Arrow gathers their pages before it returns them.
+    """
+    if not isinstance(tree.base_fs, fs.LocalFileSystem):
+        yield from map(_described, tree.get_file_info(fs.FileSelector(folder)))
+        return
+    with os.scandir(posixpath.join(tree.base_path, folder)) as names:
+        yield from ({"file_path": posixpath.join(folder, entry.name), "is_folder": entry.is_dir()} for entry in names)
+
+
+def _look_up(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = map(open_tree(uri).get_file_info, filter(_stays_inside, _paths(batches)))
+    return _pages(_described(info) for info in found if info.type != fs.FileType.NotFound)

@@ -19,7 +19,7 @@ from millwright.sources.storage import hadoop_path
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCOPE_PROPERTY = "millwright.scratchScope"
-# Keeps each file small enough to be mirrored as a single value.
+# A file is hashed and copied by one task, so none should be huge.
 _MAX_ROWS_PER_FILE = 1_000_000
 
 

@@ -25,6 +25,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Like `full_uri`, but with its characters unescaped, as Spark's catalog takes a location."""
+    system, located = hadoop_path(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, located = hadoop_path(spark, path)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from millwright.model import ANNUAL_CELLS, CLASSIFIED_CELLS, FACT_COLUMNS, SILVER_TYPES, ddl
 from millwright.sources import storage
-from millwright.sources.folders import FILE_SCHEMA, read_folder_tree
+from millwright.sources.contents import FILE_SCHEMA
+from millwright.sources.folders import read_folder_tree
 
 _EVIDENCE_SCHEMA = "run_id string, stage string, written_at timestamp, body_json string"
 SCHEMAS = {
@@ -51,10 +52,10 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_lake(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """The lake's files below `folder`, one row each with path, modification time and bytes.
+    """The lake's files below `folder`, one row each with path, modification time and content.
 
     `root` either holds the table `lake_files`, the better home for millions of small files, or is itself
-    the top of the lake's folder tree.
+    the top of the lake's folder tree, whose files may be of any size and come as references.
     """
     if not storage.exists(spark, table_path(root, "lake_files")):
         return read_folder_tree(spark, str(root), folder)
