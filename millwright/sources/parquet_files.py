@@ -1,76 +1,169 @@
-"""Reading Parquet files that are held as bytes in a table of files, where Spark's reader cannot reach."""
+"""Reading the Parquet files of a table of files, any of which may be damaged or have other columns.
 
-from collections.abc import Iterable, Iterator
+The footer of each file plans its reading. One that makes a single split is decoded on the spot. The row groups of a
+larger one are dealt out to other tasks, which read just their own. Either way a value is decoded once, and only if its
+column is wanted. Whether all of a file is sound is thus known only afterwards, so the rows are stored first, and those
+of a file that turned out damaged are left out of what is returned.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from millwright.model import Layer, ddl
+from millwright.sources import contents, storage
+from millwright.sources.folders import REFERENCE_TYPE
+from millwright.sources.scratch import scratch_path, write_scratch
+
+SPLIT_BYTES = 32 << 20
 
 _ROWS_PER_CHUNK = 2000
+# What a value takes once decoded, at the least; an encoded one may take far less.
+_BYTES_PER_VALUE = 8
+_READ_BUFFER_BYTES = 1 << 20
+_SPLIT = pa.struct({contents.REFERENCE: REFERENCE_TYPE, "row_groups": pa.list_(pa.int32())})
 
 
-def decode_parquet(files: DataFrame, layer: Layer) -> DataFrame:
-    """Replace `file_bytes` by the file's `rows` in the columns of `layer`, in numbered chunks.
+def decode_parquet(
+    files: DataFrame, layer: Layer, columns: Sequence[str] | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Replace each file's content by its `rows`, in numbered chunks, with some `columns` of `layer` (default: all).
 
-    Every file gives at least `chunk` 0. It has no rows and a `problem` if the file is `unreadable`, or has a
-    `wrong_schema`: other columns than the layer's, in another order, or of a type that does not convert.
+    The other columns of `files` must identify a file. Every file gives exactly one `chunk` 0. That has a `problem`, and
+    the file no rows, if it is `unreadable` or has a `wrong_schema`: other columns than the layer's, in another order,
+    or with values that do not convert. Pages of a column that is neither wanted nor of another type are not looked at.
     """
-    row_type = StructType.fromDDL(ddl(layer.types))
-    arrow_schema = to_arrow_schema(row_type)
-    expected_names = list(layer.stored_types)
-    no_rows = pa.array([], pa.struct(arrow_schema))
-
-    def typed(chunk: pa.RecordBatch) -> pa.StructArray:
-        renamed = chunk.rename_columns(arrow_schema.names)
-        return (renamed if renamed.schema.types == arrow_schema.types else renamed.cast(arrow_schema)).to_struct_array()
-
-    def read(content: pa.Scalar) -> tuple[str | None, Iterable[pa.StructArray]]:
-        # No row may leave before the whole file is known to be sound. One of several chunks is therefore read twice.
-        chunks, last = 0, no_rows
+    spark, schema = files.sparkSession, to_arrow_schema(StructType.fromDDL(ddl(layer.types)))
+    scratch_uri = storage.full_uri(spark, scratch_path(spark))
+    decoder = _Decoder(schema, list(layer.stored_types), list(columns or layer.types), split_bytes, scratch_uri)
+    key, output = files.drop(contents.content_column(files)).columns, contents.decoded_schema(files, decoder.output)
+    is_late = F.isnotnull("problem") & (F.col("chunk") > 0)
+    planned = write_scratch(files.mapInArrow(decoder.plan, output), splits=F.count("split"), late=F.count_if(is_late))
+    chunks, late = planned.rows.where(F.isnull("split")), planned.figures["late"]
+    if planned.figures["splits"]:
+        splits = planned.rows.where(F.isnotnull("split")).select(*key, "split.*").repartition(planned.figures["splits"])
+        decoded = write_scratch(splits.mapInArrow(decoder.decode, output), late=F.count_if(is_late))
+        chunks, late = chunks.unionByName(decoded.rows), late + decoded.figures["late"]
+    if late:
+        damaged = chunks.where(is_late).groupBy(*key).agg(F.min("problem").alias("problem"))
+        refusals = damaged.withColumns({"chunk": F.lit(0), "rows": F.array()})
+        chunks = chunks.join(damaged, key, "left_anti").unionByName(refusals, allowMissingColumns=True)
+    return chunks.drop("split")
+
+
+def plan_splits(footer: pq.FileMetaData, positions: Sequence[int], split_bytes: int) -> list[list[int]]:
+    """The row groups in runs whose columns at `positions` decode to at most `split_bytes`, or else singly."""
+    splits, room = [], 0
+    for number in range(footer.num_row_groups):
+        group = footer.row_group(number)
+        size = sum(max(group.column(at).total_uncompressed_size, group.num_rows * _BYTES_PER_VALUE) for at in positions)
+        if not splits or size > room:
+            splits.append([])
+            room = split_bytes
+        splits[-1].append(number)
+        room -= size
+    return splits
+
+
+class _Chunk(NamedTuple):
+    """One row of output: some rows of a file, its problem, or a split that is still to be read."""
+
+    number: int = 0
+    rows: pa.StructArray | None = None
+    problem: str | None = None
+    split: dict | None = None
+
+
+class _WrongSchema(Exception):
+    """A file is Parquet, but not of the layer."""
+
+
+@dataclass(frozen=True)
+class _Decoder:
+    """The two kinds of task. `schema` has all columns of the layer, which files know by their `stored_names`."""
+
+    schema: pa.Schema
+    stored_names: list[str]
+    wanted: list[str]
+    split_bytes: int
+    scratch_uri: str
+
+    @property
+    def output(self) -> pa.Schema:
+        rows = pa.list_(pa.struct([self.schema.field(name) for name in self.wanted]))
+        return pa.schema({"chunk": pa.int64(), "rows": rows, "problem": pa.string(), "split": _SPLIT})
+
+    def plan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files, held in map(contents.split_contents, batches):
+            yield from self._batches(files, map(self._read, held))
+
+    def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for splits, references in map(contents.split_contents, batches):
+            chunks = map(self._read, references, splits["row_groups"].to_pylist())
+            yield from self._batches(splits.drop_columns("row_groups"), chunks)
+
+    def _read(self, content: pa.Scalar, row_groups: list[int] | None = None) -> Iterator[_Chunk]:
+        """The chunks of one split, or without `row_groups` whatever the footer makes of the file."""
+        number = 0 if row_groups is None else (row_groups[0] + 1) << 32
         try:
-            stored = pq.ParquetFile(pa.BufferReader(content.as_buffer() if content.is_valid else b""))
-            if stored.schema_arrow.names != expected_names:
-                return "wrong_schema", [no_rows]
-            for chunk in stored.iter_batches(_ROWS_PER_CHUNK, use_threads=False):
-                try:
-                    chunks, last = chunks + 1, typed(chunk)
-                except (TypeError, ValueError, NotImplementedError):
-                    return "wrong_schema", [no_rows]
+            with contents.open_content(content) as stream:
+                stored = pq.ParquetFile(stream, buffer_size=_READ_BUFFER_BYTES * (stream.size() > contents.BLOCK_BYTES))
+                positions = self._positions(stored.schema_arrow)
+                splits = plan_splits(stored.metadata, positions, self.split_bytes) if row_groups is None else []
+                for rows in self._rows(stored, row_groups, positions) if len(splits) <= 1 else ():
+                    yield _Chunk(number, rows)
+                    number += 1
+        except _WrongSchema:
+            yield _Chunk(number, problem="wrong_schema")
         except (OSError, ValueError, NotImplementedError):
-            return "unreadable", [no_rows]
-        return None, map(typed, stored.iter_batches(_ROWS_PER_CHUNK, use_threads=False)) if chunks > 1 else [last]
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks, size = [], 0
-            for position, content in enumerate(batch["file_bytes"]):
-                problem, pieces = read(content)
-                for number, rows in enumerate(pieces):
-                    chunks.append((position, problem, number, rows))
-                    size += len(rows)
-                    if size >= _ROWS_PER_CHUNK:
-                        yield _output_batch(batch, chunks)
-                        chunks, size = [], 0
-            if chunks:
-                yield _output_batch(batch, chunks)
-
-    kept = StructType([field for field in files.schema if field.name != "file_bytes"])
-    schema = kept.add("problem", "string").add("chunk", "long").add("rows", ArrayType(row_type))
-    return files.mapInArrow(decode_batches, schema)
-
-
-def _output_batch(files: pa.RecordBatch, chunks: list[tuple]) -> pa.RecordBatch:
-    positions, problems, numbers, rows = map(list, zip(*chunks, strict=True))
-    offsets = pa.array(accumulate(map(len, rows), initial=0), pa.int32())
-    return (
-        files.drop_columns("file_bytes")
-        .take(positions)
-        .append_column("problem", pa.array(problems, pa.string()))
-        .append_column("chunk", pa.array(numbers, pa.int64()))
-        .append_column("rows", pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows)))
-    )
+            yield _Chunk(number, problem="unreadable")
+        else:
+            if not number:
+                yield _Chunk()
+            if len(splits) > 1:
+                reference = contents.shared_reference(content, self.scratch_uri)
+                yield from (_Chunk(split={contents.REFERENCE: reference, "row_groups": split}) for split in splits)
+
+    def _positions(self, stored: pa.Schema) -> list[int]:
+        """The columns to decode: the wanted ones, and those whose values must show whether they convert."""
+        if stored.names != self.stored_names:
+            raise _WrongSchema
+        fields = enumerate(zip(self.schema, stored.types, strict=True))
+        return [at for at, (field, kind) in fields if field.name in self.wanted or field.type != kind]
+
+    def _rows(self, stored: pq.ParquetFile, row_groups: list[int] | None, positions: list[int]) -> Iterator[pa.Array]:
+        names, target = [self.stored_names[at] for at in positions], pa.schema([self.schema[at] for at in positions])
+        for batch in stored.iter_batches(_ROWS_PER_CHUNK, row_groups, names, use_threads=False):
+            try:
+                typed = pa.record_batch(batch.columns, schema=target)
+            except (TypeError, ValueError, NotImplementedError) as error:
+                raise _WrongSchema from error
+            yield typed.select(self.wanted).to_struct_array()
+
+    def _batches(self, files: pa.RecordBatch, chunks_by_file: Iterable[Iterable[_Chunk]]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
+        for position, chunks in enumerate(chunks_by_file):
+            for chunk in chunks:
+                gathered.append((position, *chunk))
+                size += len(chunk.rows or ())
+                if size >= _ROWS_PER_CHUNK:
+                    yield self._batch(files, gathered)
+                    gathered, size = [], 0
+        if gathered:
+            yield self._batch(files, gathered)
+
+    def _batch(self, files: pa.RecordBatch, gathered: list[tuple]) -> pa.RecordBatch:
+        positions, numbers, rows, problems, splits = map(list, zip(*gathered, strict=True))
+        no_rows = pa.array([], self.output.field("rows").type.value_type)
+        offsets = pa.array(accumulate((len(some or ()) for some in rows), initial=0), pa.int32())
+        lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays([no_rows, *filter(None, rows)]))
+        added = [pa.array(numbers, pa.int64()), lists, pa.array(problems, pa.string()), pa.array(splits, _SPLIT)]
+        return pa.record_batch(files.take(positions).columns + added, names=files.schema.names + self.output.names)
