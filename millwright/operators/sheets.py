@@ -8,14 +8,14 @@ from millwright.functions.files import is_lock_file, path_segment
 from millwright.functions.text import case_folded, trimmed
 from millwright.model import ANNUAL_CELLS, ANNUAL_TAB, CLASSIFIED_HEADINGS, QUALITY_FOLDER, REBUILD, SOURCE_CHECK
 from millwright.operators.frames import spread, with_computed
-from millwright.sources.scratch import materialize
+from millwright.sources.contents import content_column
 from millwright.sources.workbooks import decode_tables
 
 
 def table_workbooks(files: DataFrame) -> DataFrame:
     """The `.xlsx` files in the lake's quality area, without lock files."""
     is_workbook = F.col("file_path").rlike(rf"(?s)^{QUALITY_FOLDER}/.*\.(?i:xlsx)\z")
-    return files.where(is_workbook & ~is_lock_file()).select("file_path", "file_bytes")
+    return files.where(is_workbook & ~is_lock_file()).select("file_path", content_column(files))
 
 
 def _heading_key(text: Column) -> Column:
@@ -27,15 +27,16 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     """The data rows of every workbook's active tab, as texts in the columns of the classified sheet.
 
     Columns are found by their heading, in any position and case. The leftmost of a repeated heading counts,
-    and a missing one gives nulls.
+    and a missing one gives nulls. Each row keeps the columns of its workbook, but for the content.
     """
+    key = workbooks.drop(content_column(workbooks)).columns
     chunks = decode_tables(spread(workbooks, "file_path"))
     chunks = with_computed(chunks, keys=F.transform("header", _heading_key))
     headings = F.lit(list(CLASSIFIED_HEADINGS.values()))
     indexes = F.transform(headings, lambda heading: F.array_position("keys", heading).cast("int") - 1)
     cells = [F.get("texts", F.get("indexes", at)).alias(name) for at, name in enumerate(CLASSIFIED_HEADINGS)]
-    rows = with_computed(chunks, indexes=indexes).select("file_path", "indexes", F.inline("rows"))
-    return rows.select("file_path", "sheet_row", *cells)
+    rows = with_computed(chunks, indexes=indexes).select(*key, "indexes", F.inline("rows"))
+    return rows.select(*key, "sheet_row", *cells)
 
 
 def workbook_as_sheet(workbook: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def workbook_as_sheet(workbook: DataFrame) -> DataFrame:
     A column with an unknown or repeated heading is kept as `column_<position>`, so that the stages' checks of
     the columns see it.
     """
-    chunks = materialize(decode_tables(workbook.select("file_path", "file_bytes")))
+    chunks = decode_tables(workbook.select("file_path", content_column(workbook)))
     headers = chunks.select("file_path", F.transform("header", _heading_key).alias("keys")).distinct().take(2)
     require(len(headers) == 1 and headers[0]["keys"] is not None, "expected exactly one readable workbook")
     unclaimed = {heading: name for name, heading in CLASSIFIED_HEADINGS.items()}
