@@ -1,73 +1,112 @@
 """Reading evidence: the JSON record that every stage leaves of every run.
 
-All fields are declared as text and typed where they are used, so one field of the wrong type costs that
-field and not the record.
+A table of evidence has the text `body_json`, or else the typed struct `body` that a ledger has made of it. Every field
+is read as text and typed afterwards, so one field of the wrong type costs that field and not the record.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.amounts import to_decimal
-from millwright.model import MONEY, ddl
+from millwright.model import ddl
 from millwright.operators.frames import with_computed
 
-# The fields that audits read, by the stage that writes them.
-_FIELDS = {
-    "any": "etapa run_id status source_run erro divergencias parquet sha256_parquet",
-    "AB00": (
-        "documentos_validos linhas_anual erro_leitura_anual arquivos_invalidos arquivos_sem_codigo "
-        "nomes_repetidos codigos_repetidos"
+# A field's name, and its value if that is a JSON number with a point or an exponent.
+_INEXACT_FIELD = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+
+
+def _text(field: Column) -> Column:
+    return field
+
+
+def _number(field: Column) -> Column:
+    return to_decimal(field, "decimal(38,19)")
+
+
+def _amount(field: Column) -> Column:
+    return _number(F.trim(field))
+
+
+def _numbers_by_name(field: Column) -> Column:
+    pairs = F.map_entries(F.from_json(field, "map<string,string>"))
+    return F.transform(pairs, lambda pair: F.struct(pair.key.alias("name"), _amount(pair.value).alias("number")))
+
+
+def _complaints(field: Column) -> Column:
+    """Whether the field is absent, null, or an empty text, list or map; and its `length` if it is a list."""
+    is_empty = field.isNull() | field.rlike(r"^(\[\s*\]|\{\s*\})?\z")
+    return F.struct(is_empty.alias("is_empty"), F.json_array_length(field).alias("length"))
+
+
+def _inputs(field: Column) -> Column:
+    sha256, files = (F.get_json_object(field, f"$.{name}") for name in ("sha256", "arquivos_landing"))
+    return F.struct(sha256.alias("sha256"), _number(files).alias("arquivos_landing"))
+
+
+def _steps(field: Column) -> Column:
+    return F.from_json(field, "array<struct<etapa string, status string, concluido string>>")
+
+
+def _files(field: Column) -> Column:
+    entries = F.from_json(field, "array<string>")
+    return F.transform(entries, lambda entry: F.from_json(entry, "path string, sha256 string, status string"))
+
+
+# The fields that audits read, by how they are typed.
+_NAMES = {
+    _text: (
+        "etapa run_id status source_run parquet sha256_parquet planilha_sha256 sha256_origem sha256_manual "
+        "sha256_classificacao"
+    ),
+    _number: (
+        "problemas documentos_validos linhas_anual linhas_geradas documentos_landing linhas_origem linhas_manual linhas "
+        "os_distintas grupos os_registradas linhas_silver linhas_fato linhas_join os_distintas_sql arquivos_previstos"
     ),
-    "AB01": "linhas_geradas valor_total_gerado",
-    "AB02": "documentos_landing planilha_sha256 erros",
-    "AB03": "sha256_origem sha256_manual linhas_origem linhas_manual",
-    "AB04": "linhas os_distintas cardinalidade_setor linhas_por_mes custo_total_brl sha256_classificacao",
-    "GO01": "grupos os_registradas valor_registrado_brl",
-    "SQL01": "linhas_silver linhas_fato linhas_join os_distintas_sql soma_silver_brl soma_sql_brl",
-    "ORIGEM": "entrada etapas",
-    "AZ02": "arquivos_previstos arquivos",
+    _amount: "valor_total_gerado custo_total_brl valor_registrado_brl soma_silver_brl soma_sql_brl",
+    _numbers_by_name: "cardinalidade_setor linhas_por_mes",
+    _complaints: (
+        "erro erros divergencias erro_leitura_anual arquivos_invalidos arquivos_sem_codigo nomes_repetidos "
+        "codigos_repetidos"
+    ),
+    _inputs: "entrada",
+    _steps: "etapas",
+    _files: "arquivos",
 }
-BODY_SCHEMA = ddl({name: "string" for names in _FIELDS.values() for name in names.split()})
+FIELDS = {name: typed for typed, names in _NAMES.items() for name in names.split()}
 
-_ENVELOPE_SCHEMA = f"bodies array<struct<{BODY_SCHEMA}, seal string>>, damage string"
-# A field's name, and its value if that is a JSON number with a point or an exponent.
-_INEXACT_FIELD = r'(\w"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])'
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
+def parse_evidence(evidence: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
+    """Replace `body_json` by the struct `body` of `fields`, which is null unless the text is exactly one JSON object.
 
-def parse_evidence(evidence: DataFrame) -> DataFrame:
-    """Replace `body_json` by the struct `body`, which is null unless the text is exactly one JSON object."""
+    Evidence that has a `body` already is returned as it is.
+    """
+    if "body" in evidence.columns:
+        return evidence
+    texts = dict.fromkeys(fields, "string")
     # The parser would read such numbers as doubles, and as texts they keep every digit.
     exact = F.regexp_replace("body_json", _INEXACT_FIELD, '$1"$2"')
     # The parser also stops after the first value. Between two seals it has to get through the whole text, and a
     # text that closes the list or opens another loses a seal, since it cannot hold its own hash.
     seal = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
     wrapped = F.concat(F.lit('{"bodies":['), seal, F.lit(","), exact, F.lit(","), seal, F.lit("]}"))
-    sealed = evidence.withColumn("seal", F.sha1("body_json"))
-    parsed = with_computed(sealed, envelope=F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON))
+    envelope = F.from_json(wrapped, f"bodies array<struct<{ddl(texts)}, seal string>>, damage string", _STRICT_JSON)
+    parsed = with_computed(evidence.withColumn("seal", F.hex(F.xxhash64("body_json"))), envelope=envelope)
     before, body, after = (F.get("envelope.bodies", position) for position in range(3))
     is_sealed = (before.seal == F.col("seal")) & (after.seal == F.col("seal"))
-    sound_body = F.when(F.isnull("envelope.damage") & is_sealed, body)
-    return parsed.withColumn("body", sound_body).drop("body_json", "seal", "envelope")
+    typed = F.struct(*(FIELDS[name](body[name]).alias(name) for name in texts))
+    sound_body = F.when(F.isnull("envelope.damage") & is_sealed & body.isNotNull(), typed)
+    return with_computed(parsed, body=sound_body).drop("body_json", "seal", "envelope")
 
 
-def readable_records(evidence: DataFrame, *stages: str) -> DataFrame:
-    """The undamaged records of the given stages (default: of all), with their `body`."""
+def readable_records(evidence: DataFrame, stages: Sequence[str], fields: Iterable[str]) -> DataFrame:
+    """The undamaged records of `stages` (none: of all), with a `body` that has at least the given `fields`."""
     chosen = evidence.where(F.col("stage").isin(*stages)) if stages else evidence
-    return parse_evidence(chosen).where(F.isnotnull("body"))
+    return parse_evidence(chosen, fields).where(F.isnotnull("body"))
 
 
-def as_count(field: Column) -> Column:
-    """A field as a whole number, however that is written; null if it is none."""
-    number = to_decimal(field, "decimal(38,19)")
+def as_count(number: Column) -> Column:
+    """A number of a body as a whole number, however it was written; null if it is none."""
     return F.when(number % 1 == 0, number).try_cast("bigint")
-
-
-def as_money(field: Column, decimal_type: str = MONEY) -> Column:
-    """A field, written as a number or as text, as a decimal; null if it is none."""
-    return to_decimal(F.trim(field), decimal_type)
-
-
-def is_empty(field: Column) -> Column:
-    """Whether a field is absent, null, or an empty text, list or map."""
-    return field.isNull() | field.rlike(r"^(\[\s*\]|\{\s*\})?\z")

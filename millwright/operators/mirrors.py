@@ -15,18 +15,18 @@ MIRROR_FINDINGS = ("new_files", "lost_files", "changed_files", "unverified_files
 
 
 def last_mirrors(evidence: DataFrame) -> DataFrame:
-    """Each lake's latest approved mirror: `mirror_run_id`, its `planned_files` and the text of its `listing`."""
+    """Each lake's latest approved mirror: `mirror_run_id`, its `planned_files` and its `listing` of them."""
     listing = F.col("body.arquivos").alias("listing")
     planned = as_count(F.col("body.arquivos_previstos")).alias("planned_files")
     mirror = F.max_by(F.struct(F.col("run_id").alias("mirror_run_id"), planned, listing), "run_id").alias("mirror")
-    approved = readable_records(evidence, MIRROR).where(F.col("body.status") == APPROVED)
+    records = readable_records(evidence, [MIRROR], ["status", "arquivos", "arquivos_previstos"])
+    approved = records.where(F.col("body.status") == APPROVED)
     return approved.groupBy("archive_id").agg(mirror).select("archive_id", "mirror.*")
 
 
 def listed_entries(mirrors: DataFrame) -> DataFrame:
     """The `file_path`, `sha256` and `status` of every entry that `last_mirrors` list; null where one lacks them."""
-    texts = mirrors.select("archive_id", F.explode(F.from_json("listing", "array<string>")).alias("text"))
-    entries = texts.withColumn("entry", F.from_json("text", "path string, sha256 string, status string"))
+    entries = mirrors.select("archive_id", F.explode("listing").alias("entry"))
     return entries.select("archive_id", F.col("entry.path").alias("file_path"), "entry.sha256", "entry.status")
 
 

@@ -19,6 +19,7 @@ from millwright.model import (
     FINISHED_WITH_FINDINGS,
     GOLD,
     INVENTORY,
+    MONEY,
     REBUILD,
     SILVER,
     SOURCE_CHECK,
@@ -26,7 +27,7 @@ from millwright.model import (
     SOURCE_SUMMARY,
     WAREHOUSE_CHECK,
 )
-from millwright.operators.evidence import as_count, as_money, is_empty, parse_evidence, readable_records
+from millwright.operators.evidence import as_count, parse_evidence, readable_records
 from millwright.operators.frames import lake_key
 from millwright.operators.joins import join_lookup, sized
 from millwright.sources.scratch import materialize
@@ -58,8 +59,18 @@ _INVENTORY_COMPLAINTS = (
     "nomes_repetidos",
     "codigos_repetidos",
 )
-_STEPS_SCHEMA = "array<struct<etapa string, status string, concluido string>>"
-_UNROUNDED = "decimal(38,12)"
+# The fields that the lineage check and the audit read.
+_LINEAGE_FIELDS = (
+    *("status", "etapas", "documentos_validos", "linhas_anual", "linhas_geradas", "documentos_landing", "linhas_manual"),
+    *("linhas", "os_distintas", "planilha_sha256", "sha256_origem", "sha256_manual", "sha256_classificacao", "parquet"),
+    *_INVENTORY_COMPLAINTS,
+)
+_WAREHOUSE_SIZES = ("linhas_silver", "linhas_fato", "linhas_join", "os_distintas_sql")
+_AUDIT_FIELDS = (
+    *("status", "source_run", "parquet", "sha256_parquet", "linhas", "os_distintas", "custo_total_brl"),
+    *("os_registradas", "valor_registrado_brl", "soma_silver_brl", "soma_sql_brl", "divergencias", "erro"),
+    *_WAREHOUSE_SIZES,
+)
 _MAX_PREFIXES = 50
 
 # For each stage, named expressions over one of its records.
@@ -70,17 +81,13 @@ def _field(name: str) -> Column:
     return F.col(f"body.{name}")
 
 
-def _input_field(name: str) -> Column:
-    return F.get_json_object(_field("entrada"), f"$.{name}")
-
-
 def _is_approved() -> Column:
     return _field("status") == APPROVED
 
 
 def _steps() -> Column:
     """The list of stages in a run's summary."""
-    return F.from_json(_field("etapas"), _STEPS_SCHEMA)
+    return _field("etapas")
 
 
 def _last_steps() -> Column:
@@ -89,7 +96,7 @@ def _last_steps() -> Column:
     def superseding(kept: Column, step: Column) -> Column:
         return F.array_append(F.filter(kept, lambda earlier: ~earlier.etapa.eqNullSafe(step.etapa)), step)
 
-    return F.aggregate(_steps(), F.array().cast(_STEPS_SCHEMA), superseding)
+    return F.aggregate(_steps(), F.slice(_steps(), 1, 0), superseding)
 
 
 def _names_all_stages(steps: Column) -> Column:
@@ -117,27 +124,44 @@ def evidence_summary(evidence: DataFrame, *kept: str) -> DataFrame:
     def by_stage(fields: Mapping[str, str]) -> Column:
         return F.coalesce(*(F.when(stage == code, _field(name)) for code, name in fields.items()))
 
-    row_count = F.when(stage == SOURCE_SUMMARY, _input_field("arquivos_landing"))
-    return readable_records(evidence).select(
+    row_count = F.when(stage == SOURCE_SUMMARY, _field("entrada.arquivos_landing"))
+    own_fields = [name for fields in (_ROW_COUNT_FIELDS, _VALUE_FIELDS, _FINDING_FIELDS) for name in fields.values()]
+    return readable_records(evidence, [], ["status", "source_run", "entrada", *own_fields]).select(
         "run_id",
         "stage",
         "written_at",
         "body.status",
         "body.source_run",
         as_count(row_count.otherwise(by_stage(_ROW_COUNT_FIELDS))).alias("row_count"),
-        as_money(by_stage(_VALUE_FIELDS)).alias("total_value"),
-        F.json_array_length(by_stage(_FINDING_FIELDS)).alias("finding_count"),
+        by_stage(_VALUE_FIELDS).try_cast(MONEY).alias("total_value"),
+        by_stage(_FINDING_FIELDS)["length"].alias("finding_count"),
         *kept,
     )
 
 
+def stage_tallies(evidence: DataFrame) -> DataFrame:
+    """For each stage, its records in all and the damaged, approved and failed ones, and its latest approved run."""
+    return (
+        parse_evidence(evidence, ["status"])
+        .groupBy("stage")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if(F.isnull("body")).alias("damaged_count"),
+            F.count_if(_is_approved()).alias("approved_count"),
+            F.count_if(_field("status") == FAILED).alias("failed_count"),
+            F.max(F.when(_is_approved(), F.col("run_id"))).alias("approved_run_id"),
+        )
+    )
+
+
 def latest_approvals(evidence: DataFrame) -> DataFrame:
     """For each pair of input hashes in each lake, the latest classification check that allows publishing Silver."""
     source, manual = _field("sha256_origem"), _field("sha256_manual")
     same_size = as_count(_field("linhas_origem")) == as_count(_field("linhas_manual"))
-    qualifies = _is_approved() & same_size & is_empty(_field("divergencias"))
+    qualifies = _is_approved() & same_size & _field("divergencias.is_empty")
+    fields = ("status", "sha256_origem", "sha256_manual", "linhas_origem", "linhas_manual", "divergencias")
     return (
-        readable_records(evidence, CLASSIFICATION_CHECK)
+        readable_records(evidence, [CLASSIFICATION_CHECK], fields)
         .where(source.isNotNull() & manual.isNotNull())
         .groupBy(*lake_key(evidence), source.alias("source_sha256"), manual.alias("manual_sha256"))
         .agg(F.count("*").alias("check_count"), F.max(F.when(qualifies, F.col("run_id"))).alias("approved_run_id"))
@@ -155,13 +179,13 @@ def reusable_runs(evidence: DataFrame) -> DataFrame:
         return (step.concluido == "true") & step.status.isin(FINISHED_APPROVED, FINISHED_WITH_FINDINGS)
 
     summary = {
-        "fingerprint": _input_field("sha256"),
+        "fingerprint": _field("entrada.sha256"),
         "status": _field("status"),
         "usable": _names_all_stages(_steps()) & F.forall(_steps(), is_finished),
     }
     facts = {stage: {"usable": F.lit(True)} for stage in SOURCE_STAGES}
-    facts |= {INVENTORY: {"usable": is_empty(_field("erro_leitura_anual"))}, SOURCE_SUMMARY: summary}
-    runs = _per_run(readable_records(evidence, *facts), facts)
+    facts |= {INVENTORY: {"usable": _field("erro_leitura_anual.is_empty")}, SOURCE_SUMMARY: summary}
+    runs = _per_run(readable_records(evidence, [*facts], ["status", "entrada", "etapas", "erro_leitura_anual"]), facts)
     is_reusable = all_of(F.col(f"{stage}.usable") for stage in facts)
     latest = F.max(F.when(is_reusable, F.struct("run_id", f"{SOURCE_SUMMARY}.status")))
     return (
@@ -187,7 +211,7 @@ def _lineage_facts() -> Facts:
 
     legacy_rows = as_count(_field("linhas_anual"))
     legacy_gap = legacy_rows.isNotNull() & ~legacy_rows.eqNullSafe(as_count(_field("documentos_validos")))
-    no_complaints = [is_empty(_field(name)) for name in _INVENTORY_COMPLAINTS]
+    no_complaints = [_field(f"{name}.is_empty") for name in _INVENTORY_COMPLAINTS]
     return {
         SOURCE_SUMMARY: {"complete": _names_all_stages(_steps()), "approved": F.forall(_last_steps(), is_acceptable)},
         INVENTORY: {
@@ -218,7 +242,7 @@ def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
     """
     facts = _lineage_facts()
     summary, inventory, _, checked, classified, silver = map(F.col, facts)
-    runs = _per_run(readable_records(evidence, *facts), facts).where(summary.isNotNull())
+    runs = _per_run(readable_records(evidence, [*facts], _LINEAGE_FIELDS), facts).where(summary.isNotNull())
     stored = files.select("file_path", F.lit(True).alias("is_stored"))
     located = runs.withColumn("file_path", silver.file_path)
     runs = join_lookup(located, stored, ["file_path"], "left", row_id="run_id")
@@ -246,7 +270,7 @@ def in_recorded_folders(evidence: DataFrame) -> Column:
     Those files lie in a few folders, so an audit need not read the rest of a lake.
     """
     prefix = F.substring_index(_field("parquet"), "/", 2).alias("prefix")
-    named = readable_records(evidence, SILVER, GOLD).select(prefix).dropna().distinct()
+    named = readable_records(evidence, [SILVER, GOLD], ["parquet"]).select(prefix).dropna().distinct()
     prefixes = [row.prefix for row in named.take(_MAX_PREFIXES + 1)]
     return starts_with_any(prefixes) if len(prefixes) <= _MAX_PREFIXES else F.lit(True)
 
@@ -259,14 +283,14 @@ def _audit_facts() -> Facts:
             "approved": _is_approved(),
             "sound": _is_approved() & consistent,
             "rows": as_count(_field(rows)),
-            "value": as_money(_field(value), _UNROUNDED),
+            "value": _field(value),
             "path": _field("parquet"),
             "sha256": _field("sha256_parquet"),
         }
 
-    sizes = [as_count(_field(name)) for name in ("linhas_silver", "linhas_fato", "linhas_join", "os_distintas_sql")]
-    sums = [as_money(_field(name), _UNROUNDED) for name in ("soma_silver_brl", "soma_sql_brl")]
-    is_clean = is_empty(_field("divergencias")) & is_empty(_field("erro"))
+    sizes = [as_count(_field(name)) for name in _WAREHOUSE_SIZES]
+    sums = [_field(name) for name in ("soma_silver_brl", "soma_sql_brl")]
+    is_clean = _field("divergencias.is_empty") & _field("erro.is_empty")
     has_unique_ids = as_count(_field("linhas")) == as_count(_field("os_distintas"))
     return {
         SOURCE_SUMMARY: {"present": F.lit(True)},
@@ -292,7 +316,7 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame, unsumma
     """
     is_warehouse_check = F.col("stage") == WAREHOUSE_CHECK
     records = (
-        readable_records(evidence, SOURCE_SUMMARY, SILVER, GOLD, WAREHOUSE_CHECK)
+        readable_records(evidence, [SOURCE_SUMMARY, SILVER, GOLD, WAREHOUSE_CHECK], _AUDIT_FIELDS)
         .where(~is_warehouse_check | _is_approved())
         .withColumnRenamed("run_id", "own_run_id")
         .withColumn("run_id", F.when(is_warehouse_check, _field("source_run")).otherwise(F.col("own_run_id")))
@@ -327,6 +351,15 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame, unsumma
     return audits.withColumn("passed", all_of(map(F.col, AUDIT_CHECKS)))
 
 
+def run_health(lineage: DataFrame, audits: DataFrame, reusable: DataFrame) -> DataFrame:
+    """`lineage_verdicts`, `audit_runs` and `reusable_runs` side by side. A run is `healthy` if it passes the first two."""
+    reused = reusable.select(F.col("reusable_run_id").alias("run_id"), F.lit(True).alias("reusable")).dropna()
+    chains = lineage.toDF("run_id", "lineage", "is_unbroken")
+    runs = chains.join(audits, "run_id").join(reused, "run_id", "left").fillna({"reusable": False})
+    healthy = (F.col("is_unbroken") & F.col("passed")).alias("healthy")
+    return runs.select("run_id", "lineage", *AUDIT_CHECKS, "reusable", healthy)
+
+
 def stage_outcomes(evidence: DataFrame) -> DataFrame:
     """What each record of a source stage says about its run, as a table or a stream.
 
@@ -335,8 +368,8 @@ def stage_outcomes(evidence: DataFrame) -> DataFrame:
     stage = F.col("stage")
     is_documented = (_field("etapa") == stage) & is_one_of(_field("status"), (APPROVED, FAILED))
     has_failed = F.when(is_documented, _field("status") == FAILED)
-    records = parse_evidence(evidence.where(stage.isin(*SOURCE_STAGES))).withColumn("failed", has_failed)
-    return records.select(
+    records = parse_evidence(evidence.where(stage.isin(*SOURCE_STAGES)), ["etapa", "status"])
+    return records.withColumn("failed", has_failed).select(
         "run_id",
         *(F.col("written_at").alias(name) for name in ("first_at", "last_at")),
         *(F.when(stage == code, F.col("failed")).alias(code) for code in SOURCE_STAGES),

@@ -1,9 +1,13 @@
-"""The evidence of past runs."""
+"""The evidence of past runs.
+
+Given an `output`, these queries read the evidence through that workspace's ledger, so that no record is parsed twice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import runs
 from millwright.plans import lake
+from millwright.plans.ledger import table_ledger
 from millwright.queries import sql
 from millwright.queries.sql import count_field, empty_field
 from millwright.sources.tables import read_lake, read_table
@@ -23,13 +27,29 @@ _RUNS = f"""(
 )"""
 
 
-def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_evidence")
+def _evidence(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    records = read_table(spark, data_dir, "run_evidence")
+    return table_ledger(Workspace.at(spark, output), "run_evidence", records).rows if output else records
+
+
+def compact_evidence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the new evidence to the workspace's typed ledger, and tell what that then holds of each stage."""
+    return runs.stage_tallies(_evidence(spark, data_dir, Workspace.at(spark, output).root))
+
+
+COMPACT_EVIDENCE_SQL = f"""
+SELECT stage, count(*) AS record_count, count(*) - count(body) AS damaged_count,
+    count(*) FILTER (status = 'APROVADO') AS approved_count, count(*) FILTER (status = 'REPROVADO') AS failed_count,
+    max(run_id) FILTER (status = 'APROVADO') AS approved_run_id
+FROM run_evidence LEFT JOIN (SELECT run_id, stage, body, body ->> 'status' AS status FROM {sql.RECORDS})
+    USING (run_id, stage)
+GROUP BY stage
+"""
 
 
-def scan_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_evidence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The readable evidence of all stages as one typed table."""
-    return runs.evidence_summary(_evidence(spark, data_dir))
+    return runs.evidence_summary(_evidence(spark, data_dir, output))
 
 
 SCAN_EVIDENCE_SQL = f"""
@@ -54,9 +74,9 @@ FROM (
 """
 
 
-def latest_approved_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_approved_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each pair of input hashes, the latest classification approval under which Silver may be published."""
-    return runs.latest_approvals(_evidence(spark, data_dir))
+    return runs.latest_approvals(_evidence(spark, data_dir, output))
 
 
 LATEST_APPROVED_RUN_SQL = f"""
@@ -69,9 +89,9 @@ FROM {sql.RECORDS} WHERE stage = 'AB03' AND source_sha256 IS NOT NULL AND manual
 """
 
 
-def equivalent_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def equivalent_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each input fingerprint, the latest fully documented run, whose results can be reused."""
-    return runs.reusable_runs(_evidence(spark, data_dir))
+    return runs.reusable_runs(_evidence(spark, data_dir, output))
 
 
 EQUIVALENT_RUN_SQL = f"""
@@ -87,9 +107,9 @@ FROM (
 """
 
 
-def check_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_lineage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For every run, whether its five stages form one unbroken chain of counts and hashes."""
-    return runs.lineage_verdicts(_evidence(spark, data_dir), read_lake(spark, data_dir))
+    return runs.lineage_verdicts(_evidence(spark, data_dir, output), read_lake(spark, data_dir))
 
 
 CHECK_LINEAGE_SQL = f"""
@@ -123,7 +143,7 @@ FROM (
 def final_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage FINAL01: for every run, whether Silver, Gold, replica and warehouse agree with their evidence."""
     stores = read_lake(spark, data_dir), read_table(spark, data_dir, "replica_files")
-    return lake.final_audit(Workspace.at(spark, output), _evidence(spark, data_dir), *stores).rows
+    return lake.final_audit(Workspace.at(spark, output), _evidence(spark, data_dir, output), *stores).rows
 
 
 FINAL_AUDIT_SQL = f"""
@@ -153,3 +173,19 @@ FROM runs
 LEFT JOIN files s ON s.file_path = (ab04 ->> 'parquet') AND s.hash = (ab04 ->> 'sha256_parquet')
 LEFT JOIN files g ON g.file_path = (go01 ->> 'parquet') AND g.hash = (go01 ->> 'sha256_parquet')
 """
+
+
+def run_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For every run its lineage, its final audit, and whether it is the one to reuse, all from one ledger."""
+    root = Workspace.at(spark, output).root
+    evidence, files = _evidence(spark, data_dir, root), read_lake(spark, data_dir)
+    audit = lake.final_audit(Workspace.at(spark, root), evidence, files, read_table(spark, data_dir, "replica_files"))
+    return runs.run_health(runs.lineage_verdicts(evidence, files), audit.rows, runs.reusable_runs(evidence))
+
+
+RUN_HEALTH_SQL = f"""
+SELECT run_id, verdict AS lineage, silver_ok, gold_ok, replica_ok, warehouse_ok,
+    reusable_run_id IS NOT NULL AS reusable, chains.passed AND audits.passed AS healthy
+FROM ({CHECK_LINEAGE_SQL}) chains JOIN ({FINAL_AUDIT_SQL}) audits USING (run_id)
+LEFT JOIN ({EQUIVALENT_RUN_SQL}) ON reusable_run_id = run_id
+"""
