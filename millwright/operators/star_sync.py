@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.money import money_sum, sum_or_zero
-from millwright.functions.rules import every_broken, first_broken
-from millwright.model import DIMENSIONS, MONEY, MONTH_DIMENSION, ORDER_COLUMNS
+from millwright.functions.rules import all_of, every_broken, first_broken
+from millwright.model import ASSET_DIMENSION, DIMENSIONS, MONEY, MONTH_DIMENSION, ORDER_COLUMNS
 from millwright.operators.comparison import compare_keys, differing_fields, is_one_to_one, pair_by_key
 from millwright.operators.frames import stacked
 from millwright.operators.joins import fits_broadcast, hot_key_hashes, join_lookup, join_on, sized
@@ -23,8 +23,11 @@ from millwright.operators.star import (
     order_digests,
     order_view,
     star_digests,
+    with_digest,
+    with_labels,
 )
 from millwright.operators.totals import CONTROL_DIMENSIONS, by_dimension
+from millwright.sources.scratch import materialize
 from millwright.sources.warehouse import Members, Star
 
 KEEP, INSERT, UPDATE, DELETE = ACTIONS = ("keep", "insert", "update", "delete")
@@ -74,6 +77,36 @@ def unsettled_ids(silver: DataFrame, view: DataFrame) -> DataFrame:
     return compared.where(~F.col("agrees")).drop("agrees")
 
 
+def paired_hashes(silver: DataFrame, star: Star) -> DataFrame:
+    """One row per id of Silver or the fact: whether it `agrees` in all but the asset, and `asset_label` and `asset_key`.
+
+    The one dimension that may need a shuffle is left out, so tables with the same buckets are compared where they lie.
+    """
+    others = [dimension for dimension in DIMENSIONS if dimension != ASSET_DIMENSION]
+
+    def per_id(rows: DataFrame, side: str, copies: Column, asset: str) -> DataFrame:
+        figures = F.struct(F.sum(copies).alias("rows"), F.max("hash_high"), F.max("hash_low"))
+        return with_digest(rows).groupBy("order_id").agg(figures.alias(side), F.max(asset).alias(asset))
+
+    copies = math.prod(F.col(f"{dimension.name}_copies") for dimension in others)
+    stored = per_id(with_labels(_collapsed(star), others), "right", copies, ASSET_DIMENSION.key)
+    both = per_id(silver, "left", F.lit(1), ASSET_DIMENSION.label).join(stored, "order_id", "full")
+    agrees = all_of([F.col("left.rows") == 1, F.col("left") == F.col("right")])
+    return both.select("order_id", agrees.alias("agrees"), ASSET_DIMENSION.label, ASSET_DIMENSION.key)
+
+
+def suspect_orders(silver: DataFrame, star: Star) -> tuple[DataFrame, Star]:
+    """Silver and the star without the ids that `paired_hashes` and the asset dimension show to be settled."""
+    key, label = ASSET_DIMENSION.key, ASSET_DIMENSION.label
+    paired = materialize(paired_hashes(silver, star))
+    assets = sound_members(star)[ASSET_DIMENSION.name].withColumnRenamed(label, "member")
+    labelled = join_lookup(paired.where("agrees"), assets, [key], "left", row_id="order_id", hot_hashes=star.hot_hashes)
+    mislabelled = labelled.where(~all_of([F.col(label) == F.col("member")]))
+    suspects = materialize(stacked(paired.where(~F.col("agrees")), mislabelled).select("order_id"))
+    orders, fact = (join_lookup(rows, suspects, ["order_id"], "left_semi") for rows in (silver, star.fact))
+    return orders, replace(star, fact=fact)
+
+
 def order_findings(silver: DataFrame, star: Star, unsettled: DataFrame) -> DataFrame:
     """The orders and fields in which the order view differs from Silver, given the stored `unsettled_ids`.
 
@@ -129,6 +162,13 @@ def sound_members(star: Star) -> Members:
     return {name: rows.where(F.col(f"{name}_copies") == 1).drop(f"{name}_copies") for name, rows in collapsed.items()}
 
 
+def unsound_dimensions(star: Star) -> set[str]:
+    """The names of the dimensions in which a key is repeated."""
+    keys = [star.members[each.name].select(F.lit(each.name), each.key).toDF("name", "key") for each in DIMENSIONS]
+    repeated = stacked(*keys).groupBy("name", "key").count().where(F.col("count") > 1)
+    return {name for (name,) in repeated.select("name").distinct().collect()}
+
+
 def fact_changes(star: Star, wanted: DataFrame) -> DataFrame:
     """One row per stored or wanted id with its `action` and the `old_value` of its fact rows.
 
@@ -155,22 +195,22 @@ def highest_keys(star: Star) -> dict[str, int]:
     return {key: max(value or 0, 0) for key, value in zip(keys, highest, strict=True)}
 
 
-def extended_members(members: Members, incoming: DataFrame, highest: dict[str, int]) -> Members:
-    """`members` with what the `incoming` orders lack.
+def new_members(members: Members, incoming: DataFrame, highest: dict[str, int]) -> Members:
+    """What `members` lack for the `incoming` orders. A dimension that lacks nothing is left out.
 
     New labels are numbered above the `highest` keys, so a key that is in use never changes its meaning.
     """
     needed, known = distinct_members(incoming), distinct_members(stacked(*members.values()))
-    added = dimension_tables(number_members(join_on(needed, known, MEMBER_KEY, "left_anti")))
-    extended = {}
-    for dimension in DIMENSIONS:
-        old, new, offset = members[dimension.name], added[dimension.name], highest[dimension.key]
+    numbered = number_members(join_on(needed, known, MEMBER_KEY, "left_anti"))
+    growing = {label for (label,) in numbered.select("label_column").distinct().collect()}
+    tables, added = dimension_tables(numbered), {}
+    for dimension in (each for each in DIMENSIONS if each.label in growing):
+        old, new, offset = members[dimension.name], tables[dimension.name], highest[dimension.key]
         if dimension == MONTH_DIMENSION:
             taken = old.select(dimension.key, F.lit((offset // _MONTH_KEY_SPAN + 2) * _MONTH_KEY_SPAN).alias("offset"))
             new, offset = new.join(taken, dimension.key, "left"), F.zeroifnull("offset")
-        keyed = new.select((F.col(dimension.key) + offset).alias(dimension.key), *dimension.columns)
-        extended[dimension.name] = stacked(old, keyed)
-    return extended
+        added[dimension.name] = new.select((F.col(dimension.key) + offset).alias(dimension.key), *dimension.columns)
+    return added
 
 
 def touched_months(fact: DataFrame, changed: DataFrame, new_rows: DataFrame) -> list[int | None]:

@@ -55,10 +55,11 @@ def load_warehouse(
 
         def write_star() -> tuple[Version, list[int]]:
             numbered = number_members(distinct_members(orders))
-            members = draft.write_members(dimension_tables(numbered))
+            labelled = draft.write_members(dimension_tables(numbered))
+            members = labelled.members()
             hot_hashes = hot_members(numbered) if needs_shuffle(members) else []
             fact = spread(build_fact(orders, members, hot_hashes), model.MONTH_DIMENSION.key, like=silver)
-            return draft.write_fact(fact), hot_hashes
+            return labelled.write_fact(fact), hot_hashes
 
         quarantine = partial(_quarantine, stage, silver, loadable)
         (written, hot_hashes), (set_aside, expected) = in_parallel(workspace.spark, write_star, quarantine)
@@ -72,7 +73,8 @@ def import_star(warehouse: Warehouse, star: Star) -> None:
     """Copy a star schema that is kept elsewhere into an empty warehouse, as it is, faults included."""
     draft = _first_draft(warehouse)
     writes = partial(draft.write_fact, star.fact), partial(draft.write_members, star.members)
-    warehouse.publish(in_parallel(warehouse.spark, *writes)[0])
+    with_fact, with_members = in_parallel(warehouse.spark, *writes)
+    warehouse.publish(replace(with_fact, segments=with_members.segments))
 
 
 def refresh_warehouse(
@@ -85,8 +87,9 @@ def refresh_warehouse(
 ) -> StageResult:
     """Merge the loadable orders of Silver into the warehouse, keeping every key that is not repeated.
 
-    Only the months in which something changes are written again. With `copy_of`, an empty warehouse becomes the
-    merged copy of a star that is kept elsewhere, which is only read.
+    Only the months in which something changes are written again, and of a dimension only its new members, unless it
+    has repeated keys to lose. With `copy_of`, an empty warehouse becomes the merged copy of a star that is kept
+    elsewhere, which is only read.
 
     Returns one row per stored or wanted order with its `action`, and its value before and as read back after.
     """
@@ -98,7 +101,7 @@ def refresh_warehouse(
         stored, _ = count_keys(copy_of or current.star())
         (written, changes), (set_aside, expected) = in_parallel(
             workspace.spark,
-            lambda: _merge(stored, silver.where(loadable), draft, all_months=copy_of is not None),
+            lambda: _merge(stored, silver.where(loadable), draft, is_copy=copy_of is not None),
             lambda: _quarantine(stage, silver, loadable),
         )
         merged = written.star()
@@ -119,16 +122,24 @@ def reconcile_warehouse(
     """SQL01: compare a stored star with Silver by key, by field and in total. Approved without findings.
 
     `source_run` names the Silver run, so that its final audit can find this check. The fact is read three times: its
-    keys, its digests, and the rows whose digests differ.
+    keys, its digests, and the rows whose digests differ. A bucketed fact is first paired with Silver bucket by bucket,
+    and only the orders that this leaves in doubt are shuffled by id.
     """
     stage = workspace.begin(model.WAREHOUSE_CHECK, run_id)
     with workspace.recording_failure(model.WAREHOUSE_CHECK, source_run=source_run) as figures:
         copies = sum_or_zero(F.greatest(F.col("right_rows") - 1, F.lit(0)))
         star, fact_rows = count_keys(star)
-        view = materialize(star_sync.view_digests(star))
+        view = star_sync.view_digests(star) if star.buckets else materialize(star_sync.view_digests(star))
+
+        def unsettled_ids() -> DataFrame:
+            if not star.buckets:
+                return star_sync.unsettled_ids(silver, view)
+            orders, stored = star_sync.suspect_orders(silver, star)
+            return star_sync.unsettled_ids(orders, star_sync.view_digests(stored))
+
         unsettled, totals = in_parallel(
             workspace.spark,
-            lambda: write_scratch(star_sync.unsettled_ids(silver, view), copies=copies),
+            lambda: write_scratch(unsettled_ids(), copies=copies),
             lambda: star_sync.side_totals(silver, view).first(),
         )
         view_ids = totals.view_rows - unsettled.figures["copies"]
@@ -170,19 +181,22 @@ def _quarantine(stage: Stage, silver: DataFrame, loadable: Column) -> tuple[int,
     return saved.count, others.get
 
 
-def _merge(stored: Star, wanted: DataFrame, draft: Version, all_months: bool) -> tuple[Version, DataFrame]:
+def _merge(stored: Star, wanted: DataFrame, draft: Version, is_copy: bool) -> tuple[Version, DataFrame]:
     """Write `stored` with the changes that make it hold `wanted` as `draft`. Returns that version and the changes."""
     sound = star_sync.sound_members(stored)
-    changes, highest = in_parallel(
+    changes, highest, rewritten = in_parallel(
         wanted.sparkSession,
         lambda: materialize(star_sync.fact_changes(replace(stored, members=sound), wanted)),
         lambda: star_sync.highest_keys(stored),
+        lambda: sound.keys() if is_copy else star_sync.unsound_dimensions(stored),
     )
     changed = sized(star_sync.changed_ids(changes))
     incoming = materialize(wanted.join(changed, "order_id", "left_semi"))
-    members = draft.write_members(star_sync.extended_members(sound, incoming, highest))
-    new_rows = materialize(star_sync.incoming_fact(incoming, members))
-    months = None if all_months else star_sync.touched_months(stored.fact, changed, new_rows)
+    added = dict(star_sync.new_members(sound, incoming, highest))
+    whole = {name: stacked(sound[name], added.pop(name)) if name in added else sound[name] for name in rewritten}
+    draft = draft.write_members(whole, added)
+    new_rows = materialize(star_sync.incoming_fact(incoming, draft.members()))
+    months = None if is_copy else star_sync.touched_months(stored.fact, changed, new_rows)
     merged = star_sync.merged_months(stored.fact, changed, new_rows, months)
     both_sides = stacked(stored.fact, new_rows)
     return draft.write_fact(spread(merged, model.MONTH_DIMENSION.key, like=both_sides), months), changes
@@ -190,15 +204,14 @@ def _merge(stored: Star, wanted: DataFrame, draft: Version, all_months: bool) ->
 
 def _verify(stage: Stage, star: Star, expected: dict) -> dict:
     """Refuse a star unless its keys are sound and it gives back the expected orders. Returns evidence fields."""
-    keys = stacked(*(star.members[dimension.name].select(dimension.key) for dimension in model.DIMENSIONS))
-    census, (fact_rows, distinct_ids), has_unique_keys = in_parallel(
+    census, (fact_rows, distinct_ids), unsound = in_parallel(
         star.fact.sparkSession,
         lambda: take_census(stage, star_digests(star, "sector", "month_name"), DIGEST_COLUMNS),
         star.fact.agg(F.count("*"), F.count_distinct("order_id")).first,
-        keys.groupBy(*keys.columns).count().where(F.col("count") > 1).isEmpty,
+        lambda: star_sync.unsound_dimensions(star),
     )
     # Unique keys multiply no row, so equally many rows after the joins mean that none was lost either.
-    require(has_unique_keys and census.totals.order_count == fact_rows, "a dimension would lose or multiply fact rows")
+    require(not unsound and census.totals.order_count == fact_rows, "a dimension would lose or multiply fact rows")
     # Equal rows also mean equal counts per month and sector.
     wanted = (expected["loadable_count"], expected["loadable_value"], expected["sha256"])
     require((*census.totals, census.sha256) == wanted, "the written star does not give back the orders")

@@ -1,7 +1,8 @@
 """The warehouse: the six tables of the star schema as Parquet folders that are published together.
 
-The fact is partitioned by month. A version names the folder of each month, so it shares those that did not change
-with the version before it.
+The fact is partitioned by month, and may be bucketed by order id. A dimension is a list of segments, each with the
+members that one version added. A version names the folders of all those, so it shares with the version before it
+whatever did not change.
 """
 
 from collections import defaultdict
@@ -10,17 +11,21 @@ from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.errors import require
 from millwright.model import DIMENSIONS, FACT_COLUMNS, MONTH_DIMENSION, SILVER_TYPES, ddl
 from millwright.session import in_parallel
 from millwright.sources import storage
+from millwright.sources.buckets import order_buckets, read_bucketed, write_bucketed
 from millwright.sources.tables import read_table
 from millwright.sources.workspace import Workspace
 
 _TABLE_COLUMNS = {"fact": FACT_COLUMNS} | {
     f"dim_{dimension.name}": (dimension.key, *dimension.columns) for dimension in DIMENSIONS
 }
+# A dimension with this many segments is written as one the next time that it grows.
+_MAX_SEGMENTS = 32
 
 # For each dimension's name, a table of its key and its columns.
 Members = Mapping[str, DataFrame]
@@ -30,12 +35,14 @@ Members = Mapping[str, DataFrame]
 class Star:
     """The six tables of a star schema. Nothing enforces their keys.
 
-    `hot_hashes` are the `hot_key_hashes` of the fact's key columns, where they are known.
+    `hot_hashes` are the `hot_key_hashes` of the fact's key columns, where they are known. `buckets` is the number of
+    buckets by order id that the fact is stored in, if any.
     """
 
     fact: DataFrame
     members: Members
     hot_hashes: Sequence[int] | None = None
+    buckets: int = 0
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
@@ -59,45 +66,69 @@ class Version:
     location: str
     # For the folder name of each month of the fact, the location of the version that wrote it.
     months: Mapping[str, str] = field(default_factory=dict)
+    # For the name of each dimension, the locations of the versions that wrote its segments.
+    segments: Mapping[str, list[str]] = field(default_factory=dict)
+    buckets: int = 0
 
     def star(self) -> Star:
         """All six tables as they are stored."""
-        folders = defaultdict(list)
-        for month, location in self.months.items():
-            table = f"{self.warehouse.root}/{location}/fact"
-            folders[table].append(f"{table}/{month}")
-        parts = [self._reader("fact").option("basePath", table).parquet(*months) for table, months in folders.items()]
-        fact = reduce(DataFrame.unionByName, parts or [self._reader("fact").parquet()])
-        return Star(fact.select(*FACT_COLUMNS), self._members())
+        fact = self._bucketed_fact() if self.buckets and self.months else self._plain_fact()
+        return Star(fact.select(*FACT_COLUMNS), self.members(), buckets=self.buckets)
 
-    def write_members(self, members: Members) -> Members:
-        """Write the five dimension tables and return them as stored."""
-        writes = [partial(self._write, f"dim_{name}", rows) for name, rows in members.items()]
-        in_parallel(self.warehouse.spark, *writes)
-        return self._members()
+    def members(self) -> Members:
+        """The five dimension tables as they are stored."""
+
+        def read(name: str) -> DataFrame:
+            folders = [self.path(f"dim_{name}", location) for location in self.segments.get(name, ())]
+            return self._reader(f"dim_{name}").parquet(*folders)
+
+        return {dimension.name: read(dimension.name) for dimension in DIMENSIONS}
+
+    def write_members(self, whole: Members, added: Members | None = None) -> "Version":
+        """Replace the dimensions in `whole`, extend those in `added`, and return the version with them."""
+        tables = {**whole, **(added or {})}
+        kept = {name: self.segments.get(name, []) for name in tables.keys() - whole.keys()}
+        for name in [name for name, locations in kept.items() if len(locations) >= _MAX_SEGMENTS]:
+            tables[name], kept[name] = self.members()[name].unionByName(tables[name]), []
+        in_parallel(self.warehouse.spark, *(partial(self._write, f"dim_{name}", rows) for name, rows in tables.items()))
+        return replace(self, segments={**self.segments, **{name: [*kept.get(name, ()), self.location] for name in tables}})
 
     def write_fact(self, rows: DataFrame, replaced_months: Collection[int | None] | None = None) -> "Version":
         """Write `rows` in place of the fact's `replaced_months` (default: all), and return the version with them."""
-        self._write("fact", rows, partitionBy=MONTH_DIMENSION.key)
+        if self.buckets:
+            write_bucketed(_typed("fact", rows), self.path("fact"), "order_id", self.buckets, MONTH_DIMENSION.key)
+        else:
+            self._write("fact", rows, partitionBy=MONTH_DIMENSION.key)
         written = [name for name in storage.names_in(self.warehouse.spark, self.path("fact")) if "=" in name]
         replaced = self.months if replaced_months is None else set(map(_month_folder, replaced_months))
         kept = {month: location for month, location in self.months.items() if month not in replaced}
         return replace(self, months=kept | dict.fromkeys(written, self.location))
 
-    def path(self, table: str) -> str:
-        """The folder of one table."""
-        return f"{self.warehouse.root}/{self.location}/{table}"
+    def path(self, table: str, location: str | None = None) -> str:
+        """The folder of what this version, or the one at `location`, wrote of a table."""
+        return f"{self.warehouse.root}/{location or self.location}/{table}"
+
+    def _plain_fact(self) -> DataFrame:
+        folders = defaultdict(list)
+        for month, location in self.months.items():
+            table = self.path("fact", location)
+            folders[table].append(f"{table}/{month}")
+        parts = [self._reader("fact").option("basePath", table).parquet(*months) for table, months in folders.items()]
+        return reduce(DataFrame.unionByName, parts or [self._reader("fact").parquet()])
 
-    def _members(self) -> Members:
-        tables = {dimension.name: f"dim_{dimension.name}" for dimension in DIMENSIONS}
-        return {name: self._reader(table).parquet(self.path(table)) for name, table in tables.items()}
+    def _bucketed_fact(self) -> DataFrame:
+        # A union of the versions' months would hide their buckets, so all folders are read as one unpartitioned table.
+        folders = [f"{location}/fact/{month}" for month, location in self.months.items()]
+        spark, root = self.warehouse.spark, self.warehouse.root
+        rows = read_bucketed(spark, table_schema("fact"), root, "order_id", self.buckets, *folders)
+        month = F.regexp_extract("_metadata.file_path", "=([^/]*)/[^/]*$", 1).try_cast("bigint")
+        return rows.withColumn(MONTH_DIMENSION.key, month)
 
     def _write(self, table: str, rows: DataFrame, **options: str) -> None:
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in _types(table).items()]
-        rows.selectExpr(*typed).write.parquet(self.path(table), **options)
+        _typed(table, rows).write.parquet(self.path(table), **options)
 
     def _reader(self, table: str) -> DataFrameReader:
-        return self.warehouse.spark.read.schema(ddl(_types(table)))
+        return self.warehouse.spark.read.schema(table_schema(table))
 
 
 @dataclass(frozen=True)
@@ -116,29 +147,41 @@ class Warehouse:
         """The latest published version."""
         pointer = self._versions().latest()
         require(pointer, f"there is no warehouse at {self.root}")
-        return Version(self, pointer["number"], pointer["location"], pointer["months"])
+        # A pointer that names no segments has every dimension whole at its own location.
+        return Version(self, **{"segments": {each.name: [pointer["location"]] for each in DIMENSIONS}} | pointer)
 
     def ensure(self) -> Version:
         """The latest version, after creating six empty tables if there is none."""
         if not self._versions().latest():
-            empty = Version(self, 0, self._versions().new_location())
-            for table in _TABLE_COLUMNS:
-                storage.make_folder(self.spark, empty.path(table))
-            self.publish(empty)
+            self.publish(Version(self, 0, self._versions().new_location()))
         return self.current()
 
     def successor(self, version: Version) -> Version:
-        """An unwritten version to follow `version`, so far with the same fact."""
-        return Version(self, version.number + 1, self._versions().new_location(), version.months)
+        """An unwritten version to follow `version`, so far with the same tables. A fact keeps its number of buckets."""
+        buckets = version.buckets if version.months else order_buckets(self.spark)
+        return replace(version, number=version.number + 1, location=self._versions().new_location(), buckets=buckets)
 
     def publish(self, version: Version) -> None:
         """Make `version` the current one. Refused if another writer has published in the meantime."""
-        self._versions().publish(version.number, location=version.location, months=version.months)
+        tables = {"months": version.months, "segments": version.segments, "buckets": version.buckets}
+        self._versions().publish(version.number, location=version.location, **tables)
 
     def _versions(self) -> storage.Versions:
         return storage.Versions(self.spark, self.root)
 
 
+def table_schema(table: str) -> str:
+    """The columns of `fact` or of a `dim_<name>`. That by which the fact is partitioned comes last, as when it is read."""
+    types = _types(table)
+    if table == "fact":
+        types[MONTH_DIMENSION.key] = types.pop(MONTH_DIMENSION.key)
+    return ddl(types)
+
+
+def _typed(table: str, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in _types(table).items()))
+
+
 def _month_folder(key: int | None) -> str:
     return f"{MONTH_DIMENSION.key}={'__HIVE_DEFAULT_PARTITION__' if key is None else key}"
 
