@@ -27,7 +27,8 @@ def run_forms_to_silver(
     """Run AB00 to AB04 under one new run id and summarise them, or reuse a run with the same inputs.
 
     A failed verdict stops nothing, so that one run shows every problem. Only a fully documented run is reused,
-    and none with `force`. If a stage breaks down, the summary says so before the error is raised.
+    and a new one opens only the forms that the last has not seen; with `force`, nothing is reused. If a stage breaks
+    down, the summary says so before the error is raised.
 
     Returns the summary, with one row per stage: its verdict, its rows and problems, and whether it was reused.
     """
@@ -37,8 +38,8 @@ def run_forms_to_silver(
         if earlier := same_inputs.where(F.isnotnull("reusable_run_id")).first():
             return _result(workspace, earlier.reusable_run_id, reused=True)
 
-    run_id = new_run_id()
-    errors = _run_stages(workspace, run_id, files, legacy_sheet, classified, year)
+    run_id, extraction = new_run_id(), None if force else workspace.latest_record(model.REBUILD)
+    errors = _run_stages(workspace, run_id, files, legacy_sheet, classified, year, extraction)
     steps = [_step(stage, workspace.record(stage, run_id)) for stage in model.SOURCE_STAGES]
     approved = all(step["status"] == model.FINISHED_APPROVED for step in steps)
     described = [describe_error(error) for error in errors]
@@ -55,6 +56,7 @@ def _run_stages(
     legacy_sheet: DataFrame | None,
     classified: DataFrame,
     year: int,
+    extraction: dict | None,
 ) -> list[Exception]:
     """Run every stage whose input exists, side by side where possible, and return the errors."""
     spark, errors = workspace.spark, []
@@ -67,7 +69,7 @@ def _run_stages(
             return None
 
     def rebuild() -> tuple[DataFrame, DataFrame]:
-        rebuilt = source_stages.rebuild_annual(workspace, files, run_id)
+        rebuilt = source_stages.rebuild_annual(workspace, files, run_id, earlier=extraction)
         return workspace.table(rebuilt.record, "forms"), as_annual_sheet(rebuilt.rows)
 
     inventory = partial(attempt, source_stages.inventory_landing, workspace, files, legacy_sheet, run_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.model import LANDING_FOLDER
+from millwright.model import LANDING_FOLDER, REBUILD
 from millwright.operators import forms, landing, reconciliation
 from millwright.plans import reports, source_stages
 from millwright.queries import sql
@@ -78,6 +78,17 @@ def rebuild_annual(spark: SparkSession, data_dir: str, output: str | None = None
     return source_stages.rebuild_annual(Workspace.at(spark, output), _landing_files(spark, data_dir)).rows
 
 
+def refresh_annual(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the yearly table up to date, opening only new contents, and tell what became of each form.
+
+    It starts from the latest extraction in `output`. If there is none, the replica's older forms are extracted first.
+    """
+    workspace = Workspace.at(spark, output)
+    if not (earlier := workspace.latest_record(REBUILD)):
+        earlier = source_stages.rebuild_annual(workspace, read_table(spark, data_dir, "replica_files")).record
+    return source_stages.refresh_annual(workspace, _landing_files(spark, data_dir), earlier["run_id"]).rows
+
+
 def form_item_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced rows behind every order, by file and sheet row."""
     return forms.item_lineage(_forms(spark, data_dir))

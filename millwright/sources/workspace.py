@@ -78,6 +78,12 @@ class Workspace:
         """A stage's evidence for one run; None if there is no readable one."""
         return storage.read_json(self.spark, self._record_path(stage, run_id))
 
+    def latest_record(self, stage: str) -> dict | None:
+        """A stage's readable evidence with the greatest run id, approved or not; None if there is none."""
+        names = sorted(storage.names_in(self.spark, self.path(f"evidence/{stage}")), reverse=True)
+        paths = (self.path(f"evidence/{stage}/{name}") for name in names if name.endswith(".json"))
+        return next(filter(None, (storage.read_json(self.spark, path) for path in paths)), None)
+
     def add_record(self, stage: str, run_id: str, approved: bool, /, **fields: object) -> dict:
         """Write a new evidence record and return it as stored."""
         status = APPROVED if approved else FAILED
