@@ -53,6 +53,8 @@ QUARANTINE = "QUARANTINE"
 ARCHIVE_READ = "ARCHIVE"
 ORDER_HISTORY = "HISTORY"
 LABEL_REPORT = "LABELS"
+REPRODUCTION = "REPRODUCE"
+CATALOG = "CATALOG"
 
 APPROVED = "APROVADO"
 FAILED = "REPROVADO"

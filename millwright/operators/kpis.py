@@ -43,10 +43,10 @@ def with_shares(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return totals.withColumns(shares).drop("overall")
 
 
-def gold_totals(orders: DataFrame) -> DataFrame:
-    """Gold: orders and value per month, type and sector. Works on a table and on a stream alike."""
+def gold_totals(orders: DataFrame, *within: str) -> DataFrame:
+    """Gold: orders and value per month, type and sector, `within` any further keys. Works on a stream too."""
     widened = {name: F.col(name).cast("bigint") for name in ("order_year", "order_month")}
-    return totals_by(orders.withColumns(widened), *GOLD_KEYS)
+    return totals_by(orders.withColumns(widened), *within, *GOLD_KEYS)
 
 
 def overall_kpis(orders: DataFrame) -> DataFrame:

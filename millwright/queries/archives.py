@@ -8,10 +8,10 @@ from millwright.model import GOLD_LAYER, SILVER_LAYER, Layer
 from millwright.operators import archives
 from millwright.operators.manifests import manifest_of
 from millwright.plans import lake
+from millwright.plans.reproduction import reproduce_runs
 from millwright.queries import sql
 from millwright.session import in_parallel
 from millwright.sources import storage
-from millwright.sources.scratch import materialize
 from millwright.sources.tables import read_lake, read_table, table_path
 from millwright.sources.workspace import Workspace
 
@@ -25,8 +25,7 @@ def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _opened(spark: SparkSession, data_dir: str, layer: Layer, columns: Sequence[str]) -> DataFrame:
-    opened = archives.open_snapshots(read_lake(spark, data_dir, layer.folder), _evidence(spark, data_dir), layer)
-    return materialize(archives.only_columns(opened, columns))
+    return archives.open_snapshots(read_lake(spark, data_dir, layer.folder), _evidence(spark, data_dir), layer, columns)
 
 
 def _archived(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -106,6 +105,11 @@ FROM pairs LEFT JOIN approvals USING (archive_id) GROUP BY 1, 2, 3, 4
 """
 
 
+def reproduce_archived_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each archived run's stored Silver and Gold come out again from its approved classified workbook."""
+    return reproduce_runs(Workspace.at(spark, output), *_archived(spark, data_dir)).rows
+
+
 def silver_order_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """When each order of each archive was added, corrected, withdrawn or restored, over its approved Silver runs."""
     return lake.write_order_history(Workspace.at(spark, output), *_archived(spark, data_dir)).rows
@@ -120,7 +124,7 @@ def audit_last_mirror(spark: SparkSession, data_dir: str, output: str | None = N
     if storage.exists(spark, table_path(data_dir, "archive_files")):
         return lake.audit_archived_mirrors(workspace, *_archived(spark, data_dir)).rows
     has_evidence = storage.exists(spark, table_path(data_dir, "run_evidence"))
-    evidence = _evidence(spark, data_dir) if has_evidence else workspace.evidence()
+    evidence = _evidence(spark, data_dir) if has_evidence else None
     return lake.audit_last_mirror(workspace, read_lake(spark, data_dir), evidence).rows
 
 
