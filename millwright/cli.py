@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright import queries
 from millwright.errors import Refused, require
-from millwright.model import FINAL_AUDIT, LANDING_FOLDER, MIRROR, QUALITY_FOLDER, REPORT_YEAR, SILVER_LAYER
+from millwright.model import FINAL_AUDIT, LANDING_FOLDER, MIRROR, QUALITY_FOLDER, REBUILD, REPORT_YEAR, SILVER_LAYER
 from millwright.operators.forms import as_annual_sheet
+from millwright.operators.frames import literal_rows
 from millwright.operators.maintenance import maintenance_orders
 from millwright.operators.sheets import sheet_to_classify, workbook_as_sheet
 from millwright.operators.silver import is_loadable
 from millwright.operators.totals import measure_totals
-from millwright.plans import gold, gold_run, kpi_run, lake, silver_run, source_stages, views, warehouse
+from millwright.plans import catalog, gold, gold_run, kpi_run, lake, silver_run, source_stages, views, warehouse
+from millwright.plans.ledger import own_ledger
 from millwright.session import build_session
 from millwright.sources import storage
-from millwright.sources.folders import read_folder_tree
+from millwright.sources.folders import look_up, read_folder_tree
 from millwright.sources.replicas import FolderReplica
 from millwright.sources.scratch import scratch_scope
 from millwright.sources.snapshots import read_snapshot
@@ -40,8 +42,9 @@ _ARGUMENTS = {
     "--workspace": {"help": "folder for outputs and evidence"},
     "--run": {"help": "id of an approved Silver run in the workspace"},
     "--replica": {"help": "top of the replica's folder tree"},
+    "--database": {"help": "name of the database in the session's catalog"},
     "--year": {"type": int, "help": "the year that the forms, or the maintenance views, belong to"},
-    "--force": {"action": "store_true", "help": "start a new run even if the inputs are unchanged"},
+    "--force": {"action": "store_true", "help": "start a new run and reuse nothing, even if no input has changed"},
     "--save": {"help": "new folder for the whole result, instead of showing its first rows"},
     "--file-format": {"choices": ("parquet", "csv", "json"), "help": "format of the saved result"},
 }
@@ -81,9 +84,10 @@ def sql(
     _deliver(spark.sql(statement), save, file_format)
 
 
-def rebuild(workspace: Workspace, data: str, save: str | None = None) -> StageResult:
+def rebuild(workspace: Workspace, data: str, force: bool = False, save: str | None = None) -> StageResult:
     """Rebuild the yearly table from the forms, and show it or save it as CSV for assigning sectors by hand."""
-    rebuilt = source_stages.rebuild_annual(workspace, read_lake(workspace.spark, data, LANDING_FOLDER))
+    earlier = None if force else workspace.latest_record(REBUILD)
+    rebuilt = source_stages.rebuild_annual(workspace, read_lake(workspace.spark, data, LANDING_FOLDER), earlier=earlier)
     _deliver(sheet_to_classify(as_annual_sheet(rebuilt.rows)), save, "csv")
     return rebuilt
 
@@ -140,16 +144,27 @@ def silver_to_kpis(
     _deliver(kpi_run.run_silver_to_kpis(workspace, orders, tags, force=force, year=year), save, file_format)
 
 
+def publish_catalog(workspace: Workspace, run: str, data: str, database: str, year: int = REPORT_YEAR) -> StageResult:
+    """Publish an approved Silver run and the tags in --data as tables and lasting views of a database."""
+    tags = read_table(workspace.spark, data, "order_tags")
+    return catalog.publish_catalog(workspace, database, _silver(workspace, run), tags, year)
+
+
 def mirror(workspace: Workspace, replica: str, data: str | None = None) -> StageResult:
     """Copy the workspace's snapshots and findings, or else the lake in --data, to a replica and verify them there."""
     return lake.mirror_lake(workspace, _lake(workspace, data), FolderReplica(replica), workspace.evidence())
 
 
+def mirror_folder(workspace: Workspace, data: str, replica: str) -> StageResult:
+    """Copy every file below --data, of any size, to a replica and verify it there."""
+    return lake.mirror_folder(workspace, data, replica)
+
+
 def audit(workspace: Workspace, replica: str, data: str | None = None) -> StageResult:
     """Audit every run against its snapshots and their replica, and then the lake against its last approved mirror."""
     stores = (read_folder_tree(workspace.spark, root, "datalake") for root in (workspace.root, replica))
-    runs = lake.final_audit(workspace, workspace.evidence(), *stores, unsummarised=True)
-    mirrored = lake.audit_last_mirror(workspace, _lake(workspace, data), workspace.evidence())
+    runs = lake.final_audit(workspace, own_ledger(workspace).rows, *stores, unsummarised=True)
+    mirrored = lake.audit_last_mirror(workspace, _lake(workspace, data))
     return mirrored if runs.approved and not mirrored.approved else runs
 
 
@@ -164,7 +179,9 @@ COMMANDS = (
     refresh_warehouse,
     reconcile_warehouse,
     silver_to_kpis,
+    publish_catalog,
     mirror,
+    mirror_folder,
     audit,
 )
 
@@ -175,8 +192,8 @@ def _sheet(spark: SparkSession, data: str, name: str, needed: Sequence[str] = ()
         sheet = read_table_as_stored(spark, data, name)
     else:
         require(storage.exists(spark, f"{data}/{name}.xlsx"), f"{data} has neither {name}.parquet nor {name}.xlsx")
-        stored = spark.read.format("binaryFile").load(f"{data}/{name}.xlsx")
-        sheet = workbook_as_sheet(stored.withColumnsRenamed({"path": "file_path", "content": "file_bytes"}))
+        path = literal_rows(spark, [{"file_path": f"{name}.xlsx"}], "file_path string")
+        sheet = workbook_as_sheet(look_up(data, path))
     require(set(needed) <= set(sheet.columns), f"{name} must have the columns {needed}")
     return sheet
 

@@ -1,14 +1,17 @@
 """The star schema."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.model import ORDER_COLUMNS
 from millwright.operators import star
 from millwright.operators.totals import Totals
-from millwright.plans import views, warehouse
+from millwright.plans import catalog, views, warehouse
+from millwright.queries import sql
 from millwright.queries.quality import CHECK_ROW_CONSTRAINTS_SQL
-from millwright.sources.tables import read_orders, read_table_as_stored
+from millwright.sources.tables import read_orders, read_table, read_table_as_stored
 from millwright.sources.warehouse import Warehouse, read_star
 from millwright.sources.workspace import Workspace
 
@@ -104,6 +107,39 @@ JOIN warehouse_assets USING (asset_key)
 """
 
 
+def publish_catalog(spark: SparkSession, data_dir: str, output: str | None = None, database: str = "") -> DataFrame:
+    """Publish the star, the tags and ten lasting views in a database, and sum up each view as another session reads it.
+
+    By default the database is named after the workspace, so that two workspaces never share one.
+    """
+    workspace = Workspace.at(spark, output)
+    database = database or f"work_orders_{hashlib.sha256(workspace.root.encode()).hexdigest()[:12]}"
+    silver, tags = read_table_as_stored(spark, data_dir, "work_orders"), read_table(spark, data_dir, "order_tags")
+    return catalog.publish_catalog(workspace, database, silver, tags).rows
+
+
+# For each view: the orders that it covers, its number of rows, and its number of tagged orders.
+_VIEW_CONTENTS = {
+    "orders": ("work_orders", "count(*)", "NULL"),
+    "overall": ("work_orders", "1", "NULL"),
+    "month": ("work_orders", "count(DISTINCT (order_year, order_month, month_name))", "NULL"),
+    "type_sector": ("work_orders", "count(DISTINCT (order_type, sector))", "NULL"),
+    "maintenance": ("tagged", "count(*)", "NULL"),
+    "cases": ("tagged", "count(*)", "count(*) FILTER (documented_case <> 'SEM_VINCULO_DOCUMENTADO')"),
+    "natures": ("tagged", "count(*)", "count(*) FILTER (nature <> 'NAO_AVALIADA')"),
+    "label": ("tagged", "count(DISTINCT (sector, asset_label))", "NULL"),
+    "month_sector": ("tagged", "count(DISTINCT (order_month, sector))", "NULL"),
+    "nature_kpis": ("tagged", "count(DISTINCT sector) + 1", "NULL"),
+}
+_VIEW_SUMMARIES = " UNION ALL ".join(
+    f"SELECT '{name}' AS view_name, {rows} AS row_count, {sql.TOTALS}, {tagged} AS tagged_count FROM {orders}"
+    for name, (orders, rows, tagged) in _VIEW_CONTENTS.items()
+)
+PUBLISH_CATALOG_SQL = f"""
+WITH loaded AS {LOADABLE_ORDERS} FROM (WITH work_orders AS (FROM loaded), tagged AS {sql.TAGGED} {_VIEW_SUMMARIES})
+"""
+
+
 def reconcile_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage SQL01: every order, field and total in which the stored star differs from Silver."""
     stored, silver = read_star(spark, data_dir), read_orders(spark, data_dir)
