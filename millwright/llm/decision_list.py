@@ -61,20 +61,38 @@ class DecisionList:
 def learn_decision_list(
     examples: Examples, positive: np.ndarray, min_precision: float = 0.8, min_support: int = 2
 ) -> DecisionList:
-    """Add rules for as long as the next covers `min_support` new positive examples with `min_precision`."""
-    rules, uncovered = [], np.ones(len(positive), bool)
+    """The rules that each cover `min_support` new positive examples with `min_precision`, and not by chance.
+
+    A region that leans positive, but too little for a rule, is set aside so that the search can go on elsewhere. Its
+    examples still count in the precision of later rules. The search ends when all that it finds could be chance.
+    """
+    rules, uncovered, unexplored = [], np.ones(len(positive), bool), np.ones(len(positive), bool)
     while True:
-        growing, pruning = _split(positive, uncovered)
+        growing, pruning = _split(positive, unexplored)
         conditions = _grow(examples, positive, growing)
-        if not conditions:
-            break
-        rule = _prune(conditions, examples, positive, pruning)
+        parts = [Rule(tuple(conditions[:length])) for length in range(1, len(conditions) + 1)]
+        savings = {part: _savings(part, examples, positive, unexplored) for part in parts}
+        if max(savings.values(), default=0) <= 0:
+            return DecisionList(tuple(rules))
+        rule = _prune(parts, examples, positive, pruning)
         covered = positive[rule.covers(examples) & uncovered]
-        if covered.sum() < min_support or covered.mean() < min_precision:
-            break
-        rules.append(rule)
-        uncovered &= ~rule.covers(examples)
-    return DecisionList(tuple(rules))
+        if savings[rule] > 0 and covered.sum() >= min_support and covered.mean() >= min_precision:
+            rules.append(rule)
+            uncovered &= ~rule.covers(examples)
+        else:
+            rule = max(parts, key=savings.get)
+        unexplored &= ~rule.covers(examples)
+
+
+def _savings(rule: Rule, examples: Examples, positive: np.ndarray, among: np.ndarray) -> float:
+    """The bits that a rule saves in describing the labels, less half of those that it takes itself (Cohen, 1995)."""
+
+    def bits(labels: np.ndarray) -> float:
+        return sum(count * np.log2(len(labels) / count) for count in np.bincount(labels) if count)
+
+    covered, choices = rule.covers(examples), 2 * len(examples) * among.sum()
+    saved = bits(positive[among]) - bits(positive[among & covered]) - bits(positive[among & ~covered])
+    return saved - len(rule.conditions) * np.log2(choices) / 2
 
 
 def _split(positive: np.ndarray, uncovered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,11 +137,10 @@ def _best_cut(name: str, above: bool, values: np.ndarray, positive: np.ndarray)
     return merit, Condition(name, above, float(values[cut] + values[cut + 1]) / 2)
 
 
-def _prune(conditions: list[Condition], examples: Examples, positive: np.ndarray, pruning: np.ndarray) -> Rule:
-    """The shortest leading part of a rule that makes the fewest errors on the pruning examples.
+def _prune(parts: list[Rule], examples: Examples, positive: np.ndarray, pruning: np.ndarray) -> Rule:
+    """The shortest of the leading `parts` of a rule that makes the fewest errors on the pruning examples.
 
     A rule that does no good there at any length stays whole, since those examples say nothing about it.
     """
-    parts = [Rule(tuple(conditions[:length])) for length in range(1, len(conditions) + 1)]
     margins = [np.where(positive, 1, -1)[part.covers(examples) & pruning].sum() for part in parts]
     return parts[int(np.argmax(margins))] if max(margins) > 0 else parts[-1]

@@ -5,9 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from millwright.llm import queries
+from millwright.llm import decision_list, queries
 from millwright.llm.corpus import read_corpus_table
 from millwright.llm.decision_list import Condition, DecisionList, Rule, learn_decision_list
 from millwright.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
@@ -52,6 +53,36 @@ def test_covering_finds_a_conjunction_and_a_second_rule_despite_noise():
     assert (np.any([rule.covers(unseen) for rule in learned.rules], axis=0) == unseen_truth).mean() > 0.98
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_clean_rule_survives_a_larger_region_of_noisy_labels(seed):
+    draw = np.random.default_rng(seed)
+    values = {name: draw.random(6000) for name in "abc"}
+    clean, noisy = values["b"] > 0.95, values["a"] > 0.7
+    learned = learn_decision_list(values, clean | (noisy & (draw.random(6000) < 0.7)))
+    covered = np.any([rule.covers(values) for rule in learned.rules], axis=0)
+    assert covered[clean].mean() > 0.98 and covered[~clean & ~noisy].mean() < 0.01
+
+
+def test_labels_that_are_only_noise_teach_next_to_nothing():
+    draw = np.random.default_rng(1)
+    values = {name: draw.random(20_000) for name in "abcdefghi"}
+    learned = learn_decision_list(values, draw.random(20_000) < 0.3)
+    assert sum(rule.covers(values).sum() for rule in learned.rules) < 50
+
+
+@pytest.mark.parametrize("above", [True, False])
+def test_the_best_cut_equals_trying_every_threshold(above):
+    def gain(threshold):
+        covered = positive[Condition("x", above, threshold).holds({"x": values})]
+        return covered.sum() * np.log2(covered.mean() / positive.mean()) if covered.any() else 0
+
+    draw = np.random.default_rng(2)
+    for size in range(2, 200):
+        values, positive = draw.integers(0, 8, size).astype(float), np.append(draw.random(size - 1) < 0.4, True)
+        found, best = decision_list._best_cut("x", above, values, positive), max(map(gain, np.arange(-0.5, 8)))
+        assert (gain(found[1].threshold) if found else 0) == pytest.approx(best, abs=1e-8)
+
+
 def test_the_first_rule_that_covers_a_document_is_named(stored):
     shouting, numeric = Condition("capital_share", True, 0.3), Condition("digit_share", True, 0.1)
     rules = DecisionList((Rule((shouting, numeric)), Rule((shouting,))))
