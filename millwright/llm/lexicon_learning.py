@@ -1,8 +1,9 @@
 """Learning a toxicity lexicon from labelled documents: its terms, their weights, their exceptions and its scale.
 
-Spark counts in how many toxic and how many clean examples each word and each beginning of a word occurs. Of those that
-lean toxic, the one that explains the labels best is added at its best weight, and so on; a word that merely shares a
-document with an insult has nothing left to explain once the insult is taken.
+Spark counts in how many toxic and how many clean examples each word and each beginning of a word occurs, and for all
+that lean toxic, how much of the labels each explains by itself. Of those that beat chance, the best is added at its
+best weight, and so on; a word that merely shares a document with an insult has nothing left to explain once the insult
+is taken.
 """
 
 import heapq
@@ -14,13 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import text_slices
 from millwright.llm.corpus import labelled_sample
 from millwright.llm.toxicity import Lexicon, Matcher, count_words
-from millwright.sources.scratch import write_scratch
+from millwright.operators.frames import stacked
+from millwright.sources.scratch import materialize, write_scratch
 
 MAX_EXAMPLES = 30_000
 
@@ -43,8 +45,6 @@ _SMALL_GAIN = 1
 _FAR_BEYOND_CHANCE = 3
 _FEWEST_RIVALS = 1000
 _LENGTH_EXPONENTS = (0.5, 0.25, 0.75, 1.0)
-# The most terms and the most phrases that are weighed as candidates.
-_MAX_CANDIDATES = 20_000
 _SLICE_BYTES = 4 << 20
 
 
@@ -62,11 +62,17 @@ def learn_lexicon(
     innocent = _marking(examples, False, _MIN_CLEAN_SHARE, _phrases_around_hits, candidates)
     exceptions = start.exceptions | (set(innocent) - candidates)
 
-    matched = examples.mapInArrow(
-        partial(_match, candidates, exceptions), "label boolean, words bigint, terms array<string>"
-    )
-    rows = matched.orderBy(F.xxhash64("words", "terms"), "label").limit(max_examples).collect()
-    weights = _weights(rows, start)
+    schema = "label boolean, words bigint, draw bigint, terms map<string, bigint>"
+    drawn = examples.withColumn("draw", F.xxhash64("text"))
+    matched = materialize(drawn.mapInArrow(partial(_match, candidates, exceptions), schema))
+    # A score is the probability for some odds, which start at a share of the corpus's own.
+    base_odds = (sample.figures["toxic"] + 1) / (sample.count + 1) / 3
+    # The best of n useless terms gains about log n.
+    chance_gain = math.log(len(candidates) + _FEWEST_RIVALS)
+    gains = _gains_alone(matched, start, base_odds)
+    telling = materialize(gains.where((F.col("gain") > chance_gain) | F.col("term").isin(*start.weights)))
+    rows = _with_only(matched, telling).orderBy("draw", "label").limit(max_examples).collect()
+    weights = _weights(rows, start, base_odds, dict(telling.collect()), chance_gain)
     matcher = Matcher(weights)
     needed = frozenset(phrase for phrase in exceptions if matcher.hits(matcher.fold(phrase)))
     return _calibrated(replace(start, weights=weights, exceptions=needed), rows)
@@ -75,13 +81,33 @@ def learn_lexicon(
 def _marking(
     examples: DataFrame, label: bool, min_precision: float, extract: Callable, terms: Iterable[str]
 ) -> list[str]:
-    """Of the entries that `extract` finds in the examples, the commonest ones that mostly go with `label`."""
+    """Of the entries that `extract` finds in the examples, all that mostly go with `label`."""
     counts = examples.mapInArrow(partial(_count, extract, terms), "entry string, label boolean, examples bigint")
     totals = counts.groupBy("entry").agg(
         F.sum(F.when(F.col("label") == label, F.col("examples"))).alias("support"), F.sum("examples").alias("examples")
     )
     marking = totals.where(F.col("support") >= F.greatest(F.lit(_MIN_SUPPORT), F.col("examples") * min_precision))
-    return [row.entry for row in marking.orderBy(F.desc("support"), "entry").limit(_MAX_CANDIDATES).collect()]
+    return [row.entry for row in marking.select("entry").collect()]
+
+
+def _gains_alone(matched: DataFrame, start: Lexicon, odds: float) -> DataFrame:
+    """For every `term`, the `gain` in the log-likelihood of the labels if it is the only one, at its best weight."""
+    hits = matched.select("label", "words", F.explode("terms").alias("term", "count"))
+    odds_per_weight = F.col("count") / (start.midpoint * F.greatest("words", F.lit(1)) ** start.length_exponent)
+
+    def gain(weight: float) -> Column:
+        added = weight * odds_per_weight
+        return F.sum(F.col("label").cast("int") * F.log1p(added / odds) - F.log1p(added / (1 + odds)))
+
+    return hits.groupBy("term").agg(F.round(F.greatest(*map(gain, _WEIGHTS)), 6).alias("gain"))
+
+
+def _with_only(matched: DataFrame, telling: DataFrame) -> DataFrame:
+    """The matched examples with the counts of just the `telling` terms."""
+    example = ["draw", "label", "words"]
+    hits = matched.select(*example, F.explode("terms").alias("term", "count")).join(telling, "term", "left_semi")
+    entries = stacked(hits.select(*example, F.struct("term", "count").alias("entry")), matched.select(*example))
+    return entries.groupBy(*example).agg(F.map_from_entries(F.sort_array(F.collect_set("entry"))).alias("terms"))
 
 
 def _count(extract: Callable, terms: Iterable[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,20 +141,21 @@ def _match(terms: set[str], exceptions: set[str], batches: Iterator[pa.RecordBat
     matcher = Matcher(terms, exceptions)
     for batch in text_slices(batches, _SLICE_BYTES):
         texts = [matcher.fold(text) for text in batch["text"].to_pylist()]
-        found = pa.array([[term for _, term in matcher.hits(text)] for text in texts], pa.list_(pa.string()))
-        yield pa.record_batch({"label": batch["label"], "words": list(map(count_words, texts)), "terms": found})
+        counts = [Counter(term for _, term in matcher.hits(text)) for text in texts]
+        found, words = pa.array(counts, pa.map_(pa.string(), pa.int64())), list(map(count_words, texts))
+        yield pa.record_batch({"label": batch["label"], "words": words, "draw": batch["draw"], "terms": found})
 
 
-def _weights(rows: list[Row], start: Lexicon) -> dict[str, float]:
+def _weights(
+    rows: list[Row], start: Lexicon, base_odds: float, alone: dict[str, float], chance_gain: float
+) -> dict[str, float]:
     """Reweigh the starting terms, then add terms greedily for as long as each explains more than chance would."""
-    toxic = np.array([row.label for row in rows], bool)
+    toxic, odds = np.array([row.label for row in rows], bool), np.full(len(rows), base_odds)
     occurrences = defaultdict(list)
     for number, row in enumerate(rows):
-        for term in row.terms:
-            occurrences[term].append(number)
-    holders = {term: np.unique(numbers, return_counts=True) for term, numbers in occurrences.items()}
-    # A score is the probability for these odds, which start at a share of the corpus's own.
-    odds = np.full(len(rows), (toxic.sum() + 1) / (len(rows) + 1) / 3)
+        for term, count in row.terms.items():
+            occurrences[term].append((number, count))
+    holders = {term: np.array(pairs).T for term, pairs in occurrences.items()}
     odds_per_weight = 1 / (start.midpoint * np.maximum([row.words for row in rows], 1) ** start.length_exponent)
 
     def gain(term: str, weight: float) -> float:
@@ -146,15 +173,13 @@ def _weights(rows: list[Row], start: Lexicon) -> dict[str, float]:
         weights[term] = weight
 
     weights = dict(start.weights)
-    alone = {term: best(term)[0] for term in holders.keys() - weights.keys()}
     for term in sorted(weights.keys() & holders.keys()):
         best_gain, weight = best(term)
         add(term, weight if best_gain > gain(term, weights[term]) + _SMALL_GAIN else weights[term])
 
-    # The best of n useless terms gains about log n. One that gains far more by itself is no accident, and needs to add
-    # only a little to the others. Gains mostly fall as terms are added, so only the top one is brought up to date.
-    chance_gain = math.log(len(holders) + _FEWEST_RIVALS)
-    queue = sorted((-own_gain, -len(term), term) for term, own_gain in alone.items())
+    # A term that gains far more than chance by itself is no accident, and needs to add only a little to the others.
+    # Gains mostly fall as terms are added, so only the top one is brought up to date.
+    queue = sorted((-alone[term], -len(term), term) for term in (alone.keys() & holders.keys()) - weights.keys())
     while queue:
         *_, term = heapq.heappop(queue)
         best_gain, weight = best(term)
@@ -176,7 +201,7 @@ def _extends(term: str, other: str) -> bool:
 
 def _calibrated(lexicon: Lexicon, rows: list[Row]) -> Lexicon:
     """The length exponent and midpoint with the fewest errors on the examples that hold a term."""
-    weights = np.array([sum(lexicon.weights.get(term, 0.0) for term in row.terms) for row in rows])
+    weights = np.array([sum(lexicon.weights.get(term, 0.0) * n for term, n in row.terms.items()) for row in rows])
     words = np.array([row.words for row in rows])[weights > 0]
     toxic = np.array([row.label for row in rows], bool)[weights > 0]
     if not toxic.any():
