@@ -1,8 +1,13 @@
 """Running stages one after the other, so that a run that was stopped goes on after its last finished stage."""
 
+import hashlib
+import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
+from functools import partial
 from itertools import chain, count
+from pathlib import Path
+from types import CodeType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +23,21 @@ logger = logging.getLogger(__name__)
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
-def run_stages(spark: SparkSession, stages: Sequence[Stage], data_dir: str, root: str) -> DataFrame:
+def run_stages(
+    spark: SparkSession, stages: Sequence[Stage], data_dir: str, root: str, resources: Sequence[str] = ()
+) -> DataFrame:
     """Apply `stages` to the documents of `data_dir`, and return the stored rows of the last.
 
     A stage is written as Parquet to `root`/name, and is finished once `root`/name.json records that `folder` and its
     number of `rows`. A restart skips finished stages. What a stopped stage left stays, and the next attempt writes
-    beside it. A `root` that was begun on other inputs, with other stages or by other operators is refused.
+    beside it. A `root` that was begun on other inputs, with other stages or by other operators is refused. So is one
+    that was begun with other contents of the local files `resources`, such as a tokenizer.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     # Documents are recognised by their files, which spares a pass over the texts.
     files = docs.select(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))).distinct()
-    inputs = inputs_hash([files, read_labels(spark, data_dir)], code_hash(("llm",)), [name for name, _ in stages])
+    code = code_hash(("llm",)), [(name, _identity(apply)) for name, apply in stages], list(map(_file_hash, resources))
+    inputs = inputs_hash([files, read_labels(spark, data_dir)], *code)
     begun = _recorded(spark, f"{root}/inputs.json", lambda: {"sha256": inputs})
     require(begun["sha256"] == inputs, f"{root} holds a run on other inputs or by other code")
 
@@ -37,6 +46,24 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage], data_dir: str, root
     return docs
 
 
+def _identity(value: object) -> object:
+    """What a stage is known by: its code, the file that defines it, and the immutable values that are bound to it."""
+    if isinstance(value, partial):
+        return _identity((value.func, value.args, *sorted(value.keywords.items())))
+    if inspect.isfunction(value):
+        bound = [cell.cell_contents for cell in value.__closure__ or () if cell.cell_contents is not value]
+        return _file_hash(value.__code__.co_filename), _identity((value.__code__, value.__defaults__, *bound))
+    if isinstance(value, CodeType):
+        return value.co_code, value.co_names, _identity(value.co_consts)
+    if isinstance(value, tuple | frozenset):
+        return list(map(_identity, value if isinstance(value, tuple) else sorted(value, key=repr)))
+    return repr(value) if isinstance(value, Hashable) else None
+
+
+def _file_hash(path: str) -> str | None:
+    return hashlib.sha256(Path(path).read_bytes()).hexdigest() if Path(path).is_file() else None
+
+
 def _stored(stage: Stage, docs: DataFrame, data_dir: str, root: str) -> DataFrame:
     spark, (name, apply) = docs.sparkSession, stage
 

@@ -38,3 +38,20 @@ def test_a_restart_repeats_only_the_stopped_stage_and_refuses_other_inputs(spark
     pq.write_table(pa.table({"doc_id": range(11)}), tmp_path / "documents.parquet")
     with pytest.raises(Refused, match="other inputs"):
         run()
+
+
+def test_a_changed_stage_or_resource_is_refused(spark, tmp_path):
+    def first(rows):
+        return lambda spark, docs, data_dir: docs.limit(rows)
+
+    def run(stage):
+        return run_stages(spark, [("only", stage)], str(tmp_path), str(tmp_path / "run"), [str(tokenizer)]).count()
+
+    pq.write_table(pa.table({"doc_id": range(200)}), tmp_path / "documents.parquet")
+    tokenizer = tmp_path / "tokenizer.json"
+    tokenizer.write_text("one")
+    assert run(first(10)) == run(first(10)) == 10
+    for stage, contents in ((first(200), "one"), (lambda spark, docs, data_dir: docs, "one"), (first(10), "two")):
+        tokenizer.write_text(contents)
+        with pytest.raises(Refused, match="other code"):
+            run(stage)
