@@ -9,62 +9,50 @@ import numpy as np
 
 _EPSILON = 1e-6
 # The search ends once the solution is proven to lie within this share of the optimum.
-_OPTIMALITY_GAP = 2e-4
-_MAX_PRICINGS = 100
+OPTIMALITY_GAP = 2e-5
 _SMOOTHING = 0.9
 
 
-def width_classes(lengths: np.ndarray, counts: np.ndarray, max_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `max_classes` widths, and the pieces of each, for a histogram in ascending order.
-
-    A piece takes the next width at or above its length. The length whose rounding wastes least is merged first.
-    """
-    widths, demands = lengths.astype(np.int64), counts.astype(np.int64)
-    while len(widths) > max_classes:
-        merged = int((np.diff(widths) * demands[:-1]).argmin())
-        demands[merged + 1] += demands[merged]
-        widths, demands = np.delete(widths, merged), np.delete(demands, merged)
-    return widths, demands
-
-
 def plan_patterns(widths: np.ndarray, demands: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
-    """Patterns with whole numbers of uses that meet `demands` exactly.
+    """Patterns with whole numbers of uses that place all of `demands` but for less than a sequence per width.
 
-    The program's uses are rounded down, and the few pieces that this leaves over are packed widest first. Rounding can
-    cost a few sequences, which matters only for a small corpus; if packing all widest first needs fewer, that wins.
+    The program's uses are rounded down. It is then solved again for the pieces that are left, for as long as that gives
+    patterns without any waste.
     """
-    if not len(widths):
-        return []
-    patterns, uses = solve_relaxation(widths, demands, capacity)
-    plan, left = [], demands.copy()
-    for index in np.argsort(-uses, kind="stable"):
-        whole_uses = min(int(uses[index] + _EPSILON), _possible_uses(patterns[index], left))
-        if whole_uses > 0:
-            plan.append((patterns[index], whole_uses))
-            left -= patterns[index] * whole_uses
-    plans = [plan + _widest_first(widths, left, capacity), _widest_first(widths, demands, capacity)]
-    return min(plans, key=lambda candidate: sum(uses for _, uses in candidate))
+    plan, left, is_first = [], demands.copy(), True
+    while len(unplaced := np.flatnonzero(left)):
+        narrow_patterns, uses, _ = solve_relaxation(widths[unplaced], left[unplaced], capacity)
+        patterns, planned = np.zeros((len(uses), len(widths)), np.int64), len(plan)
+        patterns[:, unplaced] = narrow_patterns
+        rounded = np.floor(uses + _EPSILON) if is_first else np.ceil(uses - _EPSILON) * (patterns @ widths == capacity)
+        for index in np.argsort(-uses, kind="stable"):
+            if whole_uses := min(int(rounded[index]), _possible_uses(patterns[index], left)):
+                plan.append((patterns[index], whole_uses))
+                left -= patterns[index] * whole_uses
+        if len(plan) == planned and not is_first:
+            break
+        is_first = False
+    return plan
 
 
-def solve_relaxation(widths: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pattern per width, as rows, and their fractional uses in the best solution that pricing finds.
+def solve_relaxation(widths: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """One pattern per width, as rows, their fractional uses, and a lower bound within `OPTIMALITY_GAP` of their sum.
 
     Dual prices swing widely from one basis to the next. So the knapsack is given a blend of them with the prices that
-    proved the best bound so far (Wentges, 1997), and less of a blend whenever that yields no useful pattern.
+    proved the best bound so far (Wentges, 1997), and less of a blend whenever that yields no useful pattern. If
+    the pure prices yield none either, the solution is optimal.
     """
     basis = _Basis(capacity // widths, demands)
     basis.improve(np.array([pattern for pattern, _ in _widest_first(widths, demands, capacity)]))
     steady, smoothing = widths / capacity, _SMOOTHING
-    for _ in range(_MAX_PRICINGS):
-        if basis.uses.sum() <= (steady * demands).sum() * (1 + _OPTIMALITY_GAP):
-            break
+    while basis.uses.sum() > (steady * demands).sum() * (1 + OPTIMALITY_GAP) and smoothing > _EPSILON:
         prices = smoothing * steady + (1 - smoothing) * basis.prices()
         offers = best_patterns(widths, prices, capacity)
         # Scaled down until no pattern is worth more than a sequence, any prices bound the optimum from below.
         bounding = prices / (offers * prices).sum(axis=1).max()
         steady = max(steady, bounding, key=lambda feasible: (feasible * demands).sum())
         smoothing = _SMOOTHING if basis.improve(offers) else smoothing / 2
-    return basis.patterns, basis.uses
+    return basis.patterns, basis.uses, (steady * demands).sum()
 
 
 def best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

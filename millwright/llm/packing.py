@@ -1,59 +1,63 @@
 """Packing tokenized documents into training sequences, as a cutting-stock problem.
 
 Spark counts the pieces by length. A linear program over that histogram decides which combinations of lengths to use
-and how often (`cutting_stock`). Spark then ranks the pieces by length, and a piece's rank alone says which place of
-which sequence it fills. Only a document that is longer than a sequence is cut.
+and how often (`cutting_stock`, `sequence_plan`). Spark then ranks the pieces by length, and a piece's rank alone says
+which place of which sequence it fills. Only documents that are longer than a sequence are cut, and a few of those that
+fill the last sequences.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.errors import require
-from millwright.llm.arrays import offsets_of
-from millwright.llm.cutting_stock import plan_patterns, width_classes
+from millwright.llm.sequence_plan import Place, plan_places
 from millwright.llm.tokens import ID_TYPE
-from millwright.operators.frames import literal_rows
 from millwright.operators.ranking import with_rank
 from millwright.sources.scratch import materialize
 
 MAX_WIDTHS = 256
 
 
-def pack_pieces(pieces: DataFrame, sequence_length: int, max_widths: int = MAX_WIDTHS, seed: int = 0) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    sequence_length: int,
+    max_widths: int = MAX_WIDTHS,
+    seed: int = 0,
+    digest: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
     """Add to `token_pieces` their `sequence_id`, gapless from 0, and their `offset` there, likewise.
 
-    Lengths are rounded up to at most `max_widths` widths, which bounds the linear program and the table of patterns
-    whatever the size of the corpus. Pieces of one width are dealt out in a seeded random order. Sequences with the same
-    pattern have consecutive ids, so shuffle them before training. No pieces give no rows.
+    A few pieces may come out cut into parts. The linear program has at most `max_widths` rows, whatever the size of the
+    corpus. Pieces of one length are dealt out in a seeded random order. Sequences with the same pattern have
+    consecutive ids, so shuffle them before training. No pieces give no rows.
+
+    `digest` may replace the final `token_ids` by something smaller before they are shuffled.
     """
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id()))
     length = F.when(F.col("length").between(1, sequence_length), F.col("length")).otherwise(0)
-    lengths, counts = np.array(sorted(stored.groupBy(length).count().collect()), np.int64).reshape(-1, 2).T
-    require(0 not in lengths, f"every piece must hold from 1 to {sequence_length} tokens")
-    widths, demands = width_classes(lengths, counts, max_widths)
+    histogram = dict(sorted(stored.groupBy(length).count().collect()))
+    require(0 not in histogram, f"every piece must hold from 1 to {sequence_length} tokens")
+    plan = np.array(plan_places(histogram, sequence_length, max_widths), np.int64).reshape(-1, len(Place._fields))
+    places = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), Place._fields))
 
-    spark = pieces.sparkSession
-    rounding = [{"length": int(length), "width": int(widths[np.searchsorted(widths, length)])} for length in lengths]
-    classed = stored.select("_piece", "length", F.xxhash64(F.lit(seed), "doc_id", "start").alias("draw")).join(
-        F.broadcast(literal_rows(spark, rounding, "length bigint, width bigint")), "length"
-    )
-    ranked = with_rank(classed, "rank", ["width", "draw", "length", "_piece"])
-    places = literal_rows(
-        spark,
-        list(_places(widths, demands, sequence_length)),
-        "width bigint, first_rank bigint, last_rank bigint, first_sequence bigint, sequences bigint",
-    )
+    drawn = stored.select("_piece", "length", F.xxhash64(F.lit(seed), "doc_id", "start").alias("draw"))
+    turn = F.col("dealt") + F.col("rank") - F.col("first_rank")
     earlier = Window.partitionBy("sequence_id").orderBy("draw", "rank").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (
-        ranked.join(F.broadcast(places), "width")
+    placed = materialize(
+        with_rank(drawn, "rank", ["length", "draw", "_piece"])
+        .join(F.broadcast(places), "length")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-        .withColumn("sequence_id", F.col("first_sequence") + (F.col("rank") - F.col("first_rank")) % F.col("sequences"))
-        .select("_piece", "sequence_id", (F.sum("length").over(earlier) - F.col("length")).alias("offset"))
+        .withColumn("sequence_id", F.col("first_sequence") + turn % F.col("sequences"))
+        .withColumn("offset", F.sum("part_length").over(earlier) - F.col("part_length"))
+        .withColumn("_cut", F.nullif("part_length", "length"))
+        .select("_piece", F.col("part_start").alias("_from"), "_cut", "sequence_id", "offset")
     )
-    return stored.join(placed, "_piece").drop("_piece")
+    parts = digest(_cut_into_parts(stored, placed.where(F.isnotnull("_cut")).select("_piece", "_from", "_cut")))
+    return parts.join(placed, ["_piece", "_from"]).drop("_piece", "_from", "_cut")
 
 
 def assemble_sequences(packed: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
@@ -74,18 +78,11 @@ def assemble_sequences(packed: DataFrame, sequence_length: int, pad_id: int) ->
     )
 
 
-def _places(widths: np.ndarray, demands: np.ndarray, sequence_length: int) -> Iterator[dict[str, int]]:
-    """For each width in each pattern: the ranks of the pieces that fill those places, and the pattern's sequences."""
-    next_rank, next_sequence = offsets_of(demands) + 1, 0
-    for pattern, uses in plan_patterns(widths, demands, sequence_length):
-        for index in np.flatnonzero(pattern):
-            first_rank = int(next_rank[index])
-            next_rank[index] += pattern[index] * uses
-            yield {
-                "width": int(widths[index]),
-                "first_rank": first_rank,
-                "last_rank": int(next_rank[index]) - 1,
-                "first_sequence": next_sequence,
-                "sequences": uses,
-            }
-        next_sequence += uses
+def _cut_into_parts(pieces: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Replace some pieces by their parts. There are no more `cuts` than places."""
+    parts = pieces.join(F.broadcast(cuts), "_piece", "left").withColumn("_from", F.zeroifnull("_from"))
+    changed = {"start": F.col("start") + F.col("_from"), "length": F.coalesce("_cut", "length")}
+    if "token_ids" in pieces.columns:
+        first, size = ((F.col(name) * ID_TYPE.itemsize).cast("int") for name in ("_from", "_cut"))
+        changed["token_ids"] = F.coalesce(F.substring("token_ids", first + 1, size), "token_ids")
+    return parts.withColumns(changed)

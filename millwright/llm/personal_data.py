@@ -6,12 +6,19 @@ identifier is a *candidate*. Patterns and the values that fill them form a graph
 forth: a pattern is trusted if most of its uses in the whole corpus are filled by trusted values, and a candidate is
 trusted if trusted patterns hold enough of its mentions. What one pass accepts lends confidence to further patterns in
 the next.
+
+Secrets have no fixed form, but they look random. So do checksums, and a candidate that looks random is therefore only a
+*hint*: it lends confidence to its patterns like a seed, and is reported only if a trusted pattern holds it.
 """
 
+import logging
+import math
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +30,8 @@ from millwright.operators.frames import stacked, with_computed
 from millwright.operators.joins import join_lookup, sized
 from millwright.sources.scratch import materialize, write_scratch
 
+logger = logging.getLogger(__name__)
+
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED_KIND = "identifier"
 
@@ -39,8 +48,14 @@ _CANDIDATE = re.compile(
 _MIN_CANDIDATE_CHARS = 6
 _MAY_HOLD_MENTIONS = "[0-9@]"
 
-_CUE_WORD = r"\p{L}+"
-_CONTEXT_CHARS = 80
+# A key is a long run of letters and digits that often changes between the two, and has many bits per character.
+_KEY = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+_LETTER_BEFORE_DIGIT = re.compile(r"[A-Za-z][0-9]")
+_MIN_KEY_CHANGES = 3
+_MIN_KEY_BITS = 3.0
+
+# A run of letters, for Spark and for Python.
+_CUE_WORD, _LETTERS = r"\p{L}+", re.compile(r"[^\W\d_]+")
 _MAX_BROADCAST_CUES = 1_000_000
 _MENTIONS = pa.list_(
     pa.struct(
@@ -49,8 +64,9 @@ _MENTIONS = pa.list_(
             "kind": pa.string(),
             "end": pa.int64(),
             "value": pa.string(),
-            "before": pa.string(),
-            "after": pa.string(),
+            "before": pa.list_(pa.string()),
+            "after": pa.list_(pa.string()),
+            "is_hint": pa.bool_(),
         }
     )
 )
@@ -62,7 +78,8 @@ class Bootstrap:
 
     A pattern needs `min_support` different trusted values, and `min_confidence` as the mean confidence of whatever
     fills it. A candidate needs `min_share` of its mentions in one trusted pattern, and gets that pattern's confidence
-    times `decay`, so that confidence fades with the distance from the seeds.
+    times `decay`, so that confidence fades with the distance from the seeds. A hint starts at `hint_confidence`. Passes
+    go on until no value is added and the mean confidence rises by no more than `tolerance`.
 
     In that mean, a use that is filled by a candidate not yet trusted has `undecided_weight`, and any other has weight
     1. Lower it where the seeds are only a few examples of their kind.
@@ -72,7 +89,8 @@ class Bootstrap:
     min_confidence: float = 0.5
     min_share: float = 0.2
     decay: float = 0.95
-    max_passes: int = 5
+    hint_confidence: float = 0.8
+    tolerance: float = 0.001
     undecided_weight: float = 1.0
 
 
@@ -100,7 +118,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), known
     )
     seeds = F.transform(
         F.filter("mentions", lambda mention: mention["kind"].isNotNull()),
-        lambda seed: seed.dropFields("value", "before", "after"),
+        lambda seed: seed.dropFields("value", "before", "after", "is_hint"),
     )
     # The sort is stable, and the seeds are already in their order.
     spans = F.array_sort(
@@ -118,19 +136,7 @@ def redact_personal_data(
     found = find_personal_data(docs, settings, known).where(F.size("spans") > 0).select("row_key", "spans").distinct()
     records = join_lookup(docs.select(row_key().alias("row_key"), whole_row()), sized(found), ["row_key"], "left")
     text = F.col("record.text")
-
-    def rewrite(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["upto"] + 1).cast("int"), (span["start"] - done["upto"]).cast("int"))
-        added = F.when(span["start"] >= done["upto"], F.concat(gap, F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(
-            F.concat_ws("", done["text"], added).alias("text"), F.greatest(done["upto"], span["end"]).alias("upto")
-        )
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, (done["upto"] + 1).cast("int")))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("upto"))
-    redacted = F.coalesce(F.aggregate("spans", nothing, rewrite, finish), text)
+    redacted = F.coalesce(F.arrow_udf(_redacted_texts, "string")(F.when(F.isnotnull("spans"), text), "spans"), text)
     return records.select(F.col("record").withField("text", redacted).alias("record")).select("record.*")
 
 
@@ -139,10 +145,11 @@ def discover_identifiers(mentions: DataFrame, docs: DataFrame, settings: Bootstr
     edges = _graph(mentions, docs, settings.min_support)
     candidates = edges.where(~F.col("is_seed"))
     trusted = candidates.limit(0).select("value", F.lit(0.0).alias("confidence"), "pattern")
-    trust, share = F.when(F.col("is_seed"), 1.0).otherwise(F.col("confidence")), F.col("pattern_share")
+    prior = F.when(F.col("is_seed"), 1.0).when(F.col("is_hint"), F.nullifzero(F.lit(settings.hint_confidence)))
+    trust, share = F.greatest(prior, "confidence"), F.col("pattern_share")
     counted_share = 1 - (1 - settings.undecided_weight) * F.sum(F.when(trust.isNull(), share).otherwise(0.0))
-    total_confidence = 0.0
-    for _ in range(settings.max_passes):
+    values, total_confidence = 0, 0.0
+    for passes in count(1):
         patterns = (
             join_lookup(edges, trusted.drop("pattern"), ["value"], "left", row_id="pattern")
             .groupBy("pattern")
@@ -158,10 +165,11 @@ def discover_identifiers(mentions: DataFrame, docs: DataFrame, settings: Bootstr
             .select("value", "best.*"),
             confidence=F.coalesce(F.sum("confidence"), F.lit(0.0)),
         )
-        trusted, previous, total_confidence = accepted.rows, total_confidence, accepted.figures["confidence"]
-        if total_confidence - previous < 0.01:
-            break
-    return trusted
+        trusted, gain = accepted.rows, accepted.figures["confidence"] - total_confidence
+        if accepted.count == values and gain <= settings.tolerance * values:
+            logger.info("%d identifiers were discovered in %d passes", values, passes)
+            return trusted
+        values, total_confidence = accepted.count, accepted.figures["confidence"]
 
 
 def seed_spans(text: str) -> list[tuple[int, str, int]]:
@@ -216,11 +224,32 @@ def _mentions(text: str) -> list[tuple]:
         start, end = match.start(), match.start() + len(match[0].rstrip(".:/%-"))
         if end - start >= _MIN_CANDIDATE_CHARS and in_seed.find(1, start, end) < 0:
             spans.append((start, None, end))
+    # A mention's context is the last two words before it and the first two after it, as far as its neighbours.
+    mentions, ordered = {}, sorted(spans, key=lambda span: span[0])
+    ends, starts = [0, *(span[2] for span in ordered)], [*(span[0] for span in ordered), len(text)]
+    gaps = [_LETTERS.findall(text, end, start) for end, start in zip(ends, starts, strict=True)] if spans else []
+    for (start, kind, end), before, after in zip(ordered, gaps, gaps[1:], strict=False):
+        value = text[start:end]
+        mentions[start, kind, end] = (start, kind, end, value, before[-2:], after[:2], _looks_random(value))
+    return [mentions[span] for span in spans]
+
+
+def _looks_random(value: str) -> bool:
+    if not _KEY.fullmatch(value) or len(_LETTER_BEFORE_DIGIT.findall(value)) < _MIN_KEY_CHANGES:
+        return False
+    return sum(n * math.log2(len(value) / n) for n in Counter(value).values()) >= _MIN_KEY_BITS * len(value)
+
 
-    def in_context(start: int, end: int) -> tuple[str, str, str]:
-        return text[start:end], text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
+def _redacted_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def redacted(text: str | None, own: list[dict] | None) -> str | None:
+        parts, done = [], 0
+        for span in own or ():
+            if span["start"] >= done:
+                parts += [text[done : span["start"]], f"[{span['kind']}]"]
+            done = max(done, span["end"])
+        return text and "".join([*parts, text[done:]])
 
-    return [(start, kind, end, *in_context(start, end)) for start, kind, end in spans]
+    return pa.array(map(redacted, texts.to_pylist(), spans.to_pylist()), pa.string())
 
 
 def _mentions_of_texts(texts: pa.Array) -> pa.Array:
@@ -237,7 +266,7 @@ def _graph(mentions: DataFrame, docs: DataFrame, min_support: int) -> DataFrame:
     A pattern is one or two *cue* words, just before or just after the value. Left out are those that could never be
     trusted for lack of different values, and those that hold no candidate to discover.
     """
-    before, after = _cue_words("before"), _cue_words("after")
+    before, after = (F.transform(side, lambda word: F.lower(word)) for side in ("before", "after"))
     sides = {
         "%s _": [F.try_element_at(before, F.lit(-1)), _pair(*(F.try_element_at(before, F.lit(n)) for n in (-2, -1)))],
         "_ %s": [F.get(after, 0), _pair(F.get(after, 0), F.get(after, 1))],
@@ -248,9 +277,9 @@ def _graph(mentions: DataFrame, docs: DataFrame, min_support: int) -> DataFrame:
         for cue in cues
     ]
     edges = materialize(
-        mentions.select("value", "kind", F.inline(F.array(*patterns)))
+        mentions.select("value", "kind", "is_hint", F.inline(F.array(*patterns)))
         .where(F.col("cue").isNotNull())
-        .groupBy("pattern", F.xxhash64("cue").alias("cue"), "value")
+        .groupBy("pattern", F.xxhash64("cue").alias("cue"), "value", "is_hint")
         .agg(F.count("*").alias("mentions"), F.bool_and(F.col("kind").isNotNull()).alias("is_seed"))
     )
     useful = write_scratch(
@@ -267,6 +296,7 @@ def _graph(mentions: DataFrame, docs: DataFrame, min_support: int) -> DataFrame:
             "pattern",
             "value",
             "is_seed",
+            "is_hint",
             # One use more than was seen keeps a rare pattern from being trusted fully.
             (F.col("mentions") / (F.col("uses") + 1)).alias("pattern_share"),
             (F.col("mentions") / F.col("count")).alias("value_share"),

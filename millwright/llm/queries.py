@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.capture_index import index_captures
+from millwright.llm.chat import conversation_digests, prefix_target_examples
 from millwright.llm.corpus import read_corpus_table, read_labels, text_of
 from millwright.llm.divergence import source_divergence
 from millwright.llm.exact_dedup import duplicate_groups
@@ -22,7 +23,7 @@ from millwright.llm.tokens import token_pieces, tokenizer_file
 from millwright.llm.toxicity import score_toxicity
 from millwright.llm.warc import write_archives
 from millwright.operators.frames import spread
-from millwright.sources.scratch import scratch_path
+from millwright.sources.scratch import scratch_path, write_table
 
 TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -47,6 +48,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in SEED_KINDS),
         F.sha2(listed(of_kinds(*SEED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 
@@ -64,8 +66,10 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document: its place in a training sequence, and a checksum of its ids."""
-    pieces = checked_pieces(_documents(spark, data_dir), tokenizer_dir)
-    return pack_pieces(pieces.drop("token_ids"), SEQUENCE_LENGTH)
+    pieces = document_pieces(_documents(spark, data_dir), tokenizer_dir)
+    return pack_pieces(pieces, SEQUENCE_LENGTH, digest=lambda parts: with_checksums(parts).drop("token_ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -145,6 +149,12 @@ FROM reached r GROUP BY doc_id
 """
 
 
+def chat_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every conversation's training examples to the new folder `output`, and digest what is stored there."""
+    examples = prefix_target_examples(read_corpus_table(spark, data_dir, "conversations"), keep_unanswered=True)
+    return conversation_digests(write_table(examples, output or scratch_path(spark)).rows)
+
+
 def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language and source: how far it lies from each other source, and the ten terms that set it apart most."""
     return source_divergence(_documents(spark, data_dir))
@@ -183,11 +193,14 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The `token_pieces` of documents under our settings, with `ids_crc32` as a checksum of their ids."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `token_pieces` of documents under our settings."""
+    return token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add `ids_crc32`, a checksum of each piece's ids."""
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

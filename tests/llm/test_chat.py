@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+from collections import defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from millwright.llm import chat
+from millwright.llm import chat, queries
 from millwright.llm.chat import conversation_digests, parsed_turns, prefix_target_examples, trained_text
 from tests.llm.corpora import prose, uses_python, with_clashing_columns
 from tests.support.compare import assert_rows, plan_of
@@ -74,3 +76,19 @@ def test_a_long_conversation_is_expanded_by_several_tasks(stored, large_scale_sp
 
 def test_no_turns_give_no_examples(stored):
     assert conversation_digests(prefix_target_examples(stored([], TURNS))).isEmpty()
+
+
+def test_the_stored_examples_equal_formatting_each_conversation(standard_spark, sample_dir, sample_rows, tmp_path):
+    conversations, examples, digests = defaultdict(list), [], []
+    for row in sorted(sample_rows("conversations"), key=lambda row: row["turn"]):
+        conversations[row["conv_id"]].append((row["role"], row["text"]))
+    for conv_id, turns in conversations.items():
+        prefixes = list(accumulate(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns))
+        own = {prefixes[-1], *(prefix for prefix, turn in zip(prefixes, turns, strict=True) if turn[0] == "assistant")}
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        hashes = [hashlib.sha256(text.encode()).hexdigest() for text in (said, trained)]
+        examples += [(conv_id, text) for text in own]
+        digests.append((conv_id, len(turns), hashes[0], len(trained), hashes[1], sum(map(len, own))))
+    assert_rows(queries.chat_examples(standard_spark, sample_dir, str(tmp_path / "examples")), digests)
+    assert_rows(standard_spark.read.parquet(str(tmp_path / "examples")).select("conv_id", "text"), examples)

@@ -7,6 +7,8 @@ import hashlib
 import random
 import re
 import time
+from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 
@@ -81,12 +83,58 @@ def test_a_few_known_keys_lead_to_all_others_and_to_nothing_else(stored, spark,
     different = sorted({key for _, key in keys})
     known = stored([(key,) for key in (*different[:4], different[0], None)], pa.schema({"value": pa.string()}))
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    found = find_personal_data(docs, Bootstrap(undecided_weight=0.05), known).collect()
+    found = find_personal_data(docs, Bootstrap(undecided_weight=0.05, hint_confidence=0), known).collect()
     spans = [(row.doc_id, span) for row in found for span in row.spans if span.kind == "identifier"]
     assert len(different) > 8
     assert_rows([(doc_id, texts[doc_id][span.start : span.end]) for doc_id, span in spans], keys)
 
 
+def scored_in_python(texts, settings):
+    """The confidence of each discovered value, from the same graph held in dictionaries."""
+    edges, seeds, mentions, uses = Counter(), set(), Counter(), Counter()
+    for text in texts:
+        words = re.findall("[a-z]+", text.lower())
+        uses.update([*zip(words), *pairwise(words)])
+        for _, kind, _, value, before, after, _ in personal_data._mentions(text):
+            mentions[value] += 1
+            seeds.update([value] if kind else [])
+            cues = {("before", *before[-n:]) for n in (1, 2) if before} | {("after", *after[:n]) for n in (1, 2) if after}
+            edges.update((cue, value) for cue in cues)
+    trust = dict.fromkeys(seeds, 1.0)
+    for _ in range(200):
+        for pattern in {pattern for pattern, _ in edges}:
+            held = {value: n / (uses[pattern[1:]] + 1) for (own, value), n in edges.items() if own == pattern}
+            undecided = sum(share for value, share in held.items() if value not in trust)
+            confidence = sum(share * trust.get(value, 0) for value, share in held.items())
+            confidence /= 1 - (1 - settings.undecided_weight) * undecided
+            if confidence >= settings.min_confidence and len(held.keys() & trust.keys()) >= settings.min_support:
+                typical = (value for value in held if edges[pattern, value] / mentions[value] >= settings.min_share)
+                trust |= {value: max(trust.get(value, 0), confidence * settings.decay) for value in typical}
+    return trust.keys() - seeds
+
+
+def test_a_chain_of_seven_hops_is_followed_to_its_end(stored):
+    values = [[f"10.0.0.{n}" for n in range(4)], *([f"{hop}0-{n}00" for n in range(4)] for hop in range(1, 8))]
+    texts = [f"{'z' * hop}q {value}" for hop in range(1, 8) for value in values[hop - 1] + values[hop]]
+    texts += ["the 10.0.0.1", "the 99-999", *["the end"] * 9]
+    settings = Bootstrap(min_confidence=0.1, undecided_weight=0.05, tolerance=0.05)
+    found = find_personal_data(stored(enumerate(texts)), settings).collect()
+    spans = {texts[row.doc_id][span.start : span.end] for row in found for span in row.spans if span.kind != "ip"}
+    assert spans == {value for hop in values[1:] for value in hop} == scored_in_python(texts, settings)
+
+
+def test_what_looks_random_is_reported_only_in_a_pattern_that_mostly_holds_such_values(stored):
+    keys = [hashlib.sha1(b"%d" % number).hexdigest() for number in range(12)]
+    texts = [f"password {value}" for value in (*keys[:8], "hunter2")]
+    texts += [*(f"see {key}" for key in keys[8:]), *["see above"] * 9, "see 2024-01-31"]
+    found = find_personal_data(stored(enumerate(texts))).collect()
+    assert {texts[row.doc_id][span.start : span.end] for row in found for span in row.spans} == {*keys[:8], "hunter2"}
+
+
+def test_a_text_with_very_many_spans_is_redacted_in_one_pass(stored):
+    assert redact_personal_data(stored([(1, "é 10.0.0.1 " * 100_000)])).first().text == "é [ip] " * 100_000
+
+
 def test_redaction_keeps_odd_rows_and_merges_overlaps(stored):
     twice = [(1, "to 1.2.3.4@host.example or 10.0.0.1, not 1.2.3.400", "web")] * 2
     docs = stored([*odd_documents(), *twice, (None, "a@b.example", None)])
@@ -99,11 +147,14 @@ def test_no_documents_give_no_rows(stored):
     assert find_personal_data(stored([])).isEmpty()
 
 
-def test_the_query_reports_the_seeds_and_invents_nothing(standard_spark, sample_dir, sample_rows):
+def test_the_query_reports_the_seeds_and_the_access_keys_and_nothing_else(standard_spark, sample_dir, sample_rows):
     expected = []
     for row in sample_rows("documents"):
         spans = by_plain_patterns(row["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
         counts = [sum(span[1] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        keys = [(key.start(), "identifier", key.end()) for key in re.finditer(r"\b[0-9a-fA-F]{40}\b", row["text"])]
+        in_order = sorted(spans + keys, key=lambda span: span[0])
+        every = ",".join(f"{kind}:{start}:{end}" for start, kind, end in in_order)
+        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), every, len(in_order)))
     assert_rows(queries.personal_data_spans(standard_spark, sample_dir), expected)

@@ -7,16 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import DOCUMENTS, LABELS, prose, words_of
+from tests.llm.corpora import DOCUMENTS, LABELS, odd_documents, prose, words_of
 
 
 @pytest.fixture
-def run_on(spark, tmp_path):
+def run_on(spark, tmp_path, tokenizer_dir):
     """Runs the pipeline on made-up tables, and returns the stored rows of each stage."""
 
-    def run(documents, labels):
+    def run(documents, labels, extra_columns=()):
         for name, rows, schema in (("documents", documents, DOCUMENTS), ("labels", labels, LABELS)):
             table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=False)) for row in rows], schema)
+            for column in extra_columns:
+                table = table.append_column(column, pa.array([f"my {column}"] * len(rows), pa.string()))
             pq.write_table(table, tmp_path / f"{name}.parquet")
         corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
         return {name: pq.read_table(tmp_path / "stages" / name).to_pylist() for name, _ in corpus_pipeline.STAGES}
@@ -42,6 +44,16 @@ def test_each_decision_takes_effect(run_on):
     assert all(len(piece["token_ids"]) == 4 * piece["doc_tokens"] for piece in stages["packing"])
 
 
-@pytest.mark.exhaustive
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(run_on):
+    extra_columns = ["record", "row_key", "size", "start", "length", "offset"]
+    stages = run_on(odd_documents(), [(None, 1, None), (9001, None, None)], extra_columns)
+    assert Counter(row["doc_id"] for row in stages["quality_rules"]) == {None: 2, 9001: 7, 9002: 2, 9003: 1}
+    assert Counter(row["doc_id"] for row in stages["near_dedup"]) == {None: 2, 9001: 1, 9002: 2, 9003: 1}
+    assert all(row[name] == f"my {name}" for row in stages["mixing"] for name in extra_columns)
+    firsts = [piece for piece in stages["packing"] if piece["start"] == 0]
+    assert Counter(piece["doc_id"] for piece in firsts) == Counter(row["doc_id"] for row in stages["mixing"])
+    assert sum(piece["doc_tokens"] for piece in firsts) == sum(len(piece["token_ids"]) // 4 for piece in stages["packing"])
+
+
 def test_no_documents_give_no_rows(run_on):
     assert not any(run_on([], []).values())
