@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, remove exact and near copies, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return documents in the columns that they were given.
+last return documents in the columns that they were given, whatever those are called. In every stage a null text is an
+empty one, a text of any length is used whole, and no documents give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
@@ -16,35 +17,51 @@ from millwright.llm.mixing import mix_documents
 from millwright.llm.near_dedup import drop_near_copies
 from millwright.llm.packing import pack_pieces
 from millwright.llm.quality import drop_low_quality, learn_quality_rules
-from millwright.llm.queries import MIX, SEQUENCE_LENGTH, checked_pieces
+from millwright.llm.queries import MIX, SEQUENCE_LENGTH, TOKENIZER, document_pieces, with_checksums
 from millwright.llm.stages import run_stages
+from millwright.llm.tokens import tokenizer_file
 from millwright.session import build_session
 from millwright.sources.scratch import scratch_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the fixed rules and those learned from the labels."""
+    """The documents that pass the fixed rules and those learned from the labels.
+
+    Null and empty texts fail. Repeated rows share one verdict, and a null id only keeps a row from being an example.
+    """
     return drop_low_quality(docs, learn_quality_rules(docs, read_labels(spark, sf_dir)))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of equal texts, the document with the largest id."""
+    """Of each group of equal texts, the document with the largest id.
+
+    Null and empty texts are one group, a null id loses to any other, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, the document with the smallest id."""
+    """Of each class of near copies, the document with the smallest id.
+
+    Texts without words are near nothing and stay. A null id loses to any other, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sources at their target weights: a document is there as often as the mix takes it."""
+    """The sources at their target weights: a document is there as often as the mix takes it.
+
+    A null source is the last source. Texts without words are never taken, and each repeated row counts by itself.
+    """
     return mix_documents(docs, MIX)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence."""
-    return pack_pieces(checked_pieces(docs), SEQUENCE_LENGTH)
+    """Every piece of every document, with its token ids and its place in a sequence.
+
+    An empty text is the end token alone. Each repeated row gives its own pieces, under the same, possibly null, id.
+    """
+    return pack_pieces(document_pieces(docs), SEQUENCE_LENGTH, digest=with_checksums)
 
 
 STAGES = [
@@ -59,9 +76,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each is written as Parquet below `output` and read again.
 
-    Started again with the same `output`, the run goes on after its last finished stage.
+    Started again with the same `output`, the run goes on after its last finished stage, unless the inputs, the code or
+    the tokenizer have changed.
     """
-    return run_stages(spark, STAGES, sf_dir, output or scratch_path(spark))
+    return run_stages(spark, STAGES, sf_dir, output or scratch_path(spark), [tokenizer_file(TOKENIZER)])
 
 
 if __name__ == "__main__":
