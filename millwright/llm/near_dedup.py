@@ -9,7 +9,9 @@
    with each other, so their answers follow from that one overlap: they form a *core*, within which nothing is compared.
 5. In the index, a token's list has one block per group, of which it keeps the smallest size and the best position.
    Two groups meet only if some pair of their blocks passes the size and position filters.
-6. Chunks that meet are joined in a task (`set_join`), which skips by position within blocks and derives the answers of
+6. Sets with short prefixes do not meet by groups, or texts made of stock passages would give a row per pair. They are
+   *listed* under each prefix token instead. A list is cut into chunks too, and owns the pairs that share it first.
+7. Chunks that meet are joined in a task (`set_join`), which skips by position within blocks and derives the answers of
    similar sets from each other. It returns counts and a spanning forest, so pairs of documents are never rows.
 
 Shingles are compared by 64-bit hashes.
@@ -34,6 +36,8 @@ CHUNK_SETS = 1000
 
 _CHUNK_TOKENS = 200_000
 _MIN_HASHES = 2
+# A group is listed unless it is a core or has a set with more tokens than this in its prefix.
+_SHORT_PREFIX = 32
 
 
 def near_duplicate_classes(
@@ -109,8 +113,8 @@ def _outcomes(nodes: DataFrame, threshold: Threshold, chunk_sets: int) -> DataFr
         grouped = materialize(moved.withColumns({"group": F.coalesce("core", "group"), "is_core": F.isnotnull("core")}))
         groups = _group_sizes(grouped, chunk_sets)
         crowded = hot_key_hashes(groups, ["group"], counted_in="sets")
-    compared = _chunk_meetings(grouped, groups, crowded).mapInArrow(partial(join_chunks, threshold), OUTCOME_SCHEMA)
-    return materialize(stacked(compared, *settled))
+    meetings = _chunk_meetings(grouped, groups, crowded, chunk_sets)
+    return materialize(stacked(meetings.mapInArrow(partial(join_chunks, threshold), OUTCOME_SCHEMA), *settled))
 
 
 def _prefixes(nodes: DataFrame, threshold: Threshold) -> DataFrame:
@@ -143,10 +147,14 @@ def _prefixes(nodes: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _group_sizes(grouped: DataFrame, chunk_sets: int) -> DataFrame:
-    """Each group's numbers of `sets` and `chunks`."""
+    """Each group's numbers of `sets` and `chunks`, and whether it `is_listed`."""
+    is_listed = (F.max(F.size("prefix")) <= _SHORT_PREFIX) & ~F.col("is_core")
+    return materialize(grouped.groupBy("group", "is_core").agg(*_loads(chunk_sets), is_listed.alias("is_listed")))
+
+
+def _loads(chunk_sets: int) -> list[Column]:
     load = F.greatest(F.count("*") / chunk_sets, F.sum(F.size("tokens")) / _CHUNK_TOKENS)
-    sizes = grouped.groupBy("group", "is_core").agg(F.count("*").alias("sets"), F.ceil(load).alias("chunks"))
-    return materialize(sizes)
+    return [F.count("*").alias("sets"), F.ceil(load).alias("chunks")]
 
 
 def _cores(grouped: DataFrame, crowded: DataFrame, threshold: Threshold) -> DataFrame:
@@ -187,39 +195,65 @@ def _cores(grouped: DataFrame, crowded: DataFrame, threshold: Threshold) -> Data
     )
 
 
-def _group_meetings(grouped: DataFrame) -> DataFrame:
-    """Each two different groups, `one` and `other`, between which there may be a link."""
+def _is_early() -> Column:
+    """The smaller set of a linked pair reaches at least its own size, which only the first half of its prefix does."""
+    return F.col("reach") >= F.col("size")
+
+
+def _may_link(other: str) -> Column:
+    return (F.col("size") <= F.col(f"{other}.reach")) & (F.col(f"{other}.size") <= F.col("reach"))
+
+
+def _group_meetings(marked: DataFrame) -> DataFrame:
+    """Each two different groups, `one` and `other`, between which there may be a link, unless both are listed."""
     blocks = materialize(
-        grouped.select("group", "size", F.inline("prefix"))
-        .groupBy("token", "group")
+        marked.select("group", "is_listed", "size", F.inline("prefix"))
+        .groupBy("token", "group", "is_listed")
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
-    # The smaller set of a linked pair reaches at least its own size, which only the first half of its prefix does.
-    early = blocks.where(F.col("reach") >= F.col("size"))
-    early = early.select("token", F.struct("group", "size", "reach").alias("smaller"))
-    groups = F.col("group"), F.col("smaller.group")
-    return (
-        join_lookup(blocks, early, ["token"], row_id="group")
-        .where(groups[0] != groups[1])
-        .where((F.col("size") <= F.col("smaller.reach")) & (F.col("smaller.size") <= F.col("reach")))
-        .select(F.least(*groups).alias("one"), F.greatest(*groups).alias("other"))
-        .distinct()
-    )
-
-
-def _chunk_meetings(grouped: DataFrame, groups: DataFrame, crowded: list[int]) -> DataFrame:
+    groups, meetings = (F.col("group"), F.col("partner.group")), []
+    for rows, partners in ((blocks, _is_early()), (blocks.where(_is_early()), ~_is_early())):
+        unlisted = blocks.where(partners & ~F.col("is_listed"))
+        lookup = unlisted.select("token", F.struct("group", "size", "reach").alias("partner"))
+        meetings.append(join_lookup(rows, lookup, ["token"], row_id="group"))
+    pairs = stacked(*meetings).where((groups[0] != groups[1]) & _may_link("partner"))
+    return pairs.select(F.least(*groups).alias("one"), F.greatest(*groups).alias("other")).distinct()
+
+
+def _token_lists(sets: DataFrame) -> DataFrame:
+    """Each set once per prefix token that it may share first with another, in that `owner`'s early or late `group`."""
+    entries = sets.select("node", "size", "copies", "tokens", "weights", F.inline("prefix"))
+    size, reach = (F.when(_is_early(), F.col(name)) for name in ("size", "reach"))
+    best = F.struct(F.min(size).alias("size"), F.max(reach).alias("reach"))
+    tokens = entries.groupBy("token").agg(best.alias("early"), F.count("*").alias("sets"))
+    useful = materialize(tokens.where((F.col("sets") > 1) & F.isnotnull("early.size")).drop("sets"))
+    listed = join_lookup(entries, useful, ["token"], row_id="node").where(_may_link("early"))
+    names = {"group": F.xxhash64("token", _is_early()), "owner": F.col("token")}
+    return materialize(listed.withColumns(names).drop("token", "reach", "early"))
+
+
+def _chunk_meetings(grouped: DataFrame, groups: DataFrame, crowded: list[int], chunk_sets: int) -> DataFrame:
     """Each two chunks that may hold a link, once, as `indexed` and `probes`; `probes` is null within one chunk."""
-    member = F.struct("node", "size", "copies", "tokens", "weights")
-    large = materialize(groups.where(F.col("chunks") > 1).select("group", "chunks"))
+    unlisted = materialize(groups.where(~F.col("is_listed")))
+    marked = join_lookup(grouped, unlisted.select("group", "sets"), ["group"], "left", row_id="node", hot_hashes=crowded)
+    marked = marked.withColumn("is_listed", F.isnull("sets"))
+    listed = _token_lists(marked.where("is_listed"))
+    lists = materialize(listed.groupBy("group", "owner").agg(*_loads(chunk_sets)))
+
+    member = F.struct("node", "size", "copies", "tokens", "weights", "owner")
+    large = materialize(stacked(groups, lists).where(F.col("chunks") > 1).select("group", "chunks", "sets"))
+    crowded, large = hot_key_hashes(large, ["group"], counted_in="sets"), large.drop("sets")
     chunk_count = F.coalesce("chunks", F.lit(1))
     chunks = materialize(
-        join_lookup(grouped, large, ["group"], "left", row_id="node", hot_hashes=crowded)
+        join_lookup(stacked(grouped, listed), large, ["group"], "left", row_id="node", hot_hashes=crowded)
         .groupBy(F.struct("group", F.pmod(F.xxhash64("node"), chunk_count).alias("number")).alias("chunk"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )
 
-    within = groups.where((F.col("sets") > 1) & ~F.col("is_core")).select("group", "group").toDF("one", "other")
-    meetings = stacked(within, _group_meetings(grouped))
+    within = unlisted.where((F.col("sets") > 1) & ~F.col("is_core")).select("group", "group")
+    own, early = F.col("group"), F.xxhash64("owner", F.lit(True))
+    in_lists = lists.where((own != early) | (F.col("sets") > 1)).select(F.least(own, early), F.greatest(own, early))
+    meetings = _group_meetings(marked).union(within).union(in_lists)
     for side, partner in (("one", "other"), ("other", "one")):
         meetings = (
             join_lookup(meetings, large.withColumnRenamed("group", side), [side], "left", row_id=partner)

@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +41,16 @@ class Threshold:
 
 @dataclass(frozen=True)
 class WeightedSet:
-    """A set of `size` shingles that `copies` documents have, with the `weights` of its shared tokens, rarest first."""
+    """A set of `size` shingles that `copies` documents have, with the `weights` of its shared tokens, rarest first.
+
+    In the list of a token, that is its `owner`, and only its links with sets that share no earlier token count.
+    """
 
     node: int
     size: int
     copies: int
     weights: dict[int, int]
+    owner: int | None = None
 
     def positions(self) -> Iterator[tuple[int, int]]:
         """Each token with the number of shingles before it. Those that are not shared come first."""
@@ -184,14 +189,28 @@ def join_chunks(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _chunk(members: pa.ListScalar) -> list[WeightedSet]:
-    nodes, sizes, copies, tokens, weights = (field.to_numpy(zero_copy_only=False) for field in members.values.flatten())
+    *fields, owners = members.values.flatten()
+    nodes, sizes, copies, tokens, weights = (field.to_numpy(zero_copy_only=False) for field in fields)
     shared = (dict(zip(tokens[n].tolist(), weights[n].tolist(), strict=True)) for n in range(len(nodes)))
-    return list(map(WeightedSet, nodes.tolist(), sizes.tolist(), copies.tolist(), shared))
+    return list(map(WeightedSet, nodes.tolist(), sizes.tolist(), copies.tolist(), shared, owners.to_pylist()))
+
+
+def _disown(links: np.ndarray, sides: list[list[WeightedSet]]) -> None:
+    """Clear the links that the list of an earlier token counts."""
+    holders = defaultdict(lambda: ([], []))
+    for side, members in enumerate(sides):
+        for number, member in enumerate(members):
+            for token in takewhile(member.owner.__ne__, member.weights):
+                holders[token][side].append(number)
+    for rows, columns in filter(all, holders.values()):
+        links[np.ix_(rows, columns)] = False
 
 
 def _outcomes(indexed: list[WeightedSet], probes: list[WeightedSet] | None, threshold: Threshold) -> list[np.ndarray]:
     sides = [probes or indexed, indexed]
     connected = links = link_matrix(*sides, threshold)
+    if indexed[0].owner is not None:
+        _disown(links, sides)
     if probes is None:
         itself = np.eye(len(indexed), dtype=bool)
         connected, links = links | itself, links & ~itself

@@ -31,6 +31,7 @@ from millwright.session import shuffle_partitions
 BATCH_BYTES = 4 << 20
 
 _MIN_BUCKETS = 256
+_BATCHES_PER_TASK = 3
 _ROW_KEY = pa.struct({"doc_id": pa.int64(), "variant": pa.int64()})
 _ROSTER = pa.list_(pa.struct({"row_key": _ROW_KEY, "size": pa.int64(), "circles": pa.list_(pa.int32())}))
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
@@ -53,11 +54,15 @@ def shared_sets(docs: DataFrame, shingle_words: int, batch_bytes: int = BATCH_BY
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(_MIN_BUCKETS, 2 * shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / batch_bytes))
     texts = spread(docs.select(row_key().alias("row_key"), text_of().alias("text")), "row_key")
+    tasks = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / BATCH_BYTES / _BATCHES_PER_TASK))
+    task = F.pmod(F.when(F.col("bucket") < 0, F.xxhash64("bucket")).otherwise(F.col("bucket")), tasks).cast("int")
     # Sorted, a partition falls into the same batches when its task is run again.
     return (
         texts.sortWithinPartitions("row_key.variant", "row_key.doc_id")
         .mapInArrow(partial(_requests, shingle_words, buckets, batch_bytes), from_arrow_schema(_REQUEST))
-        .groupBy("bucket")
+        .withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bucket")
         .applyInArrow(_replies, from_arrow_schema(_REPLY))
         .groupBy("batch")
         .applyInArrow(_sets, from_arrow_schema(_SET))

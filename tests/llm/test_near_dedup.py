@@ -55,7 +55,9 @@ def related_texts():
     return texts
 
 
-def test_related_and_odd_documents(stored, large_scale_spark):
+@pytest.mark.parametrize("short_prefix", [3, near_dedup._SHORT_PREFIX])
+def test_related_and_odd_documents(stored, large_scale_spark, monkeypatch, short_prefix):
+    monkeypatch.setattr(near_dedup, "_SHORT_PREFIX", short_prefix)
     rows = [*enumerate(related_texts()), *odd_documents(), (5000, prose("long", 29_000)), (5001, prose("no id", 59))]
     docs = with_clashing_columns(stored(rows, session=large_scale_spark))
     assert_rows(near_duplicate_classes(docs, chunk_sets=6), by_all_pairs(rows))
@@ -78,6 +80,19 @@ def test_close_variants_of_one_text_are_linked_without_being_compared(stored, la
     assert compared.value < 10 * len(rows)
 
 
+def test_texts_of_stock_passages_are_shipped_a_few_times_each_and_never_in_pairs(stored, spark, monkeypatch):
+    def counting(threshold, batches):
+        for batch in batches:
+            shipped.add(len(batch["indexed"].flatten()) + len(batch["probes"].flatten()))
+            yield from join_chunks(threshold, [batch])
+
+    draw, passages, shipped = random.Random(5), [prose(n, 30) for n in range(30)], spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(near_dedup, "join_chunks", counting)
+    rows = [(n, " ".join(draw.sample(passages, 8))) for n in range(1000)]
+    assert_rows(near_duplicate_classes(stored(rows)), by_all_pairs(rows))
+    assert shipped.value < 20 * len(rows)
+
+
 def test_another_shingle_size_and_threshold(stored):
     draw = random.Random(1)
     rows = [(n, " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(1, 7)))) for n in range(150)]
