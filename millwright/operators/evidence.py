@@ -62,8 +62,9 @@ _NAMES = {
         "sha256_classificacao"
     ),
     _number: (
-        "problemas documentos_validos linhas_anual linhas_geradas documentos_landing linhas_origem linhas_manual linhas "
-        "os_distintas grupos os_registradas linhas_silver linhas_fato linhas_join os_distintas_sql arquivos_previstos"
+        "problemas documentos_validos linhas_anual linhas_geradas documentos_landing linhas_origem linhas_manual "
+        "linhas os_distintas grupos os_registradas linhas_silver linhas_fato linhas_join os_distintas_sql "
+        "arquivos_previstos"
     ),
     _amount: "valor_total_gerado custo_total_brl valor_registrado_brl soma_silver_brl soma_sql_brl",
     _numbers_by_name: "cardinalidade_setor linhas_por_mes",

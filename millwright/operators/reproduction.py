@@ -67,7 +67,7 @@ def by_layer(tables: Mapping[Layer, DataFrame]) -> DataFrame:
 def reproduction_verdicts(
     runs: DataFrame, failing: DataFrame, gold: DataFrame, differences: DataFrame, unusable: DataFrame
 ) -> DataFrame:
-    """For each of `runs`: failing rows, rebuilt totals, and each layer's differences, which are null if it is unusable."""
+    """For each of `runs`: failing rows, rebuilt totals, and each layer's differences (null if it is unusable)."""
     run = runs.columns
     facts = stacked(
         runs,
@@ -77,7 +77,7 @@ def reproduction_verdicts(
         unusable.select(*run, F.col("layer").alias("unusable")),
     )
     counts = {
-        f"{name}_differences": F.when(F.count_if(F.col("unusable") == name) == 0, F.count_if(F.col("differing") == name))
+        f"{name}_differences": F.when(F.count_if(facts.unusable == name) == 0, F.count_if(facts.differing == name))
         for name in ("silver", "gold")
     }
     verdicts = facts.groupBy(*run).agg(

@@ -61,8 +61,9 @@ _INVENTORY_COMPLAINTS = (
 )
 # The fields that the lineage check and the audit read.
 _LINEAGE_FIELDS = (
-    *("status", "etapas", "documentos_validos", "linhas_anual", "linhas_geradas", "documentos_landing", "linhas_manual"),
-    *("linhas", "os_distintas", "planilha_sha256", "sha256_origem", "sha256_manual", "sha256_classificacao", "parquet"),
+    *("status", "etapas", "parquet", "planilha_sha256", "sha256_origem", "sha256_manual", "sha256_classificacao"),
+    *("documentos_validos", "linhas_anual", "linhas_geradas", "documentos_landing", "linhas_manual"),
+    *("linhas", "os_distintas"),
     *_INVENTORY_COMPLAINTS,
 )
 _WAREHOUSE_SIZES = ("linhas_silver", "linhas_fato", "linhas_join", "os_distintas_sql")
@@ -352,7 +353,7 @@ def audit_runs(evidence: DataFrame, lake: DataFrame, replica: DataFrame, unsumma
 
 
 def run_health(lineage: DataFrame, audits: DataFrame, reusable: DataFrame) -> DataFrame:
-    """`lineage_verdicts`, `audit_runs` and `reusable_runs` side by side. A run is `healthy` if it passes the first two."""
+    """`lineage_verdicts`, `audit_runs` and `reusable_runs` side by side. A `healthy` run passes the first two."""
     reused = reusable.select(F.col("reusable_run_id").alias("run_id"), F.lit(True).alias("reusable")).dropna()
     chains = lineage.toDF("run_id", "lineage", "is_unbroken")
     runs = chains.join(audits, "run_id").join(reused, "run_id", "left").fillna({"reusable": False})

@@ -78,7 +78,7 @@ def unsettled_ids(silver: DataFrame, view: DataFrame) -> DataFrame:
 
 
 def paired_hashes(silver: DataFrame, star: Star) -> DataFrame:
-    """One row per id of Silver or the fact: whether it `agrees` in all but the asset, and `asset_label` and `asset_key`.
+    """For each id of Silver or the fact: whether it `agrees` in all but the asset, its `asset_label` and `asset_key`.
 
     The one dimension that may need a shuffle is left out, so tables with the same buckets are compared where they lie.
     """

@@ -53,4 +53,5 @@ def reproduce_runs(
     judged = reproduction.reproduction_verdicts(runs, quarantined, rebuilt[GOLD_LAYER], unpartnered.rows, unusable.rows)
     verdicts = stage.save("runs", judged, failed=F.count_if(~F.col("reproduced")))
     problems = refused.count + verdicts.figures["failed"]
-    return stage.finish(verdicts.rows, verdicts.count > 0 and not problems, execucoes=verdicts.count, problemas=problems)
+    is_approved = verdicts.count > 0 and not problems
+    return stage.finish(verdicts.rows, is_approved, execucoes=verdicts.count, problemas=problems)

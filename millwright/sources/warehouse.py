@@ -91,7 +91,8 @@ class Version:
         for name in [name for name, locations in kept.items() if len(locations) >= _MAX_SEGMENTS]:
             tables[name], kept[name] = self.members()[name].unionByName(tables[name]), []
         in_parallel(self.warehouse.spark, *(partial(self._write, f"dim_{name}", rows) for name, rows in tables.items()))
-        return replace(self, segments={**self.segments, **{name: [*kept.get(name, ()), self.location] for name in tables}})
+        written = {name: [*kept.get(name, ()), self.location] for name in tables}
+        return replace(self, segments={**self.segments, **written})
 
     def write_fact(self, rows: DataFrame, replaced_months: Collection[int | None] | None = None) -> "Version":
         """Write `rows` in place of the fact's `replaced_months` (default: all), and return the version with them."""
@@ -171,7 +172,7 @@ class Warehouse:
 
 
 def table_schema(table: str) -> str:
-    """The columns of `fact` or of a `dim_<name>`. That by which the fact is partitioned comes last, as when it is read."""
+    """The columns of `fact` or of a `dim_<name>`. The fact's partition column comes last, as when it is read."""
     types = _types(table)
     if table == "fact":
         types[MONTH_DIMENSION.key] = types.pop(MONTH_DIMENSION.key)

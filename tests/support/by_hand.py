@@ -100,10 +100,10 @@ class Workbook:
 
 
 @cache
-def monthly_workbooks(data_dir: str) -> list[Workbook]:
+def monthly_workbooks(data_dir: str, table: str = "lake_files") -> list[Workbook]:
     """All workbooks in the month folders of a data folder's lake, in path order."""
     books = []
-    for row in sorted(stored_rows(data_dir, "lake_files"), key=lambda row: row["file_path"]):
+    for row in sorted(stored_rows(data_dir, table), key=lambda row: row["file_path"]):
         if found := re.fullmatch(r"datalake/00_landing/(0[1-9]|1[012])[^/]*/.*\.(?i:xls[xm])", row["file_path"]):
             books.append(book := Workbook(row["file_path"], row["modified_at"], int(found[1])))
             if not book.path.split("/")[-1].startswith("~$"):

@@ -114,6 +114,12 @@ def test_the_planted_number_of_clusters_is_recommended(tables):
     assert best.silhouette > 0.99 and best.within_sum_of_squares < scores[0].within_sum_of_squares / 100
 
 
+def test_select_cluster_count_compares_each_count_and_recommends_one(spark, sample_dir):
+    scores = catalog()["select_cluster_count"](spark, sample_dir).collect()
+    assert sorted(score.cluster_count for score in scores) == [2, 3, 4, 5, 6]
+    assert sum(score.recommended for score in scores) == 1 and all(-1 <= score.silhouette <= 1 for score in scores)
+
+
 def test_planted_topics_are_found_in_whole_texts(tables):
     random, filler = Random(2), "no local " * 3000
     topics = {"geral": ["solda", "trinca", "pé", "6205"], "empanados": ["motor", "queimado", "rebobinar", "cabo"]}

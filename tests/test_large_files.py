@@ -62,7 +62,8 @@ def test_the_files_of_a_flat_folder_are_looked_up_by_several_tasks(large_scale_s
 def test_a_store_that_describes_its_files_while_listing_needs_no_lookups(tmp_path):
     write_tree(tmp_path, [file("top/a/one", b"1"), file("top/two", b"22")])
     not_mounted = fs.SubTreeFileSystem("top", folders.open_tree(tmp_path.as_uri()))
-    assert {entry["file_path"]: entry["size_bytes"] for entry in folders._walk(not_mounted, "")} == {"a/one": 1, "two": 2}
+    sizes = {entry["file_path"]: entry["size_bytes"] for entry in folders._walk(not_mounted, "")}
+    assert sizes == {"a/one": 1, "two": 2}
 
 
 def test_a_filter_on_paths_comes_before_any_file_is_opened(spark, tmp_path):
@@ -110,7 +111,8 @@ def test_any_folder_tree_is_mirrored_and_verified(workspace, tmp_path, size):
     result = lake.mirror_folder(workspace, str(source), str(replica))
     sent = {"scans/large.tif": digest, ".hidden": sha256(b"1"), "empty": sha256(b"")}
     expected = [(path, "ENVIADO_VERIFICADO", each, each) for path, each in sent.items()]
-    expected += [("same", "REUTILIZADO_VERIFICADO", *[sha256(b"1")] * 2), ("other", "CONFLITO", *map(sha256, (b"1", b"2")))]
+    one, two = sha256(b"1"), sha256(b"2")
+    expected += [("same", "REUTILIZADO_VERIFICADO", one, one), ("other", "CONFLITO", one, two)]
     assert_rows(result.rows, expected)
     assert workspace.table(result.record, "manifest").agg(F.max("size_bytes")).first()[0] == size
     assert not result.approved and before.items() <= tree_state(replica).items() and len(tree_state(replica)) == 6
@@ -152,6 +154,7 @@ def test_a_copy_that_is_stopped_or_overtaken_leaves_nothing(tmp_path, monkeypatc
 def test_a_table_replica_takes_references_and_reports_what_it_cannot_hold(spark, workspace, tables, tmp_path):
     write_tree(tmp_path / "lake", [file("datalake/small", b"1")])
     sparse_file(tmp_path / "lake/datalake/large", contents.MAX_VALUE_BYTES + 1)
-    files, replica = folders.read_folder_tree(spark, str(tmp_path / "lake"), ""), TableReplica(spark, str(tmp_path / "to"))
-    statuses = lake.mirror_lake(workspace, files, replica, tables("run_evidence", [])).rows.select("file_path", "status")
+    files = folders.read_folder_tree(spark, str(tmp_path / "lake"), "")
+    result = lake.mirror_lake(workspace, files, TableReplica(spark, str(tmp_path / "to")), tables("run_evidence", []))
+    statuses = result.rows.select("file_path", "status")
     assert_rows(statuses, [("datalake/small", "ENVIADO_VERIFICADO"), ("datalake/large", "ERRO")])

@@ -15,7 +15,7 @@ from tests.support.compare import assert_rows
 from tests.support.plant import write_tree
 from tests.support.tables import arrow_table, file, order
 
-ORDERS = arrow_table([order(number, number, service_text=f"serviço {number}") for number in range(600)], ddl(SILVER_TYPES))
+ORDERS = arrow_table([order(n, n, service_text=f"serviço {n}") for n in range(600)], ddl(SILVER_TYPES))
 # Two row groups of all columns.
 SMALL_SPLITS = 35_000
 

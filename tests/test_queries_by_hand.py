@@ -40,6 +40,26 @@ def rebuild_annual(data_dir):
     return [(book.path, *book.as_order().values(), len(book.items)) for book in accepted_forms(data_dir)]
 
 
+@expected
+def refresh_annual(data_dir):
+    stores = (monthly_workbooks(data_dir, table) for table in ("replica_files", "lake_files"))
+    old, new = ({book.path: book for book in books if book.is_form} for books in stores)
+    old_bytes, new_bytes = (
+        {row["file_path"]: row["file_bytes"] for row in stored_rows(data_dir, table) if row["file_path"] in forms}
+        for table, forms in (("replica_files", old), ("lake_files", new))
+    )
+    seen = set(old_bytes.values())
+    for path in old.keys() | new.keys():
+        before, after = (book.as_order() if book and book.accepted else {} for book in (old.get(path), new.get(path)))
+        if path not in new:
+            yield path, "removed", None, before.get("total_value"), *[None] * 5
+            continue
+        change = "added" if path not in old else "unchanged" if old_bytes[path] == new_bytes[path] else "changed"
+        figures = after and (after["order_id"], after["month_name"], len(new[path].items), after["total_value"], None)
+        outcome = figures or (*[None] * 4, new[path].errors[0][0])
+        yield path, change, new_bytes[path] in seen, before.get("total_value"), *outcome
+
+
 @expected
 def form_item_lineage(data_dir):
     return [(book.path, row, book.order_id, *rest) for book in accepted_forms(data_dir) for row, *rest in book.items]

@@ -30,6 +30,18 @@ GOLD = [
 ]
 
 
+def test_after_one_changed_form_a_run_opens_one_workbook(workspace, tables, tmp_path):
+    def run(files):
+        inputs = tables("lake_files", files), tables("classified_sheet", sheet_rows())
+        gold = run_forms_to_gold(workspace, *inputs, FolderReplica(str(tmp_path / "replica")))
+        return gold.rows, workspace.record("AB01", gold.run_id)["arquivos_abertos"]
+
+    source_stages.rebuild_annual(workspace, tables("lake_files", form_files()))
+    gold, opened = run([landing_file("OSMMQEQ1F2.xlsx", form(1, (1, "EIXO", 11, 11))), *form_files()[1:]])
+    assert opened == 1
+    assert_rows(gold, [(*GOLD[0][:-1], 11), *GOLD[1:]])
+
+
 def test_a_stopped_silver_run_is_left_alone_and_a_finished_one_is_reused(workspace, tables):
     inputs = tables("lake_files", form_files()), tables("legacy_sheet", sheet_rows()[1:])
     inputs += (tables("classified_sheet", sheet_rows()),)
