@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,7 @@ _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint,
 _SLICE_BYTES = 4 << 20
 _MAX_CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 10_000
+_WORDS_PER_TEXT = 200
 # Texts are cut before white space, and between an ASCII letter and one of these marks.
 _SPACES, _MARKS = b" \t\n\v\f\r", b".,;:!?#$%&*"
 _LETTERS = bytes(byte for byte in range(128) if chr(byte).isalpha())
@@ -64,6 +66,9 @@ class Encoder:
         parts = [part for part, _ in splitter.pre_tokenize_str(probe)] if splitter else []
         self._by_words = parts == [character for character in probe if not character.isspace()]
         self._known: dict[str, bytes] = {}
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of ids in each text."""
@@ -79,11 +84,23 @@ class Encoder:
         if len(self._known) > _MAX_CACHED_WORDS:
             self._known.clear()
         found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._ids([words[index] for index in missing]), strict=True):
-            found[index] = self._known[words[index]] = ids
+        missing = {True: [], False: []}
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            missing[words[index].lstrip(" \n").isalpha()].append(index)
+        for encode, indexes in ((self._ids_of_plain_words, missing[True]), (self._ids, missing[False])):
+            for some in batched(indexes, _WORDS_PER_TEXT):
+                for index, ids in zip(some, encode([words[index] for index in some]), strict=True):
+                    found[index] = self._known[words[index]] = ids
         return found
 
+    def _ids_of_plain_words(self, words: list[str]) -> list[bytes]:
+        """Encoding words of letters as one text is twice as fast. It serves if exactly one id ends each of them."""
+        (joined,) = self._ids([" ".join(words)])
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(joined, ID_TYPE)]) + 1) * ID_TYPE.itemsize
+        if len(ends) != len(words):
+            return self._ids(words)
+        return [joined[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         return [
