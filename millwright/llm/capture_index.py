@@ -1,13 +1,13 @@
 """A globally ordered index of the captures in WARC archives, by an external merge.
 
-Tasks read the archives and write their captures as sorted runs, in pages. The first keys of the pages are an even
-sample of all keys, and every so many of them bounds a part of the index. Each part then merges its stretch of every
-run with a loser tree. A key goes on past URL and time to the record's place, so even one URL's history can span parts.
+Tasks read the archives and write their captures as sorted runs, in pages. Of an even sample of all keys, every so many
+bounds a part of the index. Each part then streams its stretch of every run through a loser tree. A key goes on past URL
+and time to the record's place, so even one URL's history can span parts.
 """
 
 import re
 import string
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -29,11 +29,13 @@ from millwright.sources import storage
 from millwright.sources.folders import open_tree
 from millwright.sources.scratch import write_scratch
 
-# A run is sorted in memory, and a part of about the same size is merged in memory.
+# A run is sorted in memory, and a part has about the same size.
 RUN_ENTRIES = 50_000
 
 _PAGE_ENTRIES = 64
-# The bounds between the parts are broadcast, so their number and length are limited. Any bounds give the same order.
+_SAMPLES_PER_PART = 64
+# The bounds between the parts are broadcast, so their number is limited, and a long URL is cut unless it fills a part.
+# Any bounds give the same order, and a merge takes no more memory for a larger part.
 _MAX_PARTS = 200_000
 _MAX_BOUND_CHARS = 512
 _ENTRY = pa.struct(
@@ -52,8 +54,8 @@ _ENTRY = pa.struct(
         "record_length": pa.int64(),
     }
 )
-_PAGE = pa.schema({"run": pa.int64(), "page": pa.int64(), "first_key": pa.string(), "entries": pa.list_(_ENTRY)})
-_STRETCH = pa.schema({"index_part": pa.int64(), "run": pa.int64(), "page": pa.int64(), "entries": pa.list_(_ENTRY)})
+_PAGE = pa.schema({"run": pa.int64(), "entries": pa.list_(_ENTRY)})
+_STRETCH = pa.schema([("index_part", pa.int32()), ("first_key", pa.string()), *_PAGE])
 _LINE = pa.schema([("index_part", pa.int64()), ("index_line", pa.int64()), *list(_ENTRY)[1:]])
 _URL = re.compile(r"https?://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)([^?#]*)\??([^#]*)")
 
@@ -83,15 +85,16 @@ def index_captures(root: str, files: DataFrame, run_entries: int = RUN_ENTRIES)
     spark = files.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     read = partial(_sorted_runs, storage.full_uri(spark, root), run_entries)
-    pages = write_scratch(files.select("file_path").repartition(tasks).mapInArrow(read, from_arrow_schema(_PAGE)))
+    paged = files.select("file_path").repartition(tasks).mapInArrow(read, from_arrow_schema(_PAGE))
+    pages = write_scratch(paged, entries=F.zeroifnull(F.sum(F.size("entries"))))
 
-    pages_per_part = max(pages.count // _MAX_PARTS + 1, min(run_entries // _PAGE_ENTRIES, pages.count // tasks))
-    fences = with_rank(pages.rows.select(F.substring("first_key", 1, _MAX_BOUND_CHARS).alias("key")), "rank", ["key"])
-    bounding = fences.where(F.col("rank") % pages_per_part == 0)
-    bounds = spark.sparkContext.broadcast(sorted(row.key for row in bounding.collect()))
-
-    stretches = pages.rows.mapInArrow(partial(_cut_at, bounds), from_arrow_schema(_STRETCH))
-    return stretches.groupBy("index_part").applyInArrow(_merged, from_arrow_schema(_LINE))
+    entries = pages.figures["entries"]
+    bounds = _bounds(pages.rows, max(entries // _MAX_PARTS + 1, min(run_entries, entries // tasks + 1)))
+    cut = partial(_cut_at, spark.sparkContext.broadcast(bounds))
+    stretches = pages.rows.mapInArrow(cut, from_arrow_schema(_STRETCH))
+    # In the order of their first keys, stretches arrive just when the merge needs them.
+    parts = stretches.repartitionById(len(bounds) + 1, "index_part").sortWithinPartitions("first_key")
+    return parts.mapInArrow(_merged, from_arrow_schema(_LINE))
 
 
 def capture_history(index: DataFrame, url: str) -> DataFrame:
@@ -125,6 +128,17 @@ def merge_order(keys: Sequence, bounds: Sequence[int]) -> Iterator[int]:
                 losers[node], winner = winner, losers[node]
 
 
+def _bounds(pages: DataFrame, part_entries: int) -> list[list[str]]:
+    """The keys that lie about `part_entries` apart, each as its URL key and the rest. Equal URL keys are one object."""
+    stride = max(part_entries // _SAMPLES_PER_PART, 1)
+    sample = pages.select(F.explode("entries.sort_key").alias("key")).where(F.xxhash64("key") % stride == 0)
+    bounding = with_rank(sample, "rank", ["key"]).where(F.col("rank") % (part_entries // stride) == 0)
+    halves = F.split("key", " ", 2)
+    by_url = bounding.groupBy(halves[0].alias("url")).agg(F.collect_list(halves[1]).alias("rests"))
+    url = F.when(F.size("rests") > 1, F.col("url")).otherwise(F.substring("url", 1, _MAX_BOUND_CHARS))
+    return sorted([key, rest] for key, rests in by_url.select(url, "rests").collect() for rest in rests)
+
+
 def _entry(path: str, record: Record) -> dict:
     def number(fields: dict[str, str], name: str) -> int | None:
         return int(fields[name]) if re.fullmatch(r"-?[0-9]+", fields.get(name, "")) else None
@@ -161,27 +175,40 @@ def _entries(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _sorted_runs(uri: str, run_entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_run = TaskContext.get().partitionId() << 32
     for run, entries in enumerate(batched(_entries(uri, batches), run_entries), first_run):
-        pages = enumerate(batched(sorted(entries, key=itemgetter("sort_key")), _PAGE_ENTRIES))
-        rows = [{"run": run, "page": n, "first_key": page[0]["sort_key"], "entries": page} for n, page in pages]
-        yield pa.RecordBatch.from_pylist(rows, _PAGE)
+        pages = batched(sorted(entries, key=itemgetter("sort_key")), _PAGE_ENTRIES)
+        yield pa.RecordBatch.from_pylist([{"run": run, "entries": page} for page in pages], _PAGE)
 
 
 def _cut_at(bounds: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in batches:
         entries, counts = flattened(pages["entries"])
-        keys = entries.field("sort_key").to_pylist()
-        parts = np.array([bisect_right(bounds.value, key) for key in keys], np.int64)
+        keys = entries.field("sort_key")
+        parts = np.array([bisect_right(bounds.value, key.split(" ", 1)) for key in keys.to_pylist()], np.int32)
         owner = row_numbers(counts).astype(np.int64)
         starts, lengths = runs(owner * (len(bounds.value) + 1) + parts)
-        run, page = (pages[name].take(owner[starts]) for name in ("run", "page"))
-        yield pa.record_batch([parts[starts], run, page, as_lists(entries, lengths)], schema=_STRETCH)
-
-
-def _merged(stretches: pa.Table) -> pa.Table:
-    stretches = stretches.sort_by([("run", "ascending"), ("page", "ascending")])
-    entries, counts = flattened(stretches["entries"])
-    first_pages, _ = runs(stretches["run"].to_numpy())
-    bounds = [*offsets_of(counts)[first_pages].tolist(), len(entries)]
-    ordered = entries.take(list(merge_order(entries.field("sort_key").to_pylist(), bounds)))
-    part = np.full(len(ordered), stretches["index_part"][0].as_py())
-    return pa.table([part, np.arange(len(ordered)), *ordered.flatten()[1:]], schema=_LINE)
+        columns = [parts[starts], keys.take(starts), pages["run"].take(owner[starts]), as_lists(entries, lengths)]
+        yield pa.record_batch(columns, schema=_STRETCH)
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part, lines = TaskContext.get().partitionId(), 0
+    for ordered in _in_key_order(batches):
+        numbers = np.arange(lines, lines := lines + len(ordered))
+        yield pa.record_batch([np.full(len(ordered), part), numbers, *ordered.flatten()[1:]], schema=_LINE)
+
+
+def _in_key_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
+    """Merge batch after batch. What a later stretch may still precede, under a page per run, waits as one more run."""
+    waiting = pa.array([], _ENTRY)
+    for batch in batches:
+        stretches = batch.sort_by("run")
+        entries, counts = flattened(stretches["entries"])
+        first_pages, _ = runs(stretches["run"].to_numpy())
+        bounds = [*offsets_of(counts)[first_pages].tolist(), len(entries), len(entries) + len(waiting)]
+        entries = pa.concat_arrays([entries.cast(_ENTRY), waiting])
+        keys = entries.field("sort_key").to_pylist()
+        order = list(merge_order(keys, bounds))
+        ordered, final = entries.take(order), bisect_left(order, batch["first_key"][-1].as_py(), key=keys.__getitem__)
+        yield ordered[:final]
+        waiting = ordered[final:]
+    yield waiting
