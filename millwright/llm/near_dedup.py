@@ -235,7 +235,8 @@ def _token_lists(sets: DataFrame) -> DataFrame:
 def _chunk_meetings(grouped: DataFrame, groups: DataFrame, crowded: list[int], chunk_sets: int) -> DataFrame:
     """Each two chunks that may hold a link, once, as `indexed` and `probes`; `probes` is null within one chunk."""
     unlisted = materialize(groups.where(~F.col("is_listed")))
-    marked = join_lookup(grouped, unlisted.select("group", "sets"), ["group"], "left", row_id="node", hot_hashes=crowded)
+    known = unlisted.select("group", "sets")
+    marked = join_lookup(grouped, known, ["group"], "left", row_id="node", hot_hashes=crowded)
     marked = marked.withColumn("is_listed", F.isnull("sets"))
     listed = _token_lists(marked.where("is_listed"))
     lists = materialize(listed.groupBy("group", "owner").agg(*_loads(chunk_sets)))

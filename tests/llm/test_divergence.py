@@ -45,10 +45,12 @@ def term_by_term(rows, audit):
 def varied_documents():
     draw = random.Random(1)
     sources = ["web"] * 6 + ["books", "news", "", None, "𝒳", "Ａ", "wiki"]
-    rows = [(n, prose(n, draw.randint(0, 80)), draw.choice(sources), draw.choice(["en", "en", None])) for n in range(150)]
+    languages = ["en", "en", None]
+    rows = [(n, prose(n, draw.randint(0, 80)), draw.choice(sources), draw.choice(languages)) for n in range(150)]
     rows += [(*row, "en") for row in odd_documents()]
     rows += [(n, "Ünd ÜND und_AND and2and [z]`Z{a}@A\x7f", "ab"[n % 2], "de") for n in range(5)]
-    return rows + [(1, "rare", "a", "no terms"), (2, "12", "b", "no terms"), (3, "", "mute", "de"), (4, "x", "a", "one")]
+    rows += [(1, "rare", "a", "no terms"), (2, "12", "b", "no terms")]
+    return rows + [(3, "", "mute", "de"), (4, "x", "a", "one source")]
 
 
 @pytest.mark.parametrize("audit", [Audit(), Audit(min_documents=3, top_terms=4, slab_terms=50, panel_sources=2)])

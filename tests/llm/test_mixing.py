@@ -83,3 +83,15 @@ def test_no_documents_give_no_rows(stored):
 def test_the_query_meets_the_targets(standard_spark, sample_dir, sample_rows):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in sample_rows("documents")]
     assert_meets_targets(queries.source_mix(standard_spark, sample_dir).collect(), rows)
+
+
+def test_each_document_gives_what_reading_its_source_round_and_round_takes(stored):
+    rows = [(n, prose(n, 5 + n % 9), "abbbbbbc"[n % 8]) for n in range(48)]
+    docs, taken = stored(rows), Counter()
+    keys = dict(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")).collect())
+    for source, target in by_resharing(words_by_source(rows)).items():
+        budget = int(target + 0.5)
+        for doc_id, text, _ in sorted((row for row in rows if row[2] == source), key=lambda row: keys[row[0]]) * 3:
+            words = min(budget, len(words_of(text)))
+            taken[doc_id], budget = taken[doc_id] + words, budget - words
+    assert_rows(allocate_words(docs, queries.MIX).select("doc_id", "taken"), taken.items())

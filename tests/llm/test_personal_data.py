@@ -98,7 +98,8 @@ def scored_in_python(texts, settings):
         for _, kind, _, value, before, after, _ in personal_data._mentions(text):
             mentions[value] += 1
             seeds.update([value] if kind else [])
-            cues = {("before", *before[-n:]) for n in (1, 2) if before} | {("after", *after[:n]) for n in (1, 2) if after}
+            cues = {("before", *before[-n:]) for n in (1, 2) if before}
+            cues |= {("after", *after[:n]) for n in (1, 2) if after}
             edges.update((cue, value) for cue in cues)
     trust = dict.fromkeys(seeds, 1.0)
     for _ in range(200):

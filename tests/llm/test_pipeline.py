@@ -52,7 +52,8 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(run_on):
     assert all(row[name] == f"my {name}" for row in stages["mixing"] for name in extra_columns)
     firsts = [piece for piece in stages["packing"] if piece["start"] == 0]
     assert Counter(piece["doc_id"] for piece in firsts) == Counter(row["doc_id"] for row in stages["mixing"])
-    assert sum(piece["doc_tokens"] for piece in firsts) == sum(len(piece["token_ids"]) // 4 for piece in stages["packing"])
+    stored_bytes = sum(len(piece["token_ids"]) for piece in stages["packing"])
+    assert stored_bytes == 4 * sum(piece["doc_tokens"] for piece in firsts)
 
 
 def test_no_documents_give_no_rows(run_on):
