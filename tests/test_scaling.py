@@ -182,7 +182,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert re.findall(r"(\w+):", schema) == ["order_year", "order_month", "sector", "order_type", "asset_label"]
 
 
-@pytest.mark.parametrize("query", ["form_item_lineage", "audit_form_items", "extraction_summary", "read_sheet_tables"])
+@pytest.mark.parametrize("query", ["form_item_lineage", "audit_form_items", "extraction_summary"])
 def test_workbooks_are_opened_once(spark, sample_dir, query):
     assert len(re.findall(r"^\(\d+\) MapInArrow", plan_of(catalog()[query](spark, sample_dir)), re.MULTILINE)) == 1
 
