@@ -91,7 +91,7 @@ def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     A term is a run of ASCII letters and of characters beyond ASCII, with A to Z in lower case. Each few megabytes of
     text send one row per term, however common that is, and those rows are shuffled once.
     """
-    texts = spread(docs.select(*(text_of(name).alias(name) for name in (*_GROUP, "text"))), "text")
+    texts = spread(docs, "doc_id").select(*(text_of(name).alias(name) for name in (*_GROUP, "text")))
     same_term = Window.partitionBy("term", "lang")
     sums = {"documents": F.sum("documents").over(same_term), "lang_count": F.sum("total").over(same_term)}
     return (
