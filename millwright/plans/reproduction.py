@@ -45,8 +45,10 @@ def reproduce_runs(
         layers = SILVER_LAYER, GOLD_LAYER
         return dict(zip(layers, in_parallel(spark, *(partial(action, layer) for layer in layers)), strict=True))
 
-    open_layers = partial(for_both, partial(archives.open_snapshots, files, evidence))
-    (quarantined, rebuilt), opened = in_parallel(spark, rebuild, open_layers)
+    def open_layer(layer: Layer) -> DataFrame:
+        return archives.open_snapshots(files, evidence, layer, check_run_id=layer == SILVER_LAYER)
+
+    (quarantined, rebuilt), opened = in_parallel(spark, rebuild, partial(for_both, open_layer))
     reasons = {layer: reproduction.unusable_snapshots(runs, chunks) for layer, chunks in opened.items()}
     unusable = stage.save("unusable_snapshots", reproduction.by_layer(reasons))
     unpartnered = stage.save("differences", reproduction.by_layer(for_both(differences)))
