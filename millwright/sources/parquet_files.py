@@ -19,7 +19,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millwright.model import Layer, ddl
-from millwright.sources import contents, storage
+from millwright.sources import storage
+from millwright.sources.contents import (
+    BLOCK_BYTES,
+    REFERENCE,
+    content_column,
+    decoded_schema,
+    open_content,
+    shared_reference,
+    split_contents,
+)
 from millwright.sources.folders import REFERENCE_TYPE
 from millwright.sources.scratch import scratch_path, write_scratch
 
@@ -29,7 +38,7 @@ _ROWS_PER_CHUNK = 2000
 # What a value takes once decoded, at the least; an encoded one may take far less.
 _BYTES_PER_VALUE = 8
 _READ_BUFFER_BYTES = 1 << 20
-_SPLIT = pa.struct({contents.REFERENCE: REFERENCE_TYPE, "row_groups": pa.list_(pa.int32())})
+_SPLIT = pa.struct({REFERENCE: REFERENCE_TYPE, "row_groups": pa.list_(pa.int32())})
 
 
 def decode_parquet(
@@ -44,7 +53,7 @@ def decode_parquet(
     spark, schema = files.sparkSession, to_arrow_schema(StructType.fromDDL(ddl(layer.types)))
     scratch_uri = storage.full_uri(spark, scratch_path(spark))
     decoder = _Decoder(schema, list(layer.stored_types), list(columns or layer.types), split_bytes, scratch_uri)
-    key, output = files.drop(contents.content_column(files)).columns, contents.decoded_schema(files, decoder.output)
+    key, output = files.drop(content_column(files)).columns, decoded_schema(files, decoder.output)
     is_late = F.isnotnull("problem") & (F.col("chunk") > 0)
     planned = write_scratch(files.mapInArrow(decoder.plan, output), splits=F.count("split"), late=F.count_if(is_late))
     chunks, late = planned.rows.where(F.isnull("split")), planned.figures["late"]
@@ -102,11 +111,11 @@ class _Decoder:
         return pa.schema({"chunk": pa.int64(), "rows": rows, "problem": pa.string(), "split": _SPLIT})
 
     def plan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files, held in map(contents.split_contents, batches):
+        for files, held in map(split_contents, batches):
             yield from self._batches(files, map(self._read, held))
 
     def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for splits, references in map(contents.split_contents, batches):
+        for splits, references in map(split_contents, batches):
             chunks = map(self._read, references, splits["row_groups"].to_pylist())
             yield from self._batches(splits.drop_columns("row_groups"), chunks)
 
@@ -114,8 +123,8 @@ class _Decoder:
         """The chunks of one split, or without `row_groups` whatever the footer makes of the file."""
         number = 0 if row_groups is None else (row_groups[0] + 1) << 32
         try:
-            with contents.open_content(content) as stream:
-                stored = pq.ParquetFile(stream, buffer_size=_READ_BUFFER_BYTES * (stream.size() > contents.BLOCK_BYTES))
+            with open_content(content) as stream:
+                stored = pq.ParquetFile(stream, buffer_size=_READ_BUFFER_BYTES * (stream.size() > BLOCK_BYTES))
                 positions = self._positions(stored.schema_arrow)
                 splits = plan_splits(stored.metadata, positions, self.split_bytes) if row_groups is None else []
                 for rows in self._rows(stored, row_groups, positions) if len(splits) <= 1 else ():
@@ -129,8 +138,8 @@ class _Decoder:
             if not number:
                 yield _Chunk()
             if len(splits) > 1:
-                reference = contents.shared_reference(content, self.scratch_uri)
-                yield from (_Chunk(split={contents.REFERENCE: reference, "row_groups": split}) for split in splits)
+                reference = shared_reference(content, self.scratch_uri)
+                yield from (_Chunk(split={REFERENCE: reference, "row_groups": split}) for split in splits)
 
     def _positions(self, stored: pa.Schema) -> list[int]:
         """The columns to decode: the wanted ones, and those whose values must show whether they convert."""
