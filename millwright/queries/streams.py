@@ -1,22 +1,22 @@
 """The streaming jobs, run over a stored table until they have caught up. The same `output` resumes a run."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.model import GOLD_KEYS
 from millwright.queries import sql
 from millwright.queries.kpis import GOLD_TOTALS_SQL
-from millwright.sources.tables import read_table
 from millwright.sources.workspace import Workspace
 from millwright.streaming import jobs
-from millwright.streaming.backfill import in_batches, stream_table
+from millwright.streaming.backfill import stream_table
 
 
-def _catch_up(spark: SparkSession, data_dir: str, output: str | None, follow: Callable, table: str) -> DataFrame:
+def _catch_up(
+    spark: SparkSession, data_dir: str, output: str | None, follow: Callable, table: str, needed: Sequence[str] = ("*",)
+) -> DataFrame:
     folder = Workspace.at(spark, output).path(f"streams/{follow.__name__}")
-    relay = partial(in_batches, folder=f"{folder}/relay", expected_rows=read_table(spark, data_dir, table).count())
-    return follow(stream_table(spark, data_dir, table), folder, relay=relay).result()
+    return follow(stream_table(spark, data_dir, table, f"{folder}/slices", needed), folder).result()
 
 
 def stream_form_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def stream_form_upsert(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_gold_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The totals per month, type and sector, kept up while orders arrive."""
-    return _catch_up(spark, data_dir, output, jobs.follow_gold_totals, "work_orders")
+    return _catch_up(spark, data_dir, output, jobs.follow_gold_totals, "work_orders", [*GOLD_KEYS, "total_value"])
 
 
 STREAM_GOLD_TOTALS_SQL = GOLD_TOTALS_SQL

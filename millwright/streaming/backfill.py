@@ -1,45 +1,76 @@
-"""Reading a table that is already stored as a stream, to bring a streaming job up to date with history."""
+"""Reading a table that is already stored as a stream, to bring a streaming job up to date with history.
+
+Spark's file source takes whole files, so one huge file would be one batch, and a stop would lose all work on it. Such
+a file is therefore streamed in slices that are planned from its footer. No row is copied beforehand, so a job stores
+its first result as soon as it has read one batch.
+"""
 
-import math
 import re
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from millwright.operators.frames import estimated_bytes
-from millwright.sources.tables import SCHEMAS, table_path
+from millwright.sources.storage import Versions
+from millwright.sources.tables import SCHEMAS, read_table, table_path
+from millwright.streaming.slices import BATCH_PLAN, decode_slices, plan_batches
 
 BYTES_PER_CORE_AND_BATCH = 512 << 20
 
-_MAX_ROWS_PER_FILE = 1_000_000
+# By default Spark skips a file that is a week older than the newest one, such as a copy that has kept its time.
+_ANY_AGE = "100000d"
 
 
 def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that lie or arrive in `folder`, as a stream with the declared schema of `table`."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _reader(spark, table).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
 
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, plan_folder: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """Some `columns` of an input table, whether one file or a growing folder, as a stream with the declared schema.
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, whether one file or a growing folder, as a stream whose batches are bounded in bytes."""
+    What the table holds now comes in at least about `batches` batches, each bounded in bytes. The first call slices the
+    files that exceed a batch, and keeps that plan in `plan_folder`; a job must resume with the same one. All other
+    files, and those that are added later, come whole through Spark's own reader.
+    """
+    cores, stored = spark.sparkContext.defaultParallelism, read_table(spark, data_dir, table)
+    batch_bytes = min(cores * BYTES_PER_CORE_AND_BATCH, estimated_bytes(stored) // batches + 1)
     # A stream takes a single file only if it is named by a pattern.
     pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(data_dir, table)).removesuffix("t") + "[t]"
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(pattern)
+    plans = Versions(spark, plan_folder)
+    plan = plans.latest() or _plan_slices(plans, pattern, batch_bytes)
 
+    files = _reader(spark, table).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    whole = files.where(~F.col("_metadata.file_path").isin(plan["sliced_files"])).select(*columns)
+    if not plan["sliced_files"]:
+        return whole
+    planned = spark.readStream.schema(from_arrow_schema(BATCH_PLAN)).option("maxFilesPerTrigger", 1)
+    slices = planned.parquet(f"{plans.root}/{plan['location']}").select("file_uri", F.inline("slices"))
+    decode = partial(decode_slices, to_arrow_schema(whole.schema))
+    return whole.unionByName(slices.repartition(cores).mapInArrow(decode, whole.schema))
 
-def in_batches(rows: DataFrame, folder: str, expected_rows: int, batches: int = 3) -> DataFrame:
-    """What the stream `rows` has to give now, as a stream of at least about `batches` batches.
 
-    A stream takes whole files, so one huge file would be one batch, and a stop would lose all work on it. The rows
-    are therefore relayed through smaller files in `folder`. The relay's checkpoint records each source file, so a
-    restart passes on exactly the files that have been added since. Relay only the few columns that the job needs.
-    """
-    spark, files = rows.sparkSession, f"{folder}/rows"
-    rows_per_file = min(_MAX_ROWS_PER_FILE, math.ceil(expected_rows / (2 * batches)))
-    relay = rows.writeStream.format("parquet").option("maxRecordsPerFile", rows_per_file).trigger(availableNow=True)
-    relay.option("checkpointLocation", f"{folder}/checkpoint").start(files).awaitTermination()
-    relayed_bytes = estimated_bytes(spark.read.schema(rows.schema).parquet(files))
-    batch_bytes = min(_batch_bytes(spark), relayed_bytes // batches + 1)
-    return spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes).parquet(files)
+def _reader(spark: SparkSession, table: str) -> DataStreamReader:
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
+
 
+def _plan_slices(plans: Versions, pattern: str, batch_bytes: int) -> dict:
+    """Write one small file per batch of every file over `batch_bytes`, and publish which files those are.
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH
+    Each of them fills a batch or more, so their list is no longer than that of the batches.
+    """
+    spark, location, sliced = plans.spark, plans.new_location(), Observation()
+    files = spark.read.format("binaryFile").load(pattern).where(F.col("_metadata.file_size") > batch_bytes)
+    sizes = files.select(F.col("_metadata.file_path").alias("file_uri"), "_metadata.file_size")
+    slice_bytes = batch_bytes // spark.sparkContext.defaultParallelism + 1
+    planned = sizes.mapInArrow(partial(plan_batches, batch_bytes, slice_bytes), from_arrow_schema(BATCH_PLAN))
+    observed = planned.observe(sliced, F.collect_set("file_uri").alias("files"))
+    observed.write.option("maxRecordsPerFile", 1).parquet(f"{plans.root}/{location}")
+    plans.publish(0, location=location, sliced_files=sorted(sliced.get["files"]))
+    return plans.get(0)

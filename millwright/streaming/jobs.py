@@ -1,8 +1,7 @@
 """The streaming jobs. Each keeps its table and its checkpoint below `output`, and resumes from there.
 
 None sets a watermark: an order or a form counts however late it comes. By default a job works through what
-has arrived and ends; pass a `trigger` such as `{"processingTime": "1 minute"}` to keep it running. A `relay` may
-pass the rows on in other batches once they have been reduced to what the job needs (`backfill.in_batches`).
+has arrived and ends; pass a `trigger` such as `{"processingTime": "1 minute"}` to keep it running.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,10 +16,9 @@ from millwright.operators import forms
 from millwright.operators.kpis import gold_totals
 from millwright.operators.landing import arrivals, daily_arrivals
 from millwright.operators.runs import merged_outcomes, run_states, stage_outcomes
-from millwright.streaming.tables import StreamTable, keep_all, keep_latest
+from millwright.streaming.tables import StreamTable, keep_latest
 
 Trigger = Mapping[str, object] | None
-Relay = Callable[[DataFrame], DataFrame]
 
 _CURRENT_FORM = ("file_path", "modified_at", "month_name", "order_type", "asset_label", "item_count", "total_value")
 
@@ -38,30 +36,28 @@ class StreamJob:
         return self.table.read()
 
 
-def follow_gold_totals(orders: DataFrame, output: str, trigger: Trigger = None, relay: Relay = keep_all) -> StreamJob:
+def follow_gold_totals(orders: DataFrame, output: str, trigger: Trigger = None) -> StreamJob:
     """Keep Gold current from a stream of Silver orders. The state is one row per Gold group."""
-    return _follow_aggregate(gold_totals(relay(orders.select(*GOLD_KEYS, "total_value"))), GOLD_KEYS, output, trigger)
+    return _follow_aggregate(gold_totals(orders), GOLD_KEYS, output, trigger)
 
 
-def follow_arrivals(
-    files: DataFrame, output: str, trigger: Trigger = None, relay: Relay = keep_all, year: int = REPORT_YEAR
-) -> StreamJob:
+def follow_arrivals(files: DataFrame, output: str, trigger: Trigger = None, year: int = REPORT_YEAR) -> StreamJob:
     """Keep daily counts of arriving workbooks from a stream of files. The state is one row per day and month."""
-    counts = daily_arrivals(relay(arrivals(files)), year)
+    counts = daily_arrivals(arrivals(files), year)
     return _follow_aggregate(counts, ["arrival_day", "order_month"], output, trigger)
 
 
-def follow_runs(evidence: DataFrame, output: str, trigger: Trigger = None, relay: Relay = keep_all) -> StreamJob:
+def follow_runs(evidence: DataFrame, output: str, trigger: Trigger = None) -> StreamJob:
     """Keep each run's state from a stream of evidence. The table itself is the state, so none is held in memory."""
     runs = StreamTable(evidence.sparkSession, f"{output}/table", merged_outcomes, run_states)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         runs.add_batch(merged_outcomes(batch), batch_id)
 
-    return StreamJob(_start(relay(stage_outcomes(evidence)), "append", store, output, trigger), runs)
+    return StreamJob(_start(stage_outcomes(evidence), "append", store, output, trigger), runs)
 
 
-def follow_forms(files: DataFrame, output: str, trigger: Trigger = None, relay: Relay = keep_all) -> StreamJob:
+def follow_forms(files: DataFrame, output: str, trigger: Trigger = None) -> StreamJob:
     """Keep one row per order from a stream of files, and append rejected forms to `output`/quarantine.
 
     The form with the latest modification time wins, whenever it arrives. The table itself is the state, so
@@ -83,7 +79,7 @@ def follow_forms(files: DataFrame, output: str, trigger: Trigger = None, relay:
 
     decoded = forms.consolidate_items(forms.read_forms(files))
     needed = decoded.select("order_id", *_CURRENT_FORM, "status", "error", "error_row")
-    return StreamJob(_start(relay(needed), "append", store, output, trigger), orders)
+    return StreamJob(_start(needed, "append", store, output, trigger), orders)
 
 
 def _latest_forms(versions: DataFrame) -> DataFrame:
