@@ -4,6 +4,7 @@ A run has at most one record per stage, so every grouping by run is small. Damag
 """
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ _VALUE_FIELDS = {
     WAREHOUSE_CHECK: "soma_sql_brl",
 }
 _FINDING_FIELDS = {SOURCE_CHECK: "erros", CLASSIFICATION_CHECK: "divergencias", WAREHOUSE_CHECK: "divergencias"}
+# The second count of the same rows that some stages record.
+_RECOUNT_FIELDS = {SOURCE_CHECK: "documentos_landing", SILVER: "os_distintas"}
+# Where a stage records the hash of what it took in, and the hash or path of what it handed on.
+_INPUT_HASH_FIELDS = {CLASSIFICATION_CHECK: "sha256_origem", SILVER: "sha256_classificacao"}
+_OUTPUT_FIELDS = {SOURCE_CHECK: "planilha_sha256", CLASSIFICATION_CHECK: "sha256_manual", SILVER: "parquet"}
 # What an inventory can complain about besides the legacy table's row count.
 _INVENTORY_COMPLAINTS = (
     "erro_leitura_anual",
@@ -74,6 +80,29 @@ _AUDIT_FIELDS = (
 )
 _MAX_PREFIXES = 50
 
+# What the `_lineage_links` of one run add up to, and the first verdict that applies to that.
+_CHAIN_FACTS = (
+    f"max(remark) FILTER (WHERE stage = '{SOURCE_SUMMARY}') AS summary",
+    f"max(remark) FILTER (WHERE stage = '{INVENTORY}') AS inventory",
+    " AND ".join(f"any(stage = '{stage}')" for stage in SOURCE_STAGES) + " AS has_all_stages",
+    f"every(rows IS NOT NULL OR stage = '{SOURCE_SUMMARY}') AND min(rows) = max(rows) AS counts_agree",
+    " AND ".join(
+        f"max(output) FILTER (WHERE stage = '{earlier}') = max(input) FILTER (WHERE stage = '{later}')"
+        for earlier, later in pairwise(_OUTPUT_FIELDS)
+    )
+    + " AS hashes_agree",
+    f"max(output) FILTER (WHERE stage = '{SILVER}') AS file_path",
+)
+_CHAIN_VERDICT = """CASE
+    WHEN NOT has_all_stages THEN 'incomplete'
+    WHEN summary != 'approved' THEN summary
+    WHEN inventory = 'inventory_failed' THEN inventory
+    WHEN counts_agree IS NOT TRUE THEN 'counts_differ'
+    WHEN hashes_agree IS NOT TRUE THEN 'hashes_differ'
+    WHEN is_stored IS NULL THEN 'silver_missing'
+    ELSE inventory
+END"""
+
 # For each stage, named expressions over one of its records.
 Facts = Mapping[str, Mapping[str, Column]]
 
@@ -104,6 +133,12 @@ def _names_all_stages(steps: Column) -> Column:
     return F.sort_array(F.array_distinct(steps.etapa)) == F.lit(list(SOURCE_STAGES))
 
 
+def _by_stage(values: Mapping[str, Column]) -> Column:
+    """The value that is given for a record's stage, or null."""
+    stage = F.col("stage")
+    return F.coalesce(*(F.when(stage == code, value) for code, value in values.items()))
+
+
 def _all_equal(first: Column, *others: Column) -> Column:
     return all_of(first == other for other in others)
 
@@ -123,7 +158,7 @@ def evidence_summary(evidence: DataFrame, *kept: str) -> DataFrame:
     stage = F.col("stage")
 
     def by_stage(fields: Mapping[str, str]) -> Column:
-        return F.coalesce(*(F.when(stage == code, _field(name)) for code, name in fields.items()))
+        return _by_stage({code: _field(name) for code, name in fields.items()})
 
     row_count = F.when(stage == SOURCE_SUMMARY, _field("entrada.arquivos_landing"))
     own_fields = [name for fields in (_ROW_COUNT_FIELDS, _VALUE_FIELDS, _FINDING_FIELDS) for name in fields.values()]
@@ -200,39 +235,35 @@ def reusable_runs(evidence: DataFrame) -> DataFrame:
     )
 
 
-def _lineage_facts() -> Facts:
-    """What the lineage check takes from the record of each stage."""
+def _lineage_links(evidence: DataFrame) -> DataFrame:
+    """One narrow row per record, of the same few columns whatever its stage, with what it adds to its run's chain.
+
+    A `remark` is the verdict that the record calls for by itself. `rows` is null unless its counts are there and agree.
+    """
 
     def is_acceptable(step: Column) -> Column:
         tolerated = (step.etapa == INVENTORY) & (step.status == FINISHED_WITH_FINDINGS)
         return (step.status == FINISHED_APPROVED) | tolerated
 
-    def counts(*names: str) -> Column:
-        return F.array(*(as_count(_field(name)) for name in names))
-
     legacy_rows = as_count(_field("linhas_anual"))
     legacy_gap = legacy_rows.isNotNull() & ~legacy_rows.eqNullSafe(as_count(_field("documentos_validos")))
     no_complaints = [_field(f"{name}.is_empty") for name in _INVENTORY_COMPLAINTS]
-    return {
-        SOURCE_SUMMARY: {"complete": _names_all_stages(_steps()), "approved": F.forall(_last_steps(), is_acceptable)},
-        INVENTORY: {
-            "counts": counts("documentos_validos"),
-            "approved": _is_approved(),
-            "waived": all_of([_field("status") == FAILED, legacy_gap, *no_complaints]),
-        },
-        REBUILD: {"counts": counts("linhas_geradas")},
-        SOURCE_CHECK: {"counts": counts("documentos_landing", "linhas_geradas"), "sheet": _field("planilha_sha256")},
-        CLASSIFICATION_CHECK: {
-            "counts": counts("linhas_manual"),
-            "sheet": _field("sha256_origem"),
-            "classified": _field("sha256_manual"),
-        },
-        SILVER: {
-            "counts": counts("linhas", "os_distintas"),
-            "classified": _field("sha256_classificacao"),
-            "file_path": _field("parquet"),
-        },
+    is_waived = all_of([_field("status") == FAILED, legacy_gap, *no_complaints])
+    steps_remark = F.when(F.forall(_last_steps(), is_acceptable), "approved").otherwise("not_approved")
+    remarks = {
+        SOURCE_SUMMARY: F.when(_names_all_stages(_steps()), steps_remark).otherwise("incomplete"),
+        INVENTORY: F.when(_is_approved(), "approved").when(is_waived, "waived").otherwise("inventory_failed"),
     }
+    counts = {stage: _field(_ROW_COUNT_FIELDS[stage]) for stage in SOURCE_STAGES}
+    counts |= {stage: F.when(counts[stage] == _field(name), counts[stage]) for stage, name in _RECOUNT_FIELDS.items()}
+    return readable_records(evidence, [SOURCE_SUMMARY, *SOURCE_STAGES], _LINEAGE_FIELDS).select(
+        "run_id",
+        "stage",
+        _by_stage(remarks).alias("remark"),
+        as_count(_by_stage(counts)).alias("rows"),
+        _by_stage({stage: _field(name) for stage, name in _INPUT_HASH_FIELDS.items()}).alias("input"),
+        _by_stage({stage: _field(name) for stage, name in _OUTPUT_FIELDS.items()}).alias("output"),
+    )
 
 
 def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
@@ -241,27 +272,10 @@ def lineage_verdicts(evidence: DataFrame, files: DataFrame) -> DataFrame:
     A failed inventory is waived if all it found is that the legacy table has another number of rows: that
     table is not an input of Silver. Of a stage that the summary lists more than once, the last entry counts.
     """
-    facts = _lineage_facts()
-    summary, inventory, _, checked, classified, silver = map(F.col, facts)
-    runs = _per_run(readable_records(evidence, [*facts], _LINEAGE_FIELDS), facts).where(summary.isNotNull())
+    chains = _lineage_links(evidence).groupBy("run_id").agg(*map(F.expr, _CHAIN_FACTS)).where("summary IS NOT NULL")
     stored = files.select("file_path", F.lit(True).alias("is_stored"))
-    located = runs.withColumn("file_path", silver.file_path)
-    runs = join_lookup(located, stored, ["file_path"], "left", row_id="run_id")
-
-    all_counts = F.array_distinct(F.concat(*(f"{stage}.counts" for stage in SOURCE_STAGES)))
-    verdict = first_broken(
-        {
-            "incomplete": ~all_of([summary.complete, *map(F.isnotnull, SOURCE_STAGES)]),
-            "not_approved": ~all_of([summary.approved]),
-            "inventory_failed": ~all_of([inventory.approved | inventory.waived]),
-            "counts_differ": (F.size(all_counts) > 1) | F.get(all_counts, 0).isNull(),
-            "hashes_differ": ~all_of([checked.sheet == classified.sheet, classified.classified == silver.classified]),
-            "silver_missing": F.isnull("is_stored"),
-            "waived": inventory.waived,
-        },
-        otherwise="approved",
-    )
-    verdicts = runs.select("run_id", verdict.alias("verdict"))
+    runs = join_lookup(chains, stored, ["file_path"], "left", row_id="run_id")
+    verdicts = runs.selectExpr("run_id", f"{_CHAIN_VERDICT} AS verdict")
     return verdicts.withColumn("passed", F.col("verdict").isin("approved", "waived"))
 
 

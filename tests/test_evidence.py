@@ -60,9 +60,16 @@ def test_each_break_in_a_chain_gives_its_own_verdict(tables):
         "hashes_differ": {"AB03": {"sha256_origem": "c"}},
         "silver_missing": {"AB04": {"parquet": "elsewhere"}},
     }
+    for stage in SOURCE_STAGES:
+        for name in chain[stage].keys() - {"linhas_anual", "parquet"}:
+            verdict = "hashes_differ" if "sha256" in name else "counts_differ"
+            breaks |= {f"{verdict} {stage} {name} {value}": {stage: {name: value}} for value in (None, 7)}
     records = [record(run, stage, **chain[stage] | breaks[run].get(stage, {})) for run in breaks for stage in chain]
+    lacking = {f"incomplete {stage}": stage for stage in SOURCE_STAGES}
+    for run, absent in (lacking | {"not summarised": "ORIGEM"}).items():
+        records += [record(run, stage, **fields) for stage, fields in chain.items() if stage != absent]
     verdicts = lineage_verdicts(tables("run_evidence", records), tables("lake_files", [file("silver", b"")]))
-    assert_rows(verdicts, [(verdict, verdict, verdict in ("approved", "waived")) for verdict in breaks])
+    assert_rows(verdicts, [(run, run.split()[0], run in ("approved", "waived")) for run in [*breaks, *lacking]])
 
 
 def test_an_audit_has_one_row_per_run_and_approves_nothing_without_runs(workspace, tables):
