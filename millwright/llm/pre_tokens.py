@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -15,6 +16,8 @@ from millwright.llm.arrays import flattened, row_numbers, text_bytes, texts_betw
 _UNKNOWN, _LETTER, _NUMBER, _SIGN, _SPACE = range(5)
 # The English endings that a byte-level tokenizer keeps together with an apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# How SentencePiece writes a space.
+_SPACE_MARK = "▁"
 
 
 class PreTokenizer:
@@ -92,3 +95,36 @@ class PreTokenizer:
             self._classes[code] = next((kind for kind, like in examples if len(cut(like + chr(code))) == 1), _SPACE)
         classes[unknown] = self._classes[characters[unknown]]
         return classes
+
+
+class PiecePreTokenizer:
+    """The same two halves of a SentencePiece model, which has no pre-tokenizer of its own.
+
+    Such a model puts a space before a text. If none of its pieces has a space after another character, nothing merges
+    across those places, so a pre-token is a run of spaces with the word after it. Other models are refused, and so are
+    those that normalise texts.
+    """
+
+    def __init__(self, definition: bytes):
+        self._model = model = SentencePieceProcessor(model_proto=definition)
+        pieces, probe = model.id_to_piece(list(range(len(model)))), " Ａ  B\t "
+        spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        keeps_texts = model.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
+        require(keeps_texts and not spans_words, "the model must keep texts as they are, and its pieces within words")
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """As `PreTokenizer.cut`. The name of a special token is ordinary text here, so no text spells one out."""
+        spaced = pc.replace_substring(texts, _SPACE_MARK, " ")
+        data, bounds = text_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(spaced, 0, 0, " ")))
+        is_space, opens = data == ord(" "), np.zeros(len(data) + 1, bool)
+        opens[1:-1] = is_space[1:] & ~is_space[:-1]
+        opens[bounds] = True
+        cuts = np.flatnonzero(opens)
+        owners = row_numbers(np.diff(np.searchsorted(cuts, bounds)))
+        return texts_between(data, cuts), owners, np.zeros(len(texts), np.int64)
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        """The number of tokens that each result of `cut` becomes."""
+        # The model puts the first space back, except before an empty text. That lone space is one token.
+        encoded = self._model.encode(pc.utf8_slice_codeunits(pre_tokens, 1).to_pylist(), num_threads=1)
+        return pa.array((len(ids) or 1 for ids in encoded), pa.int32())

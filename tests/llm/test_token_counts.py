@@ -7,17 +7,20 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from millwright.errors import Refused
 from millwright.llm import queries
-from millwright.llm.pre_tokens import PreTokenizer
+from millwright.llm.pre_tokens import PiecePreTokenizer, PreTokenizer
 from millwright.llm.token_counts import BROADCAST_BYTES, count_tokens, pre_token_pieces
 from tests.llm.corpora import odd_documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 
 FRAGMENTS = [*"  ''stmdA1²٣.\n\t\x1c\x85\xa0 ᠎́é中😀", "re", "ve", "ll", "<|endoftext|>", "<|", "|>"]
 TRICKY = ["it's  they'll 'd ''s 'Re\n\n 12.5%", "a  <|endoftext|> b<|endoftext|><|endoftext|>", "<|endof", "text|> "]
+PIECE_MODEL = "piece_bpe_32k.model"
+PIECE_FRAGMENTS = [*FRAGMENTS, "▁", " " * 9, "\x00", "<s>", "</s>", "<0x41>", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +33,18 @@ def halves(byte_level):
     return PreTokenizer(Path(byte_level).read_text()), Tokenizer.from_file(byte_level)
 
 
+@pytest.fixture(scope="module")
+def piece_halves(tokenizer_dir):
+    definition = Path(tokenizer_dir, PIECE_MODEL).read_bytes()
+    return PiecePreTokenizer(definition), SentencePieceProcessor(model_proto=definition)
+
+
 def encoded_whole(path, rows):
-    encodings = Tokenizer.from_file(path).encode_batch([row[1] or "" for row in rows], add_special_tokens=False)
+    texts = [row[1] or "" for row in rows]
+    if path.endswith(".model"):
+        encodings = SentencePieceProcessor(model_file=path).encode(texts)
+    else:
+        encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     return [(row[0], len((row[1] or "").encode()), len(ids)) for row, ids in zip(rows, encodings, strict=True)]
 
 
@@ -59,9 +72,27 @@ def test_every_stretch_of_unicode_is_cut_alike(halves):
     assert_cut_like_the_tokenizer(halves, ["".join(map(chr, codes[at : at + 50])) for at in range(0, len(codes), 50)])
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECE_FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5))
+def test_the_pieces_of_its_words_add_up_to_a_sentencepiece_encoding(piece_halves, texts):
+    ours, theirs = piece_halves
+    pre_tokens, owners, totals = ours.cut(pa.array(["before", *texts])[1:])
+    for owner, pieces in zip(owners, ours.pieces(pre_tokens).to_pylist(), strict=True):
+        totals[owner] += pieces
+    assert list(totals) == [len(theirs.encode(text)) for text in texts]
+
+
+def test_a_sentencepiece_model_whose_pieces_span_words_is_refused(tokenizer_dir):
+    definition = Path(tokenizer_dir, PIECE_MODEL).read_bytes()
+    # The piece is made up for the test, and has as many bytes as the one that it replaces.
+    with pytest.raises(Refused, match="within words"):
+        PiecePreTokenizer(definition.replace("▁together".encode(), "▁of▁the".encode(), 1))
+
+
 @pytest.mark.parametrize(
     ("name", "broadcast_bytes"),
-    [(queries.COUNTING_TOKENIZER, size) for size in (0, 2000, BROADCAST_BYTES)] + [(queries.TOKENIZER, 2000)],
+    [(queries.COUNTING_TOKENIZER, size) for size in (0, 2000, BROADCAST_BYTES)]
+    + [(queries.TOKENIZER, 2000), (PIECE_MODEL, 2000)],
 )
 def test_counts_equal_encoding_whole_texts(stored, large_scale_spark, tokenizer_dir, name, broadcast_bytes):
     rows = [*odd_documents(), *enumerate(TRICKY), *((number, prose(number % 20, 40)) for number in range(10, 70))]
