@@ -8,25 +8,34 @@ from millwright.operators.frames import stacked
 from millwright.operators.kmeans import training_points
 from millwright.sources.scratch import materialize, write_scratch
 
+CENTRE_BYTES = 64 << 20
+
 # A fit has converged when no centre moves further than this; all vectors have length 1.
 _TOLERANCE = 1e-2
 # With this many hash buckets for each different word, few words share one.
 _BUCKETS_PER_TERM = 8
+_BYTES_PER_BUCKET = 8
 _TERMS_PER_CLUSTER = 5
 
 
-def cluster_texts(orders: DataFrame, clusters: int = 32, seed: int = 42, starts: int = 2) -> DataFrame:
+def cluster_texts(
+    orders: DataFrame, clusters: int = 32, seed: int = 42, starts: int = 2, centre_bytes: int = CENTRE_BYTES
+) -> DataFrame:
     """Group orders by k-means on the TF-IDF of the words in their whole defect and service descriptions.
 
     Each order gets its `cluster_id`, that cluster's size and the words that set the cluster apart. An order
     without any word stays in the result, with none of the three.
+
+    The centres are dense and are broadcast in every step, so together they take at most `centre_bytes`. No word is
+    left out for that: in a vocabulary that outgrows them, more words share a hash bucket.
     """
     kept = ("order_id", "sector", "asset_label", "total_value")
     has_terms = F.size("terms") > 0
     documents = write_scratch(_with_terms(orders).select(*kept, "terms"), worded=F.count_if(has_terms))
     assigned = documents.rows.where(~has_terms).withColumn("cluster_id", F.lit(None).cast("int"))
     if documents.figures["worded"]:
-        vectors = write_scratch(_tf_idf(documents.rows.where(has_terms)))
+        most_buckets = max(centre_bytes // (clusters * _BYTES_PER_BUCKET), 1)
+        vectors = write_scratch(_tf_idf(documents.rows.where(has_terms), most_buckets))
         with training_points(vectors, "order_id", clusters) as points:
             best = points.fit(clusters, range(seed, seed + starts), _TOLERANCE)[0]
         assigned = materialize(stacked(best.assign(vectors.rows, "cluster_id").drop("features"), assigned))
@@ -47,10 +56,10 @@ def _with_terms(orders: DataFrame) -> DataFrame:
     return remover.transform(orders.withColumn("words", F.flatten(F.array_compact(F.array(*words)))))
 
 
-def _tf_idf(documents: DataFrame) -> DataFrame:
+def _tf_idf(documents: DataFrame, most_buckets: int) -> DataFrame:
     """Add the unit vector `features`. A word of a single order links it with no other, and weighs nothing."""
     vocabulary = documents.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    buckets = 1 << (_BUCKETS_PER_TERM * vocabulary).bit_length()
+    buckets = min(1 << (_BUCKETS_PER_TERM * vocabulary).bit_length(), most_buckets)
     counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=buckets).transform(documents)
     weighted = IDF(inputCol="counts", outputCol="weights", minDocFreq=2).fit(counted).transform(counted)
     return Normalizer(inputCol="weights", outputCol="features").transform(weighted).drop("counts", "weights")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.operators import clustering
+from millwright.operators.kmeans import Fit
 from millwright.operators.maintenance import maintenance_orders
 from millwright.operators.profiles import estimated_quantiles
 from millwright.operators.sectors import suggest_sectors
@@ -136,6 +137,26 @@ def test_planted_topics_are_found_in_whole_texts(tables):
         assert cluster.cluster_size == 30 and set(cluster.cluster_terms.split(", ")[:4]) == set(topics[topic])
 
 
+def test_centres_keep_their_size_bound_in_a_vocabulary_that_outgrows_them(tables, monkeypatch):
+    topics = {"geral": "solda trinca pé suporte chapa", "empanados": "motor queimado rebobinar cabo fase"}
+    rows = [
+        order(f"{at}{len(topic)}", sector=topic, defect_text=words, service_text=f"{words} {topic}{at}")
+        for topic, words in topics.items()
+        for at in range(300)
+    ]
+    sizes, assign = [], Fit.assign
+
+    def measured(fit, *arguments):
+        sizes.append(sum(centre.nbytes for centre in fit.model.clusterCenters()))
+        return assign(fit, *arguments)
+
+    monkeypatch.setattr(Fit, "assign", measured)
+    found = cluster_texts(tables("work_orders", rows), clusters=2, centre_bytes=8192)
+    assert sizes == [8192]
+    clusters = found.dropDuplicates(["sector", "cluster_id"]).select("sector", "cluster_size")
+    assert_rows(clusters, [(topic, 300) for topic in topics])
+
+
 def test_every_maintenance_order_gets_a_text_cluster_row(spark, sample_dir):
     rows = catalog()["cluster_service_texts"](spark, sample_dir).collect()
     assert_rows([row[:1] for row in rows], maintenance_orders(read_orders(spark, sample_dir)).select("order_id"))
