@@ -22,7 +22,7 @@ from millwright.operators.maintenance import maintenance_orders
 from millwright.operators.sheets import sheet_to_classify, workbook_as_sheet
 from millwright.operators.silver import is_loadable
 from millwright.operators.totals import measure_totals
-from millwright.plans import catalog, gold, gold_run, kpi_run, lake, silver_run, source_stages, views, warehouse
+from millwright.plans import catalog, gold, gold_run, kpi_run, lake, seals, silver_run, source_stages, views, warehouse
 from millwright.plans.ledger import own_ledger
 from millwright.session import build_session
 from millwright.sources import storage
@@ -40,7 +40,7 @@ _ARGUMENTS = {
     "statement": {"help": "a Spark SQL query"},
     "--data": {"help": "folder of the input tables, or top of the lake's folder tree"},
     "--workspace": {"help": "folder for outputs and evidence"},
-    "--run": {"help": "id of an approved Silver run in the workspace"},
+    "--run": {"help": "id of an approved Silver run, or of a seal, in the workspace"},
     "--replica": {"help": "top of the replica's folder tree"},
     "--database": {"help": "name of the database in the session's catalog"},
     "--year": {"type": int, "help": "the year that the forms, or the maintenance views, belong to"},
@@ -160,6 +160,16 @@ def mirror_folder(workspace: Workspace, data: str, replica: str) -> StageResult:
     return lake.mirror_folder(workspace, data, replica)
 
 
+def seal_folder(workspace: Workspace, data: str) -> StageResult:
+    """Hash every file below --data range by range, with the whole cluster also for one huge file, and keep the seal."""
+    return seals.seal_folder(workspace, data)
+
+
+def verify_folder(workspace: Workspace, data: str, run: str) -> StageResult:
+    """Hold the files below --data, the sealed ones or a copy, against a seal, and list the byte ranges that differ."""
+    return seals.verify_folder(workspace, data, run)
+
+
 def audit(workspace: Workspace, replica: str, data: str | None = None) -> StageResult:
     """Audit every run against its snapshots and their replica, and then the lake against its last approved mirror."""
     stores = (read_folder_tree(workspace.spark, root, "datalake") for root in (workspace.root, replica))
@@ -182,6 +192,8 @@ COMMANDS = (
     publish_catalog,
     mirror,
     mirror_folder,
+    seal_folder,
+    verify_folder,
     audit,
 )
 

@@ -55,6 +55,8 @@ ORDER_HISTORY = "HISTORY"
 LABEL_REPORT = "LABELS"
 REPRODUCTION = "REPRODUCE"
 CATALOG = "CATALOG"
+SEAL = "SEAL"
+SEAL_CHECK = "VERIFY"
 
 APPROVED = "APROVADO"
 FAILED = "REPROVADO"

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.digests import files_fingerprint
 from millwright.functions.files import file_name, is_lock_file, starts_with_any
 from millwright.functions.money import sum_or_zero
-from millwright.functions.rules import first_broken
+from millwright.functions.rules import any_of, first_broken
 from millwright.functions.text import case_folded
 from millwright.operators.frames import lake_key, stacked, with_empty_groups
 from millwright.operators.joins import fits_broadcast, sized
@@ -27,6 +27,10 @@ DAMAGED = "DIVERGENCIA_APOS_UPLOAD"
 ERROR = "ERRO"
 MIRROR_STATUSES = (REUSED, SENT, CONFLICT, DAMAGED, ERROR)
 
+# How lake and replica can disagree. The first that applies counts.
+ONLY_IN_REPLICA = "only_in_replica"
+DRIFTS = (ONLY_IN_REPLICA, "unreadable_in_lake", "missing_in_replica", "unreadable_in_replica", "different_bytes")
+
 
 def mirrored_files(files: DataFrame) -> DataFrame:
     """The files that belong in a manifest and in a replica."""
@@ -94,21 +98,46 @@ def _is_unreadable(side: str) -> Column:
     return F.isnotnull(side) & F.isnull(f"{side}.sha256")
 
 
+def _drift() -> Column:
+    rules = F.isnull("lake"), _is_unreadable("lake"), F.isnull("replica"), _is_unreadable("replica")
+    return first_broken(dict(zip(DRIFTS, (*rules, F.col("lake") != F.col("replica")), strict=True))).alias("drift")
+
+
 def replica_drift(lake: DataFrame, replica: DataFrame) -> DataFrame:
     """The paths on which two manifests do not agree, each with the kind of `drift`. Nothing is copied."""
-    drift = first_broken(
-        {
-            "only_in_replica": F.isnull("lake"),
-            "unreadable_in_lake": _is_unreadable("lake"),
-            "missing_in_replica": F.isnull("replica"),
-            "unreadable_in_replica": _is_unreadable("replica"),
-            "different_bytes": F.col("lake") != F.col("replica"),
-        }
-    )
     both = _side(lake, "lake").join(_side(replica, "replica"), "file_path", "full")
-    return both.select(
-        "file_path", drift.alias("drift"), "lake.sha256", F.col("replica.sha256").alias("replica_sha256")
-    ).where(F.isnotnull("drift"))
+    hashes = "lake.sha256", F.col("replica.sha256").alias("replica_sha256")
+    return both.select("file_path", _drift(), *hashes).where(F.isnotnull("drift"))
+
+
+def drifted_ranges(lake: DataFrame, replica: DataFrame) -> DataFrame:
+    """Where two `range_manifest`s of one range size disagree: `file_path`, `drift`, `start_byte` and `end_byte`.
+
+    Neighbouring ranges with the same drift are merged. A cut copy thus has `different_bytes` in the range where it
+    ends, and the rest is `missing_in_replica`. A file of unknown size is unreadable as far as the other side reaches.
+    Only ranges that disagree are brought together by file.
+    """
+
+    def side(ranges: DataFrame, name: str) -> DataFrame:
+        return ranges.select("file_path", "start_byte", F.struct("sha256", "end_byte").alias(name))
+
+    both = side(lake, "lake").join(side(replica, "replica"), ["file_path", "start_byte"], "full")
+    end = F.greatest("lake.end_byte", "replica.end_byte", "start_byte").alias("end_byte")
+    is_endless = any_of(F.isnotnull(name) & F.isnull(f"{name}.end_byte") for name in ("lake", "replica"))
+    drifted = both.select("file_path", _drift(), "start_byte", end, is_endless.alias("is_endless"))
+
+    so_far = Window.partitionBy("file_path").orderBy("start_byte")
+    whole_file = F.max(F.when(F.col("is_endless"), F.col("drift"))).over(so_far)
+    has_gap = F.lag("end_byte").over(so_far) != F.col("start_byte")
+    return (
+        drifted.where(F.isnotnull("drift"))
+        .withColumn("drift", F.coalesce(whole_file, "drift"))
+        .withColumn("opens_run", has_gap | (F.lag("drift").over(so_far) != F.col("drift")))
+        .withColumn("run", F.count_if("opens_run").over(so_far))
+        .groupBy("file_path", "drift", "run")
+        .agg(F.min("start_byte").alias("start_byte"), F.max("end_byte").alias("end_byte"))
+        .drop("run")
+    )
 
 
 def missing_files(files: DataFrame, lake: DataFrame, replica: DataFrame) -> DataFrame:

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.operators import manifests
 from millwright.plans import lake
 from millwright.queries import sql
+from millwright.sources.ranges import range_manifest
 from millwright.sources.replicas import TableReplica
 from millwright.sources.tables import read_lake, read_table
 from millwright.sources.workspace import Workspace
 
+# Small enough to tell the parts of one workbook apart.
+_FORM_RANGE_BYTES = 2048
+
 
 def file_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every file of the lake with its size and SHA-256, numbered in a stable order."""
@@ -46,6 +50,33 @@ SELECT * FROM (
 """
 
 
+def replica_drift_ranges(spark: SparkSession, data_dir: str, range_bytes: int = _FORM_RANGE_BYTES) -> DataFrame:
+    """The byte ranges on which lake and replica disagree, which tell a cut copy from an edited or a grown one."""
+    stores = read_lake(spark, data_dir), read_table(spark, data_dir, "replica_files")
+    return manifests.drifted_ranges(*(range_manifest(manifests.mirrored_files(files), range_bytes) for files in stores))
+
+
+REPLICA_DRIFT_RANGES_SQL = f"""
+WITH files AS (
+    SELECT file_path, drift AS whole, hex(l.file_bytes) AS ours, hex(r.file_bytes) AS theirs,
+        greatest(octet_length(l.file_bytes), octet_length(r.file_bytes), 0) AS size
+    FROM ({REPLICA_DRIFT_SQL}) LEFT JOIN lake_files l USING (file_path) LEFT JOIN replica_files r USING (file_path)
+), ranges AS (
+    SELECT file_path, start_byte, least(start_byte + {_FORM_RANGE_BYTES}, size) AS end_byte,
+        CASE WHEN whole <> 'different_bytes' THEN whole
+            WHEN 2 * start_byte >= greatest(length(ours), 1) THEN 'only_in_replica'
+            WHEN 2 * start_byte >= greatest(length(theirs), 1) THEN 'missing_in_replica'
+            WHEN substr(ours, 2 * start_byte + 1, {2 * _FORM_RANGE_BYTES})
+                <> substr(theirs, 2 * start_byte + 1, {2 * _FORM_RANGE_BYTES}) THEN whole END AS drift
+    FROM (SELECT *, unnest(range(0, greatest(size, 1), {_FORM_RANGE_BYTES})) AS start_byte FROM files)
+)
+SELECT file_path, drift, min(start_byte) AS start_byte, max(end_byte) AS end_byte FROM (
+    SELECT *, start_byte - {_FORM_RANGE_BYTES} * rank() OVER (PARTITION BY file_path, drift ORDER BY start_byte) AS run
+    FROM ranges WHERE drift IS NOT NULL
+) GROUP BY file_path, drift, run
+"""
+
+
 def mirror_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage AZ02: add the missing files to a working copy of the replica, and verify every file by its hash."""
     workspace = Workspace.at(spark, output)

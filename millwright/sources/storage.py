@@ -31,6 +31,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies at any depth below it."""
+    return f"{full_uri(spark, path)}/".startswith(full_uri(spark, folder).removesuffix("/") + "/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, located = hadoop_path(spark, path)

@@ -40,6 +40,7 @@ def test_query_equals_its_sql(comparisons, name):
         ("reconcile_warehouse", "rule", 7),
         ("refresh_warehouse", "action", 4),
         ("replica_drift", "drift", 5),
+        ("replica_drift_ranges", "drift", 5),
         ("check_snapshot_evidence", "verdict", 5),
         ("check_lineage", "verdict", 8),
     ],
