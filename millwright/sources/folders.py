@@ -43,6 +43,9 @@ def read_folder_tree(spark: SparkSession, root: str, *folders: str) -> DataFrame
     The tree is listed in steps. In each, a task goes a short way down from each of its folders and passes on the names
     page by page; the folders that it did not reach are dealt out to the whole cluster for the next. Sizes and times are
     then looked up by many tasks, also for one flat folder. The result's partitions stand for about equally many bytes.
+
+    A link counts only if it leads to a file, so a circle of links is harmless. What is removed during the listing is
+    left out. A file or folder whose name is not UTF-8 appears as an unreadable file, with the odd bytes escaped.
     """
     for folder in folders:
         require(storage.exists(spark, f"{root}/{folder}"), f"there is no folder {root}/{folder}")
@@ -58,14 +61,33 @@ def read_folder_tree(spark: SparkSession, root: str, *folders: str) -> DataFrame
 
     names, is_described = reduce(DataFrame.unionByName, found), F.isnotnull("size_bytes")
     described = as_references(root, names.where(is_described)).unionByName(look_up(root, names.where(~is_described)))
-    files = write_scratch(described, work=F.zeroifnull(F.sum(F.col("file_ref.size_bytes") + _OPEN_COST_BYTES)))
+    return _by_work(described)
+
+
+def read_listed_files(root: str, listing: DataFrame) -> DataFrame:
+    """Like `read_folder_tree`, but for the `file_path`s of a `listing`, such as the inventory that a store keeps.
+
+    No folder is listed, so on any file system a task's memory is independent of the folders' sizes. Each path is looked
+    up once, however often it is named, and gives a row if it is a file inside `root` now. Other files are not seen.
+    """
+    found = _entries_at(root, listing.select("file_path").dropna().distinct())
+    return _by_work(as_references(root, found.where(~F.col("is_folder"))))
+
+
+def _by_work(references: DataFrame) -> DataFrame:
+    files = write_scratch(references, work=F.zeroifnull(F.sum(F.col("file_ref.size_bytes") + _OPEN_COST_BYTES)))
+    cores = references.sparkSession.sparkContext.defaultParallelism
     return files.rows.repartition(max(cores, min(files.count, files.figures["work"] // _BYTES_PER_TASK)))
 
 
 def look_up(root: str, paths: DataFrame) -> DataFrame:
     """References to those of the `file_path`s that exist below `root`."""
+    return as_references(root, _entries_at(root, paths))
+
+
+def _entries_at(root: str, paths: DataFrame) -> DataFrame:
     describe = partial(_look_up, storage.full_uri(paths.sparkSession, root))
-    return as_references(root, dealt_out(paths.select("file_path")).mapInArrow(describe, from_arrow_schema(_ENTRY)))
+    return dealt_out(paths.select("file_path")).mapInArrow(describe, from_arrow_schema(_ENTRY))
 
 
 def as_references(root: str, entries: DataFrame) -> DataFrame:
@@ -153,10 +175,18 @@ def _entries(tree: fs.SubTreeFileSystem, folder: str) -> Iterator[dict]:
     object stores send sizes and times along, and Arrow gathers their pages before it returns them.
     """
     if not isinstance(tree.base_fs, fs.LocalFileSystem):
-        yield from map(_described, tree.get_file_info(fs.FileSelector(folder)))
+        yield from map(_described, tree.get_file_info(fs.FileSelector(folder, allow_not_found=True)))
         return
-    with os.scandir(posixpath.join(tree.base_path, folder)) as names:
-        yield from ({"file_path": posixpath.join(folder, entry.name), "is_folder": entry.is_dir()} for entry in names)
+    with suppress(FileNotFoundError), os.scandir(posixpath.join(tree.base_path, folder).encode()) as entries:
+        for entry in entries:
+            name = entry.name.decode(errors="backslashreplace")
+            path = posixpath.join(folder, name)
+            if name.encode() != entry.name:
+                # No later task could find it by that path, so it is described here.
+                status = entry.stat(follow_symlinks=False)
+                yield _described(fs.FileInfo(path, fs.FileType.File, mtime_ns=status.st_mtime_ns, size=status.st_size))
+            elif not entry.is_symlink() or os.path.isfile(entry):
+                yield {"file_path": path, "is_folder": entry.is_dir()}
 
 
 def _look_up(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millwright.model import ANNUAL_CELLS, CLASSIFIED_CELLS, FACT_COLUMNS, SILVER_TYPES, ddl
 from millwright.sources import storage
 from millwright.sources.contents import FILE_SCHEMA
-from millwright.sources.folders import read_folder_tree
+from millwright.sources.folders import read_folder_tree, read_listed_files
 
 _EVIDENCE_SCHEMA = "run_id string, stage string, written_at timestamp, body_json string"
 SCHEMAS = {
@@ -55,9 +55,15 @@ def read_lake(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """The lake's files below `folder`, one row each with path, modification time and content.
 
     `root` either holds the table `lake_files`, the better home for millions of small files, or is itself
-    the top of the lake's folder tree, whose files may be of any size and come as references.
+    the top of the lake's folder tree, whose files may be of any size and come as references. A tree that has the table
+    `lake_listing` is not listed: its files are those that the `file_path`s of that table name.
     """
-    if not storage.exists(spark, table_path(root, "lake_files")):
-        return read_folder_tree(spark, str(root), folder)
-    files = read_table(spark, root, "lake_files")
-    return files.where(F.col("file_path").startswith(f"{folder}/")) if folder else files
+
+    def below_folder(files: DataFrame) -> DataFrame:
+        return files.where(F.col("file_path").startswith(f"{folder}/")) if folder else files
+
+    if storage.exists(spark, table_path(root, "lake_files")):
+        return below_folder(read_table(spark, root, "lake_files"))
+    if storage.exists(spark, table_path(root, "lake_listing")):
+        return read_listed_files(str(root), below_folder(read_table_as_stored(spark, root, "lake_listing")))
+    return read_folder_tree(spark, str(root), folder)

@@ -1,9 +1,11 @@
 """Folders and files of any size are listed, hashed and mirrored in bounded memory. Every file here is made up."""
 
 import hashlib
+import os
 import shutil
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from millwright.operators.manifests import manifest_of
 from millwright.plans import lake
 from millwright.sources import contents, folders
 from millwright.sources.replicas import FolderReplica, TableReplica
+from millwright.sources.tables import read_lake
 from tests.support.compare import assert_rows, plan_of
 from tests.support.memory import drained
 from tests.support.plant import write_tree
@@ -66,6 +69,30 @@ def test_a_store_that_describes_its_files_while_listing_needs_no_lookups(tmp_pat
     assert sizes == {"a/one": 1, "two": 2}
 
 
+def test_circles_of_links_and_names_in_another_encoding_do_not_stop_a_listing(spark, tmp_path):
+    latin = [os.fsdecode(name.encode("latin-1")) for name in ("MARÇO/form", "peça")]
+    write_tree(tmp_path, [file(path, b"1") for path in ("a/pão", *latin)])
+    for name, target in {"a/up": "..", "a/here": ".", "itself": "itself", "broken": "no", "link": "a/pão"}.items():
+        (tmp_path / name).symlink_to(target)
+    readable = [(path, 1, sha256(b"1")) for path in ("a/pão", "link")]
+    manifest = manifest_of(folders.read_folder_tree(spark, str(tmp_path), ""))
+    assert_rows(manifest, [*readable, (r"MAR\xc7O", None, None), (r"pe\xe7a", None, None)])
+
+
+def test_a_folder_that_is_removed_during_a_listing_has_no_files(tmp_path):
+    mounted = folders.open_tree(tmp_path.as_uri())
+    for tree in (mounted, fs.SubTreeFileSystem("top", mounted)):
+        assert not list(folders._walk(tree, "removed"))
+
+
+def test_a_lake_with_a_listing_is_looked_up_and_never_listed(spark, tmp_path, monkeypatch):
+    write_tree(tmp_path, [file(path, b"1") for path in ("top/a/one", "top/a/sub/unlisted", "top/b/two", "outside")])
+    paths = ["a/one", "a/one", "a/removed", "a/sub", "a/../../outside", "b/two", None]
+    pq.write_table(pa.table({"file_path": paths}), tmp_path / "top/lake_listing.parquet")
+    monkeypatch.delattr(folders, "_list")
+    assert_rows(manifest_of(read_lake(spark, str(tmp_path / "top"), "a")), [("a/one", 1, sha256(b"1"))])
+
+
 def test_a_filter_on_paths_comes_before_any_file_is_opened(spark, tmp_path):
     write_tree(tmp_path, [file("wanted", b"1"), file("other", b"2")])
     manifest = manifest_of(folders.read_folder_tree(spark, str(tmp_path), "")).where("file_path = 'wanted'")
