@@ -1,8 +1,9 @@
 """The ledger: evidence that is parsed once and kept as typed Parquet, partitioned by stage, for all audits to share.
 
-A record is known by its stage, run id and time of writing. An update parses only the records that the ledger lacks and
-adds them as a segment. If a record has gone or was written anew, or segments have become many, they are merged without
-being parsed again. The JSON records stay the source: a ledger only ever repeats them.
+A record is known by its stage, run id, time of writing and *stamp*: the hash of its text if it is a row of a table, and
+its size if it is a file. An update parses only the records that the ledger lacks and adds them as a segment. If a
+record has gone or was edited, or segments have become many, they are merged without being parsed again. The JSON
+records stay the source: a ledger only ever repeats them.
 """
 
 from collections.abc import Callable
@@ -14,19 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.errors import Refused
-from millwright.functions.files import path_segment
 from millwright.operators.evidence import parse_evidence
 from millwright.operators.frames import lake_key, literal_rows, stacked
 from millwright.plans.inputs import code_hash
 from millwright.sources import storage
-from millwright.sources.contents import with_bytes
-from millwright.sources.folders import read_folder_tree
 from millwright.sources.scratch import write_scratch
-from millwright.sources.workspace import Workspace
+from millwright.sources.workspace import Workspace, with_record_texts
 
 _MAX_SEGMENTS = 8
-# The code that decides what a body is typed as. Any change to it starts a new ledger.
-_PARSER = ("operators/evidence.py", "functions/amounts.py")
+# The code that decides how a body is typed and stored. Any change to it starts a new ledger.
+_PARSER = ("operators/evidence.py", "functions/amounts.py", "plans/ledger.py")
 
 
 @dataclass(frozen=True)
@@ -39,22 +37,14 @@ class Entries:
 
 def table_ledger(workspace: Workspace, name: str, evidence: DataFrame) -> Entries:
     """Bring the workspace's ledger `name` up to date with a table of evidence."""
-    return _Ledger.of(workspace, f"tables/{name}").update(evidence, lambda records: records)
+    stamped = evidence.withColumn("stamp", F.xxhash64("body_json"))
+    return _Ledger.of(workspace, f"tables/{name}").update(stamped, lambda records: records)
 
 
 def own_ledger(workspace: Workspace) -> Entries:
     """Bring the ledger of the workspace's own evidence up to date. Executors list the files, and open only new ones."""
-    storage.make_folder(workspace.spark, workspace.path("evidence"))
-    files = read_folder_tree(workspace.spark, workspace.root, "evidence")
-    run_id = F.regexp_extract("file_path", r"^evidence/[^/]+/([^/_.][^/]*)\.json\z", 1)
-    records = files.where(run_id != "").select(
-        run_id.alias("run_id"), path_segment(2).alias("stage"), F.col("modified_at").alias("written_at"), "file_ref"
-    )
-
-    def with_texts(new: DataFrame) -> DataFrame:
-        return with_bytes(new).withColumn("body_json", F.col("file_bytes").cast("string")).drop("file_bytes")
-
-    return _Ledger.of(workspace, "own").update(records, with_texts)
+    stamped = workspace.evidence_files().withColumn("stamp", F.col("file_ref.size_bytes"))
+    return _Ledger.of(workspace, "own").update(stamped, with_record_texts)
 
 
 @dataclass(frozen=True)
@@ -68,7 +58,7 @@ class _Ledger:
         return cls(workspace.spark, storage.Versions(workspace.spark, root))
 
     def update(self, records: DataFrame, with_texts: Callable[[DataFrame], DataFrame]) -> Entries:
-        key = [*lake_key(records), "stage", "run_id", "written_at"]
+        key = [*lake_key(records), "stage", "run_id", "written_at", "stamp"]
         latest = self.versions.latest() or {"number": 0, "segments": []}
         segments, new = latest["segments"], records
         if segments:
@@ -77,7 +67,7 @@ class _Ledger:
             unpaired = sides.groupBy(*key).agg(F.min("is_new").alias("is_new"), (~F.max("is_new")).alias("is_gone"))
             changes = write_scratch(unpaired.where("is_new OR is_gone"), gone=F.count_if("is_gone"))
             if not changes.count:
-                return Entries(known, 0)
+                return Entries(known.drop("stamp"), 0)
             if changes.figures["gone"] or len(segments) >= _MAX_SEGMENTS:
                 segments, _ = self._write(known.join(changes.rows, key, "left_anti"))
             new = records.join(changes.rows, key, "left_semi")
@@ -86,7 +76,7 @@ class _Ledger:
         # If another audit was quicker, its ledger stays, and this one serves only its caller.
         with suppress(Refused):
             self.versions.publish(latest["number"] + 1, segments=segments + added, schema=parsed.schema.jsonValue())
-        return Entries(self._read(segments + added, parsed.schema), count)
+        return Entries(self._read(segments + added, parsed.schema).drop("stamp"), count)
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         """The segments that hold `rows`, which are one or none, and the number of rows."""

@@ -6,6 +6,7 @@ Nothing here replaces an existing file or folder.
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(located)]
 
 
+def each_name_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Like `names_in`, for a folder that keeps growing. HDFS and object stores send the names page by page."""
+    system, located = hadoop_path(spark, folder)
+    if system.exists(located):
+        entries = system.listStatusIterator(located)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents unless they exist."""
     system, located = hadoop_path(spark, folder)

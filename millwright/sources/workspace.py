@@ -20,12 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.errors import require
+from millwright.functions.files import path_segment
 from millwright.model import APPROVED, FAILED, QUALITY_FOLDER
 from millwright.sources import storage
-from millwright.sources.scratch import Written, new_folder, write_table
+from millwright.sources.contents import BYTES, REFERENCE, with_bytes
+from millwright.sources.folders import read_folder_tree
+from millwright.sources.scratch import Written, materialize, new_folder, write_table
 
 logger = logging.getLogger(__name__)
 
+# The file name of a record, which holds its run id. Drafts and hidden files are none.
+_RECORD_NAME = r"([^/_.][^/]*)\.json"
+
 
 def new_run_id() -> str:
     """A run id that sorts by the time of its making."""
@@ -80,9 +86,16 @@ class Workspace:
 
     def latest_record(self, stage: str) -> dict | None:
         """A stage's readable evidence with the greatest run id, approved or not; None if there is none."""
-        names = sorted(storage.names_in(self.spark, self.path(f"evidence/{stage}")), reverse=True)
-        paths = (self.path(f"evidence/{stage}/{name}") for name in names if name.endswith(".json"))
-        return next(filter(None, (storage.read_json(self.spark, path) for path in paths)), None)
+        folder, damaged = self.path(f"evidence/{stage}"), set()
+
+        def is_candidate(name: str) -> bool:
+            return bool(re.fullmatch(_RECORD_NAME, name)) and name not in damaged
+
+        while latest := max(filter(is_candidate, storage.each_name_in(self.spark, folder)), default=None):
+            if record := storage.read_json(self.spark, f"{folder}/{latest}"):
+                return record
+            damaged.add(latest)
+        return None
 
     def add_record(self, stage: str, run_id: str, approved: bool, /, **fields: object) -> dict:
         """Write a new evidence record and return it as stored."""
@@ -110,20 +123,29 @@ class Workspace:
         return self.spark.read.parquet(self.path(record["tabelas"][name]))
 
     def evidence(self, run_id: str | None = None) -> DataFrame:
-        """The records of one run or of all, as a table of `run_id`, `stage`, `written_at` and `body_json`."""
-        folder = self.path("evidence")
-        storage.make_folder(self.spark, folder)
-        paths = [folder]
-        if run_id:
-            possible = (self._record_path(stage, run_id) for stage in storage.names_in(self.spark, folder))
-            paths = [path for path in possible if storage.exists(self.spark, path)]
-        return self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json").select(
+        """The records of one run or of all, as a table of `run_id`, `stage`, `written_at` and `body_json`.
+
+        One run has at most a record per stage, and those are found by name. Those of all runs are listed by executors.
+        """
+        stages = storage.names_in(self.spark, self.path("evidence"))
+        if stages and not run_id:
+            return materialize(with_record_texts(self.evidence_files()))
+        possible = (self._record_path(stage, run_id) for stage in stages)
+        paths = [path for path in possible if storage.exists(self.spark, path)]
+        return self.spark.read.text(paths, wholetext=True).select(
             F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("run_id"),
             F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("stage"),
             F.col("_metadata.file_modification_time").alias("written_at"),
             F.col("value").alias("body_json"),
         )
 
+    def evidence_files(self) -> DataFrame:
+        """The `run_id`, `stage`, `written_at` and `file_ref` of every record. None is opened."""
+        storage.make_folder(self.spark, self.path("evidence"))
+        run_id = F.regexp_extract("file_path", rf"^evidence/[^/]+/{_RECORD_NAME}\z", 1)
+        named = run_id.alias("run_id"), path_segment(2).alias("stage"), F.col("modified_at").alias("written_at")
+        return read_folder_tree(self.spark, self.root, "evidence").where(run_id != "").select(*named, REFERENCE)
+
     def _record_path(self, stage: str, run_id: str) -> str:
         require(re.fullmatch(r"[A-Za-z0-9][\w-]*", run_id, re.ASCII), f"{run_id!r} is not a valid run id")
         return self.path(f"evidence/{stage}/{run_id}.json")
@@ -150,6 +172,11 @@ class Stage:
         return StageResult(rows, record)
 
 
+def with_record_texts(files: DataFrame) -> DataFrame:
+    """Some `evidence_files` with their `body_json` in place of the reference; it is null for an unreadable one."""
+    return with_bytes(files).withColumn("body_json", F.col(BYTES).cast("string")).drop(BYTES)
+
+
 def describe_error(error: Exception) -> str:
     """An error in one line, for an evidence record."""
     return f"{type(error).__name__}: {error}".splitlines()[0]

@@ -59,12 +59,37 @@ def test_only_new_records_are_parsed_and_lost_ones_are_dropped(workspace, tables
     assert update(known[2]).parsed == 1
 
 
+def test_an_edit_that_keeps_the_time_of_writing_is_noticed(workspace, tables):
+    for status, parsed in (("APROVADO", 2), ("REPROVADO", 1)):
+        evidence = tables("run_evidence", [record("a", "AB00", status), record("b", "")])
+        entries = table_ledger(workspace, "runs", evidence)
+        assert entries.parsed == parsed
+        assert_rows(statuses(entries), [("a", "AB00", status), ("b", "", "APROVADO")])
+
+    workspace.add_record("AB00", "a", True)
+    own_ledger(workspace)
+    path = Path(workspace.path("evidence/AB00/a.json"))
+    written = path.stat().st_mtime_ns
+    path.write_text(path.read_text().replace("APROVADO", "REPROVADO"))
+    os.utime(path, ns=(written, written))
+    assert_rows(statuses(own_ledger(workspace)), [("a", "AB00", "REPROVADO")])
+
+
+def test_the_latest_record_is_the_last_readable_one_and_never_a_draft(workspace):
+    assert workspace.latest_record("AB00") is None and workspace.evidence().isEmpty()
+    records = [workspace.add_record("AB00", run_id, True) for run_id in "21"]
+    for name, text in {"3.json": "{", "4.json": "[]", "_draft-5.json": '{"run_id": "5"}', "notes": "{}"}.items():
+        Path(workspace.path("evidence/AB00"), name).write_text(text)
+    assert workspace.latest_record("AB00") == records[0]
+    assert_rows(workspace.evidence().select("run_id", "stage"), [(run_id, "AB00") for run_id in "1234"])
+
+
 def test_a_workspace_opens_each_of_its_records_once(workspace):
     workspace.add_record("AB00", "a", True)
     assert own_ledger(workspace).parsed == 1
     path = Path(workspace.path("evidence/AB00/a.json"))
     written = path.stat().st_mtime_ns
-    path.write_text("spoilt")
+    path.write_text("spoilt".ljust(path.stat().st_size))
     os.utime(path, ns=(written, written))
     workspace.add_record("AB01", "a", False)
     path.with_name("_draft-1.json").write_text("{}")
