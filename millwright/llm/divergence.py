@@ -32,9 +32,7 @@ _BLOCK_COLUMNS = 1024
 # For each byte of UTF-8: itself, in lower case from A to Z, or a space if it is ASCII and no letter.
 _TERM_BYTES = np.array([byte if byte > 127 else byte | 32 if chr(byte).isalpha() else 32 for byte in range(256)], "u1")
 _USE = pa.struct({"source": pa.string(), "count": pa.int64()})
-_TALLY = pa.schema(
-    {"lang": pa.string(), "term": pa.string(), "documents": pa.int64(), "total": pa.int64(), "uses": pa.list_(_USE)}
-)
+_TALLY = pa.schema({"lang": pa.string(), "term": pa.string(), "documents": pa.int64(), "uses": pa.list_(_USE)})
 _CELL = pa.struct({"level": pa.int64(), "other_level": pa.int64(), "terms": pa.int64()})
 _JOINT_TABLE = pa.schema(
     dict.fromkeys(("lang", "source", "other"), pa.string())
@@ -89,18 +87,22 @@ def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     """The `count` of each kept `term` in each group that uses it, and its `lang_count` in the whole language.
 
     A term is a run of ASCII letters and of characters beyond ASCII, with A to Z in lower case. Each few megabytes of
-    text send one row per term, however common that is, and those rows are shuffled once.
+    text send one row per term, however common that is. Those rows are shuffled once and added up as they arrive, so a
+    task holds one row per source of a term, however large the corpus.
     """
     texts = spread(docs, "doc_id").select(*(text_of(name).alias(name) for name in (*_GROUP, "text")))
+    once_per_row = F.when(F.col("place") == 0, F.col("documents"))
     same_term = Window.partitionBy("term", "lang")
-    sums = {"documents": F.sum("documents").over(same_term), "lang_count": F.sum("total").over(same_term)}
+    sums = {"documents": F.sum("documents").over(same_term), "lang_count": F.sum("count").over(same_term)}
     return (
         texts.mapInArrow(_tally, from_arrow_schema(_TALLY))
+        .repartition("term", "lang")
+        .select("lang", "term", "documents", F.posexplode("uses").alias("place", "use"))
+        .groupBy("term", "lang", "use.source")
+        .agg(F.sum("use.count").alias("count"), F.sum(once_per_row).alias("documents"))
         .withColumns(sums)
         .where(F.col("documents") >= min_documents)
-        .select("lang", "term", "lang_count", F.inline("uses"))
-        .groupBy(*_GROUP, "term", "lang_count")
-        .agg(F.sum("count").alias("count"))
+        .select(*_GROUP, "term", "lang_count", "count")
     )
 
 
@@ -232,7 +234,6 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "lang": langs.dictionary.take(lang),
             "term": terms.dictionary.take(term),
             "documents": runs(holders // len(batch))[1],
-            "total": np.add.reduceat(counts, starts),
             "uses": as_lists(listed, users_per_key),
         }
         yield pa.record_batch(columns, schema=_TALLY)

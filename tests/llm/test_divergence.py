@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from millwright.llm import divergence, queries
-from millwright.llm.divergence import Audit, level_products, source_divergence
+from millwright.llm.divergence import Audit, level_products, source_divergence, term_counts
 from tests.llm.corpora import DOCUMENTS, odd_documents, prose, with_clashing_columns
 from tests.support.compare import assert_matches_sql, assert_rows, plan_of
 
@@ -63,6 +63,16 @@ def test_divergences_equal_pricing_term_by_term(stored, large_scale_spark, audit
     assert_rows(result, expected)
 
 
+def test_the_tallies_of_many_slices_are_added_up_before_a_term_is_gathered(stored, large_scale_spark, monkeypatch):
+    monkeypatch.setattr(divergence, "_SLICE_BYTES", 30)
+    rows = [(n, "the the" + " rare" * (n < 9) + " kept" * (n < 10), "abc"[n % 3], "en") for n in range(300)]
+    counts = term_counts(stored(rows, WITH_LANGUAGE, large_scale_spark), 10)
+    steps = re.findall(r"(\w+) \(\d+\)$", plan_of(counts), re.MULTILINE)
+    assert steps.index("Window") < steps.index("HashAggregate") < steps.index("Exchange")
+    kept = [("en", source, "kept", 10, count) for source, count in (("a", 4), ("b", 3), ("c", 3))]
+    assert_rows(counts, [*kept, *(("en", source, "the", 600, 200) for source in "abc")])
+
+
 def test_a_pair_worked_by_hand(stored):
     # Of 100, the shares are 1 + 62 and 1 + 37 in a, 1 + 33 and 1 + 66 in b, and 1 + 50 each in the language.
     rows = [(1, "x x x y", "a", "en"), (2, "y y", "b", "en")]
