@@ -53,6 +53,11 @@ WHERE layer IS NOT NULL
 """
 
 
+def check_snapshot_footers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each Silver and Gold snapshot has its columns and its recorded row count, judged by footers alone."""
+    return archives.footer_verdicts(read_lake(spark, data_dir), _evidence(spark, data_dir))
+
+
 def read_approved_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The orders of every stored Silver run whose approval, hash and schema hold, each with its run id."""
     files = read_lake(spark, data_dir, SILVER_LAYER.folder)
