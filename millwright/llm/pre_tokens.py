@@ -2,11 +2,14 @@
 
 import os
 import re
+from base64 import b64decode
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -20,12 +23,54 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SPACE_MARK = "▁"
 
 
+class _ByteLevelCutter:
+    """The cuts of a plain byte-level tokenizer, for a whole batch at once.
+
+    They follow from the classes of neighbouring characters. `class_of` asks the tokenizer's own library for the class
+    of a character, which keeps the two in step whatever Unicode version it knows.
+    """
+
+    def __init__(self, class_of: Callable[[str], int]):
+        self._class_of = class_of
+        self._classes = np.full(0x110000, _UNKNOWN, np.uint8)
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pre-tokens in order, and how many each text has."""
+        data, bounds = text_bytes(texts)
+        places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        # Two more characters let every rule look ahead.
+        characters = np.frombuffer((str(data, "utf-8") + "\n\n").encode("utf-32-le"), np.uint32)
+        is_first = np.zeros(len(characters), bool)
+        is_first[np.searchsorted(places, bounds)] = True
+        classes = self._classes_of(characters)
+
+        # A run of one class is a pre-token. The last of some white space stands alone or, if plain, leads the next run.
+        ends_space = (classes[:-1] == _SPACE) & (classes[1:] != _SPACE) & ~is_first[1:]
+        opens = is_first.copy()
+        opens[:-1] |= ends_space
+        opens[1:] |= (classes[1:] != classes[:-1]) & ~(ends_space & (characters[:-1] == ord(" ")))
+        apostrophes = np.flatnonzero(opens & (characters == ord("'")))
+        for ending in _CONTRACTIONS:
+            found = apostrophes
+            for step, letter in enumerate(ending, 1):
+                found = found[(characters[found + step] == ord(letter)) & ~is_first[found + step]]
+            opens[found + 1], opens[found + 1 + len(ending)] = False, True
+        cuts = places[opens[: len(places)]]
+        return texts_between(data, cuts), np.diff(np.searchsorted(cuts, bounds))
+
+    def _classes_of(self, characters: np.ndarray) -> np.ndarray:
+        classes = self._classes[characters]
+        unknown = np.flatnonzero(classes == _UNKNOWN)
+        for code in np.unique(characters[unknown]).tolist():
+            self._classes[code] = self._class_of(chr(code))
+        classes[unknown] = self._classes[characters[unknown]]
+        return classes
+
+
 class PreTokenizer:
     """The two halves of a tokenizer: cutting texts into pre-tokens, and counting the pieces of one.
 
-    The cuts of a plain byte-level tokenizer follow from the classes of neighbouring characters, so they are found for a
-    whole batch at once. The tokenizer itself is asked for the class of each character, which keeps the two in step
-    whatever Unicode version it knows. Any other tokenizer cuts the texts by itself.
+    For a plain byte-level tokenizer a whole batch is cut at once. Any other tokenizer cuts the texts by itself.
     """
 
     def __init__(self, definition: str):
@@ -40,14 +85,14 @@ class PreTokenizer:
         self._added = "|".join(map(re.escape, sorted((token.content for token in added), key=len, reverse=True)))
         is_byte_level = isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
         self._by_classes = is_byte_level and tokenizer.normalizer is None
-        self._classes = np.full(0x110000, _UNKNOWN, np.uint8)
+        self._cut = _ByteLevelCutter(self._class_of).cut if self._by_classes else self._cut_singly
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """All pre-tokens in order, for each the number of its text, and how many added tokens each text spells out."""
         stretches, counts = texts, np.ones(len(texts), np.int64)
         if self._added:
             stretches, counts = flattened(pc.split_pattern_regex(texts, self._added))
-        pre_tokens, sizes = (self._cut_by_classes if self._by_classes else self._cut_singly)(stretches)
+        pre_tokens, sizes = self._cut(stretches)
         return pre_tokens, np.repeat(row_numbers(counts), sizes), counts - 1
 
     def pieces(self, pre_tokens: pa.Array) -> pa.Array:
@@ -64,37 +109,42 @@ class PreTokenizer:
         parts = [[part for part, _ in cutter.pre_tokenize_str(text)] for text in normalized]
         return flattened(pa.array(parts, pa.list_(pa.large_string())))
 
-    def _cut_by_classes(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        data, bounds = text_bytes(texts)
-        places = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        # Two more characters let every rule look ahead.
-        characters = np.frombuffer((str(data, "utf-8") + "\n\n").encode("utf-32-le"), np.uint32)
-        is_first = np.zeros(len(characters), bool)
-        is_first[np.searchsorted(places, bounds)] = True
-        classes = self._classes_of(characters)
+    def _class_of(self, character: str) -> int:
+        cut, examples = self._tokenizer.pre_tokenizer.pre_tokenize_str, {_LETTER: "a", _NUMBER: "1", _SIGN: "."}
+        return next((kind for kind, like in examples.items() if len(cut(like + character)) == 1), _SPACE)
 
-        # A run of one class is a pre-token. The last of some white space stands alone or, if plain, leads the next run.
-        ends_space = (classes[:-1] == _SPACE) & (classes[1:] != _SPACE) & ~is_first[1:]
-        opens = is_first.copy()
-        opens[:-1] |= ends_space
-        opens[1:] |= (classes[1:] != classes[:-1]) & ~(ends_space & (characters[:-1] == ord(" ")))
-        apostrophes = np.flatnonzero(opens & (characters == ord("'")))
-        for ending in _CONTRACTIONS:
-            found = apostrophes
-            for step, letter in enumerate(ending, 1):
-                found = found[(characters[found + step] == ord(letter)) & ~is_first[found + step]]
-            opens[found + 1], opens[found + 1 + len(ending)] = False, True
-        cuts = places[opens[: len(places)]]
-        return texts_between(data, cuts), np.diff(np.searchsorted(cuts, bounds))
 
-    def _classes_of(self, characters: np.ndarray) -> np.ndarray:
-        classes, cut = self._classes[characters], self._tokenizer.pre_tokenizer.pre_tokenize_str
-        unknown = np.flatnonzero(classes == _UNKNOWN)
-        for code in np.unique(characters[unknown]).tolist():
-            examples = {_LETTER: "a", _NUMBER: "1", _SIGN: "."}.items()
-            self._classes[code] = next((kind for kind, like in examples if len(cut(like + chr(code))) == 1), _SPACE)
-        classes[unknown] = self._classes[characters[unknown]]
-        return classes
+class RankPreTokenizer:
+    """The same two halves of a `tiktoken` file of ranks.
+
+    Such a file names neither special tokens nor where texts are cut. They are cut as by a plain byte-level tokenizer,
+    so the counts are right only for a vocabulary that was made that way.
+    """
+
+    def __init__(self, definition: bytes):
+        def encoding(pattern: str, ranks: dict[bytes, int]) -> Encoding:
+            return Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+        ranks = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, filter(None, definition.splitlines()))}
+        single_bytes = {bytes([byte]): byte for byte in range(256)}
+        require(single_bytes.keys() <= ranks.keys(), "the vocabulary must have a rank for every single byte")
+        self._uncut = encoding(r"(?s).+", ranks)
+        classes = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\s"}
+        self._probes = {kind: encoding(pattern, single_bytes) for kind, pattern in classes.items()}
+        self._cutter = _ByteLevelCutter(self._class_of)
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """As `PreTokenizer.cut`."""
+        pre_tokens, sizes = self._cutter.cut(texts)
+        return pre_tokens, row_numbers(sizes), np.zeros(len(texts), np.int64)
+
+    def pieces(self, pre_tokens: pa.Array) -> pa.Array:
+        """The number of tokens that each result of `cut` becomes."""
+        return pa.array(map(len, map(self._uncut.encode_ordinary, pre_tokens.to_pylist())), pa.int32())
+
+    def _class_of(self, character: str) -> int:
+        # An encoding skips what its pattern does not match.
+        return next((kind for kind, probe in self._probes.items() if probe.encode_ordinary(character)), _SIGN)
 
 
 class PiecePreTokenizer:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from millwright.llm.arrays import as_lists, row_sums, text_slices
 from millwright.llm.corpus import text_of
-from millwright.llm.pre_tokens import PiecePreTokenizer, PreTokenizer
+from millwright.llm.pre_tokens import PiecePreTokenizer, PreTokenizer, RankPreTokenizer
 from millwright.operators.frames import spread
 from millwright.operators.joins import hot_key_hashes, join_lookup
 from millwright.sources.scratch import materialize
@@ -40,9 +40,9 @@ _TALLY = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "settled": pa.i
 def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """One row per input row: `doc_id`, the `n_bytes` of its whole text in UTF-8, and its `n_tokens`.
 
-    The tokenizer is a JSON file of `tokenizers` or a SentencePiece `.model`, needed only where the application starts.
-    No token is added at the beginning or end. As in those libraries, a special token that a text spells out counts as
-    one with the first kind, and is ordinary text with the second.
+    The tokenizer is a JSON file of `tokenizers`, a SentencePiece `.model`, or the `.tiktoken` ranks of a vocabulary
+    with the plain byte-level cuts. It is needed only where the application starts. No token is added at the beginning
+    or end. A special token that a text spells out counts as one with the first kind, and is ordinary text otherwise.
 
     Null and empty texts have no tokens, repeated rows have the same count, other columns are ignored, and no rows give
     no rows. No result depends on `broadcast_bytes`.
@@ -78,11 +78,12 @@ def _shared_tokenizer(docs: DataFrame, path: str) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast({"definition": file.read_bytes(), "suffix": file.suffix})
 
 
-def _opened(tokenizer: Broadcast) -> PreTokenizer | PiecePreTokenizer:
+def _opened(tokenizer: Broadcast) -> PreTokenizer | PiecePreTokenizer | RankPreTokenizer:
     # A worker keeps a broadcast value from task to task, and with it the parsed tokenizer.
     if "opened" not in tokenizer.value:
-        definition, is_model = tokenizer.value["definition"], tokenizer.value["suffix"] == ".model"
-        tokenizer.value["opened"] = PiecePreTokenizer(definition) if is_model else PreTokenizer(definition.decode())
+        definition = tokenizer.value["definition"]
+        kind = {".model": PiecePreTokenizer, ".tiktoken": RankPreTokenizer}.get(tokenizer.value["suffix"])
+        tokenizer.value["opened"] = kind(definition) if kind else PreTokenizer(definition.decode())
     return tokenizer.value["opened"]
 
 

@@ -1,6 +1,7 @@
 """Token counts equal the length of what the tokenizer makes of each whole text. All texts are made up."""
 
 import json
+from base64 import b64decode
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from millwright.errors import Refused
 from millwright.llm import queries
-from millwright.llm.pre_tokens import PiecePreTokenizer, PreTokenizer
+from millwright.llm.pre_tokens import PiecePreTokenizer, PreTokenizer, RankPreTokenizer
 from millwright.llm.token_counts import BROADCAST_BYTES, count_tokens, pre_token_pieces
 from tests.llm.corpora import odd_documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows
@@ -21,6 +23,9 @@ FRAGMENTS = [*"  ''stmdA1²٣.\n\t\x1c\x85\xa0 ᠎́é中😀", "re", "ve", "l
 TRICKY = ["it's  they'll 'd ''s 'Re\n\n 12.5%", "a  <|endoftext|> b<|endoftext|><|endoftext|>", "<|endof", "text|> "]
 PIECE_MODEL = "piece_bpe_32k.model"
 PIECE_FRAGMENTS = [*FRAGMENTS, "▁", " " * 9, "\x00", "<s>", "</s>", "<0x41>", "the"]
+RANKS = "byte_bpe_multi_50k.tiktoken"
+# Where a plain byte-level tokenizer cuts.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -39,10 +44,30 @@ def piece_halves(tokenizer_dir):
     return PiecePreTokenizer(definition), SentencePieceProcessor(model_proto=definition)
 
 
+@pytest.fixture(scope="module")
+def rank_halves(tokenizer_dir):
+    path = Path(tokenizer_dir, RANKS)
+    return RankPreTokenizer(path.read_bytes()), rank_encoding(path)
+
+
+def rank_encoding(path):
+    ranks = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    return Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def summed_pieces(tokenizer, texts):
+    pre_tokens, owners, totals = tokenizer.cut(pa.array(["before", *texts])[1:])
+    for owner, pieces in zip(owners, tokenizer.pieces(pre_tokens).to_pylist(), strict=True):
+        totals[owner] += pieces
+    return list(totals)
+
+
 def encoded_whole(path, rows):
     texts = [row[1] or "" for row in rows]
     if path.endswith(".model"):
         encodings = SentencePieceProcessor(model_file=path).encode(texts)
+    elif path.endswith(".tiktoken"):
+        encodings = map(rank_encoding(path).encode_ordinary, texts)
     else:
         encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     return [(row[0], len((row[1] or "").encode()), len(ids)) for row, ids in zip(rows, encodings, strict=True)]
@@ -76,10 +101,19 @@ def test_every_stretch_of_unicode_is_cut_alike(halves):
 @given(st.lists(st.lists(st.sampled_from(PIECE_FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5))
 def test_the_pieces_of_its_words_add_up_to_a_sentencepiece_encoding(piece_halves, texts):
     ours, theirs = piece_halves
-    pre_tokens, owners, totals = ours.cut(pa.array(["before", *texts])[1:])
-    for owner, pieces in zip(owners, ours.pieces(pre_tokens).to_pylist(), strict=True):
-        totals[owner] += pieces
-    assert list(totals) == [len(theirs.encode(text)) for text in texts]
+    assert summed_pieces(ours, texts) == [len(theirs.encode(text)) for text in texts]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5))
+def test_the_pieces_of_its_pre_tokens_add_up_to_an_encoding_by_ranks(rank_halves, texts):
+    ours, theirs = rank_halves
+    assert summed_pieces(ours, texts) == [len(theirs.encode_ordinary(text)) for text in texts]
+
+
+def test_ranks_that_lack_a_byte_are_refused():
+    with pytest.raises(Refused, match="every single byte"):
+        RankPreTokenizer(b"YQ== 0\n")
 
 
 def test_a_sentencepiece_model_whose_pieces_span_words_is_refused(tokenizer_dir):
@@ -92,7 +126,7 @@ def test_a_sentencepiece_model_whose_pieces_span_words_is_refused(tokenizer_dir)
 @pytest.mark.parametrize(
     ("name", "broadcast_bytes"),
     [(queries.COUNTING_TOKENIZER, size) for size in (0, 2000, BROADCAST_BYTES)]
-    + [(queries.TOKENIZER, 2000), (PIECE_MODEL, 2000)],
+    + [(queries.TOKENIZER, 2000), (PIECE_MODEL, 2000), (RANKS, 2000)],
 )
 def test_counts_equal_encoding_whole_texts(stored, large_scale_spark, tokenizer_dir, name, broadcast_bytes):
     rows = [*odd_documents(), *enumerate(TRICKY), *((number, prose(number % 20, 40)) for number in range(10, 70))]
