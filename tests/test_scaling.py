@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from millwright.errors import Refused
 from millwright.functions.digests import fingerprint
+from millwright.model import SILVER_LAYER
 from millwright.operators import quantiles
 from millwright.operators.joins import join_lookup, join_on
 from millwright.operators.ranking import with_rank
+from millwright.operators.silver import is_loadable
 from millwright.operators.spelling import similar_labels
 from millwright.operators.star import order_view
 from millwright.plans.lake import mirror_lake
@@ -24,6 +26,7 @@ from millwright.queries import catalog
 from millwright.session import in_parallel
 from millwright.sources.replicas import FolderReplica
 from millwright.sources.scratch import materialize, scratch_scope, shared_folder, write_scratch
+from millwright.sources.snapshots import read_snapshot
 from millwright.sources.warehouse import read_star
 from tests.support.compare import assert_rows, plan_of
 from tests.support.tables import file, order, tree_state
@@ -71,6 +74,16 @@ def test_a_filter_passes_salted_joins_and_reaches_the_scan(large_scale_spark, aw
     assert "_salt" in plan_of(one_order) and "EqualTo(order_id,wanted)" in plan_of(one_order)
 
 
+def test_the_plan_for_the_loadable_orders_of_a_snapshot_stays_small(tables, workspace):
+    orders = tables("work_orders", [order(1), order(2, "-1"), order(3, provider=None)])
+    silver = read_snapshot(workspace, SILVER_LAYER, store_silver(workspace, orders).run_id).rows
+    loadable = silver.where(is_loadable())
+    assert_rows(loadable, orders.where("total_value > 0 AND provider IS NOT NULL"))
+    # Every join on these rows makes the optimizer work out all these conditions in the driver's memory.
+    known_conditions = loadable._jdf.queryExecution().optimizedPlan().validConstraints().size()
+    assert known_conditions < 500
+
+
 def test_the_pairs_of_many_spellings_of_one_label_are_made_by_many_tasks(shuffling_spark):
     letters = [F.when(F.getbit("id", F.lit(bit)) == 1, "A").otherwise("a") for bit in range(11)]
     pairs = similar_labels(shuffling_spark.range(1500).select(F.concat(*letters).alias("asset_label")))
